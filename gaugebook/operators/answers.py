@@ -1,0 +1,112 @@
+"""From hits to answers: contexts, prompts, and the decision whether a language model is asked."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gaugebook.functions.text import fill
+from gaugebook.models import LanguageModelLoader
+from gaugebook.operators.retrieval import is_searchable, with_card_columns
+from gaugebook.settings import ANSWERS, AnswerSettings
+
+# The formats of a context and of the prompt around it.
+CARD_SEPARATOR = "\n\n---\n\n"
+PROMPT = "{instruction}\n\nContext:\n{context}\n\nQuestion: {question}\n\nAnswer:"
+
+
+def with_sources(questions: DataFrame, hits: DataFrame, question_id: str = "question_id") -> DataFrame:
+    """Add ``hits`` as an array in rank order, and ``n_hits``, ``source_ids`` and ``best_distance``."""
+    details = [name for name in hits.columns if name not in (question_id, "hit_rank")]
+    ranked = hits.groupBy(question_id).agg(F.sort_array(F.collect_list(F.struct("hit_rank", *details))).alias("hits"))
+    source_ids = F.coalesce("hits.doc_id", F.array())
+    return questions.join(ranked, question_id, "left").withColumns(
+        {"n_hits": F.size(source_ids), "source_ids": source_ids, "best_distance": F.get("hits.distance", 0)}
+    )
+
+
+def with_prompts(
+    questions: DataFrame,
+    hits: DataFrame,
+    cards: DataFrame,
+    settings: AnswerSettings = ANSWERS,
+    question_id: str = "question_id",
+) -> DataFrame:
+    """``with_sources``, plus the ``context`` of whole card texts and the ``prompt``; null without hits."""
+    return (
+        with_sources(questions, with_card_columns(hits, cards, "card_text"), question_id)
+        .withColumn("context", F.array_join("hits.card_text", CARD_SEPARATOR))
+        .withColumn("prompt", fill(PROMPT, instruction=F.lit(settings.instruction)))
+    )
+
+
+def with_route(questions: DataFrame, has_model: Column, settings: AnswerSettings = ANSWERS) -> DataFrame:
+    """Add ``route``, which says what happens to a question with ``n_hits``, and its fixed ``notice``, if any.
+
+    Only ``generated`` reaches a model. The other routes are ``skipped`` (nothing to search with),
+    ``off`` (no answer wanted), ``no_model`` and ``no_hits``.
+    """
+    route = (
+        F.when(~is_searchable(), "skipped")
+        .when(~F.col("use_llm"), "off")
+        .when(~has_model, "no_model")
+        .when(F.col("n_hits") == 0, "no_hits")
+        .otherwise("generated")
+    )
+    chosen = F.col("route")
+    notice = F.when(chosen == "no_hits", settings.no_hits_notice).when(chosen == "no_model", settings.no_model_notice)
+    return questions.withColumn("route", route).withColumn("notice", notice)
+
+
+def with_replies(prompts: DataFrame, load_model: LanguageModelLoader, settings: AnswerSettings = ANSWERS) -> DataFrame:
+    """Add ``answer``, the model's reply to ``prompt``. Null prompts never reach the model.
+
+    Equal prompts in an Arrow batch are asked once. A model call costs far more than its bytes suggest,
+    so the prompts are spread evenly over all cores first.
+    """
+    temperature = settings.temperature
+
+    @F.arrow_udf("string")
+    def reply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = None
+        for batch in batches:
+            distinct = batch.dictionary_encode()
+            asked, answers = distinct.dictionary.to_pylist(), []
+            if asked:
+                model = load_model() if model is None else model
+                answers = list(model(asked, temperature))
+            if len(answers) != len(asked):
+                raise ValueError("a language model must return one answer for each prompt")
+            yield pa.array(answers, pa.string()).take(distinct.indices)
+
+    spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
+    # Marked so that the optimizer never copies the call into a filter and pays for it twice.
+    return spread.withColumn("answer", reply.asNondeterministic()("prompt"))
+
+
+def with_answers(
+    questions: DataFrame, load_model: LanguageModelLoader | None, settings: AnswerSettings = ANSWERS
+) -> DataFrame:
+    """Route the output of ``with_prompts`` and add ``answer``: a reply, a notice, or null if none is wanted."""
+    routed = with_route(questions, F.lit(load_model is not None), settings)
+    if load_model is None:
+        return routed.withColumn("answer", F.col("notice"))
+    asked = routed.withColumn("prompt", F.when(F.col("route") == "generated", F.col("prompt")))
+    return with_replies(asked, load_model, settings).withColumn("answer", F.coalesce("answer", "notice"))
+
+
+def with_grounding(answers: DataFrame) -> DataFrame:
+    """Add ``unsupported_figures``, the numbers in an answer that neither its context nor its question holds.
+
+    A made-up figure is the costliest mistake in an answer about metrics, and the easiest to catch.
+    ``is_grounded`` is true if there is none.
+    """
+
+    def figures(text: Column | str) -> Column:
+        return F.regexp_extract_all(text, F.lit(r"\d+(?:\.\d+)?"), 0)
+
+    unsupported = F.array_except(figures("answer"), figures(F.concat_ws("\n", "context", "question")))
+    return answers.withColumn("unsupported_figures", unsupported).withColumn(
+        "is_grounded", F.size("unsupported_figures") == 0
+    )

@@ -1,0 +1,87 @@
+"""Approximate nearest-neighbour join: each probe reads only the index cells that can matter to it.
+
+A fixed number of cells per probe is too many for a question that sits inside a cluster and too few
+for one between clusters. So the search reads a few cells first. The last hit found there gives a
+radius, and the search goes on into the cells whose border lies within ``reach`` times that radius.
+No nearer vector can lie beyond the full radius, which is why a reach of 1 is exact.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugebook.operators.matrices import as_matrix, rough_distances, row_chunks
+from gaugebook.operators.neighbours import Condition, nearest, rank_hits
+from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.sources.scratch import materialize
+
+
+def approximate_nearest(
+    probes: DataFrame,
+    targets: DataFrame,
+    pivots: np.ndarray,
+    conditions: Sequence[Condition] = (),
+    settings: SearchSettings = SEARCH,
+) -> DataFrame:
+    """Like ``nearest``, for targets that also have a ``cell_id`` under the given pivots.
+
+    Distances are true, and each probe gets as many hits as an exact search would give it: one whose
+    conditions leave fewer than k targets in its first cells is searched exactly. ``groups`` only
+    narrows that exact search, so the conditions must imply it.
+    """
+    shared = probes.sparkSession.sparkContext.broadcast(pivots)
+
+    @F.arrow_udf("array<int>")
+    def cells_to_read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        matrix = shared.value.astype(np.float64)
+        for vectors, radii in batches:
+            yield _cells_within(as_matrix(vectors), radii.to_numpy(), matrix, settings.first_cells)
+
+    by_cell = targets.withColumn("group", F.col("cell_id"))
+    probes = materialize(probes.withColumn("first_cells", cells_to_read("embedding", F.lit(0.0))))
+    first = materialize(nearest(probes.withColumn("groups", F.col("first_cells")), by_cell, conditions, settings))
+
+    last_hits = first.select("probe_id", F.col("hit_rank").alias("k"), F.sqrt("distance").alias("radius"))
+    in_reach = cells_to_read("embedding", F.coalesce(F.col("radius") * settings.reach, F.lit(0.0)))
+    probes = materialize(
+        probes.join(last_hits, ["probe_id", "k"], "left").withColumn("more", F.array_except(in_reach, "first_cells"))
+    )
+    filled, short = probes.where(F.col("radius").isNotNull()), probes.where(F.col("radius").isNull())
+    further = nearest(filled.withColumn("groups", F.col("more")), by_cell, conditions, settings)
+    widened = rank_hits(first.unionByName(further).join(filled.select("probe_id", "k"), "probe_id"))
+    return widened.unionByName(nearest(short, targets, conditions, settings))
+
+
+def recall_report(exact: DataFrame, approximate: DataFrame, search_id: str) -> DataFrame:
+    """Per search, the share of approximate hits that are no farther away than the last exact hit."""
+    truth = exact.groupBy(search_id).agg(
+        F.count("*").cast("int").alias("n_exact"), F.max("distance").alias("exact_last_distance")
+    )
+    return (
+        truth.join(approximate, search_id)
+        .groupBy(*truth.columns)
+        .agg(
+            F.max("distance").alias("approx_last_distance"),
+            F.count_if(F.col("distance") <= F.col("exact_last_distance")).cast("int").alias("n_right"),
+        )
+        .withColumn("recall", F.col("n_right") / F.col("n_exact"))
+    )
+
+
+def _cells_within(vectors: np.ndarray, radii: np.ndarray, pivots: np.ndarray, at_least: int) -> pa.Array:
+    """For each vector, its ``at_least`` nearest cells and all cells whose border is within its radius.
+
+    The border taken is the plane halfway between the cell's pivot and the vector's own pivot.
+    """
+    cells = []
+    for chunk in row_chunks(len(vectors), len(pivots)):
+        distances, error = rough_distances(vectors[chunk], pivots)
+        spacing = np.sqrt(np.maximum(rough_distances(pivots[distances.argmin(axis=1)], pivots)[0], 0))
+        at_border = distances.min(axis=1, keepdims=True) + 2 * spacing * radii[chunk, None]
+        last_nearest = min(at_least, len(pivots)) - 1
+        nearest_few = np.partition(distances, last_nearest, axis=1)[:, [last_nearest]]
+        cells.extend(map(np.flatnonzero, distances <= np.maximum(at_border, nearest_few) + error))
+    return pa.array(cells, pa.list_(pa.int32()))

@@ -1,0 +1,116 @@
+"""Divide vectors into compact cells by k-means: the coarse index behind approximate search.
+
+Seeds are chosen by the hash of the vectors, not at random per partition as MLlib does, so the same
+vectors give the same cells however they are stored.
+"""
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugebook.operators.matrices import as_matrix, as_vectors, closest, row_chunks
+from gaugebook.settings import SEARCH, SearchSettings
+
+# The cells have settled once reassigning all vectors would lower the summed distance by less than this.
+SETTLED_GAIN = 0.009
+
+_TOTALS = "cell_id int, totals array<double>"
+
+
+class Cells(NamedTuple):
+    """A vector belongs to the cell of its nearest pivot; a cell's centre is the mean of its vectors."""
+
+    pivots: np.ndarray
+    centres: np.ndarray
+
+
+def fit_cells(rows: DataFrame, settings: SearchSettings = SEARCH) -> Cells | None:
+    """Cells for the ``embedding`` column, as many as the square root of the number of distinct vectors.
+
+    Every pass reads all vectors in place and shuffles only sums per cell. What is collected and
+    broadcast is a vector or two per cell, of at most ``max_cells``. None if there are no rows.
+    """
+    vectors = rows.select("embedding")
+    pivots = _seeds(vectors, settings.max_cells)
+    if pivots is None:
+        return None
+    cells, cost_at_centres = None, math.inf
+    while True:
+        sums, counts, cost = _cell_totals(vectors, pivots)
+        if cost >= (1 - SETTLED_GAIN) * cost_at_centres:
+            return cells
+        cells = Cells(pivots, np.divide(sums, counts, out=pivots.astype(np.float64), where=counts > 0))
+        cost_at_centres = cost - (counts * np.square(cells.centres - pivots)).sum()
+        pivots = cells.centres.astype(np.float32)
+
+
+def with_cell_ids(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add ``cell_id``, the cell of each row's ``embedding``."""
+    shared = rows.sparkSession.sparkContext.broadcast(pivots)
+
+    @F.arrow_udf("int")
+    def cell_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matrix = shared.value.astype(np.float64)
+        for vectors in batches:
+            yield pa.array(_nearest_pivots(as_matrix(vectors), matrix)[0])
+
+    return rows.withColumn("cell_id", cell_of("embedding"))
+
+
+def _seeds(vectors: DataFrame, max_cells: int) -> np.ndarray | None:
+    """The distinct vectors with the lowest hashes, one for each cell."""
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    n_distinct = hashed.select("hash").distinct().count()
+    if n_distinct == 0:
+        return None
+    n_cells = min(math.isqrt(n_distinct - 1) + 1, max_cells)
+    # Hashes are uniform, so the lowest lie in this share of their range and the rest need no shuffle.
+    low_share = (2 * n_cells + 100) / n_distinct
+    low = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= low_share).dropDuplicates(["hash"])
+    return as_matrix(low.orderBy("hash").limit(n_cells).toArrow()["embedding"]).astype(np.float32)
+
+
+def _cell_totals(vectors: DataFrame, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each cell's sum of vectors and number of vectors, and the summed distance to the pivots."""
+    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        matrix = shared.value.astype(np.float64)
+        for batch in batches:
+            members = as_matrix(batch["embedding"])
+            cell_ids, distances = _nearest_pivots(members, matrix)
+            yield cell_ids, np.column_stack([members, np.ones(len(members)), distances])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sum_by_cell((batch["cell_id"].to_numpy(), as_matrix(batch["totals"])) for batch in batches)
+
+    per_task = vectors.mapInArrow(lambda batches: _sum_by_cell(assign(batches)), _TOTALS)
+    per_cell = per_task.repartition("cell_id").mapInArrow(merge, _TOTALS).toArrow()
+    shared.destroy()
+    totals = np.zeros((len(pivots), pivots.shape[1] + 2))
+    totals[per_cell["cell_id"].to_numpy()] = as_matrix(per_cell["totals"])
+    return totals[:, :-2], totals[:, -2:-1], totals[:, -1].sum()
+
+
+def _sum_by_cell(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for cell_ids, rows in parts:
+        order = np.argsort(cell_ids, kind="stable")
+        present, starts = np.unique(cell_ids[order], return_index=True)
+        for cell_id, total in zip(present.tolist(), np.add.reduceat(rows[order], starts)):
+            sums[cell_id] = sums.get(cell_id, 0) + total
+    if sums:
+        totals = as_vectors(np.stack(list(sums.values())))
+        yield pa.record_batch({"cell_id": pa.array(list(sums), pa.int32()), "totals": totals})
+
+
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    cell_ids, distances = np.empty(len(vectors), dtype=np.int32), np.empty(len(vectors))
+    for chunk in row_chunks(len(vectors), len(pivots)):
+        _, cell_ids[chunk], distances[chunk] = closest(vectors[chunk], pivots, np.ones(len(vectors[chunk]), dtype=int))
+    return cell_ids, distances

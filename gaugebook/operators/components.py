@@ -1,0 +1,41 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+The number of passes grows with the logarithm of a component's size, not with the length of its
+chains. Each step is an aggregate and a join, so a node with very many links is never gathered.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugebook.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Turn links between ``node`` and ``root`` into one link from each node to the least of its component.
+
+    The least node itself has no row.
+    """
+    ordered = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    links = materialize(ordered.where(F.col("node") != F.col("root")).distinct())
+    while not _only_stars(links):
+        links = materialize(_small_star(materialize(_large_star(links))))
+    return links
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node that points to a root has no other link."""
+    ends = links.select("node", F.lit(True).alias("points")).union(links.select("root", F.lit(False)))
+    return ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each node's greater neighbours to the least node it knows."""
+    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point each node and its lesser neighbours to the least of them."""
+    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()

@@ -1,0 +1,78 @@
+"""The NumPy arithmetic that a task applies to the block of vectors Spark has handed it.
+
+A matrix product gives all distances of a block quickly, but its rounding depends on the shape of the
+block. So it only shortlists pairs, and those are measured again directly. A pair thus has the same
+distance in every task, and ties break the same way however the data is partitioned.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Entries of a temporary matrix: 32 MB of doubles.
+_MAX_ENTRIES = 1 << 22
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long vectors as the rows of a matrix of doubles."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
+
+
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def row_chunks(n_rows: int, width: int) -> Iterator[slice]:
+    """Slices of rows that keep a temporary matrix of the given width small."""
+    step = max(1, _MAX_ENTRIES // max(width, 1))
+    return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))
+
+
+def rough_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All squared distances, and for each left row a bound on their rounding error."""
+    left_squares, right_squares = np.einsum("ij,ij->i", left, left)[:, None], np.einsum("ij,ij->i", right, right)
+    distances = (-2 * left) @ right.T
+    distances += left_squares
+    distances += right_squares
+    return distances, 8 * left.shape[1] * np.finfo(np.float64).eps * (left_squares + right_squares.max())
+
+
+def pair_distances(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The squared distance of ``left[rows[i]]`` and ``right[columns[i]]``, for every i."""
+    distances = np.empty(len(rows))
+    for chunk in row_chunks(len(rows), left.shape[1]):
+        distances[chunk] = np.square(left[rows[chunk]] - right[columns[chunk]]).sum(axis=1)
+    return distances
+
+
+def closest(
+    left: np.ndarray, right: np.ndarray, k: np.ndarray, allowed: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and distances of the ``k[i]`` nearest allowed right rows for each left row i.
+
+    Ties go to the lower column. Results are ordered by row, then nearest first.
+    """
+    rough, error = rough_distances(left, right)
+    if allowed is not None:
+        np.putmask(rough, ~allowed, np.inf)
+    k = np.minimum(k, len(right))
+    smallest = np.sort(np.partition(rough, k.max() - 1, axis=1)[:, : k.max()], axis=1)
+    cutoff = np.take_along_axis(smallest, k[:, None] - 1, axis=1) + error
+    rows, columns = np.nonzero(rough <= np.minimum(cutoff, np.finfo(np.float64).max))
+
+    # Copies of a vector all make the shortlist together, but need measuring only once.
+    original = np.arange(len(right))
+    seen: dict[bytes, int] = {}
+    for column in np.unique(columns):
+        original[column] = seen.setdefault(right[column].tobytes(), column)
+    pairs, pair_of = np.unique(rows * len(right) + original[columns], return_inverse=True)
+    distances = pair_distances(left, right, *np.divmod(pairs, len(right)))[pair_of]
+
+    order = np.lexsort((distances, rows))
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    kept = order[place < k[rows]]
+    return rows[kept], columns[kept], distances[kept]

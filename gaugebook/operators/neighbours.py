@@ -1,0 +1,162 @@
+"""Exact nearest-neighbour joins by squared Euclidean distance.
+
+*Probes* are the vectors that search: ``probe_id``, ``embedding``, ``k`` and ``groups``, the list of
+target groups to search, or null for all. *Targets* are the vectors to be found: ``doc_id``,
+``embedding`` and ``group``. The result has ``probe_id``, ``hit_rank``, ``doc_id`` and ``distance``,
+with ties going to the smaller ``doc_id``.
+
+Tasks compare blocks of vectors and emit only each probe's best k, so pairs never become rows.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from operator import eq
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gaugebook.operators.blocks import cogroup_blocks
+from gaugebook.operators.matrices import as_matrix, closest, row_chunks
+from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.sources.tables import empty_table
+
+# Up to this many groups are written into the scan as a filter, which lets Parquet skip the others.
+_MAX_PUSHED_GROUPS = 1000
+
+
+class Condition(NamedTuple):
+    """A target qualifies if ``test(target, probe)`` holds: ``eq`` on text, or an order on doubles.
+
+    A null on the probe's side turns the condition off; a null or NaN on the target's side fails it.
+    """
+
+    target: Column
+    test: Callable
+    probe: Column
+
+
+def nearest(
+    probes: DataFrame, targets: DataFrame, conditions: Sequence[Condition] = (), settings: SearchSettings = SEARCH
+) -> DataFrame:
+    """For each probe, its k nearest targets among those in its groups that meet the conditions.
+
+    If the probes are measured to fit ``broadcast_bytes``, they go to the targets, which are read once
+    and not shuffled. Otherwise both sides are shuffled by group, large groups in blocks.
+    """
+    tests = [condition.test for condition in conditions]
+    probes = probes.select(
+        "probe_id",
+        "embedding",
+        F.col("k").cast("int"),
+        F.array_distinct(F.array_compact("groups")).alias("groups"),
+        *(condition.probe.alias(f"value_{index}") for index, condition in enumerate(conditions)),
+    ).where((F.col("k") > 0) & (F.col("groups").isNull() | (F.size("groups") > 0)))
+    targets = targets.select(
+        "doc_id",
+        "embedding",
+        "group",
+        *(condition.target.alias(f"value_{index}") for index, condition in enumerate(conditions)),
+    )
+    other_columns = F.struct(*(name for name in probes.columns if name != "embedding"))
+    n_bytes, max_k, any_group = probes.agg(
+        F.sum(F.size("embedding") * 4 + F.octet_length(F.to_json(other_columns))),
+        F.max("k"),
+        F.bool_or(F.col("groups").isNull()),
+    ).first()
+
+    schema = f"probe_id {probes.schema['probe_id'].dataType.simpleString()}, k int, doc_id string, distance double"
+    if n_bytes is None:
+        return rank_hits(empty_table(probes.sparkSession, schema))
+    if n_bytes <= settings.broadcast_bytes:
+        return rank_hits(_search_in_place(probes, targets, tests, schema), max_k)
+    return rank_hits(_search_in_blocks(probes, targets, tests, schema, any_group, settings.block_rows), max_k)
+
+
+def rank_hits(candidates: DataFrame, max_k: int | None = None) -> DataFrame:
+    """Number each probe's candidates and keep its first ``k``.
+
+    A known ``max_k`` lets Spark trim the candidates of each task before it shuffles them.
+    """
+    rank = F.row_number().over(Window.partitionBy("probe_id").orderBy("distance", "doc_id"))
+    ranked = candidates.withColumn("hit_rank", rank)
+    if max_k is not None:
+        ranked = ranked.where(F.col("hit_rank") <= max_k)
+    return ranked.where(F.col("hit_rank") <= F.col("k")).select("probe_id", "hit_rank", "doc_id", "distance")
+
+
+def _search_in_place(probes: DataFrame, targets: DataFrame, tests: list[Callable], schema: str) -> DataFrame:
+    table = probes.toArrow()
+    askers = defaultdict(list)
+    for row, groups in enumerate(table["groups"].to_pylist()):
+        for group in groups or [None]:
+            askers[group].append(row)
+    if None not in askers and len(askers) <= _MAX_PUSHED_GROUPS:
+        targets = targets.where(F.col("group").isin(*askers))
+    shared = probes.sparkSession.sparkContext.broadcast((table.drop_columns("groups"), dict(askers)))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_probes, rows_by_group = shared.value
+        for batch in batches:
+            if None in rows_by_group:
+                yield from _search_block(all_probes.take(rows_by_group[None]), batch, tests)
+            numbered = pa.table({"group": batch["group"], "row": np.arange(len(batch))}).drop_null()
+            members = numbered.group_by("group", use_threads=False).aggregate([("row", "list")])
+            for group, rows in zip(members["group"].to_pylist(), members["row_list"]):
+                if group in rows_by_group:
+                    yield from _search_block(all_probes.take(rows_by_group[group]), batch.take(rows.values), tests)
+
+    return targets.mapInArrow(search, schema)
+
+
+def _search_in_blocks(
+    probes: DataFrame, targets: DataFrame, tests: list[Callable], schema: str, any_group: bool, block_rows: int
+) -> DataFrame:
+    """Probes that search everywhere form the null group, which gets a copy of every target."""
+    everywhere = F.array(F.lit(None)) if any_group else F.array()
+    probes = probes.withColumn("group", F.explode_outer("groups")).drop("groups")
+    targets = targets.withColumn("group", F.explode(F.concat(F.array_compact(F.array("group")), everywhere)))
+
+    def search(probe_block: pa.Table, target_block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_search_block(probe_block, target_block, tests), _hit_schema(probe_block))
+
+    return cogroup_blocks(probes, "probe_id", targets, "doc_id", block_rows).applyInArrow(search, schema)
+
+
+def _hit_schema(probes: pa.Table) -> pa.Schema:
+    return pa.schema({"probe_id": probes["probe_id"].type, "k": "int32", "doc_id": "string", "distance": "double"})
+
+
+def _search_block(
+    probes: pa.Table, targets: pa.Table | pa.RecordBatch, tests: list[Callable]
+) -> Iterator[pa.RecordBatch]:
+    if not len(probes) or not len(targets):
+        return
+    targets = targets.sort_by("doc_id")
+    matrix = as_matrix(targets["embedding"])
+    for chunk in row_chunks(len(probes), len(targets)):
+        some = probes[chunk]
+        rows, columns, distances = closest(
+            as_matrix(some["embedding"]), matrix, some["k"].to_numpy(), _allowed(some, targets, tests)
+        )
+        hits = [some["probe_id"].take(rows), some["k"].take(rows), targets["doc_id"].take(columns), distances]
+        yield from pa.table(hits, schema=_hit_schema(probes)).to_batches()
+
+
+def _allowed(probes: pa.Table, targets: pa.Table | pa.RecordBatch, tests: list[Callable]) -> np.ndarray | None:
+    allowed = None
+    for index, test in enumerate(tests):
+        wanted, found = probes[f"value_{index}"], targets[f"value_{index}"]
+        active = np.flatnonzero(wanted.is_valid())
+        if not len(active):
+            continue
+        wanted = wanted.take(active)
+        if test is eq:
+            wanted, found = pc.index_in(wanted, wanted), pc.index_in(found, wanted)
+        if allowed is None:
+            allowed = np.ones((len(probes), len(targets)), dtype=bool)
+        allowed[active] &= test(found.to_numpy(zero_copy_only=False), wanted.to_numpy()[:, None])
+    return allowed

@@ -1,0 +1,119 @@
+"""Has this happened before? Comparisons among the stored anomalies of one service."""
+
+from dataclasses import replace
+from operator import lt
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gaugebook.functions.vectors import fingerprint
+from gaugebook.operators.blocks import cogroup_blocks
+from gaugebook.operators.components import connected_components
+from gaugebook.operators.matrices import as_matrix, pair_distances, rough_distances, row_chunks
+from gaugebook.operators.neighbours import Condition, nearest
+from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.sources.scratch import materialize
+
+
+def similar_past_anomalies(cards: DataFrame, k: int = 6, settings: SearchSettings = SEARCH) -> DataFrame:
+    """For each dated anomaly, the k nearest anomalies of its service from earlier days.
+
+    Copies of a vector on one day share their hits, and only the first k of them can be anyone's hit.
+    So one copy searches for all, and the rest are set aside beforehand.
+    """
+    twins = ["fingerprint", "service", "doc_date"]
+    anomalies = _anomalies(cards).dropna(subset=["service", "doc_date"])
+    copy = F.row_number().over(Window.partitionBy(*twins).orderBy("doc_id"))
+    distinct = materialize(anomalies.withColumn("copy", copy).where(F.col("copy") <= k))
+    probes = distinct.where(F.col("copy") == 1).withColumns(
+        {"probe_id": F.col("doc_id"), "k": F.lit(k), "groups": F.array("service")}
+    )
+    day = F.unix_date("doc_date").cast("double")
+    targets = distinct.withColumn("group", F.col("service"))
+    hits = nearest(probes, targets, [Condition(day, lt, day)], replace(settings, broadcast_bytes=0))
+    shared_hits = (
+        hits.join(distinct.select("doc_id", F.col("doc_date").alias("past_date")), "doc_id")
+        .withColumnRenamed("doc_id", "past_id")
+        .join(probes.select("probe_id", *twins), "probe_id")
+    )
+    return anomalies.join(shared_hits, twins).select(
+        "doc_id", "hit_rank", "past_id", "distance", F.datediff("doc_date", "past_date").alias("days_earlier")
+    )
+
+
+def recurring_anomaly_groups(
+    cards: DataFrame, max_distance: float = 0.15, settings: SearchSettings = SEARCH
+) -> DataFrame:
+    """Each anomaly with its family: the anomalies of its service that chains of near vectors lead to.
+
+    A family is named after its least ``doc_id``. Equal vectors are first merged into one node. Tasks
+    then compare blocks of nodes and emit one link per node rather than one per near pair, and only
+    services that were cut into several blocks need a further search across the cluster.
+    """
+    twins = ["fingerprint", "service"]
+    anomalies = _anomalies(cards)
+    nodes = materialize(
+        anomalies.dropna(subset=["service"])
+        .groupBy(*twins)
+        .agg(F.min("doc_id").alias("node"), F.first("embedding").alias("embedding"))
+    )
+    vectors = nodes.select("node", "embedding", F.col("service").alias("group"))
+    links = materialize(
+        cogroup_blocks(vectors, "node", vectors, "node", settings.block_rows, symmetric=True).applyInArrow(
+            lambda left, right: _link_blocks(left, right, max_distance), "node string, root string, is_split boolean"
+        )
+    )
+    roots, unfinished = (links.where(F.col("is_split") == is_split).drop("is_split") for is_split in (False, True))
+    if not unfinished.isEmpty():
+        roots = roots.unionByName(connected_components(unfinished))
+
+    families = nodes.join(roots, "node", "left").select(*twins, F.coalesce("root", "node").alias("family"))
+    members = materialize(
+        anomalies.join(families, twins, "left").select(
+            "doc_id", "doc_date", F.coalesce("family", "doc_id").alias("group_id")
+        )
+    )
+    sizes = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.count_distinct("doc_date").alias("n_days")
+    )
+    return members.join(sizes, "group_id").select("doc_id", "group_id", "group_size", "n_days")
+
+
+def _anomalies(cards: DataFrame) -> DataFrame:
+    return cards.where(F.col("doc_type") == "anomaly").select(
+        "doc_id", "service", "doc_date", "embedding", fingerprint(F.col("embedding")).alias("fingerprint")
+    )
+
+
+def _link_blocks(left: pa.Table, right: pa.Table, max_distance: float) -> pa.Table:
+    """Link each node of two blocks to the least node that near pairs between the blocks connect it to."""
+    nodes = pa.chunked_array(left["node"].chunks + right["node"].chunks, left["node"].type).unique().sort()
+    roots = np.arange(len(nodes))
+    if len(left) and len(right):
+        left_nodes, right_nodes = (pc.index_in(block["node"], nodes).to_numpy() for block in (left, right))
+        left_matrix, right_matrix = as_matrix(left["embedding"]), as_matrix(right["embedding"])
+        for chunk in row_chunks(len(left), len(right)):
+            distances, error = rough_distances(left_matrix[chunk], right_matrix)
+            doubtful = np.nonzero(np.abs(distances - max_distance) <= error)
+            distances[doubtful] = pair_distances(left_matrix[chunk], right_matrix, *doubtful)
+            apart = roots[left_nodes[chunk], None] != roots[right_nodes]
+            rows, columns = np.nonzero((distances <= max_distance) & apart)
+            roots = _merged(roots, left_nodes[chunk][rows], right_nodes[columns])
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    is_split = np.full(len(linked), bool(pc.any(left["is_split"]).as_py()))
+    return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked]), "is_split": is_split})
+
+
+def _merged(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: join the sets of ``first[i]`` and ``second[i]`` under their least member."""
+    while len(first):
+        first, second = roots[first], roots[second]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        apart = roots[first] != roots[second]
+        first, second = first[apart], second[apart]
+    return roots

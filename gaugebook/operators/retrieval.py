@@ -1,0 +1,164 @@
+"""Finding cards for questions and saved searches. Filters always apply before ranking."""
+
+from operator import eq, ge, le
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gaugebook.functions.text import fill, is_blank
+from gaugebook.functions.times import iso_instant
+from gaugebook.operators.approximate import approximate_nearest
+from gaugebook.operators.neighbours import Condition, nearest
+from gaugebook.schemas import CARD_METADATA, QUESTION_FILTERS
+from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.sources.scratch import materialize
+
+# Each filter of a question and the value that turns it off. Null turns any of them off.
+FILTER_OFF = {"doc_type": "any", "environment": "any", "service": "", "region": ""}
+
+# The format of a hit's title in a result list.
+HIT_TITLE = "{hit_rank}. {doc_type} — {service} {metric_name} — {doc_date}"
+
+
+def is_searchable() -> Column:
+    """True for a question that has words and a vector."""
+    return ~is_blank(F.col("question")) & F.col("embedding").isNotNull()
+
+
+def unfiltered(rows: DataFrame, row_id: str, k: int) -> DataFrame:
+    """Rows with an ``embedding`` as questions for their k nearest cards in the whole store."""
+    no_filters = [F.lit(None).cast("string").alias(name) for name in QUESTION_FILTERS]
+    return rows.select(row_id, "embedding", F.lit(k).alias("top_k"), *no_filters)
+
+
+def question_hits(
+    questions: DataFrame,
+    cards: DataFrame,
+    settings: SearchSettings = SEARCH,
+    question_id: str = "question_id",
+    pivots: np.ndarray | None = None,
+) -> DataFrame:
+    """Each question's ``top_k`` nearest cards among those that equal all its active filters.
+
+    Questions need an ``embedding``; their words are never parsed. The search is exact, unless the
+    cards are the entries of a vector index and its ``pivots`` are given.
+    """
+    service = _active_filter("service")
+    probes = questions.select(
+        F.col(question_id).alias("probe_id"),
+        "embedding",
+        _hits_wanted(settings).alias("k"),
+        # The service is by far the most selective filter, so it decides which cards a question meets.
+        F.when(service.isNotNull(), F.array(service)).alias("groups"),
+        *QUESTION_FILTERS,
+    )
+    targets = cards.withColumn("group", F.col("service"))
+    conditions = [Condition(F.col(name), eq, _active_filter(name)) for name in QUESTION_FILTERS]
+    if pivots is None:
+        hits = nearest(probes, targets, conditions, settings)
+    else:
+        hits = approximate_nearest(probes, targets, pivots, conditions, settings)
+    return hits.withColumnRenamed("probe_id", question_id)
+
+
+def with_filter_counts(questions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Add ``n_filters``, the number of cards that pass them as ``n_matches``, and those cards' ``latest_date``.
+
+    The cards are counted once for every combination of filters, so each question is one lookup.
+    """
+    combinations = cards.groupBy(*QUESTION_FILTERS).agg(F.count("*").alias("n"), F.max("doc_date").alias("latest"))
+    n_null_values = sum((F.col(name).isNull() & (F.grouping(name) == 0)).cast("int") for name in QUESTION_FILTERS)
+    subtotals = combinations.cube(*QUESTION_FILTERS).agg(
+        F.sum("n").alias("n_matches"), F.max("latest").alias("latest_date"), n_null_values.alias("n_null_values")
+    )
+    # In the lookup, null must only ever mean "any", never a card's missing value.
+    lookup = subtotals.where(F.col("n_null_values") == 0).select(
+        F.array(*QUESTION_FILTERS).alias("filters"), "n_matches", "latest_date"
+    )
+    return (
+        questions.withColumn("filters", F.array(*map(_active_filter, QUESTION_FILTERS)))
+        .join(lookup, "filters", "left")
+        .withColumn("n_filters", F.size(F.array_compact("filters")))
+        .fillna({"n_matches": 0})
+        .drop("filters")
+    )
+
+
+def with_hit_counts(questions: DataFrame, cards: DataFrame, settings: SearchSettings = SEARCH) -> DataFrame:
+    """Add ``n_hits``, the number of hits a search would give each question, without reading any card's vector."""
+    n_hits = F.greatest(F.least(_hits_wanted(settings), F.col("n_matches")), F.lit(0)).cast("int")
+    return with_filter_counts(questions, cards).withColumn("n_hits", F.when(is_searchable(), n_hits).otherwise(0))
+
+
+def saved_search_matches(searches: DataFrame, cards: DataFrame) -> DataFrame:
+    """Every card that meets all conditions of a saved search.
+
+    Type and region become join keys, with null standing for "any", so this is an equi-join however
+    many searches there are; the ranges are tested on the joined rows.
+    """
+
+    def own_or_any(name: str) -> Column:
+        return F.explode(F.array_distinct(F.array(F.col(name), F.lit(None))))
+
+    scope = F.array("doc_type", "region").alias("scope")
+    regions = F.coalesce(F.array_distinct(F.array_compact("regions")), F.array(F.lit(None)))
+    wanted = searches.withColumn("region", F.explode(regions))
+    offered = cards.withColumn("doc_type", own_or_any("doc_type")).withColumn("region", own_or_any("region"))
+    matches = offered.select(scope, "doc_id", "doc_date", "zscore").join(
+        wanted.select(scope, "search_id", "date_from", "date_to", "min_abs_zscore"), "scope"
+    )
+    for value, test, limit in _saved_search_ranges():
+        matches = matches.where(limit.isNull() | (test(value, limit) & ~F.isnan(value)))
+    return matches.select("search_id", "doc_id", "doc_date")
+
+
+def saved_search_hits(searches: DataFrame, cards: DataFrame, k: int, settings: SearchSettings = SEARCH) -> DataFrame:
+    """Each saved search's exact k nearest cards among those that meet its conditions."""
+    probes = searches.withColumns({"probe_id": F.col("search_id"), "k": F.lit(k), "groups": F.col("regions")})
+    conditions = [Condition(F.col("doc_type"), eq, F.col("doc_type")), *_saved_search_ranges()]
+    hits = nearest(probes, cards.withColumn("group", F.col("region")), conditions, settings)
+    return hits.withColumnRenamed("probe_id", "search_id")
+
+
+def with_card_columns(hits: DataFrame, cards: DataFrame, *columns: str) -> DataFrame:
+    """Fetch columns of the cards that were hit. Searches rank ids alone, so that texts are not shuffled."""
+    return materialize(hits).join(cards.select("doc_id", *columns), "doc_id").select(*hits.columns, *columns)
+
+
+def result_pages(hits: DataFrame, cards: DataFrame) -> DataFrame:
+    """Hits as a reader sees them: a numbered title, the card's text, and its metadata as JSON."""
+    title = fill(
+        HIT_TITLE,
+        doc_type=F.upper(F.coalesce("doc_type", F.lit("summary"))),
+        **{name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("service", "metric_name", "doc_date")},
+    )
+    return (
+        with_card_columns(hits, cards, "card_text", *CARD_METADATA.names)
+        .withColumns({name: iso_instant(name) for name in ("win_start", "win_end")})
+        .select(
+            *hits.columns,
+            title.alias("title"),
+            "card_text",
+            F.to_json(F.struct(*CARD_METADATA.names), {"ignoreNullFields": "true"}).alias("metadata_json"),
+        )
+    )
+
+
+def _active_filter(name: str) -> Column:
+    return F.nullif(name, F.lit(FILTER_OFF[name]))
+
+
+def _hits_wanted(settings: SearchSettings) -> Column:
+    return F.coalesce("top_k", F.lit(settings.default_k))
+
+
+def _saved_search_ranges() -> list[Condition]:
+    def day(name: str) -> Column:
+        return F.unix_date(name).cast("double")
+
+    return [
+        Condition(day("doc_date"), ge, day("date_from")),
+        Condition(day("doc_date"), le, day("date_to")),
+        Condition(F.abs("zscore"), ge, F.col("min_abs_zscore")),
+    ]

@@ -1,0 +1,97 @@
+"""Ordered computations over groups that may be too large for one task.
+
+Sums and counts need no help, because Spark combines them before it shuffles. Percentiles and
+row-based window frames do: they need a group in order. The functions here find the oversized groups
+and cut them into ordered pieces. No row is dropped, and the results stay exact.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gaugebook.sources.scratch import materialize
+
+_BYTES_PER_ROW = 16
+_MAX_BROADCAST_GROUPS = 4_000_000
+
+
+def fits_one_task(rows: DataFrame, max_rows: int) -> bool:
+    """Whether the whole input is small, by the size estimate that Spark uses to plan broadcasts."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_rows * _BYTES_PER_ROW
+
+
+def as_lookup(groups: DataFrame) -> DataFrame | None:
+    """Compute a table of a few numbers per group, for joining back to the rows. None if it is empty.
+
+    It is broadcast if its counted size allows, and otherwise left to Spark's skew-aware shuffle join.
+    """
+    groups = materialize(groups)
+    n_groups = groups.count()
+    if n_groups == 0:
+        return None
+    return F.broadcast(groups) if n_groups <= _MAX_BROADCAST_GROUPS else groups
+
+
+def split_hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of groups above ``max_rows`` (None if there are none).
+
+    Groups are counted by a hash, so the count shuffles 16 bytes per group. A collision can only send
+    an ordinary group down the hot path, which gives the same result.
+    """
+    if fits_one_task(rows, max_rows):
+        return rows, None
+    group_hash = F.xxhash64(*group)
+    sizes = rows.groupBy(group_hash.alias("hot_hash")).count()
+    hot = as_lookup(sizes.where(F.col("count") > max_rows).select("hot_hash"))
+    if hot is None:
+        return rows, None
+    is_hot = group_hash == F.col("hot_hash")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
+def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    """Add ``position``, the summed weight of the rows before each row in its group, and ``total``.
+
+    The rows are range-partitioned, so a large group spans many pieces. Each piece is summed on its
+    own and offset by the totals of the pieces before it. Group columns must not be null.
+    """
+    pieces = materialize(
+        rows.repartitionByRange(*group, *order).withColumns({"piece": F.spark_partition_id(), "weight": weight})
+    )
+    whole_group = Window.partitionBy(*group)
+    piece_weights = pieces.groupBy(*group, "piece").agg(F.sum("weight").alias("weight"))
+    offsets = piece_weights.select(
+        *group,
+        "piece",
+        (F.sum("weight").over(whole_group.orderBy("piece")) - F.col("weight")).alias("offset"),
+        F.sum("weight").over(whole_group).alias("total"),
+    )
+    so_far = Window.partitionBy(*group, "piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    position = F.col("offset") + F.sum("weight").over(so_far) - F.col("weight")
+    return pieces.join(offsets, [*group, "piece"]).withColumn("position", position).drop("piece", "weight", "offset")
+
+
+def in_overlapping_blocks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], overlap: int, max_rows: int
+) -> DataFrame:
+    """Add ``block`` and ``is_overlap``, for window frames that look at most ``overlap`` rows back.
+
+    An ordinary group is one block. A hot one is cut into blocks that each start with copies of the
+    rows before them. Partition the window by group and block, then drop the copies.
+    """
+    if not fits_one_task(rows, max_rows):
+        rows = materialize(rows)
+    ordinary, hot = split_hot_groups(rows, group, max_rows)
+    whole = ordinary.withColumns({"block": F.lit(0).cast("long"), "is_overlap": F.lit(False)})
+    if hot is None:
+        return whole
+    block_rows = max(max_rows, overlap)
+    own_block = F.floor(F.col("position") / block_rows)
+    last_reader = F.floor((F.col("position") + overlap) / block_rows)
+    cut = (
+        with_positions(hot, group, order, F.lit(1))
+        .withColumn("block", F.explode(F.sequence(own_block, last_reader)))
+        .withColumn("is_overlap", F.col("block") != own_block)
+    )
+    return whole.unionByName(cut.select(*whole.columns))

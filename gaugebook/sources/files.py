@@ -1,0 +1,49 @@
+"""The few file operations that Spark's readers and writers lack, on any file system Spark reaches."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, resolved with the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: object):
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def names(self) -> list[str]:
+        """Sorted names of a folder's entries; none if it does not exist."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Write a new file. It is an error if the file exists."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that is still free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"cannot move {self} to {target}")

@@ -1,0 +1,73 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugebook.sources.files import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class _OwnFolder(Location):
+    """A folder that this run has just made under a random name. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{_shared_folder(spark)}/gaugebook-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+
+_made_in_scope: ContextVar[list[_OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugebook-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new empty folder. It goes when the enclosing ``scratch_scope`` or else the application ends."""
+    folder = _OwnFolder(spark)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so long-lived jobs stay tidy."""
+    made: list[_OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and continue from a written table.
+
+    Use it where several branches read one costly result. It cuts the lineage, lets each branch read
+    only its own columns, and gives Spark the true size for choosing between join strategies.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
