@@ -1,6 +1,6 @@
 """Bring two tables of vectors together group by group, in blocks that fit a task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -19,12 +19,12 @@ def cogroup_blocks(
     """
     left, right = (rows.withColumn("group_hash", F.xxhash64("group")) for rows in (left, right))
     sides = left.select("group_hash", F.lit(True).alias("is_left")).union(right.select("group_hash", F.lit(False)))
-    is_split = F.col("left_blocks") * F.col("right_blocks") > 1
+    is_split = F.greatest("left_blocks", "right_blocks") > 1
     layout = sides.groupBy("group_hash").agg(
         F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
         F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),
     )
-    oversized = as_lookup(layout.where(F.greatest("left_blocks", "right_blocks") > 1))
+    oversized = as_lookup(layout.where(is_split))
 
     def in_blocks(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         if oversized is None:
@@ -34,15 +34,15 @@ def cogroup_blocks(
             .fillna({"left_blocks": 1, "right_blocks": 1})
             .where(F.col(f"{other}_blocks") > 0)
             .withColumn(f"{own}_block", F.pmod(F.xxhash64(row_id), F.col(f"{own}_blocks")))
-            .withColumn(f"{other}_block", _each_below(F.col(f"{other}_blocks")))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
             .withColumn("is_split", is_split)
         )
         return placed.where(F.col("left_block") <= F.col("right_block")) if symmetric else placed
 
-    pair = ["group", "left_block", "right_block"]
-    left_groups = in_blocks(left, left_id, "left", "right").groupBy(*pair)
-    return left_groups.cogroup(in_blocks(right, right_id, "right", "left").groupBy(*pair))
+    left_groups = _by_block_pair(in_blocks(left, left_id, "left", "right"))
+    return left_groups.cogroup(_by_block_pair(in_blocks(right, right_id, "right", "left")))
 
 
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+def _by_block_pair(rows: DataFrame) -> GroupedData:
+    # Fresh aliases let Spark tell the two sides apart when both come from one table.
+    return rows.select(*(F.col(name).alias(name) for name in rows.columns)).groupBy("group", "left_block", "right_block")

@@ -16,6 +16,8 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An ingest generates more classes than the default cache holds, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "4096",
     "spark.ui.enabled": "false",
 }
 
@@ -29,6 +31,7 @@ def local_session(cores: int | str = "*", config: Mapping[str, str] | None = Non
     """Session on this machine, set up so that small files still keep every core busy."""
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",

@@ -25,7 +25,7 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2,csv.zst}"}
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
-# A quote that stays open for longer than this is taken for a stray one, not for a multi-line field.
+# A quote that never closes, or not within this many bytes, is a stray one and joins no lines.
 _MAX_RECORD_BYTES = 16 * 1024 * 1024
 
 
@@ -161,8 +161,9 @@ def _profile(records: DataFrame) -> DataFrame:
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Put records back together that span lines. Lines with an odd number of quotes open and close them."""
     counted = with_positions(lines, ["file"], ["place"], _has_odd_quotes().cast("int"))
-    is_quoted = _has_odd_quotes() | (F.col("position") % 2 == 1)
-    quoted = counted.where(is_quoted).withColumn("span", F.floor(F.col("position") / 2))
+    span, n_closed_spans = F.floor(F.col("position") / 2), F.floor(F.col("total") / 2)
+    is_quoted = (_has_odd_quotes() | (F.col("position") % 2 == 1)) & (span < n_closed_spans)
+    quoted = counted.where(is_quoted).withColumn("span", span)
     spans = quoted.groupBy("file", "span").agg((F.sum(F.octet_length("record") + 1) <= _MAX_RECORD_BYTES).alias("fits"))
     quoted = quoted.join(spans, ["file", "span"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "record")))
