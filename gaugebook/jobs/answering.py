@@ -10,6 +10,7 @@ from gaugebook.operators.embedding import with_embedding
 from gaugebook.operators.retrieval import is_searchable, question_hits
 from gaugebook.schemas import USER_QUESTIONS
 from gaugebook.settings import ANSWERS, SEARCH, AnswerSettings, SearchSettings
+from gaugebook.sources.files import AnyPath
 from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import CardStore
 from gaugebook.sources.tables import with_all_columns
@@ -22,7 +23,7 @@ def embed_questions(questions: DataFrame, load_model: TextModelLoader = HashedWo
 
 def answer_questions(
     questions: DataFrame,
-    store_path: object,
+    store_path: AnyPath,
     load_model: LanguageModelLoader | None,
     *,
     where: Column | str | None = None,

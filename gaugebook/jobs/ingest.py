@@ -13,12 +13,13 @@ from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.cards import all_cards
 from gaugebook.operators.embedding import with_embedding
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
-from gaugebook.operators.rules import any_flag, flag_windows, require_one_objective_per_metric
+from gaugebook.operators.rules import find_events, require_one_objective_per_metric
 from gaugebook.operators.samples import clean_samples, rejected_lines
 from gaugebook.operators.windows import fill_gaps, window_stats
 from gaugebook.schemas import QUARANTINE, SLO_RULES
 from gaugebook.settings import HOURLY, MetricSettings
 from gaugebook.sources.exports import CsvExports
+from gaugebook.sources.files import AnyPath
 from gaugebook.sources.history import WindowHistory, latest_before
 from gaugebook.sources.scratch import materialize, scratch_scope
 from gaugebook.sources.store import CardStore
@@ -38,9 +39,9 @@ class IngestReport:
 
 def ingest_export(
     spark: SparkSession,
-    csv_path: object,
-    store_path: object,
-    history_path: object | None = None,
+    csv_path: AnyPath,
+    store_path: AnyPath,
+    history_path: AnyPath | None = None,
     *,
     rules: DataFrame | None = None,
     batch_date: date | None = None,
@@ -80,13 +81,13 @@ def ingest_export(
             if save_windows:
                 history.save_batch(grid, batch_date)
         cards = build_cards(samples, grid, baseline_stats(normal_windows), rules, settings)
-        return store_cards(cards.withColumn("written_by", F.lit(exports.name)), CardStore(spark, store_path), load_model)
+        return store_cards(cards.withColumn("written_by", F.lit(exports.name)), store_path, load_model)
 
 
 def ingest_folder(
     spark: SparkSession,
-    folder: object,
-    store_path: object,
+    folder: AnyPath,
+    store_path: AnyPath,
     *,
     rules: DataFrame | None = None,
     encoded_names: bool = False,
@@ -106,14 +107,14 @@ def ingest_folder(
     with scratch_scope():
         grid = window_grid(samples, settings, batch)
         cards = build_cards(samples, grid, baseline_stats(grid, batch), rules, settings, batch)
-        report = store_cards(cards.withColumnRenamed("file_name", "written_by"), CardStore(spark, store_path), load_model)
+        report = store_cards(cards.withColumnRenamed("file_name", "written_by"), store_path, load_model)
     without_data = materialize(exports.header_check().join(samples.select(*batch).distinct(), batch, "left_anti"))
     if n_files := without_data.count():
         log.warning("%d files in %s gave no data", n_files, folder)
     return report, without_data
 
 
-def quarantine_lines(lines: DataFrame, path: object) -> DataFrame:
+def quarantine_lines(lines: DataFrame, path: AnyPath) -> DataFrame:
     """Save the lines that ingest would drop, with their reason, and return the quarantine table.
 
     An export's earlier entries are replaced, so checking it again does not double them.
@@ -145,14 +146,14 @@ def build_cards(
     batch: Sequence[str] = (),
 ) -> DataFrame:
     """The anomaly and summary cards of the samples, one per id and not yet embedded."""
-    events = flag_windows(grid, baseline, rules, settings, batch).where(any_flag())
+    events = find_events(grid, baseline, rules, settings, batch)
     return all_cards(events, daily_summaries(daily_rollups(samples, settings, batch), settings, batch), batch)
 
 
-def store_cards(cards: DataFrame, store: CardStore, load_model: TextModelLoader) -> IngestReport:
+def store_cards(cards: DataFrame, store_path: AnyPath, load_model: TextModelLoader) -> IngestReport:
     """Embed each card once and upsert text, vector and metadata."""
-    written = store.write(with_embedding(cards, "card_text", load_model))
+    written = CardStore(cards.sparkSession, store_path).write(with_embedding(cards, "card_text", load_model))
     counts = dict(written.groupBy("doc_type").count().collect())
     report = IngestReport(counts.get("anomaly", 0), counts.get("summary", 0))
-    log.info("wrote %d anomalies and %d summaries to %s", report.n_anomalies, report.n_summaries, store.path)
+    log.info("wrote %d anomalies and %d summaries to %s", report.n_anomalies, report.n_summaries, store_path)
     return report

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators.card_batches import not_yet_applied, refused_batches, winning_cards
 from gaugebook.operators.embedding import with_embedding
+from gaugebook.sources.files import AnyPath
 from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import CardStore
 
 log = logging.getLogger(__name__)
 
 
-def apply_batches(updates: DataFrame, store_path: object) -> DataFrame:
+def apply_batches(updates: DataFrame, store_path: AnyPath) -> DataFrame:
     """Upsert numbered batches of cards, and return the batches that were refused for repeating an id.
 
     For each id the highest accepted ``batch_id`` wins, also across calls. So batches may come in any
@@ -28,7 +29,7 @@ def apply_batches(updates: DataFrame, store_path: object) -> DataFrame:
 
 
 def reembed_store(
-    spark: SparkSession, store_path: object, new_store_path: object, load_model: TextModelLoader = HashedWords
+    spark: SparkSession, store_path: AnyPath, new_store_path: AnyPath, load_model: TextModelLoader = HashedWords
 ) -> CardStore:
     """Copy a store with new vectors for all its cards. The old store serves questions in the meantime."""
     new_store = CardStore(spark, new_store_path)

@@ -44,12 +44,12 @@ def approximate_nearest(
     probes = materialize(probes.withColumn("first_cells", cells_to_read("embedding", F.lit(0.0))))
     first = materialize(nearest(probes.withColumn("groups", F.col("first_cells")), by_cell, conditions, settings))
 
-    last_hits = first.select("probe_id", F.col("hit_rank").alias("k"), F.sqrt("distance").alias("radius"))
-    in_reach = cells_to_read("embedding", F.coalesce(F.col("radius") * settings.reach, F.lit(0.0)))
+    last_hits = first.select("probe_id", F.col("hit_rank").alias("k"), F.col("distance").alias("within"))
+    in_reach = cells_to_read("embedding", F.coalesce(F.sqrt("within") * settings.reach, F.lit(0.0)))
     probes = materialize(
         probes.join(last_hits, ["probe_id", "k"], "left").withColumn("more", F.array_except(in_reach, "first_cells"))
     )
-    filled, short = probes.where(F.col("radius").isNotNull()), probes.where(F.col("radius").isNull())
+    filled, short = probes.where(F.col("within").isNotNull()), probes.where(F.col("within").isNull()).drop("within")
     further = nearest(filled.withColumn("groups", F.col("more")), by_cell, conditions, settings)
     widened = rank_hits(first.unionByName(further).join(filled.select("probe_id", "k"), "probe_id"))
     return widened.unionByName(nearest(short, targets, conditions, settings))

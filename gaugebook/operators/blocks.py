@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from gaugebook.operators.skew import as_lookup
+from gaugebook.operators.sizing import as_lookup
 
 
 def cogroup_blocks(
@@ -45,4 +45,5 @@ def cogroup_blocks(
 
 def _by_block_pair(rows: DataFrame) -> GroupedData:
     # Fresh aliases let Spark tell the two sides apart when both come from one table.
-    return rows.select(*(F.col(name).alias(name) for name in rows.columns)).groupBy("group", "left_block", "right_block")
+    own_columns = [F.col(name).alias(name) for name in rows.columns]
+    return rows.select(*own_columns).groupBy("group", "left_block", "right_block")

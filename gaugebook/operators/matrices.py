@@ -16,8 +16,11 @@ _MAX_ENTRIES = 1 << 22
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long vectors as the rows of a matrix of doubles."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    """An Arrow column of equally long vectors as the rows of a matrix of doubles."""
+    lengths = pc.list_value_length(vectors).unique().to_pylist() or [0]
+    if len(lengths) > 1 or None in lengths:
+        raise ValueError(f"vectors must be present and equally long, but their lengths include {lengths[:3]}")
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), lengths[0]).astype(np.float64)
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:
@@ -50,29 +53,40 @@ def pair_distances(left: np.ndarray, right: np.ndarray, rows: np.ndarray, column
 
 
 def closest(
-    left: np.ndarray, right: np.ndarray, k: np.ndarray, allowed: np.ndarray | None = None
+    left: np.ndarray,
+    right: np.ndarray,
+    k: np.ndarray,
+    allowed: np.ndarray | None = None,
+    within: np.ndarray | float = np.inf,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, columns and distances of the ``k[i]`` nearest allowed right rows for each left row i.
 
-    Ties go to the lower column. Results are ordered by row, then nearest first.
+    Ties go to the lower column. Results are ordered by row, then nearest first. Pairs farther apart
+    than ``within[i]`` may be left out.
     """
     rough, error = rough_distances(left, right)
     if allowed is not None:
         np.putmask(rough, ~allowed, np.inf)
-    k = np.minimum(k, len(right))
-    smallest = np.sort(np.partition(rough, k.max() - 1, axis=1)[:, : k.max()], axis=1)
-    cutoff = np.take_along_axis(smallest, k[:, None] - 1, axis=1) + error
-    rows, columns = np.nonzero(rough <= np.minimum(cutoff, np.finfo(np.float64).max))
+    shortlist = rough <= np.minimum(np.reshape(within, (-1, 1)) + error, np.finfo(np.float64).max)
+    crowded = np.flatnonzero(np.count_nonzero(shortlist, axis=1) > k)
+    if len(crowded):
+        rough, most = rough[crowded], k[crowded].max()
+        smallest = np.sort(np.partition(rough, most - 1, axis=1)[:, :most], axis=1)
+        shortlist[crowded] = rough <= np.take_along_axis(smallest, k[crowded, None] - 1, axis=1) + error[crowded]
+    rows, columns = np.divmod(np.flatnonzero(shortlist), len(right))
 
     # Copies of a vector all make the shortlist together, but need measuring only once.
     original = np.arange(len(right))
     seen: dict[bytes, int] = {}
-    for column in np.unique(columns):
+    for column in np.flatnonzero(shortlist.any(axis=0)):
         original[column] = seen.setdefault(right[column].tobytes(), column)
     pairs, pair_of = np.unique(rows * len(right) + original[columns], return_inverse=True)
     distances = pair_distances(left, right, *np.divmod(pairs, len(right)))[pair_of]
 
-    order = np.lexsort((distances, rows))
-    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    kept = order[place < k[rows]]
+    kept = np.lexsort((distances, rows))[places(rows) < k[rows]]
     return rows[kept], columns[kept], distances[kept]
+
+
+def places(rows: np.ndarray) -> np.ndarray:
+    """For a sorted array, each entry's place among the entries equal to it, from 0."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)

@@ -1,15 +1,16 @@
 """Exact nearest-neighbour joins by squared Euclidean distance.
 
 *Probes* are the vectors that search: ``probe_id``, ``embedding``, ``k`` and ``groups``, the list of
-target groups to search, or null for all. *Targets* are the vectors to be found: ``doc_id``,
-``embedding`` and ``group``. The result has ``probe_id``, ``hit_rank``, ``doc_id`` and ``distance``,
-with ties going to the smaller ``doc_id``.
+target groups to search, or null for all. An optional ``within`` is a distance beyond which hits are of
+no interest. *Targets* are the vectors to be found: ``doc_id``, ``embedding`` and ``group``. The result
+has ``probe_id``, ``hit_rank``, ``doc_id`` and ``distance``, with ties going to the smaller ``doc_id``.
 
 Tasks compare blocks of vectors and emit only each probe's best k, so pairs never become rows.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import eq
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.operators.blocks import cogroup_blocks
-from gaugebook.operators.matrices import as_matrix, closest, row_chunks
+from gaugebook.operators.matrices import as_matrix, closest, places, row_chunks
 from gaugebook.settings import SEARCH, SearchSettings
 from gaugebook.sources.tables import empty_table
 
@@ -52,6 +53,7 @@ def nearest(
         "probe_id",
         "embedding",
         F.col("k").cast("int"),
+        (F.col("within") if "within" in probes.columns else F.lit(math.inf)).alias("within"),
         F.array_distinct(F.array_compact("groups")).alias("groups"),
         *(condition.probe.alias(f"value_{index}") for index, condition in enumerate(conditions)),
     ).where((F.col("k") > 0) & (F.col("groups").isNull() | (F.size("groups") > 0)))
@@ -90,24 +92,19 @@ def rank_hits(candidates: DataFrame, max_k: int | None = None) -> DataFrame:
 
 def _search_in_place(probes: DataFrame, targets: DataFrame, tests: list[Callable], schema: str) -> DataFrame:
     table = probes.toArrow()
-    askers = defaultdict(list)
-    for row, groups in enumerate(table["groups"].to_pylist()):
-        for group in groups or [None]:
-            askers[group].append(row)
+    askers = _rows_by_group(groups or [None] for groups in table["groups"].to_pylist())
     if None not in askers and len(askers) <= _MAX_PUSHED_GROUPS:
         targets = targets.where(F.col("group").isin(*askers))
-    shared = probes.sparkSession.sparkContext.broadcast((table.drop_columns("groups"), dict(askers)))
+    shared = probes.sparkSession.sparkContext.broadcast((table.drop_columns("groups"), askers))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_probes, rows_by_group = shared.value
+        probe_table, probe_rows = shared.value
+        block = _ProbeBlock(probe_table, tests)
         for batch in batches:
-            if None in rows_by_group:
-                yield from _search_block(all_probes.take(rows_by_group[None]), batch, tests)
-            numbered = pa.table({"group": batch["group"], "row": np.arange(len(batch))}).drop_null()
-            members = numbered.group_by("group", use_threads=False).aggregate([("row", "list")])
-            for group, rows in zip(members["group"].to_pylist(), members["row_list"]):
-                if group in rows_by_group:
-                    yield from _search_block(all_probes.take(rows_by_group[group]), batch.take(rows.values), tests)
+            batch = batch.sort_by("doc_id")
+            target_rows = _rows_by_group({None, group} for group in batch["group"].to_pylist())
+            meetings = [(probe_rows[group], rows) for group, rows in target_rows.items() if group in probe_rows]
+            yield from block.search(batch, meetings).to_batches()
 
     return targets.mapInArrow(search, schema)
 
@@ -120,43 +117,58 @@ def _search_in_blocks(
     probes = probes.withColumn("group", F.explode_outer("groups")).drop("groups")
     targets = targets.withColumn("group", F.explode(F.concat(F.array_compact(F.array("group")), everywhere)))
 
-    def search(probe_block: pa.Table, target_block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_block(probe_block, target_block, tests), _hit_schema(probe_block))
+    def search(probe_table: pa.Table, target_table: pa.Table) -> pa.Table:
+        everyone = np.arange(len(probe_table)), np.arange(len(target_table))
+        meetings = [everyone] if len(probe_table) and len(target_table) else []
+        return _ProbeBlock(probe_table, tests).search(target_table.sort_by("doc_id"), meetings)
 
     return cogroup_blocks(probes, "probe_id", targets, "doc_id", block_rows).applyInArrow(search, schema)
 
 
-def _hit_schema(probes: pa.Table) -> pa.Schema:
-    return pa.schema({"probe_id": probes["probe_id"].type, "k": "int32", "doc_id": "string", "distance": "double"})
-
-
-def _search_block(
-    probes: pa.Table, targets: pa.Table | pa.RecordBatch, tests: list[Callable]
-) -> Iterator[pa.RecordBatch]:
-    if not len(probes) or not len(targets):
-        return
-    targets = targets.sort_by("doc_id")
-    matrix = as_matrix(targets["embedding"])
-    for chunk in row_chunks(len(probes), len(targets)):
-        some = probes[chunk]
-        rows, columns, distances = closest(
-            as_matrix(some["embedding"]), matrix, some["k"].to_numpy(), _allowed(some, targets, tests)
-        )
-        hits = [some["probe_id"].take(rows), some["k"].take(rows), targets["doc_id"].take(columns), distances]
-        yield from pa.table(hits, schema=_hit_schema(probes)).to_batches()
-
-
-def _allowed(probes: pa.Table, targets: pa.Table | pa.RecordBatch, tests: list[Callable]) -> np.ndarray | None:
-    allowed = None
-    for index, test in enumerate(tests):
-        wanted, found = probes[f"value_{index}"], targets[f"value_{index}"]
-        active = np.flatnonzero(wanted.is_valid())
-        if not len(active):
-            continue
-        wanted = wanted.take(active)
-        if test is eq:
-            wanted, found = pc.index_in(wanted, wanted), pc.index_in(found, wanted)
-        if allowed is None:
-            allowed = np.ones((len(probes), len(targets)), dtype=bool)
-        allowed[active] &= test(found.to_numpy(zero_copy_only=False), wanted.to_numpy()[:, None])
-    return allowed
+def _rows_by_group(groups_of_rows: Iterable[Iterable[object]]) -> dict[object, np.ndarray]:
+    members = defaultdict(list)
+    for row, groups in enumerate(groups_of_rows):
+        for group in groups:
+            members[group].append(row)
+    return {group: np.array(rows) for group, rows in members.items()}
+
+
+class _ProbeBlock:
+    """The probes that a task holds. Once a probe has k hits, it ignores later targets that are farther."""
+
+    def __init__(self, probes: pa.Table, tests: list[Callable]):
+        self.probes = probes
+        self.tests = tests
+        self.matrix = as_matrix(probes["embedding"])
+        self.k = probes["k"].to_numpy()
+        self.within = probes["within"].to_numpy().copy()
+
+    def search(self, targets: pa.Table | pa.RecordBatch, meetings: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+        """Candidate hits among targets sorted by id. A meeting names probe rows and target rows to compare."""
+        matrix = as_matrix(targets["embedding"])
+        operands = [self._operands(targets, index) for index in range(len(self.tests))]
+        found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
+        for probe_rows, columns in meetings:
+            vectors = matrix[columns]
+            for chunk in row_chunks(len(probe_rows), len(columns)):
+                rows = probe_rows[chunk]
+                allowed = np.ones((len(rows), len(columns)), dtype=bool)
+                for test, (offered, wanted, is_active) in zip(self.tests, operands):
+                    active = np.flatnonzero(is_active[rows])
+                    allowed[active] &= test(offered[columns], wanted[rows[active], None])
+                k = self.k[rows]
+                hit_rows, hit_columns, distances = closest(self.matrix[rows], vectors, k, allowed, self.within[rows])
+                is_last = places(hit_rows) == k[hit_rows] - 1
+                np.minimum.at(self.within, rows[hit_rows[is_last]], distances[is_last])
+                found.append((rows[hit_rows], columns[hit_columns], distances))
+        rows, columns, distances = map(np.concatenate, zip(*found))
+        asked = {name: self.probes[name].take(rows) for name in ("probe_id", "k")}
+        return pa.table({**asked, "doc_id": targets["doc_id"].take(columns), "distance": distances})
+
+    def _operands(self, targets: pa.Table | pa.RecordBatch, index: int) -> list[np.ndarray]:
+        """Both sides of a condition as numbers, with NaN for null, and which probes have it turned on."""
+        offered, wanted = targets[f"value_{index}"], self.probes[f"value_{index}"]
+        is_active = wanted.is_valid()
+        if self.tests[index] is eq:
+            offered, wanted = pc.index_in(offered, wanted), pc.index_in(wanted, wanted)
+        return [values.to_numpy(zero_copy_only=False) for values in (offered, wanted, is_active)]

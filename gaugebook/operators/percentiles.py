@@ -53,7 +53,7 @@ def _in_one_pass(
 
 def _by_rank(rows: DataFrame, group: Sequence[str], column: str, quantiles: Quantiles) -> DataFrame:
     tallies = rows.where(F.col(column).isNotNull()).groupBy(*group, column).count()
-    ranked = with_positions(tallies, group, [column], F.col("count"))
+    ranked = with_positions(tallies, group, [column], F.col("count"), around=list(quantiles.values()))
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when(F.col("position") <= rank, F.col(column)))

@@ -7,12 +7,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.functions.evaluation import with_columns_once
 from gaugebook.functions.numbers import at_least, close, deviation_of, is_finite
 from gaugebook.operators.baselines import trailing_baselines
+from gaugebook.operators.sizing import with_known_size
 from gaugebook.schemas import KEY, SERIES
 from gaugebook.settings import HOURLY, MetricSettings
 
 FLAGS = ("is_anomaly", "is_sustained", "is_level_shift", "slo_breached")
+SINGLE_WINDOW_FLAGS = ("is_anomaly", "is_sustained", "slo_breached")
 
 # Stands in for a deviation of zero, so any departure from a constant baseline is a spike.
 TINY_DEVIATION = 1e-9
@@ -47,9 +50,9 @@ def with_spikes(
     average, mean, deviation = F.col("avg_value"), F.col("baseline_mean"), F.col("baseline_std")
     score = (average - mean) / F.when(deviation == 0, TINY_DEVIATION).otherwise(deviation)
     return (
-        windows.join(normal, key, "left")
+        windows.join(with_known_size(normal), key, "left")
         .withColumn("baseline_std", F.coalesce(deviation, F.lit(0.0)))
-        .withColumn("zscore", F.when(is_finite(score) & ~close(average, mean), score).otherwise(0.0))
+        .transform(with_columns_once, zscore=F.when(is_finite(score) & ~close(average, mean), score).otherwise(0.0))
         .withColumn("is_anomaly", at_least(F.abs("zscore"), settings.spike_zscore))
     )
 
@@ -88,7 +91,8 @@ def level_shifts(grid: DataFrame, settings: MetricSettings = HOURLY, batch: Sequ
     last_window = ["win_start", "unit", "labels"]
     from_end = F.col("from_end")
     tails = (
-        grid.withColumn("from_end", F.row_number().over(Window.partitionBy(*day).orderBy(*map(F.desc, last_window))))
+        grid.where(F.col("left_in_day") < 2 * block)
+        .withColumn("from_end", F.row_number().over(Window.partitionBy(*day).orderBy(*map(F.desc, last_window))))
         .where(from_end <= 2 * block)
         .groupBy(*day)
         .agg(
@@ -131,33 +135,44 @@ def with_objectives(scored: DataFrame, rules: DataFrame) -> DataFrame:
     breached = beyond & ~close(actual, target) & ~F.isnan(target) & ~F.isnan(actual)
     return (
         scored.join(usable_objectives(rules), list(OBJECTIVE_KEY), "left")
-        .withColumn("actual", tested)
+        .transform(with_columns_once, actual=tested)
         .withColumn("slo_breached", F.coalesce(breached, F.lit(False)))
     )
 
 
-def flag_windows(
-    grid: DataFrame,
+def judge_windows(
+    windows: DataFrame,
     baseline: DataFrame,
     rules: DataFrame,
     settings: MetricSettings = HOURLY,
     batch: Sequence[str] = (),
 ) -> DataFrame:
-    """Every window of the grid with its score and all four flags, none of them null.
+    """Apply the three rules that look at one window at a time."""
+    return with_objectives(with_saturation(with_spikes(windows, baseline, settings, batch), settings), rules)
 
-    The grid is read three times, so pass a materialized one.
-    """
-    window = [*batch, *SERIES, "win_start"]
-    shifted = level_shifts(grid, settings, batch).where("is_level_shift").select(*window, "is_level_shift")
-    return (
-        grid.transform(with_spikes, baseline, settings, batch)
-        .transform(with_saturation, settings)
-        .transform(with_objectives, rules)
-        .join(shifted, window, "left")
-        .fillna({"is_level_shift": False})
-    )
+
+def flag_windows(
+    grid: DataFrame, baseline: DataFrame, rules: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()
+) -> DataFrame:
+    """Every window of a materialized grid with its score and all four flags, none of them null."""
+    return _with_level_shift(judge_windows(grid, baseline, rules, settings, batch), grid, settings, batch)
+
+
+def find_events(
+    grid: DataFrame, baseline: DataFrame, rules: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``flag_windows`` with at least one flag. Most others are dropped before the last join."""
+    judged = judge_windows(grid, baseline, rules, settings, batch)
+    candidates = judged.where(any_flag(SINGLE_WINDOW_FLAGS) | (F.col("left_in_day") == 0))
+    return _with_level_shift(candidates, grid, settings, batch).where(any_flag())
 
 
 def any_flag(flags: Sequence[str] = FLAGS) -> Column:
     """True for an event: a window on which at least one rule fired."""
     return reduce(or_, map(F.col, flags))
+
+
+def _with_level_shift(windows: DataFrame, grid: DataFrame, settings: MetricSettings, batch: Sequence[str]) -> DataFrame:
+    window = [*batch, *SERIES, "win_start"]
+    shifted = level_shifts(grid, settings, batch).where("is_level_shift").select(*window, "is_level_shift")
+    return windows.join(with_known_size(shifted), window, "left").fillna({"is_level_shift": False})

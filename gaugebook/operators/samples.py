@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.functions.evaluation import with_columns_once
 from gaugebook.functions.numbers import is_finite
 from gaugebook.functions.parsing import parse_instant, parse_number
 from gaugebook.functions.times import utc_day
@@ -22,7 +23,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("sample_ts").isNull(), "bad_time")
         .when(~_has_value(), "bad_value")
-        .when(~_has_names(), "missing_name")
+        .when(_has_names(), None)
+        .otherwise("missing_name")
     )
     return _with_parsed_fields(lines).withColumn("reason", reason)
 
@@ -58,9 +60,7 @@ def first_source() -> Column:
 
 
 def _with_parsed_fields(lines: DataFrame) -> DataFrame:
-    parsed = F.struct(parse_instant("sample_time").alias("sample_ts"), parse_number("metric_value").alias("number"))
-    # A one-row generator keeps the optimizer from copying the parsing into every later filter.
-    return lines.select("*", F.inline(F.array(parsed)))
+    return with_columns_once(lines, sample_ts=parse_instant("sample_time"), number=parse_number("metric_value"))
 
 
 def _has_value() -> Column:
@@ -68,4 +68,4 @@ def _has_value() -> Column:
 
 
 def _has_names() -> Column:
-    return reduce(and_, (F.col(name).isNotNull() & (F.col(name) != "") for name in (*KEY, "unit")))
+    return reduce(and_, (F.col(name) != "" for name in (*KEY, "unit")))

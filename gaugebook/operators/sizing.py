@@ -1,0 +1,45 @@
+"""Decisions that hang on the size of a table: what to broadcast, and what to spread over more tasks."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugebook.sources.scratch import materialize
+
+MEGABYTE = 1024 * 1024
+
+_MAX_BROADCAST_GROUPS = 4_000_000
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size estimate by which Spark plans broadcasts. It comes from file sizes and costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join, such as an aggregate of a large table.
+
+    Spark estimates an aggregate to be as large as its input, and would shuffle the other side before
+    it found out better. Computed first, it is broadcast if its true size is under Spark's threshold.
+    """
+    return rows if estimated_bytes(rows) <= 10 * MEGABYTE else materialize(rows)
+
+
+def as_lookup(groups: DataFrame) -> DataFrame | None:
+    """Compute a table of a few numbers per group, for joining back to the rows. None if it is empty.
+
+    It is broadcast if its counted size allows, and otherwise left to Spark's skew-aware shuffle join.
+    """
+    groups = materialize(groups)
+    n_groups = groups.count()
+    if n_groups == 0:
+        return None
+    return F.broadcast(groups) if n_groups <= _MAX_BROADCAST_GROUPS else groups
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows before work that is heavy for their size, if they would otherwise leave cores idle.
+
+    A tiny table is not worth the shuffle, and a large one has enough partitions already.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 4 * MEGABYTE < estimated_bytes(rows) < cores * 64 * MEGABYTE else rows

@@ -10,27 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.operators.sizing import as_lookup, estimated_bytes, with_known_size
 from gaugebook.sources.scratch import materialize
 
 _BYTES_PER_ROW = 16
-_MAX_BROADCAST_GROUPS = 4_000_000
 
 
 def fits_one_task(rows: DataFrame, max_rows: int) -> bool:
-    """Whether the whole input is small, by the size estimate that Spark uses to plan broadcasts."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_rows * _BYTES_PER_ROW
-
-
-def as_lookup(groups: DataFrame) -> DataFrame | None:
-    """Compute a table of a few numbers per group, for joining back to the rows. None if it is empty.
-
-    It is broadcast if its counted size allows, and otherwise left to Spark's skew-aware shuffle join.
-    """
-    groups = materialize(groups)
-    n_groups = groups.count()
-    if n_groups == 0:
-        return None
-    return F.broadcast(groups) if n_groups <= _MAX_BROADCAST_GROUPS else groups
+    """Whether the whole input is so small that looking for hot groups would cost more than it can save."""
+    return estimated_bytes(rows) <= max_rows * _BYTES_PER_ROW
 
 
 def split_hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -50,26 +38,35 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> tu
     return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
-def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+def with_positions(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column, around: Sequence[float] = ()
+) -> DataFrame:
     """Add ``position``, the summed weight of the rows before each row in its group, and ``total``.
 
     The rows are range-partitioned, so a large group spans many pieces. Each piece is summed on its
     own and offset by the totals of the pieces before it. Group columns must not be null.
+
+    Args:
+        around: If given, return only the pieces that hold the positions next to these quantiles.
     """
     pieces = materialize(
         rows.repartitionByRange(*group, *order).withColumns({"piece": F.spark_partition_id(), "weight": weight})
     )
     whole_group = Window.partitionBy(*group)
-    piece_weights = pieces.groupBy(*group, "piece").agg(F.sum("weight").alias("weight"))
-    offsets = piece_weights.select(
-        *group,
-        "piece",
-        (F.sum("weight").over(whole_group.orderBy("piece")) - F.col("weight")).alias("offset"),
-        F.sum("weight").over(whole_group).alias("total"),
+    end = F.sum("weight").over(whole_group.orderBy("piece"))
+    spans = (
+        pieces.groupBy(*group, "piece")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({"start": end - F.col("weight"), "end": end, "total": F.sum("weight").over(whole_group)})
+        .drop("weight")
     )
+    if around:
+        ranks = F.array(*((F.col("total") - 1) * quantile for quantile in around))
+        spans = spans.where(F.exists(ranks, lambda rank: (rank > F.col("start") - 1) & (rank < F.col("end"))))
     so_far = Window.partitionBy(*group, "piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("offset") + F.sum("weight").over(so_far) - F.col("weight")
-    return pieces.join(offsets, [*group, "piece"]).withColumn("position", position).drop("piece", "weight", "offset")
+    position = F.col("start") + F.sum("weight").over(so_far) - F.col("weight")
+    placed = pieces.join(with_known_size(spans), [*group, "piece"]).withColumn("position", position)
+    return placed.drop("piece", "weight", "start", "end")
 
 
 def in_overlapping_blocks(

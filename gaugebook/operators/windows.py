@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import direction, mean_of
-from gaugebook.functions.times import floor_time, slot_number, slot_start, utc_day
+from gaugebook.functions.times import DAY, floor_time, slot_number, slot_start, utc_day
 from gaugebook.operators.percentiles import MEDIAN_AND_P95, aggregate_with_percentiles
 from gaugebook.operators.samples import first_source
 from gaugebook.schemas import SERIES, WINDOW_STATISTICS
@@ -58,18 +58,20 @@ def window_stats(samples: DataFrame, settings: MetricSettings = HOURLY, batch: S
 def fill_gaps(windows: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()) -> DataFrame:
     """Lay occupied windows on a grid that runs unbroken from each series' first window to its last.
 
-    Empty windows have no statistics. ``seq`` numbers a series' windows from 1, and ``trend`` compares
-    a window's mean with that of the window directly before it.
+    Empty windows have no statistics. ``seq`` numbers a series' windows from 1, ``left_in_day`` counts
+    those that follow on the same day, and ``trend`` compares a mean with that of the window before.
 
     Each occupied window emits the empty ones before it, so no calendar is joined. A series has at
     most one row per window here, however many samples it had.
     """
     seconds = settings.window_seconds
     in_time = Window.partitionBy(*batch, *SERIES).orderBy("own_slot")
+    whole_series = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own_slot, slot, chunk = F.col("own_slot"), F.col("slot"), F.col("chunk")
     occupied = windows.withColumn("own_slot", slot_number("win_start", seconds)).withColumns(
         {
-            "first_slot": F.min(own_slot).over(in_time),
+            "first_slot": F.min(own_slot).over(whole_series),
+            "last_slot": F.max(own_slot).over(whole_series),
             "gap_from": F.coalesce(F.lag(own_slot).over(in_time) + 1, own_slot),
             "previous_avg": F.lag("avg_value").over(in_time),
         }
@@ -88,6 +90,7 @@ def fill_gaps(windows: DataFrame, settings: MetricSettings = HOURLY, batch: Sequ
         *SERIES,
         slot_start(slot, seconds).alias("win_start"),
         (slot - F.col("first_slot") + 1).alias("seq"),
+        F.least(F.col("last_slot") - slot, F.pmod(-slot - 1, F.lit(DAY // seconds))).alias("left_in_day"),
         *figures,
         direction(F.col("avg_value"), adjacent_avg).alias("trend"),
     )

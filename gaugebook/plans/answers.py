@@ -10,7 +10,6 @@ from gaugebook.operators.answers import with_grounding, with_prompts, with_repli
 from gaugebook.operators.retrieval import question_hits, unfiltered, with_hit_counts
 from gaugebook.plans.inputs import Inputs
 from gaugebook.sources.scratch import scratch_folder
-from gaugebook.sources.store import CardStore
 
 SAVED_SEARCH_HITS = 8
 
@@ -63,11 +62,11 @@ def ingest_then_answer(
 ) -> DataFrame:
     """From raw export lines to answers, through a fresh store and one text model for cards and questions."""
     inputs = Inputs(spark, data_dir)
-    store = CardStore(spark, scratch_folder(spark))
+    store_path = scratch_folder(spark)
     cards = build_cards(inputs.samples, inputs.grid, inputs.baseline, inputs.table("slo_rules"))
-    store_cards(cards, store, load_text_model)
+    store_cards(cards, store_path, load_text_model)
     questions = answering.embed_questions(inputs.table("user_questions"), load_text_model)
-    return answering.answer_questions(questions, store.path, load_language_model).drop("context")
+    return answering.answer_questions(questions, store_path, load_language_model).drop("context")
 
 
 def _answers(inputs: Inputs, load_model: LanguageModelLoader) -> DataFrame:

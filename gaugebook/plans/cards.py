@@ -7,11 +7,11 @@ from gaugebook.jobs.ingest import build_cards, ingest_export, ingest_folder, win
 from gaugebook.operators import cards
 from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
-from gaugebook.operators.rules import any_flag, flag_windows
+from gaugebook.operators.rules import find_events
 from gaugebook.plans.inputs import Inputs
 from gaugebook.schemas import SERIES
 from gaugebook.sources.replay import write_exports, write_files
-from gaugebook.sources.scratch import scratch_folder
+from gaugebook.sources.scratch import scratch_folder, scratch_scope
 from gaugebook.sources.store import CardStore
 
 
@@ -44,7 +44,7 @@ def ingest_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     batch = ["export_date"]
     grid = window_grid(inputs.samples, batch=batch)
-    events = flag_windows(grid, baseline_stats(grid, batch), inputs.table("slo_rules"), batch=batch).where(any_flag())
+    events = find_events(grid, baseline_stats(grid, batch), inputs.table("slo_rules"), batch=batch)
     exports = inputs.table("metric_samples").select(*batch).distinct()
     return exports.join(cards.card_counts(grid, events, batch), batch, "left").fillna(0)
 
@@ -53,8 +53,9 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card store after ingesting the exports against the history, and what happened to each card."""
     inputs = Inputs(spark, data_dir)
     store = inputs.store_copy()
-    exports = write_exports(inputs.table("metric_samples"))
-    ingest_export(spark, exports, store.path, inputs.path("window_history"), rules=inputs.table("slo_rules"))
+    with scratch_scope():
+        exports = write_exports(inputs.table("metric_samples"))
+        ingest_export(spark, exports, store.path, inputs.path("window_history"), rules=inputs.table("slo_rules"))
 
     before = inputs.cards.select("doc_id", F.lit(True).alias("was_stored"))
     outcome = F.when(F.col("written_by").isNull(), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
@@ -69,8 +70,9 @@ def first_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new card store built from the exports when there is neither a store nor a history."""
     inputs = Inputs(spark, data_dir)
     folder = scratch_folder(spark)
-    exports = write_exports(inputs.table("metric_samples"))
-    ingest_export(spark, exports, folder / "store", folder / "history", rules=inputs.table("slo_rules"))
+    with scratch_scope():
+        exports = write_exports(inputs.table("metric_samples"))
+        ingest_export(spark, exports, folder / "store", folder / "history", rules=inputs.table("slo_rules"))
     return _with_dims(CardStore(spark, folder / "store")).select("doc_id", "doc_type", "doc_date", "card_text", "dims")
 
 

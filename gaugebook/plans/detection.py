@@ -58,8 +58,8 @@ def saturated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each key and day, whether its last three windows moved away from the three before."""
-    grid = fill_gaps(window_averages(Inputs(spark, data_dir).samples)).select(*_WINDOW, "win_date", "avg_value")
-    return rules.level_shifts(materialize(grid)).select(
+    grid = fill_gaps(window_averages(Inputs(spark, data_dir).samples))
+    return rules.level_shifts(materialize(grid.select(*_WINDOW, "win_date", "left_in_day", "avg_value"))).select(
         *KEY, "win_date", "unit", "labels", "win_start", "previous_mean", "recent_mean", "sigma", "is_level_shift"
     )
 
@@ -95,13 +95,14 @@ def anomaly_events_15min(spark: SparkSession, data_dir: str, settings: MetricSet
     """The events by quarter hour. Hourly history does not apply, so the batch is its own baseline."""
     inputs = Inputs(spark, data_dir)
     grid = window_grid(inputs.samples, settings)
-    events = rules.flag_windows(grid, baseline_stats(grid), inputs.table("slo_rules"), settings).where(rules.any_flag())
+    events = rules.find_events(grid, baseline_stats(grid), inputs.table("slo_rules"), settings)
     return events.select(*_WINDOW, "avg_value", "p95", "trend", "zscore", *rules.FLAGS)
 
 
 def service_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily scorecard for each service and environment."""
-    return health.service_health(Inputs(spark, data_dir).flagged)
+    inputs = Inputs(spark, data_dir)
+    return health.service_health(rules.flag_windows(inputs.grid, inputs.baseline, inputs.table("slo_rules")))
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugebook.jobs.ingest import window_grid
 from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.retrieval import is_searchable
-from gaugebook.operators.rules import any_flag, flag_windows, with_spikes
+from gaugebook.operators.rules import find_events, with_spikes
 from gaugebook.operators.samples import clean_samples
 from gaugebook.settings import HOURLY
 from gaugebook.sources.history import WindowHistory, latest_before
@@ -61,13 +61,9 @@ class Inputs:
         """The history's baseline, or the batch's own if no history at all precedes it."""
         return self.history_baseline if self.baseline_dates else baseline_stats(self.grid)
 
-    @cached_property
-    def flagged(self) -> DataFrame:
-        return flag_windows(self.grid, self.baseline, self.table("slo_rules"))
-
     @cached_property
     def events(self) -> DataFrame:
-        return self.flagged.where(any_flag())
+        return find_events(self.grid, self.baseline, self.table("slo_rules"))
 
     @cached_property
     def cards(self) -> DataFrame:

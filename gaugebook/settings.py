@@ -62,7 +62,7 @@ class SearchSettings:
 
     default_k: int = 6
     broadcast_bytes: int = 32 * 1024 * 1024
-    block_rows: int = 16_384
+    block_rows: int = 8192
     first_cells: int = 3
     reach: float = 0.4
     max_cells: int = 262_144

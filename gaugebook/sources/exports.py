@@ -6,9 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.functions.evaluation import with_columns_once
 from gaugebook.operators.skew import with_positions
 from gaugebook.schemas import KEY
+from gaugebook.sources.files import AnyPath
 from gaugebook.sources.scratch import materialize
+from gaugebook.sources.tables import arriving_files
 
 # The header names of an export in their usual order, and the column that each is read into.
 EXPORT_COLUMNS = {
@@ -22,7 +25,7 @@ REQUIRED_HEADERS = tuple(header for header in EXPORT_COLUMNS if header not in OP
 # Options that make Spark's CSV reader and writer follow RFC 4180 and leave white space alone.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2,csv.zst}"}
+_CSV_NAMES = "*.{csv,CSV,csv.gz,csv.bz2}"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 # A quote that never closes, or not within this many bytes, is a stray one and joins no lines.
@@ -42,10 +45,10 @@ class CsvExports:
         encoded_names: The files are stored under percent-encoded names; report them decoded.
     """
 
-    def __init__(self, spark: SparkSession, path: object, encoded_names: bool = False):
+    def __init__(self, spark: SparkSession, path: AnyPath, encoded_names: bool = False):
         self.name = str(path).rstrip("/").rpartition("/")[2]
         self._encoded_names = encoded_names
-        self._text = spark.read.options(lineSep="\n", **_CSV_FILES).text(str(path))
+        self._text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=_CSV_NAMES)
         lines = self._text.select(
             F.col("_metadata.file_path").alias("file"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place"),
@@ -66,17 +69,17 @@ class CsvExports:
         """
         layouts = self._files.where(F.size(_missing_headers()) == 0).select(
             "file",
-            "headers",
+            "header_line",
             self._file_name().alias("file_name"),
             export_date_of(F.col("file")).alias("export_date"),
             *((F.array_position("headers", header) - 1).cast("int").alias(header) for header in EXPORT_COLUMNS),
         )
-        fields = {name: F.nullif(F.get("fields", header), F.lit("")) for header, name in EXPORT_COLUMNS.items()}
+        fields = {name: _value(F.get("fields", header)) for header, name in EXPORT_COLUMNS.items()}
         fields["source_csv"] = F.when(F.col("source_csv") < 0, F.col("file_name")).otherwise(fields["source_csv"])
         return (
-            self._records.select("file", _fields(F.col("record")).alias("fields"))
-            .join(layouts, "file")
-            .where(~F.col("fields").eqNullSafe(F.col("headers")))
+            self._records.join(layouts, "file")
+            .where(F.col("record") != F.col("header_line"))
+            .transform(with_columns_once, fields=_split(F.col("record")))
             .select("file_name", "export_date", *(field.alias(name) for name, field in fields.items()))
         )
 
@@ -113,7 +116,7 @@ class CsvExports:
         return _percent_decoded(name) if self._encoded_names else name
 
 
-def watch_exports(spark: SparkSession, folder: object, quoted_line_breaks: bool = True) -> DataFrame:
+def watch_exports(spark: SparkSession, folder: AnyPath, quoted_line_breaks: bool = True) -> DataFrame:
     """A stream of the lines of the exports that arrive in a folder, with their ``export_date``.
 
     Every file must have the full header in its usual order; any other header stops the stream rather
@@ -121,8 +124,8 @@ def watch_exports(spark: SparkSession, folder: object, quoted_line_breaks: bool
     off, so that Spark can split a large file over many tasks.
     """
     stream = (
-        spark.readStream.schema(", ".join(f"`{header}` string" for header in EXPORT_COLUMNS))
-        .options(enforceSchema=False, multiLine=quoted_line_breaks, **CSV_DIALECT, **_CSV_FILES)
+        arriving_files(spark, ", ".join(f"`{header}` string" for header in EXPORT_COLUMNS))
+        .options(enforceSchema=False, multiLine=quoted_line_breaks, pathGlobFilter=_CSV_NAMES, **CSV_DIALECT)
         .csv(str(folder))
     )
     file = F.col("_metadata.file_path")
@@ -141,7 +144,9 @@ def export_date_of(path: Column) -> Column:
 
 
 def _without_line_ends(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("record", F.rtrim("record", F.lit("\r"))).where(F.col("record") != "")
+    record = F.col("record")
+    trimmed = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return lines.where(~record.isin("", "\r")).withColumn("record", trimmed)
 
 
 def _has_odd_quotes() -> Column:
@@ -151,7 +156,8 @@ def _has_odd_quotes() -> Column:
 
 def _profile(records: DataFrame) -> DataFrame:
     per_file = records.groupBy("file").agg(
-        _fields(F.min_by("record", "place")).alias("headers"),
+        F.transform(_split(F.min_by("record", "place")), _unquoted).alias("headers"),
+        F.min_by("record", "place").alias("header_line"),
         (F.count("*") - 1).alias("n_records"),
         F.bool_or(_has_odd_quotes()).alias("has_open_quote"),
     )
@@ -176,13 +182,19 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     return single.union(joined.select(*lines.columns))
 
 
-def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inside = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
+def _split(record: Column) -> Column:
+    """A record's fields, still in their quotes. Most records have none and take the cheaper way."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _value(field: Column) -> Column:
+    return F.when(~field.isin("", '""'), _unquoted(field))
 
 
 def _missing_headers() -> Column:

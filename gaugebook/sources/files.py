@@ -1,12 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark reaches."""
 
+from pathlib import PurePath
+
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A file or folder, resolved with the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: "AnyPath"):
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -47,3 +49,6 @@ class Location:
         """Rename to a path that is still free."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}")
+
+
+AnyPath = str | PurePath | Location

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.schemas import WINDOW_HISTORY
+from gaugebook.sources.files import AnyPath
 from gaugebook.sources.versioned import VersionedTable
 
 
 class WindowHistory:
     """A Parquet folder of windows, divided by ``win_date``. A missing folder is an empty history."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: AnyPath):
         self.path = str(path)
         self.table = VersionedTable(spark, path, WINDOW_HISTORY, F.col("win_date"))
 

@@ -11,6 +11,7 @@ from gaugebook.operators.matrices import as_matrix, as_vectors
 from gaugebook.operators.retrieval import question_hits
 from gaugebook.schemas import INDEX_CELLS, INDEX_ENTRIES
 from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.sources.files import AnyPath
 from gaugebook.sources.store import day_in_id
 from gaugebook.sources.versioned import VersionedTable
 
@@ -22,12 +23,12 @@ class VectorIndex:
     change of text model, build a new index.
     """
 
-    def __init__(self, spark: SparkSession, path: object, settings: SearchSettings = SEARCH):
+    def __init__(self, spark: SparkSession, path: AnyPath, settings: SearchSettings = SEARCH):
         self.spark = spark
         self.path = str(path)
         self.settings = settings
         self.cells = VersionedTable(spark, f"{path}/cells", INDEX_CELLS, F.lit("all"))
-        self.entries = VersionedTable(spark, f"{path}/entries", INDEX_ENTRIES, day_in_id(), sort_by=["cell_id"])
+        self.entries = VersionedTable(spark, f"{path}/entries", INDEX_ENTRIES, day_in_id(), cluster_by=["cell_id"])
 
     def write(self, cards: DataFrame) -> None:
         """Add cards with distinct ids, replacing the entries that have those ids."""

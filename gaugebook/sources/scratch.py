@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.sources.files import Location
+from gaugebook.sources.tables import PARQUET_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -69,5 +70,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.schemas import CARD_STORE
+from gaugebook.sources.files import AnyPath
 from gaugebook.sources.tables import with_all_columns
 from gaugebook.sources.versioned import VersionedTable
 
@@ -21,7 +22,7 @@ def day_in_id() -> Column:
 class CardStore:
     """A persistent collection of cards. One that does not exist yet reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: AnyPath):
         self.path = str(path)
         self.table = VersionedTable(spark, path, CARD_STORE, day_in_id())
 

@@ -1,10 +1,12 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""Tables with a declared schema, among them those of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugebook import schemas
+from gaugebook.sources.files import AnyPath
 
 TABLES = {
     "metric_samples": schemas.METRIC_SAMPLES,
@@ -18,6 +20,9 @@ TABLES = {
     "saved_searches": schemas.SAVED_SEARCHES,
 }
 
+# The numbers of a vector hardly repeat, so Parquet need not try to build a dictionary of them.
+PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -35,5 +40,18 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def with_all_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the columns of the schema that the rows lack, as nulls."""
-    absent = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema if column.name not in rows.columns]
-    return rows.select("*", *absent)
+    absent = [column for column in schema if column.name not in rows.columns]
+    return rows.select("*", *(F.lit(None).cast(column.dataType).alias(column.name) for column in absent))
+
+
+def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader for the files that arrive anywhere under a folder.
+
+    Spark would skip a file that was modified a week before the newest one, as a delayed one may be.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
+def watch_parquet(spark: SparkSession, folder: AnyPath, schema: StructType) -> DataFrame:
+    """A stream of the rows of the Parquet files that arrive in a folder."""
+    return arriving_files(spark, schema).parquet(str(folder))

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugebook.sources.files import Location
-from gaugebook.sources.tables import empty_table
+from gaugebook.sources.files import AnyPath, Location
+from gaugebook.sources.tables import PARQUET_OPTIONS, empty_table
 
 Folders = dict[str, list[str]]
 
@@ -49,17 +49,17 @@ class VersionedTable:
     Args:
         partition: A non-null expression with few values, such as a date. For ``upsert`` and
             ``delete`` it must follow from the key, so that a row never changes partition.
-        sort_by: Columns to order each file by, so that filters on them skip row groups.
+        cluster_by: Columns whose equal values are stored together, so that filters skip row groups.
     """
 
     def __init__(
-        self, spark: SparkSession, path: object, schema: StructType, partition: Column, sort_by: Sequence[str] = ()
+        self, spark: SparkSession, path: AnyPath, schema: StructType, partition: Column, cluster_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
         self._partition = partition.cast("string").alias("part")
-        self._sort_by = sort_by
+        self._cluster_by = cluster_by
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
@@ -145,9 +145,9 @@ class VersionedTable:
         write = uuid.uuid4().hex
         typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
         # Rebalancing packs small partitions into few files and splits a large one over many tasks.
-        laid_out = rows.select(*typed, self._partition).hint("rebalance", "part")
-        laid_out = laid_out.sortWithinPartitions("part", *self._sort_by)
-        laid_out.write.partitionBy("part").parquet(f"{self.root}/_data/{write}")
+        laid_out = rows.select(*typed, self._partition).hint("rebalance", "part", *self._cluster_by)
+        laid_out = laid_out.sortWithinPartitions("part", *self._cluster_by)
+        laid_out.write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(f"{self.root}/_data/{write}")
         return self._folders_of(write)
 
     def _write_without(self, version: _Version, partitions: Iterable[str], keys: DataFrame) -> Folders:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from gaugebook.functions.times import utc_day
 from gaugebook.jobs.ingest import checked_rules
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
-from gaugebook.operators.rules import any_flag, with_objectives, with_saturation, with_spikes
+from gaugebook.operators.rules import SINGLE_WINDOW_FLAGS, any_flag, judge_windows
 from gaugebook.operators.samples import clean_samples
 from gaugebook.operators.windows import window_start, window_stats
 from gaugebook.schemas import CLEAN_SAMPLES, DAILY_ROLLUPS, DAILY_SUMMARIES, KEY, SERIES, WINDOW_ALERTS, WINDOW_STATS
 from gaugebook.settings import HOURLY, MetricSettings
+from gaugebook.sources.files import AnyPath
 from gaugebook.sources.scratch import materialize
 from gaugebook.sources.versioned import VersionedTable
 from gaugebook.streaming.job import StreamJob
@@ -27,7 +28,7 @@ from gaugebook.streaming.job import StreamJob
 class _SampleJob(StreamJob):
     """A job that keeps the valid samples of its stream of export lines."""
 
-    def __init__(self, spark: SparkSession, folder: object, settings: MetricSettings):
+    def __init__(self, spark: SparkSession, folder: AnyPath, settings: MetricSettings):
         super().__init__(spark, folder)
         self.settings = settings
         self.samples = VersionedTable(spark, self.folder / "samples", CLEAN_SAMPLES, F.col("sample_day"))
@@ -45,7 +46,7 @@ class _SampleJob(StreamJob):
 class WindowStatsTable(_SampleJob):
     """Keeps ``windows`` equal to the window statistics of all samples so far, however late they come."""
 
-    def __init__(self, spark: SparkSession, folder: object, settings: MetricSettings = HOURLY):
+    def __init__(self, spark: SparkSession, folder: AnyPath, settings: MetricSettings = HOURLY):
         super().__init__(spark, folder, settings)
         self.windows = VersionedTable(spark, self.folder / "windows", WINDOW_STATS, utc_day("win_start"))
 
@@ -60,7 +61,7 @@ class DailySummaryTable(_SampleJob):
     A late sample revises its day's rollup, and through it every later summary of its key.
     """
 
-    def __init__(self, spark: SparkSession, folder: object, settings: MetricSettings = HOURLY):
+    def __init__(self, spark: SparkSession, folder: AnyPath, settings: MetricSettings = HOURLY):
         super().__init__(spark, folder, settings)
         self.rollups = VersionedTable(spark, self.folder / "rollups", DAILY_ROLLUPS, F.col("sample_day"))
         self.summaries = VersionedTable(spark, self.folder / "summaries", DAILY_SUMMARIES, F.col("sample_day"))
@@ -83,12 +84,10 @@ class WindowAlerts(_SampleJob):
     samples' times, which one sender with a wrong clock could push past everyone else's data.
     """
 
-    FLAGS = ("is_anomaly", "is_sustained", "slo_breached")
-
     def __init__(
         self,
         spark: SparkSession,
-        folder: object,
+        folder: AnyPath,
         baseline: DataFrame,
         *,
         rules: DataFrame | None = None,
@@ -112,10 +111,6 @@ class WindowAlerts(_SampleJob):
         open_days = set(self.samples.partitions()) - set(self.alerts.partitions())
         days = [day for day in open_days if before is None or day < before.isoformat()]
         if days:
-            judged = (
-                window_stats(self.samples.read(days), self.settings)
-                .transform(with_spikes, self.baseline, self.settings)
-                .transform(with_saturation, self.settings)
-                .transform(with_objectives, self.rules)
-            )
-            self.alerts.replace(judged.where(any_flag(self.FLAGS)), days)
+            windows = window_stats(self.samples.read(days), self.settings)
+            judged = judge_windows(windows, self.baseline, self.rules, self.settings)
+            self.alerts.replace(judged.where(any_flag(SINGLE_WINDOW_FLAGS)), days)

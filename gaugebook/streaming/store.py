@@ -8,6 +8,7 @@ from gaugebook.operators.answers import with_sources
 from gaugebook.operators.retrieval import is_searchable, question_hits
 from gaugebook.schemas import QUESTION_LOG, REFUSED_BATCHES
 from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.sources.files import AnyPath
 from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import CardStore
 from gaugebook.sources.versioned import VersionedTable
@@ -17,7 +18,7 @@ from gaugebook.streaming.job import StreamJob
 class StoreUpserts(StreamJob):
     """Applies card batches that arrive whole but in any order. Refused ones are listed in ``refused``."""
 
-    def __init__(self, spark: SparkSession, folder: object, store_path: object):
+    def __init__(self, spark: SparkSession, folder: AnyPath, store_path: AnyPath):
         super().__init__(spark, folder)
         self.store_path = store_path
         self.refused = VersionedTable(spark, self.folder / "refused", REFUSED_BATCHES, F.current_date())
@@ -29,7 +30,7 @@ class StoreUpserts(StreamJob):
 class QuestionLog(StreamJob):
     """Searches the store, as it then stands, for each arriving question and logs its sources in ``log``."""
 
-    def __init__(self, spark: SparkSession, folder: object, store_path: object, settings: SearchSettings = SEARCH):
+    def __init__(self, spark: SparkSession, folder: AnyPath, store_path: AnyPath, settings: SearchSettings = SEARCH):
         super().__init__(spark, folder)
         self.store = CardStore(spark, store_path)
         self.settings = settings

@@ -35,7 +35,8 @@ def store_path(spark, tmp_path_factory):
 
 
 def test_each_question_takes_its_route(spark, store_path):
-    generated, off, no_hits = records(answer_questions(table(spark, USER_QUESTIONS, QUESTIONS), store_path, echo()), "question_id")
+    found = answer_questions(table(spark, USER_QUESTIONS, QUESTIONS), store_path, echo())
+    generated, off, no_hits = records(found, "question_id")
     assert generated["answer"] == (
         f"0.0|{ANSWERS.instruction}\n\nContext:\ntext of near\n\n---\n\ntext of far\n\n"
         "Question:  {p95} at 100%s?\n\n\nAnswer:"
@@ -70,8 +71,10 @@ def test_figures_that_the_context_lacks_are_caught(spark):
 
 
 def test_the_default_model_quotes_the_best_card_or_declines():
-    prompts = [f"Context:\ndisk full\n\n---\n\nqueue long\n7 jobs\n\nQuestion: {text}\n\nAnswer:" for text in ("queue?", "x")]
-    assert QuoteBestCard()(prompts, 0.0) == ["Closest match: queue long. 7 jobs", "The retrieved cards do not answer this question."]
+    prompt = "Context:\ndisk full\n\n---\n\nqueue long\n7 jobs\n\nQuestion: {}\n\nAnswer:"
+    quoted, declined = QuoteBestCard()([prompt.format("queue?"), prompt.format("weather?")], 0.0)
+    assert quoted == "Closest match: queue long. 7 jobs"
+    assert declined == "The retrieved cards do not answer this question."
 
 
 def test_answers_to_the_stored_questions(spark, data_dir):

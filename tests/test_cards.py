@@ -42,7 +42,8 @@ def test_templates_do_not_interpret_their_values(spark):
 def test_text_and_metadata_of_both_kinds_of_card(spark):
     rows = samples(spark, [sample(23.5, 400, source_csv="a.csv"), sample(23.5, 900, labels="shard=2")])
     grid = window_grid(rows)
-    anomaly, summary = records(build_cards(rows, grid, baseline_stats(grid), table(spark, SLO_RULES, [rule(300)])), "doc_id")
+    cards = build_cards(rows, grid, baseline_stats(grid), table(spark, SLO_RULES, [rule(300)]))
+    anomaly, summary = records(cards, "doc_id")
     assert anomaly["doc_id"] == "shop|latency_ms|prod|north|2026-03-08T23:00:00+00:00|anomaly"
     assert anomaly["card_text"].split("\n") == [
         "[Anomaly] shop latency_ms (prod/north) on 2026-03-08 2026-03-08 23:00:00+00:00–2026-03-09 00:00:00+00:00 UTC",
@@ -61,7 +62,8 @@ def test_text_and_metadata_of_both_kinds_of_card(spark):
         "Labels: none",
         "Provenance: a.csv",
     ]
-    assert [anomaly[name] for name in ("doc_date", "win_start", "labels", "p95", "trend")] == [DAY, at(23), "", None, None]
+    assert [anomaly[name] for name in ("doc_date", "win_start", "labels")] == [DAY, at(23), ""]
+    assert anomaly["p95"] is None and anomaly["trend"] is None
     assert [summary[name] for name in ("doc_date", "win_start", "p95", "slo_breached")] == [DAY, None, 400, None]
 
 

@@ -15,9 +15,9 @@ NOON_SPIKE = [sample(hour, value) for hour, value in {0: 10, 1: 11, 6: 9, 12: 80
 
 def test_a_day_with_one_spike_gives_one_anomaly_and_one_summary(spark, tmp_path):
     (tmp_path / "day.csv").write_text(csv_text(NOON_SPIKE))
-    stores = []
+    objectives, stores = table(spark, SLO_RULES, [rule(50)]), []
     for _ in range(2):
-        report = ingest_export(spark, tmp_path / "day.csv", tmp_path / "store", rules=table(spark, SLO_RULES, [rule(50)]))
+        report = ingest_export(spark, tmp_path / "day.csv", tmp_path / "store", rules=objectives)
         assert report == IngestReport(n_anomalies=1, n_summaries=1)
         stores.append(records(CardStore(spark, tmp_path / "store").read(), "doc_type"))
     assert stores[0] == stores[1]
@@ -28,7 +28,8 @@ def test_a_day_with_one_spike_gives_one_anomaly_and_one_summary(spark, tmp_path)
 
 def test_history_sets_the_baseline_and_receives_the_new_windows(spark, tmp_path):
     history = WindowHistory(spark, tmp_path / "history")
-    history.replace_dates(table(spark, WINDOW_HISTORY, [saved_window(-1, 9.0), saved_window(-1, 11.0), saved_window(0, 1e6)]))
+    saved = [saved_window(-1, 9.0), saved_window(-1, 11.0), saved_window(0, 1e6)]
+    history.replace_dates(table(spark, WINDOW_HISTORY, saved))
     export = tmp_path / f"metrics_{DAY}.csv"
     export.write_text(csv_text([sample(-1, 10), *every(1, [10, 50]), *every(1, [1, 999], service="no history")]))
     ingest_export(spark, export, tmp_path / "store", history.path, save_windows=True)

@@ -36,7 +36,8 @@ def test_rolling_frame_forgets_after_28_rows(spark):
 def test_summary_keeps_the_first_series_but_changes_see_them_all(spark):
     rows = [*every(24, [1, 4], labels="shard=10"), *every(24, [2, 8], labels="shard=2")]
     found = records(rollups.daily_summaries(rollups.daily_rollups(samples(spark, rows))), "sample_day")
-    assert [(row["labels"], row["mean_value"], row["d1_pct"]) for row in found] == [("shard=10", 1, 0), ("shard=10", 4, 1)]
+    assert [row["labels"] for row in found] == ["shard=10", "shard=10"]
+    assert [(row["mean_value"], row["d1_pct"]) for row in found] == [(1, 0), (4, 1)]
 
 
 def test_late_samples_show_the_figures_before_and_after(spark):

@@ -58,7 +58,8 @@ def test_quality_report_keeps_an_export_without_valid_lines(spark):
         line(export_date=day(4), metric_value=None),
     ]
     late, broken = records(quality.export_quality_report(table(spark, METRIC_SAMPLES, lines)), "export_date")
-    assert [late[name] for name in ("n_valid", "n_late", "max_days_late", "n_wrong_date", "n_series")] == [2, 2, 3, 1, 1]
+    assert [late[name] for name in ("n_valid", "n_late", "max_days_late")] == [2, 2, 3]
+    assert (late["n_wrong_date"], late["n_series"]) == (1, 1)
     assert [broken[name] for name in ("n_rows", "n_bad_value", "max_days_late", "n_series")] == [1, 1, 0, 0]
 
 
@@ -73,4 +74,5 @@ def test_gaps_cross_midnight_and_agree_with_the_catalog(spark):
     [gap] = records(quality.reporting_gaps(rows))
     assert (gap["gap_start"], gap["gap_end"], gap["n_hours"]) == (at(23), at(26), 3)
     plain, _ = records(quality.series_catalog(rows), "labels")
-    assert [plain[name] for name in ("n_samples", "n_days", "n_occupied", "n_empty", "series_in_key")] == [3, 2, 2, 3, 2]
+    assert [plain[name] for name in ("n_samples", "n_days", "n_occupied", "n_empty")] == [3, 2, 2, 3]
+    assert plain["series_in_key"] == 2

@@ -77,11 +77,10 @@ def questions():
 )
 @settings(deadline=None, database=None)
 def test_block_search_equals_sorting_every_pair(left, right, k, allowed):
-    expected = [
-        (row, column)
-        for row in range(len(left))
-        for _, column in sorted((np.square(left[row] - right[c]).sum(), c) for c in np.flatnonzero(allowed[row]))[: k[row]]
-    ]
+    expected = []
+    for row, vector in enumerate(left):
+        by_distance = sorted((np.square(vector - right[other]).sum(), other) for other in np.flatnonzero(allowed[row]))
+        expected += [(row, other) for _, other in by_distance[: k[row]]]
     rows, columns, _ = closest(left, right, k, allowed)
     assert list(zip(rows, columns)) == expected
 
@@ -96,7 +95,8 @@ def test_hits_equal_brute_force(spark, cards, questions, route):
 @ROUTES
 def test_nothing_to_search_or_to_search_with(spark, cards, questions, route):
     for asked, offered in [(questions, []), ([], cards)]:
-        assert retrieval.question_hits(table(spark, USER_QUESTIONS, asked), table(spark, CARDS, offered), route).isEmpty()
+        hits = retrieval.question_hits(table(spark, USER_QUESTIONS, asked), table(spark, CARDS, offered), route)
+        assert hits.isEmpty()
 
 
 def test_counts_equal_brute_force(spark, cards, questions):
@@ -135,7 +135,8 @@ def test_conditions_of_saved_searches(spark, route):
 
 
 def test_result_pages(spark):
-    described = card("a", doc_type="anomaly", service="shop", metric_name="load", doc_date=DAY, win_start=at(5), zscore=2.5)
+    described = card("a", doc_type="anomaly", service="shop", metric_name="load", doc_date=DAY)
+    described |= {"win_start": at(5), "zscore": 2.5}
     offered = table(spark, CARDS, [described, card("b")])
     hits = retrieval.question_hits(table(spark, USER_QUESTIONS, [question(1)]), offered)
     first, second = records(retrieval.result_pages(hits, offered), "hit_rank")

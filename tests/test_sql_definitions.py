@@ -1,21 +1,17 @@
 """Every named query that has a SQL definition must give the same rows as DuckDB does for it."""
 
-import inspect
 from importlib import import_module
 
 import pytest
 
+from gaugebook.cli import named_queries
 from tests.comparison import assert_same_rows, run_sql
 
-TOPICS = ("exports", "windows", "detection", "daily", "cards", "store", "search", "answers", "streams")
-
 
 def defined_queries():
-    for topic in TOPICS:
-        queries, definitions = import_module(f"gaugebook.plans.{topic}"), import_module(f"gaugebook.plans.{topic}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(definitions, name.upper()):
-                yield pytest.param(query, getattr(definitions, name.upper()), id=name)
+    for name, query in named_queries().items():
+        if statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(defined_queries()))
