@@ -147,7 +147,7 @@ def build_cards(
 ) -> DataFrame:
     """The anomaly and summary cards of the samples, one per id and not yet embedded."""
     events = find_events(grid, baseline, rules, settings, batch)
-    return all_cards(events, daily_summaries(daily_rollups(samples, settings, batch), settings, batch), batch)
+    return all_cards(events, daily_summaries(daily_rollups(samples, batch), settings, batch), batch)
 
 
 def store_cards(cards: DataFrame, store_path: AnyPath, load_model: TextModelLoader) -> IngestReport:

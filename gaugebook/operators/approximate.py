@@ -42,7 +42,7 @@ def approximate_nearest(
 
     by_cell = targets.withColumn("group", F.col("cell_id"))
     probes = materialize(probes.withColumn("first_cells", cells_to_read("embedding", F.lit(0.0))))
-    first = materialize(nearest(probes.withColumn("groups", F.col("first_cells")), by_cell, conditions, settings))
+    first = materialize(nearest(probes.withColumn("groups", F.col("first_cells")), by_cell, conditions))
 
     last_hits = first.select("probe_id", F.col("hit_rank").alias("k"), F.col("distance").alias("within"))
     in_reach = cells_to_read("embedding", F.coalesce(F.sqrt("within") * settings.reach, F.lit(0.0)))
@@ -50,9 +50,9 @@ def approximate_nearest(
         probes.join(last_hits, ["probe_id", "k"], "left").withColumn("more", F.array_except(in_reach, "first_cells"))
     )
     filled, short = probes.where(F.col("within").isNotNull()), probes.where(F.col("within").isNull()).drop("within")
-    further = nearest(filled.withColumn("groups", F.col("more")), by_cell, conditions, settings)
+    further = nearest(filled.withColumn("groups", F.col("more")), by_cell, conditions)
     widened = rank_hits(first.unionByName(further).join(filled.select("probe_id", "k"), "probe_id"))
-    return widened.unionByName(nearest(short, targets, conditions, settings))
+    return widened.unionByName(nearest(short, targets, conditions))
 
 
 def recall_report(exact: DataFrame, approximate: DataFrame, search_id: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import deviation_of, is_finite, mean_of, settled_deviation, settled_mean
+from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import KEY
 from gaugebook.settings import HOURLY, MetricSettings
 
@@ -47,7 +48,7 @@ def export_baselines(history: DataFrame, dates_by_export: Mapping[date, Sequence
     calendar = history.sparkSession.createDataFrame(
         pa.Table.from_pylist(pairs, pa.schema({"export_date": pa.date32(), "win_date": pa.date32()}))
     )
-    used = _daily_moments(history).where(F.col("day").isNotNull()).join(calendar, "win_date")
+    used = salted_join(_daily_moments(history).where(F.col("day").isNotNull()), calendar, ["win_date"])
     return _pool_days(used.groupBy("export_date", *KEY).agg(F.collect_list("day").alias("days")))
 
 

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from gaugebook.operators.sizing import as_lookup
+from gaugebook.operators.sizing import BLOCK_ROWS, as_lookup
 
 
 def cogroup_blocks(
-    left: DataFrame, left_id: str, right: DataFrame, right_id: str, block_rows: int, symmetric: bool = False
+    left: DataFrame, left_id: str, right: DataFrame, right_id: str, symmetric: bool = False
 ) -> PandasCogroupedOps:
     """Cogroup by the column ``group``, so that every left row meets every right row of its group once.
 
-    A group with more than ``block_rows`` rows on a side is cut into blocks by the hash of the ids, and
+    A group with more than ``BLOCK_ROWS`` rows on a side is cut into blocks by the hash of the ids, and
     each pair of blocks is a cogroup of its own. Spark moves blocks, never pairs of rows. Rows of such
     a group have ``is_split`` set. With ``symmetric``, for a table against itself, mirrored pairs of
     blocks are left out.
     """
+    block_rows = BLOCK_ROWS.of(left)
     left, right = (rows.withColumn("group_hash", F.xxhash64("group")) for rows in (left, right))
     sides = left.select("group_hash", F.lit(True).alias("is_left")).union(right.select("group_hash", F.lit(False)))
     is_split = F.greatest("left_blocks", "right_blocks") > 1

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.operators.skew import salted_join
+
 
 def check_batches(updates: DataFrame) -> DataFrame:
     """Per ``batch_id``, its rows, its repeated ids and whether it is ``accepted``."""
@@ -26,7 +28,7 @@ def winning_cards(updates: DataFrame, refused: DataFrame) -> DataFrame:
     """
     newest_first = Window.partitionBy("doc_id").orderBy(F.desc("batch_id"))
     return (
-        updates.join(refused, "batch_id", "left_anti")
+        salted_join(updates, refused.select("batch_id"), ["batch_id"], "left_anti")
         .withColumn("place", F.row_number().over(newest_first))
         .where(F.col("place") == 1)
         .drop("place")
@@ -44,7 +46,7 @@ def batch_report(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """``check_batches``, plus how many cards each batch would insert and replace, in batch order."""
     checks = check_batches(updates)
     inserted = (
-        updates.join(checks.where("accepted"), "batch_id", "left_semi")
+        salted_join(updates.select("batch_id", "doc_id"), checks.where("accepted"), ["batch_id"], "left_semi")
         .groupBy("doc_id")
         .agg(F.min("batch_id").alias("batch_id"))
         .join(stored.select("doc_id"), "doc_id", "left_anti")

@@ -1,12 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size, not with the length of its
-chains. Each step is an aggregate and a join, so a node with very many links is never gathered.
+chains. Each step is an aggregate and a salted join, so a node's links never gather in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.operators.skew import salted_join
 from gaugebook.sources.scratch import materialize
 
 
@@ -31,11 +32,12 @@ def _only_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours to the least node it knows."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    new_root = F.coalesce("least", "root").alias("root")
+    return salted_join(links, least, ["root"], "left").select("node", new_root).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return salted_join(links, least, ["node"]).select(moved.alias("node"), F.col("least").alias("root")).distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.operators.blocks import cogroup_blocks
 from gaugebook.operators.matrices import as_matrix, closest, places, row_chunks
-from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.operators.sizing import MAX_PROBE_BYTES
 from gaugebook.sources.tables import empty_table
 
 # Up to this many groups are written into the scan as a filter, which lets Parquet skip the others.
@@ -41,11 +41,11 @@ class Condition(NamedTuple):
 
 
 def nearest(
-    probes: DataFrame, targets: DataFrame, conditions: Sequence[Condition] = (), settings: SearchSettings = SEARCH
+    probes: DataFrame, targets: DataFrame, conditions: Sequence[Condition] = (), may_broadcast: bool = True
 ) -> DataFrame:
     """For each probe, its k nearest targets among those in its groups that meet the conditions.
 
-    If the probes are measured to fit ``broadcast_bytes``, they go to the targets, which are read once
+    If the probes are measured to fit ``MAX_PROBE_BYTES``, they go to the targets, which are read once
     and not shuffled. Otherwise both sides are shuffled by group, large groups in blocks.
     """
     tests = [condition.test for condition in conditions]
@@ -73,9 +73,9 @@ def nearest(
     schema = f"probe_id {probes.schema['probe_id'].dataType.simpleString()}, k int, doc_id string, distance double"
     if n_bytes is None:
         return rank_hits(empty_table(probes.sparkSession, schema))
-    if n_bytes <= settings.broadcast_bytes:
+    if may_broadcast and n_bytes <= MAX_PROBE_BYTES.of(probes):
         return rank_hits(_search_in_place(probes, targets, tests, schema), max_k)
-    return rank_hits(_search_in_blocks(probes, targets, tests, schema, any_group, settings.block_rows), max_k)
+    return rank_hits(_search_in_blocks(probes, targets, tests, schema, any_group), max_k)
 
 
 def rank_hits(candidates: DataFrame, max_k: int | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ def _search_in_place(probes: DataFrame, targets: DataFrame, tests: list[Callable
 
 
 def _search_in_blocks(
-    probes: DataFrame, targets: DataFrame, tests: list[Callable], schema: str, any_group: bool, block_rows: int
+    probes: DataFrame, targets: DataFrame, tests: list[Callable], schema: str, any_group: bool
 ) -> DataFrame:
     """Probes that search everywhere form the null group, which gets a copy of every target."""
     everywhere = F.array(F.lit(None)) if any_group else F.array()
@@ -122,7 +122,7 @@ def _search_in_blocks(
         meetings = [everyone] if len(probe_table) and len(target_table) else []
         return _ProbeBlock(probe_table, tests).search(target_table.sort_by("doc_id"), meetings)
 
-    return cogroup_blocks(probes, "probe_id", targets, "doc_id", block_rows).applyInArrow(search, schema)
+    return cogroup_blocks(probes, "probe_id", targets, "doc_id").applyInArrow(search, schema)
 
 
 def _rows_by_group(groups_of_rows: Iterable[Iterable[object]]) -> dict[object, np.ndarray]:

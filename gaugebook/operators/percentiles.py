@@ -14,11 +14,7 @@ MEDIAN_AND_P95: Quantiles = {"p50": 0.5, "p95": 0.95}
 
 
 def aggregate_with_percentiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    measures: Sequence[Column],
-    percentiles: Mapping[str, Quantiles],
-    max_group_rows: int,
+    rows: DataFrame, group: Sequence[str], measures: Sequence[Column], percentiles: Mapping[str, Quantiles]
 ) -> DataFrame:
     """One row per group with the ``measures`` and exact, linearly interpolated percentiles.
 
@@ -28,7 +24,7 @@ def aggregate_with_percentiles(
     Spark's ``percentile`` holds a whole group in one task's memory, so it only gets the ordinary
     groups. The values of a hot group are ranked across the cluster instead.
     """
-    ordinary, hot = split_hot_groups(rows, group, max_group_rows)
+    ordinary, hot = split_hot_groups(rows, group)
     result = _in_one_pass(ordinary, group, measures, percentiles)
     if hot is None:
         return result

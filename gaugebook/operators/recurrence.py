@@ -1,6 +1,5 @@
 """Has this happened before? Comparisons among the stored anomalies of one service."""
 
-from dataclasses import replace
 from operator import lt
 
 import numpy as np
@@ -14,11 +13,11 @@ from gaugebook.operators.blocks import cogroup_blocks
 from gaugebook.operators.components import connected_components
 from gaugebook.operators.matrices import as_matrix, pair_distances, rough_distances, row_chunks
 from gaugebook.operators.neighbours import Condition, nearest
-from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.operators.skew import salted_join
 from gaugebook.sources.scratch import materialize
 
 
-def similar_past_anomalies(cards: DataFrame, k: int = 6, settings: SearchSettings = SEARCH) -> DataFrame:
+def similar_past_anomalies(cards: DataFrame, k: int = 6) -> DataFrame:
     """For each dated anomaly, the k nearest anomalies of its service from earlier days.
 
     Copies of a vector on one day share their hits, and only the first k of them can be anyone's hit.
@@ -33,20 +32,18 @@ def similar_past_anomalies(cards: DataFrame, k: int = 6, settings: SearchSetting
     )
     day = F.unix_date("doc_date").cast("double")
     targets = distinct.withColumn("group", F.col("service"))
-    hits = nearest(probes, targets, [Condition(day, lt, day)], replace(settings, broadcast_bytes=0))
+    hits = materialize(nearest(probes, targets, [Condition(day, lt, day)], may_broadcast=False))
     shared_hits = (
-        hits.join(distinct.select("doc_id", F.col("doc_date").alias("past_date")), "doc_id")
+        salted_join(hits, distinct.select("doc_id", F.col("doc_date").alias("past_date")), ["doc_id"])
         .withColumnRenamed("doc_id", "past_id")
         .join(probes.select("probe_id", *twins), "probe_id")
     )
-    return anomalies.join(shared_hits, twins).select(
+    return salted_join(anomalies.drop("embedding"), shared_hits, twins).select(
         "doc_id", "hit_rank", "past_id", "distance", F.datediff("doc_date", "past_date").alias("days_earlier")
     )
 
 
-def recurring_anomaly_groups(
-    cards: DataFrame, max_distance: float = 0.15, settings: SearchSettings = SEARCH
-) -> DataFrame:
+def recurring_anomaly_groups(cards: DataFrame, max_distance: float = 0.15) -> DataFrame:
     """Each anomaly with its family: the anomalies of its service that chains of near vectors lead to.
 
     A family is named after its least ``doc_id``. Equal vectors are first merged into one node. Tasks
@@ -62,7 +59,7 @@ def recurring_anomaly_groups(
     )
     vectors = nodes.select("node", "embedding", F.col("service").alias("group"))
     links = materialize(
-        cogroup_blocks(vectors, "node", vectors, "node", settings.block_rows, symmetric=True).applyInArrow(
+        cogroup_blocks(vectors, "node", vectors, "node", symmetric=True).applyInArrow(
             lambda left, right: _link_blocks(left, right, max_distance), "node string, root string, is_split boolean"
         )
     )
@@ -72,14 +69,14 @@ def recurring_anomaly_groups(
 
     families = nodes.join(roots, "node", "left").select(*twins, F.coalesce("root", "node").alias("family"))
     members = materialize(
-        anomalies.join(families, twins, "left").select(
+        salted_join(anomalies.drop("embedding"), families, twins, "left").select(
             "doc_id", "doc_date", F.coalesce("family", "doc_id").alias("group_id")
         )
     )
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_distinct("doc_date").alias("n_days")
     )
-    return members.join(sizes, "group_id").select("doc_id", "group_id", "group_size", "n_days")
+    return salted_join(members, sizes, ["group_id"]).select("doc_id", "group_id", "group_size", "n_days")
 
 
 def _anomalies(cards: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from gaugebook.functions.text import fill, is_blank
 from gaugebook.functions.times import iso_instant
 from gaugebook.operators.approximate import approximate_nearest
 from gaugebook.operators.neighbours import Condition, nearest
+from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import CARD_METADATA, QUESTION_FILTERS
 from gaugebook.settings import SEARCH, SearchSettings
 from gaugebook.sources.scratch import materialize
@@ -56,7 +57,7 @@ def question_hits(
     targets = cards.withColumn("group", F.col("service"))
     conditions = [Condition(F.col(name), eq, _active_filter(name)) for name in QUESTION_FILTERS]
     if pivots is None:
-        hits = nearest(probes, targets, conditions, settings)
+        hits = nearest(probes, targets, conditions)
     else:
         hits = approximate_nearest(probes, targets, pivots, conditions, settings)
     return hits.withColumnRenamed("probe_id", question_id)
@@ -76,9 +77,9 @@ def with_filter_counts(questions: DataFrame, cards: DataFrame) -> DataFrame:
     lookup = subtotals.where(F.col("n_null_values") == 0).select(
         F.array(*QUESTION_FILTERS).alias("filters"), "n_matches", "latest_date"
     )
+    asked = questions.withColumn("filters", F.array(*map(_active_filter, QUESTION_FILTERS)))
     return (
-        questions.withColumn("filters", F.array(*map(_active_filter, QUESTION_FILTERS)))
-        .join(lookup, "filters", "left")
+        salted_join(asked, lookup, ["filters"], "left")
         .withColumn("n_filters", F.size(F.array_compact("filters")))
         .fillna({"n_matches": 0})
         .drop("filters")
@@ -103,27 +104,26 @@ def saved_search_matches(searches: DataFrame, cards: DataFrame) -> DataFrame:
 
     scope = F.array("doc_type", "region").alias("scope")
     regions = F.coalesce(F.array_distinct(F.array_compact("regions")), F.array(F.lit(None)))
-    wanted = searches.withColumn("region", F.explode(regions))
+    limits = ["date_from", "date_to", "min_abs_zscore"]
+    wanted = searches.withColumn("region", F.explode(regions)).select(scope, "search_id", *limits)
     offered = cards.withColumn("doc_type", own_or_any("doc_type")).withColumn("region", own_or_any("region"))
-    matches = offered.select(scope, "doc_id", "doc_date", "zscore").join(
-        wanted.select(scope, "search_id", "date_from", "date_to", "min_abs_zscore"), "scope"
-    )
+    matches = salted_join(offered.select(scope, "doc_id", "doc_date", "zscore"), wanted, ["scope"])
     for value, test, limit in _saved_search_ranges():
         matches = matches.where(limit.isNull() | (test(value, limit) & ~F.isnan(value)))
     return matches.select("search_id", "doc_id", "doc_date")
 
 
-def saved_search_hits(searches: DataFrame, cards: DataFrame, k: int, settings: SearchSettings = SEARCH) -> DataFrame:
+def saved_search_hits(searches: DataFrame, cards: DataFrame, k: int) -> DataFrame:
     """Each saved search's exact k nearest cards among those that meet its conditions."""
     probes = searches.withColumns({"probe_id": F.col("search_id"), "k": F.lit(k), "groups": F.col("regions")})
     conditions = [Condition(F.col("doc_type"), eq, F.col("doc_type")), *_saved_search_ranges()]
-    hits = nearest(probes, cards.withColumn("group", F.col("region")), conditions, settings)
+    hits = nearest(probes, cards.withColumn("group", F.col("region")), conditions)
     return hits.withColumnRenamed("probe_id", "search_id")
 
 
 def with_card_columns(hits: DataFrame, cards: DataFrame, *columns: str) -> DataFrame:
     """Fetch columns of the cards that were hit. Searches rank ids alone, so that texts are not shuffled."""
-    return materialize(hits).join(cards.select("doc_id", *columns), "doc_id").select(*hits.columns, *columns)
+    return salted_join(materialize(hits), cards.select("doc_id", *columns), ["doc_id"]).select(*hits.columns, *columns)
 
 
 def result_pages(hits: DataFrame, cards: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def daily_means(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*SERIES, "sample_day").agg(mean_of("metric_value").alias("mean_value"))
 
 
-def daily_rollups(samples: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()) -> DataFrame:
+def daily_rollups(samples: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """One row per series and UTC day with a sample: count, mean, exact percentiles and maximum."""
     measures = [
         F.count("*").alias("n_samples"),
@@ -30,9 +30,8 @@ def daily_rollups(samples: DataFrame, settings: MetricSettings = HOURLY, batch:
         F.max("metric_value").alias("max_value"),
         first_source(),
     ]
-    rollups = aggregate_with_percentiles(
-        samples, [*batch, *SERIES, "sample_day"], measures, {"metric_value": MEDIAN_AND_P95}, settings.max_group_rows
-    )
+    day = [*batch, *SERIES, "sample_day"]
+    rollups = aggregate_with_percentiles(samples, day, measures, {"metric_value": MEDIAN_AND_P95})
     return rollups.select(*batch, *DAILY_ROLLUPS.names)
 
 
@@ -45,7 +44,7 @@ def with_daily_changes(rollups: DataFrame, settings: MetricSettings = HOURLY, ba
     """
     key = [*batch, *KEY]
     look_back = max(settings.rolling_rows - 1, ROWS_PER_WEEK)
-    blocks = in_overlapping_blocks(rollups, key, _ROLLUP_ORDER, look_back, settings.max_group_rows)
+    blocks = in_overlapping_blocks(rollups, key, _ROLLUP_ORDER, look_back)
 
     in_order = Window.partitionBy(*key, "block").orderBy(*_ROLLUP_ORDER)
     frame = in_order.rowsBetween(1 - settings.rolling_rows, 0)
@@ -85,7 +84,7 @@ def daily_summaries(rollups: DataFrame, settings: MetricSettings = HOURLY, batch
     return with_daily_changes(rollups, settings, batch).where("leads_day").select(*batch, *DAILY_SUMMARIES.names)
 
 
-def late_sample_corrections(samples: DataFrame, settings: MetricSettings = HOURLY) -> DataFrame:
+def late_sample_corrections(samples: DataFrame) -> DataFrame:
     """The series and days that a later export added to, with mean and p95 before and after."""
     is_late = F.col("export_date") > F.col("sample_day")
     measures = [
@@ -100,7 +99,6 @@ def late_sample_corrections(samples: DataFrame, settings: MetricSettings = HOURL
         [*SERIES, "sample_day"],
         measures,
         {"on_time_value": {"on_time_p95": 0.95}, "metric_value": {"final_p95": 0.95}},
-        settings.max_group_rows,
     )
     figures = ["n_on_time", "n_late", "last_export", "on_time_mean", "on_time_p95", "final_mean", "final_p95"]
     return days.where(F.col("n_late") > 0).select(*SERIES, "sample_day", *figures)

@@ -11,6 +11,7 @@ from gaugebook.functions.evaluation import with_columns_once
 from gaugebook.functions.numbers import at_least, close, deviation_of, is_finite
 from gaugebook.operators.baselines import trailing_baselines
 from gaugebook.operators.sizing import with_known_size
+from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import KEY, SERIES
 from gaugebook.settings import HOURLY, MetricSettings
 
@@ -50,7 +51,7 @@ def with_spikes(
     average, mean, deviation = F.col("avg_value"), F.col("baseline_mean"), F.col("baseline_std")
     score = (average - mean) / F.when(deviation == 0, TINY_DEVIATION).otherwise(deviation)
     return (
-        windows.join(with_known_size(normal), key, "left")
+        salted_join(windows, with_known_size(normal), key, "left")
         .withColumn("baseline_std", F.coalesce(deviation, F.lit(0.0)))
         .transform(with_columns_once, zscore=F.when(is_finite(score) & ~close(average, mean), score).otherwise(0.0))
         .withColumn("is_anomaly", at_least(F.abs("zscore"), settings.spike_zscore))
@@ -134,7 +135,7 @@ def with_objectives(scored: DataFrame, rules: DataFrame) -> DataFrame:
     beyond = F.when(F.col("op") == "<=", actual > target).otherwise(actual < target)
     breached = beyond & ~close(actual, target) & ~F.isnan(target) & ~F.isnan(actual)
     return (
-        scored.join(usable_objectives(rules), list(OBJECTIVE_KEY), "left")
+        salted_join(scored, usable_objectives(rules), OBJECTIVE_KEY, "left")
         .transform(with_columns_once, actual=tested)
         .withColumn("slo_breached", F.coalesce(breached, F.lit(False)))
     )

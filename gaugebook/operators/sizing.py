@@ -1,5 +1,7 @@
 """Decisions that hang on the size of a table: what to broadcast, and what to spread over more tasks."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,25 @@ from gaugebook.sources.scratch import materialize
 
 MEGABYTE = 1024 * 1024
 
+
+class Limit(NamedTuple):
+    """A size that suits the cluster's memory, and so is a Spark setting. It never changes a result."""
+
+    setting: str
+    default: int
+
+    def of(self, rows: DataFrame) -> int:
+        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+
+
+# A group with more rows than this is spread over many tasks.
+MAX_GROUP_ROWS = Limit("spark.gaugebook.maxGroupRows", 2_000_000)
+# Questions are broadcast up to this measured size. Beyond it, a search shuffles both sides.
+MAX_PROBE_BYTES = Limit("spark.gaugebook.maxProbeBytes", 32 * MEGABYTE)
+# Vectors per block in a shuffled search. A task holds two blocks at a time.
+BLOCK_ROWS = Limit("spark.gaugebook.blockRows", 8192)
+
+_BYTES_PER_ROW = 16
 _MAX_BROADCAST_GROUPS = 4_000_000
 
 
@@ -15,19 +36,29 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether a table is so small that looking for hot groups in it would cost more than it can save."""
+    return estimated_bytes(rows) <= MAX_GROUP_ROWS.of(rows) * _BYTES_PER_ROW
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast it."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def with_known_size(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join, such as an aggregate of a large table.
 
     Spark estimates an aggregate to be as large as its input, and would shuffle the other side before
-    it found out better. Computed first, it is broadcast if its true size is under Spark's threshold.
+    it found out better. Computed first, it is broadcast if its true size allows.
     """
-    return rows if estimated_bytes(rows) <= 10 * MEGABYTE else materialize(rows)
+    return rows if can_broadcast(rows) else materialize(rows)
 
 
 def as_lookup(groups: DataFrame) -> DataFrame | None:
-    """Compute a table of a few numbers per group, for joining back to the rows. None if it is empty.
+    """Compute a table of a few numbers per oversized group, to join back to the rows. None if it is empty.
 
-    It is broadcast if its counted size allows, and otherwise left to Spark's skew-aware shuffle join.
+    There can only be few such groups, but they are counted before they are broadcast.
     """
     groups = materialize(groups)
     n_groups = groups.count()

@@ -1,8 +1,11 @@
-"""Ordered computations over groups that may be too large for one task.
+"""Joins and ordered computations over groups that may be too large for one task.
 
-Sums and counts need no help, because Spark combines them before it shuffles. Percentiles and
-row-based window frames do: they need a group in order. The functions here find the oversized groups
-and cut them into ordered pieces. No row is dropped, and the results stay exact.
+Sums and counts need no help, because Spark combines them before it shuffles. Joins, percentiles and
+row-based window frames do. The functions here count the groups, and salt or cut up the oversized ones.
+No row is dropped, and the results stay exact.
+
+Groups are counted by a hash, so the count shuffles 16 bytes per group. A collision can only make an
+ordinary group pass for a hot one, which gives the same result.
 """
 
 from collections.abc import Sequence
@@ -10,31 +13,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.operators.sizing import as_lookup, estimated_bytes, with_known_size
+from gaugebook.operators.sizing import MAX_GROUP_ROWS, as_lookup, can_broadcast, fits_one_task, with_known_size
 from gaugebook.sources.scratch import materialize
 
-_BYTES_PER_ROW = 16
-
-
-def fits_one_task(rows: DataFrame, max_rows: int) -> bool:
-    """Whether the whole input is so small that looking for hot groups would cost more than it can save."""
-    return estimated_bytes(rows) <= max_rows * _BYTES_PER_ROW
 
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to a table with few rows per key.
 
-def split_hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of groups above ``max_rows`` (None if there are none).
-
-    Groups are counted by a hash, so the count shuffles 16 bytes per group. A collision can only send
-    an ordinary group down the hot path, which gives the same result.
+    The table is broadcast if it is small enough. Otherwise each hot key's rows are dealt into as many
+    shares as they need, and its rows of the table are copied to every share. Spark's own skew handling
+    is not relied on, as it stands aside whenever a neighbouring step shares the join's partitioning.
     """
-    if fits_one_task(rows, max_rows):
-        return rows, None
-    group_hash = F.xxhash64(*group)
-    sizes = rows.groupBy(group_hash.alias("hot_hash")).count()
-    hot = as_lookup(sizes.where(F.col("count") > max_rows).select("hot_hash"))
+    hot = None if can_broadcast(table) else _hot_groups(rows, key)
+    if hot is None:
+        return rows.join(table, list(key), how)
+    is_hot, n_shares = F.xxhash64(*key) == F.col("hot_hash"), F.coalesce("n_shares", F.lit(1))
+    # Unlike a random salt, a row's partition is the same when a lost task is run again.
+    own_share, every_share = F.spark_partition_id() % n_shares, F.explode(F.sequence(F.lit(0), n_shares - 1))
+    dealt = rows.join(hot, is_hot, "left").select(*rows.columns, own_share.alias("salt"))
+    copied = table.join(hot, is_hot, "left").select(*table.columns, every_share.alias("salt"))
+    return dealt.join(copied, [*key, "salt"], how).drop("salt")
+
+
+def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of oversized groups (None if there are none)."""
+    hot = _hot_groups(rows, group)
     if hot is None:
         return rows, None
-    is_hot = group_hash == F.col("hot_hash")
+    is_hot = F.xxhash64(*group) == F.col("hot_hash")
     return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
@@ -69,21 +75,19 @@ def with_positions(
     return placed.drop("piece", "weight", "start", "end")
 
 
-def in_overlapping_blocks(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], overlap: int, max_rows: int
-) -> DataFrame:
+def in_overlapping_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str], overlap: int) -> DataFrame:
     """Add ``block`` and ``is_overlap``, for window frames that look at most ``overlap`` rows back.
 
     An ordinary group is one block. A hot one is cut into blocks that each start with copies of the
     rows before them. Partition the window by group and block, then drop the copies.
     """
-    if not fits_one_task(rows, max_rows):
+    if not fits_one_task(rows):
         rows = materialize(rows)
-    ordinary, hot = split_hot_groups(rows, group, max_rows)
+    ordinary, hot = split_hot_groups(rows, group)
     whole = ordinary.withColumns({"block": F.lit(0).cast("long"), "is_overlap": F.lit(False)})
     if hot is None:
         return whole
-    block_rows = max(max_rows, overlap)
+    block_rows = max(MAX_GROUP_ROWS.of(rows), overlap)
     own_block = F.floor(F.col("position") / block_rows)
     last_reader = F.floor((F.col("position") + overlap) / block_rows)
     cut = (
@@ -92,3 +96,11 @@ def in_overlapping_blocks(
         .withColumn("is_overlap", F.col("block") != own_block)
     )
     return whole.unionByName(cut.select(*whole.columns))
+
+
+def _hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    """The ``hot_hash`` of each oversized group, and the ``n_shares`` it takes to make it fit."""
+    if fits_one_task(rows):
+        return None
+    n_shares = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(rows)).alias("n_shares")
+    return as_lookup(rows.groupBy(F.xxhash64(*group).alias("hot_hash")).agg(n_shares).where(F.col("n_shares") > 1))

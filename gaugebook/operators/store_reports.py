@@ -10,6 +10,7 @@ from gaugebook.functions.numbers import is_finite
 from gaugebook.functions.text import fill
 from gaugebook.functions.vectors import norm
 from gaugebook.operators.cards import ID_PREFIX, anomaly_id, summary_id
+from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import KEY
 
 
@@ -42,8 +43,7 @@ def stale_anomalies(cards: DataFrame, windows: DataFrame, events: DataFrame) ->
     window = [*KEY, "win_start"]
     sampled = windows.where(F.col("n_samples") > 0).groupBy(*window).agg(F.sum("n_samples").alias("n_samples"))
     return (
-        cards.where(F.col("doc_type") == "anomaly")
-        .join(sampled, window)
+        salted_join(cards.where(F.col("doc_type") == "anomaly").select("doc_id", *window), sampled, window)
         .join(events.select(anomaly_id().alias("doc_id")), "doc_id", "left_anti")
         .select("doc_id", *window, "n_samples")
     )

@@ -48,7 +48,6 @@ def window_stats(samples: DataFrame, settings: MetricSettings = HOURLY, batch: S
         [*batch, *SERIES, "win_start"],
         measures,
         {"metric_value": MEDIAN_AND_P95},
-        settings.max_group_rows,
     )
     return _with_end_and_date(windows, settings).select(
         *batch, *SERIES, "win_start", "win_end", "win_date", "n_samples", *WINDOW_STATISTICS, "source_csv"

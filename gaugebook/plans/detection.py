@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugebook.jobs.ingest import window_grid
 from gaugebook.operators import health, rules
 from gaugebook.operators.baselines import baseline_stats
+from gaugebook.operators.sizing import can_broadcast
 from gaugebook.operators.windows import fill_gaps, window_averages, window_stats
 from gaugebook.plans.inputs import Inputs
 from gaugebook.schemas import KEY, SERIES
@@ -111,6 +112,8 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _samples_under_objectives(inputs: Inputs) -> DataFrame:
-    """Only keys with an objective can miss one, so the others are dropped before any window is built."""
+    """Only keys with an objective can miss one, so the others are dropped early if that takes no shuffle."""
     objectives = rules.usable_objectives(inputs.table("slo_rules"))
+    if not can_broadcast(objectives):
+        return inputs.samples
     return inputs.samples.join(objectives, list(rules.OBJECTIVE_KEY), "left_semi")

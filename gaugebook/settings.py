@@ -1,4 +1,4 @@
-"""Tunable values, grouped by the stage that uses them."""
+"""The values that decide results, by stage. Sizes that depend on the cluster are in ``operators.sizing``."""
 
 from dataclasses import dataclass
 
@@ -19,8 +19,6 @@ class MetricSettings:
         shift_sigmas: Size of a level shift, in standard deviations of the day.
         rolling_rows: Number of daily rollups behind the rolling z-score, the current one included.
         rolling_min_rows: Fewest rollups for which the rolling statistics are defined.
-        max_group_rows: Groups with more rows than this are spread over many tasks. It changes
-            how a result is computed, never the result.
     """
 
     window_minutes: int = 60
@@ -32,12 +30,11 @@ class MetricSettings:
     shift_sigmas: float = 1.0
     rolling_rows: int = 28
     rolling_min_rows: int = 7
-    max_group_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
         if self.window_minutes < 1 or MINUTES_PER_DAY % self.window_minutes:
             raise ValueError(f"window_minutes must divide a day, got {self.window_minutes}")
-        _require_positive(self, "baseline_days", "shift_block", "rolling_rows", "max_group_rows")
+        _require_positive(self, "baseline_days", "shift_block", "rolling_rows")
 
     @property
     def window_seconds(self) -> int:
@@ -46,13 +43,10 @@ class MetricSettings:
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How vector searches are laid out on the cluster.
+    """How many hits a search returns, and how hard an approximate one tries.
 
     Attributes:
         default_k: Hits for a question that does not say how many it wants.
-        broadcast_bytes: Questions are broadcast if together they are measured to be at most this
-            large. Beyond it both sides are shuffled in blocks.
-        block_rows: Vectors per block in a shuffled search. A task holds two blocks at a time.
         first_cells: Index cells that an approximate search reads first.
         reach: How far an approximate search then looks, as a share of the distance to the last hit
             found in those cells. Lower is faster; 1 gives the exact result.
@@ -61,14 +55,12 @@ class SearchSettings:
     """
 
     default_k: int = 6
-    broadcast_bytes: int = 32 * 1024 * 1024
-    block_rows: int = 8192
     first_cells: int = 3
     reach: float = 0.4
     max_cells: int = 262_144
 
     def __post_init__(self) -> None:
-        _require_positive(self, "default_k", "block_rows", "first_cells", "max_cells")
+        _require_positive(self, "default_k", "first_cells", "max_cells")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.functions.evaluation import with_columns_once
-from gaugebook.operators.skew import with_positions
+from gaugebook.operators.sizing import with_known_size
+from gaugebook.operators.skew import salted_join, with_positions
 from gaugebook.schemas import KEY
 from gaugebook.sources.files import AnyPath
 from gaugebook.sources.scratch import materialize
@@ -42,13 +43,14 @@ class CsvExports:
     As everywhere in Spark, files whose names start with ``_`` or ``.`` are not seen.
 
     Args:
-        encoded_names: The files are stored under percent-encoded names; report them decoded.
+        encoded_names: Every file is an export stored under a percent-encoded name; report it decoded.
     """
 
     def __init__(self, spark: SparkSession, path: AnyPath, encoded_names: bool = False):
         self.name = str(path).rstrip("/").rpartition("/")[2]
         self._encoded_names = encoded_names
-        self._text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=_CSV_NAMES)
+        names = "*" if encoded_names else _CSV_NAMES
+        self._text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
         lines = self._text.select(
             F.col("_metadata.file_path").alias("file"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place"),
@@ -56,10 +58,10 @@ class CsvExports:
         )
         self._records = _without_line_ends(lines)
         self._files = _profile(self._records)
-        unfinished = self._files.where("has_open_quote").select("file")
+        unfinished = with_known_size(self._files.where("has_open_quote").select("file"))
         if not unfinished.isEmpty():
-            mended = materialize(_join_quoted_lines(lines.join(unfinished, "file", "left_semi")))
-            self._records = _without_line_ends(lines.join(unfinished, "file", "left_anti").unionByName(mended))
+            mended = materialize(_join_quoted_lines(salted_join(lines, unfinished, ["file"], "left_semi")))
+            self._records = _without_line_ends(salted_join(lines, unfinished, ["file"], "left_anti").union(mended))
             self._files = _profile(self._records)
 
     def lines(self) -> DataFrame:
@@ -67,20 +69,27 @@ class CsvExports:
 
         Empty and missing fields are null. Where a file has no ``source_csv`` column, that is its name.
         """
-        layouts = self._files.where(F.size(_missing_headers()) == 0).select(
-            "file",
-            "header_line",
-            self._file_name().alias("file_name"),
-            export_date_of(F.col("file")).alias("export_date"),
-            *((F.array_position("headers", header) - 1).cast("int").alias(header) for header in EXPORT_COLUMNS),
-        )
-        fields = {name: _value(F.get("fields", header)) for header, name in EXPORT_COLUMNS.items()}
-        fields["source_csv"] = F.when(F.col("source_csv") < 0, F.col("file_name")).otherwise(fields["source_csv"])
+        layouts = self._files.select("file", _layout().alias("layout"))
+        # Files with the commonest header are left out of the join, which keeps it small or makes it needless.
+        commonest = layouts.groupBy("layout").count().orderBy(F.desc("count"), "layout").take(2)
+        usual = commonest[0].layout if commonest else ("", [])
+        layout = F.struct(F.lit(usual[0]).alias("header_line"), F.lit(usual[1]).cast("array<int>").alias("positions"))
+        records = self._records
+        if len(commonest) > 1:
+            records = salted_join(records, with_known_size(layouts.where(F.col("layout") != layout)), ["file"], "left")
+            layout = F.coalesce("layout", layout)
+
+        positions = {name: F.get(layout["positions"], index) for index, name in enumerate(EXPORT_COLUMNS.values())}
+        fields = {name: _value(F.get("fields", position)) for name, position in positions.items()}
+        fields["source_csv"] = F.when(positions["source_csv"] < 0, self._file_name()).otherwise(fields["source_csv"])
         return (
-            self._records.join(layouts, "file")
-            .where(F.col("record") != F.col("header_line"))
+            records.where((F.size(layout["positions"]) > 0) & (F.col("record") != layout["header_line"]))
             .transform(with_columns_once, fields=_split(F.col("record")))
-            .select("file_name", "export_date", *(field.alias(name) for name, field in fields.items()))
+            .select(
+                self._file_name().alias("file_name"),
+                export_date_of(F.col("file")).alias("export_date"),
+                *(field.alias(name) for name, field in fields.items()),
+            )
         )
 
     def header_check(self) -> DataFrame:
@@ -171,7 +180,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     is_quoted = (_has_odd_quotes() | (F.col("position") % 2 == 1)) & (span < n_closed_spans)
     quoted = counted.where(is_quoted).withColumn("span", span)
     spans = quoted.groupBy("file", "span").agg((F.sum(F.octet_length("record") + 1) <= _MAX_RECORD_BYTES).alias("fits"))
-    quoted = quoted.join(spans, ["file", "span"])
+    quoted = salted_join(quoted, spans, ["file", "span"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "record")))
     joined = (
         quoted.where("fits")
@@ -197,6 +206,13 @@ def _value(field: Column) -> Column:
     return F.when(~field.isin("", '""'), _unquoted(field))
 
 
+def _layout() -> Column:
+    """A file's header line and the position of each export column in it: -1 if absent, none if unusable."""
+    positions = F.array(*(F.array_position("headers", header) - 1 for header in EXPORT_COLUMNS))
+    usable = F.when(F.size(_missing_headers()) == 0, positions).otherwise(F.array())
+    return F.struct("header_line", usable.cast("array<int>").alias("positions"))
+
+
 def _missing_headers() -> Column:
     return F.array_except(F.lit(list(REQUIRED_HEADERS)), "headers")
 

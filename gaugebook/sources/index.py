@@ -9,6 +9,7 @@ from gaugebook.functions.vectors import squared_distance
 from gaugebook.operators.cells import fit_cells, with_cell_ids
 from gaugebook.operators.matrices import as_matrix, as_vectors
 from gaugebook.operators.retrieval import question_hits
+from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import INDEX_CELLS, INDEX_ENTRIES
 from gaugebook.settings import SEARCH, SearchSettings
 from gaugebook.sources.files import AnyPath
@@ -49,7 +50,7 @@ class VectorIndex:
     def members(self) -> DataFrame:
         """Each card's cell and its squared distance to the centre that the cell had when it was fitted."""
         distance = squared_distance(F.col("embedding"), F.col("centre")).alias("distance")
-        return self.entries.read().join(self.cells.read(), "cell_id").select("doc_id", "cell_id", distance)
+        return salted_join(self.entries.read(), self.cells.read(), ["cell_id"]).select("doc_id", "cell_id", distance)
 
     def _saved_pivots(self) -> np.ndarray | None:
         if not self.cells.partitions():

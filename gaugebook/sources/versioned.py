@@ -112,7 +112,7 @@ class VersionedTable:
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that equal a row of ``keys`` in all its columns."""
         self._require_writable()
-        current = self._current()
+        current, keys = self._current(), keys.distinct()
         touched = self._partitions_of(self.read_beside(keys).join(keys, keys.columns, "left_semi"))
         emptied = {name: [] for name in touched}
         self._publish(current, current.folders | emptied | self._write_without(current, touched, keys))

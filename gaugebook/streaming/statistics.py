@@ -16,6 +16,8 @@ from gaugebook.jobs.ingest import checked_rules
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
 from gaugebook.operators.rules import SINGLE_WINDOW_FLAGS, any_flag, judge_windows
 from gaugebook.operators.samples import clean_samples
+from gaugebook.operators.sizing import with_known_size
+from gaugebook.operators.skew import salted_join
 from gaugebook.operators.windows import window_start, window_stats
 from gaugebook.schemas import CLEAN_SAMPLES, DAILY_ROLLUPS, DAILY_SUMMARIES, KEY, SERIES, WINDOW_ALERTS, WINDOW_STATS
 from gaugebook.settings import HOURLY, MetricSettings
@@ -38,8 +40,8 @@ class _SampleJob(StreamJob):
         appended = self.samples.append(clean_samples(lines), batch_id)
         if appended.earlier is None:
             return appended.rows
-        touched = appended.rows.select(*SERIES, period.alias("period")).distinct()
-        revised = appended.earlier.withColumn("period", period).join(touched, touched.columns, "left_semi")
+        touched = with_known_size(appended.rows.select(*SERIES, period.alias("period")).distinct())
+        revised = salted_join(appended.earlier.withColumn("period", period), touched, touched.columns, "left_semi")
         return appended.rows.unionByName(materialize(revised.drop("period")))
 
 
@@ -68,9 +70,9 @@ class DailySummaryTable(_SampleJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         samples = self._receive(rows, batch_id, F.col("sample_day"))
-        revised = self.rollups.upsert(daily_rollups(samples, self.settings), [*SERIES, "sample_day"])
+        revised = self.rollups.upsert(daily_rollups(samples), [*SERIES, "sample_day"])
         changed_keys = materialize(revised.groupBy(*KEY).agg(F.min("sample_day").alias("changed_from")))
-        summaries = daily_summaries(self.rollups.read().join(changed_keys, list(KEY), "left_semi"), self.settings)
+        summaries = daily_summaries(salted_join(self.rollups.read(), changed_keys, KEY, "left_semi"), self.settings)
         changed = summaries.join(changed_keys, list(KEY)).where(F.col("sample_day") >= F.col("changed_from"))
         self.summaries.upsert(changed, [*KEY, "sample_day"])
 

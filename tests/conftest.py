@@ -3,6 +3,7 @@ import os
 import pytest
 
 from gaugebook.session import local_session
+from tests.sessions import as_if_large, configured
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +18,10 @@ def spark():
 def data_dir():
     """The data folder that the named queries are tested on; ``TEST_DATA_FOLDER`` picks another."""
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_FOLDER", "sf0.01"))
+
+
+@pytest.fixture(params=["small", "large"])
+def both_routes(spark, request):
+    """Run a test once on the routes for small tables and once on those for very large ones."""
+    with configured(spark, as_if_large(group_rows=20) if request.param == "large" else {}):
+        yield

@@ -5,17 +5,33 @@ from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame
 
+from gaugebook.operators.sizing import BLOCK_ROWS, MAX_GROUP_ROWS, MAX_PROBE_BYTES
+
+
+def as_if_large(group_rows: int, block_rows: int = 16) -> dict[str, str]:
+    """Settings under which small tables take the routes meant for very large ones."""
+    return {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        MAX_GROUP_ROWS.setting: str(group_rows),
+        MAX_PROBE_BYTES.setting: "0",
+        BLOCK_ROWS.setting: str(block_rows),
+    }
+
 
 @contextmanager
 def configured(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def physical_plan(rows: DataFrame) -> str:

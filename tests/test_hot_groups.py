@@ -6,19 +6,16 @@ from pyspark.sql import functions as F
 
 from gaugebook.operators import rollups
 from gaugebook.operators.percentiles import aggregate_with_percentiles
-from gaugebook.operators.skew import in_overlapping_blocks, split_hot_groups, with_positions
+from gaugebook.operators.skew import in_overlapping_blocks, salted_join, split_hot_groups, with_positions
 from gaugebook.operators.windows import window_stats
-from gaugebook.settings import MetricSettings
 from tests.builders import column, day, records, sample, samples
 from tests.comparison import assert_same_rows
-from tests.sessions import configured
+from tests.sessions import as_if_large, configured
 
-TINY_TASKS = MetricSettings(max_group_rows=40)
 
-
-@pytest.fixture(autouse=True)
-def many_small_partitions(spark):
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+@pytest.fixture
+def tiny_tasks(spark):
+    with configured(spark, as_if_large(group_rows=40)):
         yield
 
 
@@ -33,38 +30,53 @@ def skewed(spark):
     return samples(spark, hot_window + constant + hot_key + ordinary)
 
 
-def test_only_oversized_groups_are_hot(skewed):
-    ordinary, hot = split_hot_groups(skewed, ["service"], 100)
+def test_only_oversized_groups_are_hot(spark, skewed):
+    with configured(spark, as_if_large(group_rows=100)):
+        ordinary, hot = split_hot_groups(skewed, ["service"])
     assert column(hot.select("service").distinct(), "service") == ["pods", "shop"]
     assert ordinary.count() + hot.count() == skewed.count()
-    assert split_hot_groups(skewed, ["service"], 500)[1] is None
+    with configured(spark, as_if_large(group_rows=500)):
+        assert split_hot_groups(skewed, ["service"])[1] is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_but_spreads_the_hot_keys(spark, tiny_tasks, how):
+    number = F.col("id")
+    mostly_2900_or_null = F.when(number % 3 > 0, F.greatest(number, F.lit(2900)))
+    rows = spark.range(3000, numPartitions=30).withColumn("key", mostly_2900_or_null)
+    lookup = spark.range(5800, 5900).select(F.floor(number / 2).alias("key"), number.alias("value"))
+    joined = salted_join(rows, lookup, ["key"], how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    per_task = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < 0.5 * sum(per_task)
 
 
-def test_positions_run_on_across_pieces(spark):
+def test_positions_run_on_across_pieces(spark, tiny_tasks):
     rows = spark.range(1000).withColumn("group", F.col("id") >= 900)
     found = records(with_positions(rows, ["group"], ["id"], F.lit(2)), "id")
     assert [row["position"] for row in found] == [*range(0, 1800, 2), *range(0, 200, 2)]
     assert {row["total"] for row in found} == {1800, 200}
 
 
-def test_blocks_of_a_hot_group_are_bounded(spark):
-    blocks = in_overlapping_blocks(spark.range(1000).withColumn("group", F.lit(1)), ["group"], ["id"], 5, 40)
+def test_blocks_of_a_hot_group_are_bounded(spark, tiny_tasks):
+    blocks = in_overlapping_blocks(spark.range(1000).withColumn("group", F.lit(1)), ["group"], ["id"], 5)
     assert max(column(blocks.groupBy("block").count(), "count")) == 45
     assert column(blocks.where("not is_overlap"), "id") == list(range(1000))
 
 
-def test_percentiles_of_a_hot_group_equal_numpy(skewed):
+def test_percentiles_of_a_hot_group_equal_numpy(skewed, tiny_tasks):
     quantiles = {"least": 0.0, "third": 1 / 3, "p95": 0.95, "greatest": 1.0}
-    found = aggregate_with_percentiles(skewed, ["region"], [F.count("*")], {"metric_value": quantiles}, 40).first()
+    found = aggregate_with_percentiles(skewed, ["region"], [F.count("*")], {"metric_value": quantiles}).first()
     expected = np.quantile(column(skewed, "metric_value"), list(quantiles.values()))
     assert [found[name] for name in quantiles] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("operator", [window_stats, rollups.daily_rollups, rollups.late_sample_corrections])
-def test_aggregates_do_not_depend_on_the_route(skewed, operator):
-    assert_same_rows(operator(skewed, TINY_TASKS), operator(skewed))
+def daily_changes(rows):
+    return rollups.with_daily_changes(rollups.daily_rollups(rows))
 
 
-def test_daily_changes_do_not_depend_on_the_route(skewed):
-    daily = rollups.daily_rollups(skewed)
-    assert_same_rows(rollups.with_daily_changes(daily, TINY_TASKS), rollups.with_daily_changes(daily))
+@pytest.mark.parametrize("operator", [window_stats, daily_changes, rollups.late_sample_corrections])
+def test_results_do_not_depend_on_the_route(spark, skewed, operator):
+    expected = operator(skewed).toArrow()
+    with configured(spark, as_if_large(group_rows=40)):
+        assert_same_rows(operator(skewed), expected)

@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 from gaugebook.operators.components import connected_components
 from gaugebook.operators.recurrence import recurring_anomaly_groups, similar_past_anomalies
 from gaugebook.schemas import CARDS
-from gaugebook.settings import SEARCH, SearchSettings
 from tests.builders import card, day, records, squared_distance, table
 
-ROUTES = pytest.mark.parametrize("route", [SEARCH, SearchSettings(block_rows=16)], ids=["whole services", "in blocks"])
-
 
 @pytest.fixture(scope="module")
 def cards():
@@ -33,8 +30,7 @@ def peers(one: dict, cards: list[dict]) -> list[tuple[float, dict]]:
     return [(squared_distance(one["embedding"], other["embedding"]), other) for other in same if one["service"]]
 
 
-@ROUTES
-def test_past_anomalies_equal_brute_force(spark, cards, route):
+def test_past_anomalies_equal_brute_force(spark, cards, both_routes):
     dated = [one for one in cards if one["doc_date"] and one["doc_type"] == "anomaly"]
     expected = []
     for one in dated:
@@ -44,12 +40,11 @@ def test_past_anomalies_equal_brute_force(spark, cards, route):
             if other["doc_date"] < one["doc_date"]
         )
         expected += [(one["doc_id"], rank, past, far, days) for rank, (far, past, days) in enumerate(earlier[:6], 1)]
-    found = similar_past_anomalies(table(spark, CARDS, cards), settings=route)
+    found = similar_past_anomalies(table(spark, CARDS, cards))
     assert sorted(tuple(row.values()) for row in records(found)) == sorted(expected)
 
 
-@ROUTES
-def test_families_equal_a_flood_fill(spark, cards, route):
+def test_families_equal_a_flood_fill(spark, cards, both_routes):
     expected = {}
     for start in (one for one in cards if one["doc_type"] == "anomaly" and one["doc_id"] not in expected):
         family = [start]
@@ -57,7 +52,7 @@ def test_families_equal_a_flood_fill(spark, cards, route):
             family += [other for distance, other in peers(member, cards) if distance <= 0.15 and other not in family]
         ids, days = [one["doc_id"] for one in family], {one["doc_date"] for one in family} - {None}
         expected |= dict.fromkeys(ids, (min(ids), len(ids), len(days)))
-    found = records(recurring_anomaly_groups(table(spark, CARDS, cards), settings=route))
+    found = records(recurring_anomaly_groups(table(spark, CARDS, cards)))
     assert len(found) == len(expected)
     assert {row["doc_id"]: (row["group_id"], row["group_size"], row["n_days"]) for row in found} == expected
 

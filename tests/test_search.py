@@ -13,7 +13,6 @@ from gaugebook.operators import retrieval
 from gaugebook.operators.matrices import closest
 from gaugebook.plans import search
 from gaugebook.schemas import CARDS, SAVED_SEARCHES, USER_QUESTIONS
-from gaugebook.settings import SEARCH, SearchSettings
 from tests.builders import (
     DAY,
     at,
@@ -28,12 +27,6 @@ from tests.builders import (
     table,
 )
 
-ROUTES = pytest.mark.parametrize(
-    "route",
-    [SEARCH, SearchSettings(broadcast_bytes=0), SearchSettings(broadcast_bytes=0, block_rows=16)],
-    ids=["broadcast", "shuffled", "shuffled in blocks"],
-)
-
 
 @pytest.fixture(scope="module")
 def cards():
@@ -85,17 +78,15 @@ def test_block_search_equals_sorting_every_pair(left, right, k, allowed):
     assert list(zip(rows, columns)) == expected
 
 
-@ROUTES
-def test_hits_equal_brute_force(spark, cards, questions, route):
-    hits = retrieval.question_hits(table(spark, USER_QUESTIONS, questions), table(spark, CARDS, cards), route)
+def test_hits_equal_brute_force(spark, cards, questions, both_routes):
+    hits = retrieval.question_hits(table(spark, USER_QUESTIONS, questions), table(spark, CARDS, cards))
     expected = {asked["question_id"]: brute_force_hits(asked, cards) for asked in questions}
     assert hits_by_question(hits) == {question_id: found for question_id, found in expected.items() if found}
 
 
-@ROUTES
-def test_nothing_to_search_or_to_search_with(spark, cards, questions, route):
+def test_nothing_to_search_or_to_search_with(spark, cards, questions, both_routes):
     for asked, offered in [(questions, []), ([], cards)]:
-        hits = retrieval.question_hits(table(spark, USER_QUESTIONS, asked), table(spark, CARDS, offered), route)
+        hits = retrieval.question_hits(table(spark, USER_QUESTIONS, asked), table(spark, CARDS, offered))
         assert hits.isEmpty()
 
 
@@ -107,8 +98,7 @@ def test_counts_equal_brute_force(spark, cards, questions):
     ]
 
 
-@ROUTES
-def test_conditions_of_saved_searches(spark, route):
+def test_conditions_of_saved_searches(spark, both_routes):
     offered = [
         card("high", doc_type="anomaly", region="north", doc_date=day(0), zscore=3.0),
         card("low", doc_type="anomaly", region="south", doc_date=day(1), zscore=-math.inf),
@@ -130,7 +120,7 @@ def test_conditions_of_saved_searches(spark, route):
     searches = [{"search_id": n, "embedding": [0.0, 1.0], **conditions} for n, (conditions, _) in enumerate(cases)]
     inputs = table(spark, SAVED_SEARCHES, searches), table(spark, CARDS, offered)
     expected = [(n, doc_id) for n, (_, doc_ids) in enumerate(cases) for doc_id in doc_ids.split()]
-    for found in (retrieval.saved_search_matches(*inputs), retrieval.saved_search_hits(*inputs, 10, route)):
+    for found in (retrieval.saved_search_matches(*inputs), retrieval.saved_search_hits(*inputs, 10)):
         assert [(row["search_id"], row["doc_id"]) for row in records(found, "search_id", "doc_id")] == expected
 
 

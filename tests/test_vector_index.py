@@ -98,9 +98,8 @@ def test_search_finds_most_true_neighbours(spark, index, cards, questions):
     assert recall(index.search(table(spark, USER_QUESTIONS, common)), common, cards) >= 0.9
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_full_reach_is_exact(spark, index, cards, questions, broadcast_bytes):
-    reopened = VectorIndex(spark, index.path, SearchSettings(reach=1, broadcast_bytes=broadcast_bytes, block_rows=64))
+def test_full_reach_is_exact(spark, index, cards, questions, both_routes):
+    reopened = VectorIndex(spark, index.path, SearchSettings(reach=1))
     assert recall(reopened.search(table(spark, USER_QUESTIONS, questions)), questions, cards) == 1
 
 
