@@ -6,14 +6,13 @@ radius, and the search goes on into the cells whose border lies within ``reach``
 No nearer vector can lie beyond the full radius, which is why a reach of 1 is exact.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.operators.matrices import as_matrix, rough_distances, row_chunks
+from gaugebook.operators.cells import cell_finder
 from gaugebook.operators.neighbours import Condition, nearest, rank_hits
 from gaugebook.settings import SEARCH, SearchSettings
 from gaugebook.sources.scratch import materialize
@@ -32,20 +31,13 @@ def approximate_nearest(
     conditions leave fewer than k targets in its first cells is searched exactly. ``groups`` only
     narrows that exact search, so the conditions must imply it.
     """
-    shared = probes.sparkSession.sparkContext.broadcast(pivots)
-
-    @F.arrow_udf("array<int>")
-    def cells_to_read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        matrix = shared.value.astype(np.float64)
-        for vectors, radii in batches:
-            yield _cells_within(as_matrix(vectors), radii.to_numpy(), matrix, settings.first_cells)
-
+    cells_to_read = cell_finder(probes.sparkSession, pivots, settings.first_cells)
     by_cell = targets.withColumn("group", F.col("cell_id"))
-    probes = materialize(probes.withColumn("first_cells", cells_to_read("embedding", F.lit(0.0))))
+    probes = materialize(probes.withColumn("first_cells", cells_to_read(F.col("embedding"), F.lit(0.0))))
     first = materialize(nearest(probes.withColumn("groups", F.col("first_cells")), by_cell, conditions))
 
     last_hits = first.select("probe_id", F.col("hit_rank").alias("k"), F.col("distance").alias("within"))
-    in_reach = cells_to_read("embedding", F.coalesce(F.sqrt("within") * settings.reach, F.lit(0.0)))
+    in_reach = cells_to_read(F.col("embedding"), F.coalesce(F.sqrt("within") * settings.reach, F.lit(0.0)))
     probes = materialize(
         probes.join(last_hits, ["probe_id", "k"], "left").withColumn("more", F.array_except(in_reach, "first_cells"))
     )
@@ -69,19 +61,3 @@ def recall_report(exact: DataFrame, approximate: DataFrame, search_id: str) -> D
         )
         .withColumn("recall", F.col("n_right") / F.col("n_exact"))
     )
-
-
-def _cells_within(vectors: np.ndarray, radii: np.ndarray, pivots: np.ndarray, at_least: int) -> pa.Array:
-    """For each vector, its ``at_least`` nearest cells and all cells whose border is within its radius.
-
-    The border taken is the plane halfway between the cell's pivot and the vector's own pivot.
-    """
-    cells = []
-    for chunk in row_chunks(len(vectors), len(pivots)):
-        distances, error = rough_distances(vectors[chunk], pivots)
-        spacing = np.sqrt(np.maximum(rough_distances(pivots[distances.argmin(axis=1)], pivots)[0], 0))
-        at_border = distances.min(axis=1, keepdims=True) + 2 * spacing * radii[chunk, None]
-        last_nearest = min(at_least, len(pivots)) - 1
-        nearest_few = np.partition(distances, last_nearest, axis=1)[:, [last_nearest]]
-        cells.extend(map(np.flatnonzero, distances <= np.maximum(at_border, nearest_few) + error))
-    return pa.array(cells, pa.list_(pa.int32()))

@@ -7,38 +7,31 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from gaugebook.operators.sizing import BLOCK_ROWS, as_lookup
 
 
-def cogroup_blocks(
-    left: DataFrame, left_id: str, right: DataFrame, right_id: str, symmetric: bool = False
-) -> PandasCogroupedOps:
+def cogroup_blocks(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> PandasCogroupedOps:
     """Cogroup by the column ``group``, so that every left row meets every right row of its group once.
 
     A group with more than ``BLOCK_ROWS`` rows on a side is cut into blocks by the hash of the ids, and
-    each pair of blocks is a cogroup of its own. Spark moves blocks, never pairs of rows. Rows of such
-    a group have ``is_split`` set. With ``symmetric``, for a table against itself, mirrored pairs of
-    blocks are left out.
+    each pair of blocks is a cogroup of its own. Spark moves blocks, never pairs of rows.
     """
     block_rows = BLOCK_ROWS.of(left)
     left, right = (rows.withColumn("group_hash", F.xxhash64("group")) for rows in (left, right))
     sides = left.select("group_hash", F.lit(True).alias("is_left")).union(right.select("group_hash", F.lit(False)))
-    is_split = F.greatest("left_blocks", "right_blocks") > 1
     layout = sides.groupBy("group_hash").agg(
         F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
         F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),
     )
-    oversized = as_lookup(layout.where(is_split))
+    oversized = as_lookup(layout.where(F.greatest("left_blocks", "right_blocks") > 1))
 
     def in_blocks(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         if oversized is None:
-            return rows.withColumns({"left_block": F.lit(0), "right_block": F.lit(0), "is_split": F.lit(False)})
-        placed = (
+            return rows.withColumns({"left_block": F.lit(0), "right_block": F.lit(0)})
+        return (
             rows.join(oversized, "group_hash", "left")
             .fillna({"left_blocks": 1, "right_blocks": 1})
             .where(F.col(f"{other}_blocks") > 0)
             .withColumn(f"{own}_block", F.pmod(F.xxhash64(row_id), F.col(f"{own}_blocks")))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-            .withColumn("is_split", is_split)
         )
-        return placed.where(F.col("left_block") <= F.col("right_block")) if symmetric else placed
 
     left_groups = _by_block_pair(in_blocks(left, left_id, "left", "right"))
     return left_groups.cogroup(_by_block_pair(in_blocks(right, right_id, "right", "left")))

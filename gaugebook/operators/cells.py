@@ -5,16 +5,15 @@ vectors give the same cells however they are stored.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.operators.matrices import as_matrix, as_vectors, closest, row_chunks
-from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.operators.matrices import as_matrix, as_vectors, closest, rough_distances, row_chunks
 
 # The cells have settled once reassigning all vectors would lower the summed distance by less than this.
 SETTLED_GAIN = 0.009
@@ -29,14 +28,14 @@ class Cells(NamedTuple):
     centres: np.ndarray
 
 
-def fit_cells(rows: DataFrame, settings: SearchSettings = SEARCH) -> Cells | None:
+def fit_cells(rows: DataFrame, max_cells: int) -> Cells | None:
     """Cells for the ``embedding`` column, as many as the square root of the number of distinct vectors.
 
     Every pass reads all vectors in place and shuffles only sums per cell. What is collected and
     broadcast is a vector or two per cell, of at most ``max_cells``. None if there are no rows.
     """
     vectors = rows.select("embedding")
-    pivots = _seeds(vectors, settings.max_cells)
+    pivots = _seeds(vectors, max_cells)
     if pivots is None:
         return None
     cells, cost_at_centres = None, math.inf
@@ -62,6 +61,23 @@ def with_cell_ids(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return rows.withColumn("cell_id", cell_of("embedding"))
 
 
+def cell_finder(spark: SparkSession, pivots: np.ndarray, at_least: int = 1) -> Callable[[Column, Column], Column]:
+    """A function from a vector and a radius to the cells that may hold something within that radius.
+
+    These are the cells whose border is that near, taking for the border the plane halfway between the
+    cell's pivot and the vector's own pivot. The ``at_least`` nearest cells are always included.
+    """
+    shared = spark.sparkContext.broadcast(pivots)
+
+    @F.arrow_udf("array<int>")
+    def cells_within(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        matrix = shared.value.astype(np.float64)
+        for vectors, radii in batches:
+            yield _cells_within(as_matrix(vectors), radii.to_numpy(), matrix, min(at_least, len(matrix)))
+
+    return cells_within
+
+
 def _seeds(vectors: DataFrame, max_cells: int) -> np.ndarray | None:
     """The distinct vectors with the lowest hashes, one for each cell."""
     hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
@@ -114,3 +130,15 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray
     for chunk in row_chunks(len(vectors), len(pivots)):
         _, cell_ids[chunk], distances[chunk] = closest(vectors[chunk], pivots, np.ones(len(vectors[chunk]), dtype=int))
     return cell_ids, distances
+
+
+def _cells_within(vectors: np.ndarray, radii: np.ndarray, pivots: np.ndarray, at_least: int) -> pa.Array:
+    cells = []
+    for chunk in row_chunks(len(vectors), len(pivots)):
+        distances, error = rough_distances(vectors[chunk], pivots)
+        own_cells, own_distances = _nearest_pivots(vectors[chunk], pivots)
+        spacings, spacing_error = rough_distances(pivots[own_cells], pivots)
+        at_border = own_distances[:, None] + 2 * np.sqrt(spacings + spacing_error) * radii[chunk, None]
+        nearest_few = np.partition(distances, at_least - 1, axis=1)[:, [at_least - 1]]
+        cells.extend(map(np.flatnonzero, distances <= np.maximum(at_border, nearest_few) + error))
+    return pa.array(cells, pa.list_(pa.int32()))

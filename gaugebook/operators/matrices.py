@@ -52,6 +52,15 @@ def pair_distances(left: np.ndarray, right: np.ndarray, rows: np.ndarray, column
     return distances
 
 
+def near_pairs(left: np.ndarray, right: np.ndarray, limit: float, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the allowed pairs whose squared distance is at most the limit."""
+    rough, error = rough_distances(left, right)
+    rows, columns = np.divmod(np.flatnonzero((rough <= limit + error) & allowed), len(right))
+    is_near = rough[rows, columns] < limit - error[rows, 0]
+    is_near[~is_near] = pair_distances(left, right, rows[~is_near], columns[~is_near]) <= limit
+    return rows[is_near], columns[is_near]
+
+
 def closest(
     left: np.ndarray,
     right: np.ndarray,

@@ -1,5 +1,6 @@
 """Has this happened before? Comparisons among the stored anomalies of one service."""
 
+import math
 from operator import lt
 
 import numpy as np
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.vectors import fingerprint
 from gaugebook.operators.blocks import cogroup_blocks
+from gaugebook.operators.cells import cell_finder, fit_cells, with_cell_ids
 from gaugebook.operators.components import connected_components
-from gaugebook.operators.matrices import as_matrix, pair_distances, rough_distances, row_chunks
+from gaugebook.operators.matrices import as_matrix, near_pairs, row_chunks
 from gaugebook.operators.neighbours import Condition, nearest
-from gaugebook.operators.skew import salted_join
+from gaugebook.operators.sizing import BLOCK_ROWS
+from gaugebook.operators.skew import salted_join, split_hot_groups
 from gaugebook.sources.scratch import materialize
 
+_LINKS = "node string, root string"
+
 
 def similar_past_anomalies(cards: DataFrame, k: int = 6) -> DataFrame:
     """For each dated anomaly, the k nearest anomalies of its service from earlier days.
@@ -46,9 +51,8 @@ def similar_past_anomalies(cards: DataFrame, k: int = 6) -> DataFrame:
 def recurring_anomaly_groups(cards: DataFrame, max_distance: float = 0.15) -> DataFrame:
     """Each anomaly with its family: the anomalies of its service that chains of near vectors lead to.
 
-    A family is named after its least ``doc_id``. Equal vectors are first merged into one node. Tasks
-    then compare blocks of nodes and emit one link per node rather than one per near pair, and only
-    services that were cut into several blocks need a further search across the cluster.
+    A family is named after its least ``doc_id``. Equal vectors are first merged into one node. An ordinary
+    service is then settled by one task, and a crowded one across the cluster. No link is missed.
     """
     twins = ["fingerprint", "service"]
     anomalies = _anomalies(cards)
@@ -57,15 +61,10 @@ def recurring_anomaly_groups(cards: DataFrame, max_distance: float = 0.15) -> Da
         .groupBy(*twins)
         .agg(F.min("doc_id").alias("node"), F.first("embedding").alias("embedding"))
     )
-    vectors = nodes.select("node", "embedding", F.col("service").alias("group"))
-    links = materialize(
-        cogroup_blocks(vectors, "node", vectors, "node", symmetric=True).applyInArrow(
-            lambda left, right: _link_blocks(left, right, max_distance), "node string, root string, is_split boolean"
-        )
-    )
-    roots, unfinished = (links.where(F.col("is_split") == is_split).drop("is_split") for is_split in (False, True))
-    if not unfinished.isEmpty():
-        roots = roots.unionByName(connected_components(unfinished))
+    ordinary, crowded = split_hot_groups(nodes.drop("fingerprint"), ["service"], BLOCK_ROWS)
+    roots = ordinary.groupBy("service").applyInArrow(lambda block: _link_blocks(block, block, max_distance), _LINKS)
+    if crowded is not None:
+        roots = roots.unionByName(connected_components(_links_by_cell(crowded, max_distance)))
 
     families = nodes.join(roots, "node", "left").select(*twins, F.coalesce("root", "node").alias("family"))
     members = materialize(
@@ -85,23 +84,35 @@ def _anomalies(cards: DataFrame) -> DataFrame:
     )
 
 
+def _links_by_cell(nodes: DataFrame, max_distance: float) -> DataFrame:
+    """Links that connect all near pairs of large services, comparing only nodes of neighbouring cells.
+
+    Of two near nodes in different cells, one lies within half their separation of the border between
+    the cells. So it is enough that each node also visits the cells whose border is that close.
+    """
+    pivots = fit_cells(nodes, max_cells=16 + 4 * nodes.count() // BLOCK_ROWS.of(nodes)).pivots
+    visited = cell_finder(nodes.sparkSession, pivots)(F.col("embedding"), F.lit(math.sqrt(max_distance) / 2))
+    placed = materialize(with_cell_ids(nodes, pivots).withColumn("visited", visited))
+    member = ["node", "embedding", F.concat_ws("|", "cell_id", "service").alias("group")]
+    visitors, residents = placed.withColumn("cell_id", F.explode("visited")).select(*member), placed.select(*member)
+    return cogroup_blocks(visitors, "node", residents, "node").applyInArrow(
+        lambda left, right: _link_blocks(left, right, max_distance), _LINKS
+    )
+
+
 def _link_blocks(left: pa.Table, right: pa.Table, max_distance: float) -> pa.Table:
-    """Link each node of two blocks to the least node that near pairs between the blocks connect it to."""
+    """Link each node to the least node that near pairs between two blocks lead to: one row per node, not per pair."""
     nodes = pa.chunked_array(left["node"].chunks + right["node"].chunks, left["node"].type).unique().sort()
     roots = np.arange(len(nodes))
     if len(left) and len(right):
         left_nodes, right_nodes = (pc.index_in(block["node"], nodes).to_numpy() for block in (left, right))
         left_matrix, right_matrix = as_matrix(left["embedding"]), as_matrix(right["embedding"])
         for chunk in row_chunks(len(left), len(right)):
-            distances, error = rough_distances(left_matrix[chunk], right_matrix)
-            doubtful = np.nonzero(np.abs(distances - max_distance) <= error)
-            distances[doubtful] = pair_distances(left_matrix[chunk], right_matrix, *doubtful)
             apart = roots[left_nodes[chunk], None] != roots[right_nodes]
-            rows, columns = np.nonzero((distances <= max_distance) & apart)
+            rows, columns = near_pairs(left_matrix[chunk], right_matrix, max_distance, apart)
             roots = _merged(roots, left_nodes[chunk][rows], right_nodes[columns])
     linked = np.flatnonzero(roots != np.arange(len(nodes)))
-    is_split = np.full(len(linked), bool(pc.any(left["is_split"]).as_py()))
-    return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked]), "is_split": is_split})
+    return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked])})
 
 
 def _merged(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -92,6 +92,24 @@ def with_hit_counts(questions: DataFrame, cards: DataFrame, settings: SearchSett
     return with_filter_counts(questions, cards).withColumn("n_hits", F.when(is_searchable(), n_hits).otherwise(0))
 
 
+def empty_search_hints(questions: DataFrame, cards: DataFrame) -> DataFrame:
+    """For each question whose filters let no card through, how many would pass without each one of them."""
+    active = [
+        F.struct(F.lit(name).alias("filter_name"), _active_filter(name).alias("filter_value"))
+        for name in QUESTION_FILTERS
+    ]
+    one_dropped = (
+        with_filter_counts(questions, cards)
+        .where(F.col("n_matches") == 0)
+        .select("question_id", *QUESTION_FILTERS, F.inline(F.array(*active)))
+        .dropna(subset=["filter_value"])
+        .withColumns({name: F.when(F.col("filter_name") != name, F.col(name)) for name in QUESTION_FILTERS})
+    )
+    return with_filter_counts(one_dropped, cards).select(
+        "question_id", "filter_name", "filter_value", F.col("n_matches").alias("n_matches_without")
+    )
+
+
 def saved_search_matches(searches: DataFrame, cards: DataFrame) -> DataFrame:
     """Every card that meets all conditions of a saved search.
 

@@ -1,5 +1,6 @@
 """From the text lines of an export to typed samples, or to a reason why they cannot be used."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -37,7 +38,12 @@ def clean_samples(lines: DataFrame) -> DataFrame:
     """
     origin = [name for name in lines.columns if name not in _LINE_FIELDS]
     valid = _with_parsed_fields(lines.where(_has_names())).where(F.col("sample_ts").isNotNull() & _has_value())
-    return valid.select(
+    return as_samples(valid, origin)
+
+
+def as_samples(valid_lines: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """Parsed lines without a fault, in the shape of samples."""
+    return valid_lines.select(
         *origin,
         "sample_ts",
         utc_day("sample_ts").alias("sample_day"),

@@ -36,9 +36,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_one_task(rows: DataFrame) -> bool:
+def fits_one_task(rows: DataFrame, max_rows: Limit = MAX_GROUP_ROWS) -> bool:
     """Whether a table is so small that looking for hot groups in it would cost more than it can save."""
-    return estimated_bytes(rows) <= MAX_GROUP_ROWS.of(rows) * _BYTES_PER_ROW
+    return estimated_bytes(rows) <= max_rows.of(rows) * _BYTES_PER_ROW
 
 
 def can_broadcast(rows: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.operators.sizing import MAX_GROUP_ROWS, as_lookup, can_broadcast, fits_one_task, with_known_size
+from gaugebook.operators.sizing import MAX_GROUP_ROWS, Limit, as_lookup, can_broadcast, fits_one_task, with_known_size
 from gaugebook.sources.scratch import materialize
 
 
@@ -35,9 +35,11 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     return dealt.join(copied, [*key, "salt"], how).drop("salt")
 
 
-def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_groups(
+    rows: DataFrame, group: Sequence[str], max_rows: Limit = MAX_GROUP_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of oversized groups (None if there are none)."""
-    hot = _hot_groups(rows, group)
+    hot = _hot_groups(rows, group, max_rows)
     if hot is None:
         return rows, None
     is_hot = F.xxhash64(*group) == F.col("hot_hash")
@@ -98,9 +100,9 @@ def in_overlapping_blocks(rows: DataFrame, group: Sequence[str], order: Sequence
     return whole.unionByName(cut.select(*whole.columns))
 
 
-def _hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+def _hot_groups(rows: DataFrame, group: Sequence[str], max_rows: Limit = MAX_GROUP_ROWS) -> DataFrame | None:
     """The ``hot_hash`` of each oversized group, and the ``n_shares`` it takes to make it fit."""
-    if fits_one_task(rows):
+    if fits_one_task(rows, max_rows):
         return None
-    n_shares = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(rows)).alias("n_shares")
+    n_shares = F.ceil(F.count("*") / max_rows.of(rows)).alias("n_shares")
     return as_lookup(rows.groupBy(F.xxhash64(*group).alias("hot_hash")).agg(n_shares).where(F.col("n_shares") > 1))

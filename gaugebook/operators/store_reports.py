@@ -26,6 +26,21 @@ def inventory(cards: DataFrame) -> DataFrame:
     )
 
 
+def retrieval_by_day(cards: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per day and type, how many cards the hits ever include and how often. Unread days are safe to retire."""
+    per_card = hits.groupBy("doc_id").agg(F.count("*").alias("n_hits"), F.min("hit_rank").alias("best_rank"))
+    return (
+        cards.join(per_card, "doc_id", "left")
+        .groupBy("doc_date", "doc_type")
+        .agg(
+            F.count("*").alias("n_cards"),
+            F.count("n_hits").alias("n_retrieved"),
+            F.coalesce(F.sum("n_hits"), F.lit(0)).alias("n_hits"),
+            F.min("best_rank").alias("best_rank"),
+        )
+    )
+
+
 def consistency_problems(cards: DataFrame, length_tolerance: float = 0.01) -> DataFrame:
     """One row per card and problem that would make filters miss it or distances misrank it."""
     doc_id = F.col("doc_id")

@@ -1,6 +1,7 @@
 """Queries on the raw exports: what can be used, what cannot, and what is repeated or missing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugebook.jobs.ingest import quarantine_lines
 from gaugebook.operators import quality, samples
@@ -8,7 +9,6 @@ from gaugebook.plans.inputs import Inputs
 from gaugebook.sources.exports import CsvExports
 from gaugebook.sources.replay import write_files
 from gaugebook.sources.scratch import scratch_folder
-from gaugebook.sources.tables import read_table
 
 
 def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +18,12 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that ingest drops, each with its reason, as read back from a quarantine table."""
-    return quarantine_lines(read_table(spark, data_dir, "metric_samples"), scratch_folder(spark))
+    return quarantine_lines(Inputs(spark, data_dir).table("metric_samples"), scratch_folder(spark))
 
 
 def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily export, how many lines were unusable, late or wrongly dated."""
-    return quality.export_quality_report(read_table(spark, data_dir, "metric_samples"))
+    return quality.export_quality_report(Inputs(spark, data_dir).table("metric_samples"))
 
 
 def repeated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,13 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_gaps(Inputs(spark, data_dir).samples)
 
 
+def silent_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that had stopped reporting by the newest export, rather than just pausing as usual."""
+    inputs = Inputs(spark, data_dir)
+    (last_export,) = inputs.table("metric_samples").agg(F.max("export_date")).first()
+    return quality.silent_series(inputs.samples, last_export)
+
+
 def csv_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid samples of a folder of one-off CSV files with differing headers."""
     return samples.clean_samples(_one_off_exports(spark, data_dir).lines().drop("export_date"))
@@ -52,4 +59,4 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_off_exports(spark: SparkSession, data_dir: str) -> CsvExports:
-    return CsvExports(spark, write_files(read_table(spark, data_dir, "export_files")), encoded_names=True)
+    return CsvExports(spark, write_files(Inputs(spark, data_dir).table("export_files")), encoded_names=True)

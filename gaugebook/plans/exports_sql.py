@@ -66,3 +66,12 @@ SELECT {SERIES}, hour + INTERVAL 1 HOUR AS gap_start, lead(hour) OVER (PARTITION
 FROM (SELECT DISTINCT {SERIES}, date_trunc('hour', sample_ts) AS hour FROM ({CLEAN_SAMPLES}))
 QUALIFY n_hours > 0
 """
+
+SILENT_SERIES = f"""
+SELECT {SERIES}, date_trunc('hour', last_ts) + INTERVAL 1 HOUR AS silent_since,
+       date_diff('hour', silent_since, (SELECT max(export_date) + INTERVAL 1 DAY FROM metric_samples)) AS n_hours,
+       coalesce(longest, 0) AS longest_gap_hours
+FROM ({SERIES_CATALOG})
+LEFT JOIN (SELECT {SERIES}, max(n_hours) AS longest FROM ({REPORTING_GAPS}) GROUP BY ALL) USING ({SERIES})
+WHERE n_hours >= 24 AND n_hours > longest_gap_hours
+"""

@@ -11,6 +11,7 @@ from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.retrieval import is_searchable
 from gaugebook.operators.rules import find_events, with_spikes
 from gaugebook.operators.samples import clean_samples
+from gaugebook.session import tune_if_local
 from gaugebook.settings import HOURLY
 from gaugebook.sources.history import WindowHistory, latest_before
 from gaugebook.sources.scratch import materialize, scratch_folder
@@ -22,6 +23,7 @@ class Inputs:
     """A data folder in which all of ``metric_samples`` is one batch."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        tune_if_local(spark)
         self.spark = spark
         self.data_dir = data_dir
 

@@ -9,6 +9,7 @@ from gaugebook.operators.approximate import recall_report
 from gaugebook.operators.card_batches import refused_batches, winning_cards
 from gaugebook.operators.embedding import with_embedding
 from gaugebook.operators.retrieval import question_hits, unfiltered
+from gaugebook.operators.store_reports import retrieval_by_day
 from gaugebook.plans.inputs import Inputs
 from gaugebook.sources.index import VectorIndex
 from gaugebook.sources.scratch import scratch_folder
@@ -42,6 +43,18 @@ def metadata_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("question_id", "n_filters", "n_matches", "latest_date")
 
 
+def empty_search_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question that no card can match, what dropping each of its filters would bring."""
+    inputs = Inputs(spark, data_dir)
+    return retrieval.empty_search_hints(inputs.table("user_questions"), inputs.cards)
+
+
+def card_retrieval_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the questions draw on each day's cards, as a guide to how long cards are worth keeping."""
+    inputs = Inputs(spark, data_dir)
+    return retrieval_by_day(inputs.cards, question_hits(inputs.questions, inputs.cards))
+
+
 def predicate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that meet each saved search's type, region list, date range and score limit."""
     inputs = Inputs(spark, data_dir)

@@ -8,12 +8,12 @@ _DISTANCE = """
 list_sum([(pair[1] - pair[2]) ** 2 FOR pair IN list_zip(asker.embedding::DOUBLE[], card.embedding::DOUBLE[])])
 """
 
-_PASSES_FILTERS = """
-    (coalesce(asker.doc_type, 'any') = 'any' OR asker.doc_type = card.doc_type)
-AND (coalesce(asker.environment, 'any') = 'any' OR asker.environment = card.environment)
-AND (coalesce(asker.service, '') = '' OR asker.service = card.service)
-AND (coalesce(asker.region, '') = '' OR asker.region = card.region)
-"""
+_FILTER_OFF = {"doc_type": "any", "environment": "any", "service": "", "region": ""}
+_PASSES = {
+    name: f"(coalesce(asker.{name}, '{off}') = '{off}' OR asker.{name} = card.{name})"
+    for name, off in _FILTER_OFF.items()
+}
+_PASSES_FILTERS = " AND ".join(_PASSES.values())
 
 _MEETS_CONDITIONS = """
     (asker.doc_type IS NULL OR asker.doc_type = card.doc_type)
@@ -54,6 +54,21 @@ SELECT question_id,
 FROM user_questions AS asker LEFT JOIN stored_cards AS card ON {_PASSES_FILTERS} GROUP BY ALL
 """
 
+EMPTY_SEARCH_HINTS = "UNION ALL".join(
+    f"""
+    SELECT question_id, '{name}' AS filter_name, asker.{name} AS filter_value, count(doc_id) AS n_matches_without
+    FROM user_questions AS asker LEFT JOIN stored_cards AS card ON {_PASSES_FILTERS.replace(_PASSES[name], "true")}
+    WHERE asker.{name} <> '{off}' AND NOT EXISTS (FROM stored_cards AS card WHERE {_PASSES_FILTERS}) GROUP BY ALL
+    """
+    for name, off in _FILTER_OFF.items()
+)
+
+CARD_RETRIEVAL_BY_DAY = f"""
+SELECT doc_date, doc_type, count(DISTINCT doc_id) AS n_cards, count(DISTINCT hits.doc_id) AS n_retrieved,
+       count(hit_rank) AS n_hits, min(hit_rank) AS best_rank
+FROM stored_cards LEFT JOIN ({FILTERED_KNN_JOIN}) AS hits USING (doc_id) GROUP BY ALL
+"""
+
 PREDICATE_FILTER = f"""
 SELECT search_id, doc_id, doc_date FROM saved_searches AS asker JOIN stored_cards AS card ON {_MEETS_CONDITIONS}
 """

@@ -10,7 +10,6 @@ from gaugebook.operators.card_batches import batch_report
 from gaugebook.operators.embedding import normalize_embeddings
 from gaugebook.plans.inputs import Inputs
 from gaugebook.sources.scratch import scratch_folder
-from gaugebook.sources.tables import read_table, table_path
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +38,13 @@ def store_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_cards(spark: SparkSession, data_dir: str, load_model: TextModelLoader = HashedWords) -> DataFrame:
     """A new store with every card embedded afresh, as is needed when the text model changes."""
-    store = reembed_store(spark, table_path(data_dir, "stored_cards"), scratch_folder(spark), load_model)
+    store = reembed_store(spark, Inputs(spark, data_dir).path("stored_cards"), scratch_folder(spark), load_model)
     return store.read().select("doc_id", F.size("embedding").alias("dims"), "embedding")
 
 
 def vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of the pending cards scaled to unit length, with the length they had."""
-    normalized = normalize_embeddings(read_table(spark, data_dir, "card_updates"))
+    normalized = normalize_embeddings(Inputs(spark, data_dir).table("card_updates"))
     return normalized.select("batch_id", "doc_id", "norm", "embedding")
 
 

@@ -45,6 +45,10 @@ CLEAN_SAMPLES = StructType(
 
 QUARANTINE = StructType(METRIC_SAMPLES.fields + _of(StringType(), "reason"))
 
+LANDED_LINES = StructType(
+    QUARANTINE.fields + _of(TimestampType(), "sample_ts") + _of(DoubleType(), "number") + _of(StringType(), "table")
+)
+
 EXPORT_FILES = StructType(_of(StringType(), "file_name", "csv_text"))
 
 WINDOW_STATS = StructType(

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-Results do not depend on them: the library works in any session, whatever its time zone.
+They are about speed only: the library gives the same results in any session, whatever its time zone.
 """
 
 from collections.abc import Mapping
@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # One key can hold a large share of all rows; splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has row-group statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression makes wide plans slow to build.
@@ -21,20 +19,39 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+# Spark's defaults assume that opening and listing files is slow, and leave most local cores idle.
+ON_ONE_MACHINE = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def get_session(config: Mapping[str, str] | None = None) -> SparkSession:
     """Session for a submitted application; ``config`` overrides the recommended settings."""
-    return SparkSession.builder.appName("gaugebook").config(map={**RECOMMENDED, **(config or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("gaugebook").config(map={**RECOMMENDED, **(config or {})}).getOrCreate()
+    tune_if_local(spark)
+    return spark
 
 
 def local_session(cores: int | str = "*", config: Mapping[str, str] | None = None) -> SparkSession:
-    """Session on this machine, set up so that small files still keep every core busy."""
+    """Session on this machine."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
-        "spark.sql.files.openCostInBytes": str(256 * 1024),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session({**local, **(config or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def tune_if_local(spark: SparkSession) -> None:
+    """On one machine, apply those of the ``ON_ONE_MACHINE`` settings that the session leaves unset."""
+    if is_local(spark):
+        for name, value in ON_ONE_MACHINE.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)

@@ -59,7 +59,7 @@ class VectorIndex:
         return as_matrix(pivots).astype(np.float32)
 
     def _fit(self, cards: DataFrame) -> np.ndarray | None:
-        cells = fit_cells(cards, self.settings)
+        cells = fit_cells(cards, self.settings.max_cells)
         if cells is None:
             return None
         columns = [np.arange(len(cells.pivots), dtype=np.int32), as_vectors(cells.pivots), as_vectors(cells.centres)]

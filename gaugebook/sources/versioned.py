@@ -78,13 +78,13 @@ class VersionedTable:
         return self._partitions_of(self.read()) if self._is_plain_parquet() else sorted(self._current().folders)
 
     def append(self, rows: DataFrame, batch_id: int) -> Appended:
-        """Add rows. Repeating the latest ``batch_id``, as a restarted stream does, adds nothing more."""
+        """Add rows without a shuffle. Repeating the latest ``batch_id``, as a restarted stream does, adds nothing."""
         after = self._current()
         if after.batch_id == batch_id:
             before = self._load(after.number - 1)
         else:
             before = after
-            after = self._publish(before, _combined(before.folders, self._write(rows)), batch_id)
+            after = self._publish(before, _combined(before.folders, self._write(rows, rebalance=False)), batch_id)
         added = {
             name: folders[-1:] for name, folders in after.folders.items() if folders != before.folders.get(name)
         }
@@ -140,12 +140,14 @@ class VersionedTable:
         paths = [f"{root}/{folder}" for name in chosen for folder in folders.get(name, [])]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
-    def _write(self, rows: DataFrame) -> Folders:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> Folders:
         self._require_writable()
         write = uuid.uuid4().hex
         typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        # Rebalancing packs small partitions into few files and splits a large one over many tasks.
-        laid_out = rows.select(*typed, self._partition).hint("rebalance", "part", *self._cluster_by)
+        laid_out = rows.select(*typed, self._partition)
+        if rebalance:
+            # This packs small partitions into few files and splits a large one over many tasks.
+            laid_out = laid_out.hint("rebalance", "part", *self._cluster_by)
         laid_out = laid_out.sortWithinPartitions("part", *self._cluster_by)
         laid_out.write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(f"{self.root}/_data/{write}")
         return self._folders_of(write)

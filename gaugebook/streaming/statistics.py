@@ -24,10 +24,10 @@ from gaugebook.settings import HOURLY, MetricSettings
 from gaugebook.sources.files import AnyPath
 from gaugebook.sources.scratch import materialize
 from gaugebook.sources.versioned import VersionedTable
-from gaugebook.streaming.job import StreamJob
+from gaugebook.streaming.job import MicroBatchJob
 
 
-class _SampleJob(StreamJob):
+class _SampleJob(MicroBatchJob):
     """A job that keeps the valid samples of its stream of export lines."""
 
     def __init__(self, spark: SparkSession, folder: AnyPath, settings: MetricSettings):

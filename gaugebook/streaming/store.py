@@ -12,10 +12,10 @@ from gaugebook.sources.files import AnyPath
 from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import CardStore
 from gaugebook.sources.versioned import VersionedTable
-from gaugebook.streaming.job import StreamJob
+from gaugebook.streaming.job import MicroBatchJob
 
 
-class StoreUpserts(StreamJob):
+class StoreUpserts(MicroBatchJob):
     """Applies card batches that arrive whole but in any order. Refused ones are listed in ``refused``."""
 
     def __init__(self, spark: SparkSession, folder: AnyPath, store_path: AnyPath):
@@ -27,7 +27,7 @@ class StoreUpserts(StreamJob):
         self.refused.append(apply_batches(rows, self.store_path), batch_id)
 
 
-class QuestionLog(StreamJob):
+class QuestionLog(MicroBatchJob):
     """Searches the store, as it then stands, for each arriving question and logs its sources in ``log``."""
 
     def __init__(self, spark: SparkSession, folder: AnyPath, store_path: AnyPath, settings: SearchSettings = SEARCH):
