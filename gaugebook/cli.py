@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.jobs.answering import answer_questions, embed_questions
+from gaugebook.jobs.history_import import import_windows
 from gaugebook.jobs.ingest import IngestReport, ingest_export, ingest_folder
 from gaugebook.models import HashedWords
 from gaugebook.plans import answers, cards, daily, detection, exports, search, store, streams, windows
@@ -61,10 +62,17 @@ def _ingest_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"no data from {file.file_name}: header {file.status}, {file.n_records} records")
 
 
+def _import_history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load Parquet files of windows that other tools wrote into a history."""
+    dates = import_windows(spark, arguments.folder, arguments.history).dates()
+    print(f"the history holds {len(dates)} dates")
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Ingest daily exports as they arrive in a folder."""
     job = ExportIngest(spark, arguments.state, arguments.store, arguments.history, **_ingest_options(spark, arguments))
-    job.start(watch_exports(spark, arguments.folder), arguments.every).awaitTermination()
+    exports = watch_exports(spark, arguments.folder, quoted_line_breaks=not arguments.split_files)
+    job.start(exports, arguments.every).awaitTermination()
 
 
 def _ask(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -137,10 +145,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest-folder", _ingest_folder, ingesting).add_argument("folder")
 
+    import_history = add("import-history", _import_history)
+    import_history.add_argument("folder")
+    import_history.add_argument("--history", required=True, help="folder of saved windows")
+
     watch = add("watch", _watch, ingesting)
     watch.add_argument("folder")
     watch.add_argument("--history", required=True, help="folder of saved windows")
     watch.add_argument("--state", required=True, help="folder in which the stream records its progress")
+    watch.add_argument("--split-files", action="store_true", help="split large files; no field may hold a line break")
     watch.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
     ask = add("ask", _ask, asking)

@@ -22,6 +22,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """Sorted names of a folder's entries; none if it does not exist."""
         entries = self._fs.listStatus(self._path) if self.exists() else []

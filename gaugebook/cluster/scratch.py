@@ -8,9 +8,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.cluster.files import Location
+from gaugebook.schemas import PARQUET_OPTIONS
 from gaugebook.session import is_local
-from gaugebook.sources.files import Location
-from gaugebook.sources.tables import PARQUET_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.sources.scratch import materialize
+from gaugebook.cluster.scratch import materialize
 
 MEGABYTE = 1024 * 1024
 

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.operators.sizing import MAX_GROUP_ROWS, Limit, as_lookup, can_broadcast, fits_one_task, with_known_size
-from gaugebook.sources.scratch import materialize
+from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.sizing import MAX_GROUP_ROWS, Limit, as_lookup, can_broadcast, fits_one_task, with_known_size
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

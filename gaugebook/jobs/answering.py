@@ -3,17 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.files import AnyPath
+from gaugebook.cluster.scratch import materialize
 from gaugebook.functions.text import is_blank
 from gaugebook.models import HashedWords, LanguageModelLoader, TextModelLoader
-from gaugebook.operators.answers import with_answers, with_prompts
-from gaugebook.operators.embedding import with_embedding
-from gaugebook.operators.retrieval import is_searchable, question_hits
-from gaugebook.schemas import USER_QUESTIONS
+from gaugebook.schemas import USER_QUESTIONS, with_all_columns
+from gaugebook.search.answers import with_answers, with_prompts
+from gaugebook.search.embedding import with_embedding
+from gaugebook.search.retrieval import is_searchable, question_hits
 from gaugebook.settings import ANSWERS, SEARCH, AnswerSettings, SearchSettings
-from gaugebook.sources.files import AnyPath
-from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import CardStore
-from gaugebook.sources.tables import with_all_columns
 
 
 def embed_questions(questions: DataFrame, load_model: TextModelLoader = HashedWords) -> DataFrame:

@@ -8,22 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.files import AnyPath
+from gaugebook.cluster.scratch import materialize, scratch_scope
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.cards import all_cards
-from gaugebook.operators.embedding import with_embedding
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
 from gaugebook.operators.rules import find_events, require_one_objective_per_metric
 from gaugebook.operators.samples import clean_samples, rejected_lines
 from gaugebook.operators.windows import fill_gaps, window_stats
-from gaugebook.schemas import QUARANTINE, SLO_RULES
+from gaugebook.schemas import QUARANTINE, SLO_RULES, empty_table
+from gaugebook.search.embedding import with_embedding
 from gaugebook.settings import HOURLY, MetricSettings
 from gaugebook.sources.exports import CsvExports
-from gaugebook.sources.files import AnyPath
 from gaugebook.sources.history import WindowHistory, latest_before
-from gaugebook.sources.scratch import materialize, scratch_scope
 from gaugebook.sources.store import CardStore
-from gaugebook.sources.tables import empty_table
 from gaugebook.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -59,14 +58,16 @@ def ingest_export(
             the batch is its own baseline.
         rules: Service objectives, in the shape of ``schemas.SLO_RULES``.
         batch_date: The batch's first day. By default it is the earliest export date in the paths of
-            the files, or else the day of the earliest sample.
-        save_windows: Also save the batch's windows from ``batch_date`` on into the history.
+            the files. Without either, the baseline ends before the earliest sample.
+        save_windows: Also save the batch's windows from ``batch_date`` on into the history. The date
+            must then be known, or one late sample could replace a whole saved day.
     """
-    if save_windows and history_path is None:
-        raise ValueError("save_windows needs a history_path")
     rules = checked_rules(spark, rules)
     with scratch_scope():
         exports = CsvExports(spark, csv_path)
+        batch_date = batch_date or exports.first_export_date()
+        if save_windows and (history_path is None or batch_date is None):
+            raise ValueError("save_windows needs a history_path, and a batch_date or a date in the export's path")
         samples = materialize(clean_samples(exports.lines().drop("file_name", "export_date")))
         if samples.isEmpty():
             log.warning("no valid samples in %s; the store is unchanged", csv_path)
@@ -75,7 +76,7 @@ def ingest_export(
         normal_windows = grid
         if history_path is not None:
             history = WindowHistory(spark, history_path)
-            batch_date = batch_date or exports.first_export_date() or grid.agg(F.min("win_date")).first()[0]
+            batch_date = batch_date or grid.agg(F.min("win_date")).first()[0]
             if dates := latest_before(history.dates(), batch_date, settings.baseline_days):
                 normal_windows = history.read(dates)
             if save_windows:
@@ -97,8 +98,8 @@ def ingest_folder(
     """Ingest every CSV file of a folder as a batch of its own, without history.
 
     The store ends up as if the files had been ingested one by one in name order, but they are all
-    processed together and only the cards that survive are embedded. Returns the report, and the
-    header check of the files that gave no valid sample.
+    processed together and only the cards that survive are embedded. Files of one name in different
+    sub-folders form one batch. Returns the report, and the header check of the files without a valid sample.
     """
     rules = checked_rules(spark, rules)
     batch = ["file_name"]
@@ -126,6 +127,7 @@ def quarantine_lines(lines: DataFrame, path: AnyPath) -> DataFrame:
 
 
 def checked_rules(spark: SparkSession, rules: DataFrame | None) -> DataFrame:
+    """The objectives that a job applies: none by default, and never two for one service and metric."""
     if rules is None:
         return empty_table(spark, SLO_RULES)
     require_one_objective_per_metric(rules)

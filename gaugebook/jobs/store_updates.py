@@ -4,11 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.cluster.files import AnyPath
+from gaugebook.cluster.scratch import materialize
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators.card_batches import not_yet_applied, refused_batches, winning_cards
-from gaugebook.operators.embedding import with_embedding
-from gaugebook.sources.files import AnyPath
-from gaugebook.sources.scratch import materialize
+from gaugebook.search.embedding import with_embedding
 from gaugebook.sources.store import CardStore
 
 log = logging.getLogger(__name__)

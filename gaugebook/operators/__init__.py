@@ -1,5 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where data is kept.
+"""Transformations on metrics and cards, from DataFrames to DataFrames. They take no paths.
 
-The metric operators take an optional ``batch``: columns that divide the samples into independent
-runs. That is how thousands of exports, each judged on its own, are processed by one job.
+Many take an optional ``batch``: columns that divide the samples into independent runs. That is how
+thousands of exports, each assessed on its own, are processed by one job.
 """

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.numbers import deviation_of, is_finite, mean_of, settled_deviation, settled_mean
-from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import KEY
 from gaugebook.settings import HOURLY, MetricSettings
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.operators.skew import salted_join
+from gaugebook.cluster.skew import salted_join
 
 
 def check_batches(updates: DataFrame) -> DataFrame:

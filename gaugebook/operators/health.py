@@ -94,10 +94,10 @@ def spike_threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = (2.0,
     )
 
 
-def slo_compliance(judged: DataFrame) -> DataFrame:
+def slo_compliance(assessed: DataFrame) -> DataFrame:
     """Per key with a usable objective, the share of its occupied windows that met it."""
     days = (
-        judged.where(F.col("field").isNotNull() & (F.col("n_samples") > 0))
+        assessed.where(F.col("field").isNotNull() & (F.col("n_samples") > 0))
         .groupBy(*KEY, "win_date")
         .agg(
             F.count("*").alias("n_windows"),

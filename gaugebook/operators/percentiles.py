@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.operators.skew import split_hot_groups, with_positions
-from gaugebook.sources.scratch import materialize
+from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.skew import split_hot_groups, with_positions
 
 Quantiles = Mapping[str, float]
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.skew import in_overlapping_blocks
 from gaugebook.functions.numbers import close, direction, mean_of, relative_change, settled_deviation, settled_mean
 from gaugebook.operators.percentiles import MEDIAN_AND_P95, aggregate_with_percentiles
 from gaugebook.operators.samples import first_source
-from gaugebook.operators.skew import in_overlapping_blocks
 from gaugebook.schemas import DAILY_ROLLUPS, DAILY_SUMMARIES, KEY, SERIES
 from gaugebook.settings import HOURLY, MetricSettings
 

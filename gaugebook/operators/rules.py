@@ -7,11 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.sizing import with_known_size
+from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.evaluation import with_columns_once
 from gaugebook.functions.numbers import at_least, close, deviation_of, is_finite
 from gaugebook.operators.baselines import trailing_baselines
-from gaugebook.operators.sizing import with_known_size
-from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import KEY, SERIES
 from gaugebook.settings import HOURLY, MetricSettings
 
@@ -141,7 +141,7 @@ def with_objectives(scored: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def judge_windows(
+def assess_windows(
     windows: DataFrame,
     baseline: DataFrame,
     rules: DataFrame,
@@ -156,15 +156,15 @@ def flag_windows(
     grid: DataFrame, baseline: DataFrame, rules: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()
 ) -> DataFrame:
     """Every window of a materialized grid with its score and all four flags, none of them null."""
-    return _with_level_shift(judge_windows(grid, baseline, rules, settings, batch), grid, settings, batch)
+    return _with_level_shift(assess_windows(grid, baseline, rules, settings, batch), grid, settings, batch)
 
 
 def find_events(
     grid: DataFrame, baseline: DataFrame, rules: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of ``flag_windows`` with at least one flag. Most others are dropped before the last join."""
-    judged = judge_windows(grid, baseline, rules, settings, batch)
-    candidates = judged.where(any_flag(SINGLE_WINDOW_FLAGS) | (F.col("left_in_day") == 0))
+    assessed = assess_windows(grid, baseline, rules, settings, batch)
+    candidates = assessed.where(any_flag(SINGLE_WINDOW_FLAGS) | (F.col("left_in_day") == 0))
     return _with_level_shift(candidates, grid, settings, batch).where(any_flag())
 
 

@@ -6,11 +6,11 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.numbers import is_finite
 from gaugebook.functions.text import fill
 from gaugebook.functions.vectors import norm
 from gaugebook.operators.cards import ID_PREFIX, anomaly_id, summary_id
-from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import KEY
 
 

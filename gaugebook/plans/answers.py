@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.jobs import answering
 from gaugebook.jobs.ingest import build_cards, store_cards
 from gaugebook.models import HashedWords, LanguageModelLoader, QuoteBestCard, TextModelLoader
-from gaugebook.operators.answers import with_grounding, with_prompts, with_replies, with_route
-from gaugebook.operators.retrieval import question_hits, unfiltered, with_hit_counts
 from gaugebook.plans.inputs import Inputs
-from gaugebook.sources.scratch import scratch_folder
+from gaugebook.search.answers import with_grounding, with_prompts, with_replies, with_route
+from gaugebook.search.retrieval import question_hits, unfiltered, with_hit_counts
 
 SAVED_SEARCH_HITS = 8
 

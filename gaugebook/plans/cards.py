@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import scratch_folder, scratch_scope
 from gaugebook.jobs.ingest import build_cards, ingest_export, ingest_folder, window_grid
 from gaugebook.operators import cards
 from gaugebook.operators.baselines import baseline_stats
@@ -11,7 +12,6 @@ from gaugebook.operators.rules import find_events
 from gaugebook.plans.inputs import Inputs
 from gaugebook.schemas import SERIES
 from gaugebook.sources.replay import write_exports, write_files
-from gaugebook.sources.scratch import scratch_folder, scratch_scope
 from gaugebook.sources.store import CardStore
 
 

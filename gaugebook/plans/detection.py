@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.sizing import can_broadcast
 from gaugebook.jobs.ingest import window_grid
 from gaugebook.operators import health, rules
 from gaugebook.operators.baselines import baseline_stats
-from gaugebook.operators.sizing import can_broadcast
 from gaugebook.operators.windows import fill_gaps, window_averages, window_stats
 from gaugebook.plans.inputs import Inputs
 from gaugebook.schemas import KEY, SERIES
 from gaugebook.settings import QUARTER_HOURLY, MetricSettings
-from gaugebook.sources.scratch import materialize
 
 _WINDOW = (*SERIES, "win_start")
 

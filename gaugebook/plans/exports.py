@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.jobs.ingest import quarantine_lines
 from gaugebook.operators import quality, samples
 from gaugebook.plans.inputs import Inputs
 from gaugebook.sources.exports import CsvExports
 from gaugebook.sources.replay import write_files
-from gaugebook.sources.scratch import scratch_folder
 
 
 def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:

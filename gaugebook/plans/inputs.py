@@ -6,15 +6,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import materialize, scratch_folder
 from gaugebook.jobs.ingest import window_grid
 from gaugebook.operators.baselines import baseline_stats
-from gaugebook.operators.retrieval import is_searchable
 from gaugebook.operators.rules import find_events, with_spikes
 from gaugebook.operators.samples import clean_samples
+from gaugebook.search.retrieval import is_searchable
 from gaugebook.session import tune_if_local
 from gaugebook.settings import HOURLY
 from gaugebook.sources.history import WindowHistory, latest_before
-from gaugebook.sources.scratch import materialize, scratch_folder
 from gaugebook.sources.store import CardStore
 from gaugebook.sources.tables import read_table, table_path
 

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.jobs.answering import embed_questions
 from gaugebook.models import HashedWords, TextModelLoader
-from gaugebook.operators import recurrence, retrieval
-from gaugebook.operators.approximate import recall_report
 from gaugebook.operators.card_batches import refused_batches, winning_cards
-from gaugebook.operators.embedding import with_embedding
-from gaugebook.operators.retrieval import question_hits, unfiltered
 from gaugebook.operators.store_reports import retrieval_by_day
 from gaugebook.plans.inputs import Inputs
+from gaugebook.search import recurrence, retrieval
+from gaugebook.search.approximate import recall_report
+from gaugebook.search.embedding import with_embedding
+from gaugebook.search.retrieval import question_hits, unfiltered
 from gaugebook.sources.index import VectorIndex
-from gaugebook.sources.scratch import scratch_folder
 
 TOP_K = 10
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.jobs.store_updates import apply_batches, reembed_store
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators import store_reports
 from gaugebook.operators.card_batches import batch_report
-from gaugebook.operators.embedding import normalize_embeddings
 from gaugebook.plans.inputs import Inputs
-from gaugebook.sources.scratch import scratch_folder
+from gaugebook.search.embedding import normalize_embeddings
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

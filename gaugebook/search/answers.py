@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.text import fill
 from gaugebook.models import LanguageModelLoader
-from gaugebook.operators.retrieval import is_searchable, with_card_columns
+from gaugebook.search.retrieval import is_searchable, with_card_columns
 from gaugebook.settings import ANSWERS, AnswerSettings
 
 # The formats of a context and of the prompt around it.
@@ -80,9 +80,10 @@ def with_replies(prompts: DataFrame, load_model: LanguageModelLoader, settings:
                 raise ValueError("a language model must return one answer for each prompt")
             yield pa.array(answers, pa.string()).take(distinct.indices)
 
-    spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
+    spark = prompts.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Marked so that the optimizer never copies the call into a filter and pays for it twice.
-    return spread.withColumn("answer", reply.asNondeterministic()("prompt"))
+    return prompts.repartition(n_tasks).withColumn("answer", reply.asNondeterministic()("prompt"))
 
 
 def with_answers(

@@ -12,10 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.operators.cells import cell_finder
-from gaugebook.operators.neighbours import Condition, nearest, rank_hits
+from gaugebook.cluster.scratch import materialize
+from gaugebook.search.cells import cell_finder
+from gaugebook.search.neighbours import Condition, nearest, rank_hits
 from gaugebook.settings import SEARCH, SearchSettings
-from gaugebook.sources.scratch import materialize
 
 
 def approximate_nearest(

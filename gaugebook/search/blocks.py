@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from gaugebook.operators.sizing import BLOCK_ROWS, as_lookup
+from gaugebook.cluster.sizing import BLOCK_ROWS, as_lookup
 
 
 def cogroup_blocks(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> PandasCogroupedOps:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.operators.matrices import as_matrix, as_vectors, closest, rough_distances, row_chunks
+from gaugebook.search.matrices import as_matrix, as_vectors, closest, rough_distances, row_chunks
 
 # The cells have settled once reassigning all vectors would lower the summed distance by less than this.
 SETTLED_GAIN = 0.009

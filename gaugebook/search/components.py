@@ -7,8 +7,8 @@ chains. Each step is an aggregate and a salted join, so a node's links never gat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.operators.skew import salted_join
-from gaugebook.sources.scratch import materialize
+from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.skew import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:

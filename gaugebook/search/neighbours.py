@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.operators.blocks import cogroup_blocks
-from gaugebook.operators.matrices import as_matrix, closest, places, row_chunks
-from gaugebook.operators.sizing import MAX_PROBE_BYTES
-from gaugebook.sources.tables import empty_table
+from gaugebook.cluster.sizing import MAX_PROBE_BYTES
+from gaugebook.schemas import empty_table
+from gaugebook.search.blocks import cogroup_blocks
+from gaugebook.search.matrices import as_matrix, closest, places, row_chunks
 
 # Up to this many groups are written into the scan as a filter, which lets Parquet skip the others.
 _MAX_PUSHED_GROUPS = 1000

@@ -9,15 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.sizing import BLOCK_ROWS
+from gaugebook.cluster.skew import salted_join, split_hot_groups
 from gaugebook.functions.vectors import fingerprint
-from gaugebook.operators.blocks import cogroup_blocks
-from gaugebook.operators.cells import cell_finder, fit_cells, with_cell_ids
-from gaugebook.operators.components import connected_components
-from gaugebook.operators.matrices import as_matrix, near_pairs, row_chunks
-from gaugebook.operators.neighbours import Condition, nearest
-from gaugebook.operators.sizing import BLOCK_ROWS
-from gaugebook.operators.skew import salted_join, split_hot_groups
-from gaugebook.sources.scratch import materialize
+from gaugebook.search.blocks import cogroup_blocks
+from gaugebook.search.cells import cell_finder, fit_cells, with_cell_ids
+from gaugebook.search.components import connected_components
+from gaugebook.search.matrices import as_matrix, near_pairs, row_chunks
+from gaugebook.search.neighbours import Condition, nearest
 
 _LINKS = "node string, root string"
 

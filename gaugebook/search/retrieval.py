@@ -6,14 +6,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.text import fill, is_blank
 from gaugebook.functions.times import iso_instant
-from gaugebook.operators.approximate import approximate_nearest
-from gaugebook.operators.neighbours import Condition, nearest
-from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import CARD_METADATA, QUESTION_FILTERS
+from gaugebook.search.approximate import approximate_nearest
+from gaugebook.search.neighbours import Condition, nearest
 from gaugebook.settings import SEARCH, SearchSettings
-from gaugebook.sources.scratch import materialize
 
 # Each filter of a question and the value that turns it off. Null turns any of them off.
 FILTER_OFF = {"doc_type": "any", "environment": "any", "service": "", "region": ""}

@@ -1,4 +1,4 @@
-"""The values that decide results, by stage. Sizes that depend on the cluster are in ``operators.sizing``."""
+"""The values that decide results, by stage. Sizes that depend on the cluster are in ``cluster.sizing``."""
 
 from dataclasses import dataclass
 

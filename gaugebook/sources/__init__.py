@@ -1 +1 @@
-"""Reading and writing: CSV exports, window history, the card store and scratch tables."""
+"""Reading and writing: CSV exports, the window history, the card store and the vector index."""

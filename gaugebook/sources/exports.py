@@ -6,12 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.files import AnyPath, Location
+from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.sizing import with_known_size
+from gaugebook.cluster.skew import salted_join, with_positions
 from gaugebook.functions.evaluation import with_columns_once
-from gaugebook.operators.sizing import with_known_size
-from gaugebook.operators.skew import salted_join, with_positions
 from gaugebook.schemas import KEY
-from gaugebook.sources.files import AnyPath
-from gaugebook.sources.scratch import materialize
 from gaugebook.sources.tables import arriving_files
 
 # The header names of an export in their usual order, and the column that each is read into.
@@ -49,7 +49,7 @@ class CsvExports:
     def __init__(self, spark: SparkSession, path: AnyPath, encoded_names: bool = False):
         self.name = str(path).rstrip("/").rpartition("/")[2]
         self._encoded_names = encoded_names
-        names = "*" if encoded_names else _CSV_NAMES
+        names = _CSV_NAMES if Location(spark, path).is_folder() and not encoded_names else "*"
         self._text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
         lines = self._text.select(
             F.col("_metadata.file_path").alias("file"),
@@ -69,27 +69,16 @@ class CsvExports:
 
         Empty and missing fields are null. Where a file has no ``source_csv`` column, that is its name.
         """
-        layouts = self._files.select("file", _layout().alias("layout"))
-        # Files with the commonest header are left out of the join, which keeps it small or makes it needless.
-        commonest = layouts.groupBy("layout").count().orderBy(F.desc("count"), "layout").take(2)
-        usual = commonest[0].layout if commonest else ("", [])
-        layout = F.struct(F.lit(usual[0]).alias("header_line"), F.lit(usual[1]).cast("array<int>").alias("positions"))
-        records = self._records
-        if len(commonest) > 1:
-            records = salted_join(records, with_known_size(layouts.where(F.col("layout") != layout)), ["file"], "left")
-            layout = F.coalesce("layout", layout)
-
-        positions = {name: F.get(layout["positions"], index) for index, name in enumerate(EXPORT_COLUMNS.values())}
-        fields = {name: _value(F.get("fields", position)) for name, position in positions.items()}
-        fields["source_csv"] = F.when(positions["source_csv"] < 0, self._file_name()).otherwise(fields["source_csv"])
-        return (
-            records.where((F.size(layout["positions"]) > 0) & (F.col("record") != layout["header_line"]))
-            .transform(with_columns_once, fields=_split(F.col("record")))
-            .select(
-                self._file_name().alias("file_name"),
-                export_date_of(F.col("file")).alias("export_date"),
-                *(field.alias(name) for name, field in fields.items()),
-            )
+        records = self._with_layouts().where(F.size("layout.positions") > 0).where("record != layout.header_line")
+        positions = {name: F.get("layout.positions", index) for index, name in enumerate(EXPORT_COLUMNS.values())}
+        split = with_columns_once(records, fields=_split(F.col("record")))
+        picked = with_columns_once(split, **{name: F.get("fields", position) for name, position in positions.items()})
+        values = {name: _value(F.col(name)) for name in positions}
+        values["source_csv"] = F.when(positions["source_csv"] < 0, self._file_name()).otherwise(values["source_csv"])
+        return picked.select(
+            self._file_name().alias("file_name"),
+            export_date_of(F.col("file")).alias("export_date"),
+            *(value.alias(name) for name, value in values.items()),
         )
 
     def header_check(self) -> DataFrame:
@@ -120,6 +109,17 @@ class CsvExports:
         """The earliest export date that the paths of the files name, if they name any."""
         return self._files.agg(F.min(export_date_of(F.col("file")))).first()[0]
 
+    def _with_layouts(self) -> DataFrame:
+        """Files with the commonest header are left out of the join, which keeps it small or makes it needless."""
+        layouts = self._files.select("file", _layout().alias("layout"))
+        commonest = layouts.groupBy("layout").count().orderBy(F.desc("count"), "layout").take(2)
+        header_line, positions = commonest[0].layout if commonest else ("", [])
+        usual = F.struct(F.lit(header_line).alias("header_line"), F.lit(positions).alias("positions"))
+        if len(commonest) < 2:
+            return self._records.withColumn("layout", usual)
+        others = with_known_size(layouts.where(F.col("layout") != usual))
+        return salted_join(self._records, others, ["file"], "left").withColumn("layout", F.coalesce("layout", usual))
+
     def _file_name(self) -> Column:
         name = _percent_decoded(F.substring_index("file", "/", -1))
         return _percent_decoded(name) if self._encoded_names else name

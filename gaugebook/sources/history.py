@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.files import AnyPath
 from gaugebook.schemas import WINDOW_HISTORY
-from gaugebook.sources.files import AnyPath
 from gaugebook.sources.versioned import VersionedTable
 
 

@@ -5,14 +5,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.files import AnyPath
+from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.vectors import squared_distance
-from gaugebook.operators.cells import fit_cells, with_cell_ids
-from gaugebook.operators.matrices import as_matrix, as_vectors
-from gaugebook.operators.retrieval import question_hits
-from gaugebook.operators.skew import salted_join
 from gaugebook.schemas import INDEX_CELLS, INDEX_ENTRIES
+from gaugebook.search.cells import fit_cells, with_cell_ids
+from gaugebook.search.matrices import as_matrix, as_vectors
+from gaugebook.search.retrieval import question_hits
 from gaugebook.settings import SEARCH, SearchSettings
-from gaugebook.sources.files import AnyPath
 from gaugebook.sources.store import day_in_id
 from gaugebook.sources.versioned import VersionedTable
 
@@ -29,7 +29,7 @@ class VectorIndex:
         self.path = str(path)
         self.settings = settings
         self.cells = VersionedTable(spark, f"{path}/cells", INDEX_CELLS, F.lit("all"))
-        self.entries = VersionedTable(spark, f"{path}/entries", INDEX_ENTRIES, day_in_id(), cluster_by=["cell_id"])
+        self.entries = VersionedTable(spark, f"{path}/entries", INDEX_ENTRIES, day_in_id(), cluster_by="cell_id")
 
     def write(self, cards: DataFrame) -> None:
         """Add cards with distinct ids, replacing the entries that have those ids."""

@@ -13,9 +13,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.files import Location
+from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.sources.exports import CSV_DIALECT, EXPORT_COLUMNS
-from gaugebook.sources.files import Location
-from gaugebook.sources.scratch import scratch_folder
 
 
 def write_exports(lines: DataFrame, *folder_columns: Column) -> Location:

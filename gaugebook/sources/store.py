@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.schemas import CARD_STORE
-from gaugebook.sources.files import AnyPath
-from gaugebook.sources.tables import with_all_columns
+from gaugebook.cluster.files import AnyPath
+from gaugebook.schemas import CARD_STORE, with_all_columns
 from gaugebook.sources.versioned import VersionedTable
 
 

@@ -1,12 +1,11 @@
 """Tables with a declared schema, among them those of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugebook import schemas
-from gaugebook.sources.files import AnyPath
+from gaugebook.cluster.files import AnyPath
 
 TABLES = {
     "metric_samples": schemas.METRIC_SAMPLES,
@@ -20,9 +19,6 @@ TABLES = {
     "saved_searches": schemas.SAVED_SEARCHES,
 }
 
-# The numbers of a vector hardly repeat, so Parquet need not try to build a dictionary of them.
-PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -33,17 +29,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows. The optimizer knows it is empty and drops joins and unions with it."""
-    return spark.createDataFrame([], schema).where("false")
-
-
-def with_all_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Add the columns of the schema that the rows lack, as nulls."""
-    absent = [column for column in schema if column.name not in rows.columns]
-    return rows.select("*", *(F.lit(None).cast(column.dataType).alias(column.name) for column in absent))
-
-
 def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader for the files that arrive anywhere under a folder.
 

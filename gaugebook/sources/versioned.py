@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugebook.sources.files import AnyPath, Location
-from gaugebook.sources.tables import PARQUET_OPTIONS, empty_table
+from gaugebook.cluster.files import AnyPath, Location
+from gaugebook.schemas import PARQUET_OPTIONS, empty_table
 
 Folders = dict[str, list[str]]
 
+# This many neighbouring values of a ``cluster_by`` column are written by the same task.
+_CLUSTER_WIDTH = 256
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -49,25 +52,25 @@ class VersionedTable:
     Args:
         partition: A non-null expression with few values, such as a date. For ``upsert`` and
             ``delete`` it must follow from the key, so that a row never changes partition.
-        cluster_by: Columns whose equal values are stored together, so that filters skip row groups.
+        cluster_by: An integer column whose neighbouring values are stored together, for filters to skip.
     """
 
     def __init__(
-        self, spark: SparkSession, path: AnyPath, schema: StructType, partition: Column, cluster_by: Sequence[str] = ()
+        self, spark: SparkSession, path: AnyPath, schema: StructType, partition: Column, cluster_by: str | None = None
     ):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
-        self._partition = partition.cast("string").alias("part")
+        self._partition = partition
+        self._part = partition.cast("string").alias("part")
         self._cluster_by = cluster_by
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
-        names = None if partitions is None else {str(partition) for partition in partitions}
         if self._is_plain_parquet():
             rows = self.spark.read.schema(self.schema).parquet(str(self.root)).select(*self.schema.names)
-            return rows if names is None else rows.where(self._partition.isin(*names))
-        return self._scan(self._current().folders, names)
+            return rows if partitions is None else rows.where(self._partition.isin(*partitions))
+        return self._scan(self._current().folders, None if partitions is None else set(map(str, partitions)))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that the given rows would fall into."""
@@ -85,9 +88,7 @@ class VersionedTable:
         else:
             before = after
             after = self._publish(before, _combined(before.folders, self._write(rows, rebalance=False)), batch_id)
-        added = {
-            name: folders[-1:] for name, folders in after.folders.items() if folders != before.folders.get(name)
-        }
+        added = {name: folders[-1:] for name, folders in after.folders.items() if folders != before.folders.get(name)}
         continued = {name for name in added if before.folders.get(name)}
         return Appended(self._scan(added), self._scan(before.folders, continued) if continued else None)
 
@@ -132,7 +133,7 @@ class VersionedTable:
             raise PermissionError(f"{self.root} holds files this table did not write; load them into a new folder")
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return sorted(row.part for row in rows.select(self._partition).dropna().distinct().collect())
+        return sorted(row.part for row in rows.select(self._part).dropna().distinct().collect())
 
     def _scan(self, folders: Folders, names: Iterable[str] | None = None) -> DataFrame:
         root = str(self.root)
@@ -144,14 +145,18 @@ class VersionedTable:
         self._require_writable()
         write = uuid.uuid4().hex
         typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        laid_out = rows.select(*typed, self._partition)
-        if rebalance:
-            # This packs small partitions into few files and splits a large one over many tasks.
-            laid_out = laid_out.hint("rebalance", "part", *self._cluster_by)
-        laid_out = laid_out.sortWithinPartitions("part", *self._cluster_by)
-        laid_out.write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(f"{self.root}/_data/{write}")
+        parted = rows.select(*typed, self._part)
+        writer = (self._rebalanced(parted) if rebalance else parted).write.options(**PARQUET_OPTIONS)
+        writer.partitionBy("part").parquet(f"{self.root}/_data/{write}")
         return self._folders_of(write)
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Pack small partitions into few files, and split a large one over many tasks."""
+        if self._cluster_by is None:
+            return rows.hint("rebalance", "part")
+        ranged = rows.withColumn("range", F.floor(F.col(self._cluster_by) / _CLUSTER_WIDTH))
+        return ranged.hint("rebalance", "part", "range").drop("range").sortWithinPartitions("part", self._cluster_by)
+
     def _write_without(self, version: _Version, partitions: Iterable[str], keys: DataFrame) -> Folders:
         occupied = [name for name in partitions if version.folders.get(name)]
         if not occupied:

@@ -11,18 +11,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.files import AnyPath
+from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.sizing import with_known_size
+from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.times import utc_day
 from gaugebook.jobs.ingest import checked_rules
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
-from gaugebook.operators.rules import SINGLE_WINDOW_FLAGS, any_flag, judge_windows
+from gaugebook.operators.rules import SINGLE_WINDOW_FLAGS, any_flag, assess_windows
 from gaugebook.operators.samples import clean_samples
-from gaugebook.operators.sizing import with_known_size
-from gaugebook.operators.skew import salted_join
 from gaugebook.operators.windows import window_start, window_stats
 from gaugebook.schemas import CLEAN_SAMPLES, DAILY_ROLLUPS, DAILY_SUMMARIES, KEY, SERIES, WINDOW_ALERTS, WINDOW_STATS
 from gaugebook.settings import HOURLY, MetricSettings
-from gaugebook.sources.files import AnyPath
-from gaugebook.sources.scratch import materialize
 from gaugebook.sources.versioned import VersionedTable
 from gaugebook.streaming.job import MicroBatchJob
 
@@ -82,7 +82,7 @@ class WindowAlerts(_SampleJob):
 
     Lines must arrive in ``export_date`` order. A sample counts if it is exported at most
     ``lateness_days`` after its own day. So once a later export shows up, that day's windows are closed:
-    they are judged on all their samples, once. Export dates drive this rather than a watermark on the
+    they are assessed on all their samples, once. Export dates drive this rather than a watermark on the
     samples' times, which one sender with a wrong clock could push past everyone else's data.
     """
 
@@ -109,10 +109,10 @@ class WindowAlerts(_SampleJob):
             self.close_days(before=newest_export - timedelta(days=self.lateness_days))
 
     def close_days(self, before: date | None = None) -> None:
-        """Judge the open days before a date. Call it without one when the input has ended."""
+        """Assess the open days before a date. Call it without one when the input has ended."""
         open_days = set(self.samples.partitions()) - set(self.alerts.partitions())
         days = [day for day in open_days if before is None or day < before.isoformat()]
         if days:
             windows = window_stats(self.samples.read(days), self.settings)
-            judged = judge_windows(windows, self.baseline, self.rules, self.settings)
-            self.alerts.replace(judged.where(any_flag(SINGLE_WINDOW_FLAGS)), days)
+            assessed = assess_windows(windows, self.baseline, self.rules, self.settings)
+            self.alerts.replace(assessed.where(any_flag(SINGLE_WINDOW_FLAGS)), days)

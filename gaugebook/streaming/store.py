@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.files import AnyPath
+from gaugebook.cluster.scratch import materialize
 from gaugebook.jobs.store_updates import apply_batches
-from gaugebook.operators.answers import with_sources
-from gaugebook.operators.retrieval import is_searchable, question_hits
 from gaugebook.schemas import QUESTION_LOG, REFUSED_BATCHES
+from gaugebook.search.answers import with_sources
+from gaugebook.search.retrieval import is_searchable, question_hits
 from gaugebook.settings import SEARCH, SearchSettings
-from gaugebook.sources.files import AnyPath
-from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import CardStore
 from gaugebook.sources.versioned import VersionedTable
 from gaugebook.streaming.job import MicroBatchJob

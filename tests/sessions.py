@@ -5,7 +5,7 @@ from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame
 
-from gaugebook.operators.sizing import BLOCK_ROWS, MAX_GROUP_ROWS, MAX_PROBE_BYTES
+from gaugebook.cluster.sizing import BLOCK_ROWS, MAX_GROUP_ROWS, MAX_PROBE_BYTES
 
 
 def as_if_large(group_rows: int, block_rows: int = 16) -> dict[str, str]:

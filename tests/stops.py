@@ -3,7 +3,7 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from gaugebook.sources.files import Location
+from gaugebook.cluster.files import Location
 
 
 class Stopped(Exception):

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gaugebook.jobs.answering import answer_questions
 from gaugebook.models import QuoteBestCard
-from gaugebook.operators.answers import with_grounding
 from gaugebook.plans import answers, answers_sql, cards_sql, search_sql, streams_sql
 from gaugebook.schemas import CARDS, USER_QUESTIONS
+from gaugebook.search.answers import with_grounding
 from gaugebook.settings import ANSWERS
 from gaugebook.sources.store import CardStore
 from tests.builders import card, column, passes_filters, question, records, stored, table

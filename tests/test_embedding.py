@@ -3,9 +3,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from gaugebook.models import HashedWords
-from gaugebook.operators.embedding import normalize_embeddings, with_embedding
 from gaugebook.plans import search, store
 from gaugebook.schemas import CARDS
+from gaugebook.search.embedding import normalize_embeddings, with_embedding
 from tests.builders import brute_force_hits, card, column, hits_by_question, passes_filters, records, stored, table
 
 

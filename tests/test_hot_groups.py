@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.skew import in_overlapping_blocks, salted_join, split_hot_groups, with_positions
 from gaugebook.operators import rollups
 from gaugebook.operators.percentiles import aggregate_with_percentiles
-from gaugebook.operators.skew import in_overlapping_blocks, salted_join, split_hot_groups, with_positions
 from gaugebook.operators.windows import window_stats
 from tests.builders import column, day, records, sample, samples
 from tests.comparison import assert_same_rows

@@ -1,7 +1,9 @@
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from gaugebook.jobs.history_import import import_windows
 from gaugebook.jobs.ingest import IngestReport, ingest_export, ingest_folder
 from gaugebook.plans import cards, cards_sql, exports
 from gaugebook.schemas import SLO_RULES, WINDOW_HISTORY
@@ -73,3 +75,22 @@ def test_folder_ingest_of_the_stored_files_equals_the_definition_per_file(spark,
         FROM ({cards_sql.cards_without_history(per_file)})
     """
     assert_same_rows(cards.csv_folder_ingest(spark, data_dir), run_sql(expected, data_dir))
+
+
+def test_windows_are_not_saved_under_a_guessed_date(spark, tmp_path):
+    (tmp_path / "undated.txt").write_text(csv_text(NOON_SPIKE))
+    paths = tmp_path / "undated.txt", tmp_path / "store", tmp_path / "history"
+    with pytest.raises(ValueError, match="batch_date"):
+        ingest_export(spark, *paths, save_windows=True)
+    ingest_export(spark, *paths, save_windows=True, batch_date=DAY)
+    assert WindowHistory(spark, tmp_path / "history").read().count() == 24
+
+
+def test_windows_saved_with_pandas_can_be_imported(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    for offset in (-2, -1):
+        window = pd.DataFrame([saved_window(offset, 5.0)]).rename(columns={"avg_value": "avg", "win_date": "date"})
+        in_nanoseconds = window.astype({name: "datetime64[ns, UTC]" for name in ("win_start", "win_end")})
+        in_nanoseconds.to_parquet(tmp_path / "old" / f"{day(offset)}.parquet")
+    imported = import_windows(spark, tmp_path / "old", tmp_path / "history").read()
+    assert_same_rows(imported, table(spark, WINDOW_HISTORY, [saved_window(-2, 5.0), saved_window(-1, 5.0)]))

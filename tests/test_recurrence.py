@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugebook.operators.components import connected_components
-from gaugebook.operators.recurrence import recurring_anomaly_groups, similar_past_anomalies
 from gaugebook.schemas import CARDS
+from gaugebook.search.components import connected_components
+from gaugebook.search.recurrence import recurring_anomaly_groups, similar_past_anomalies
 from tests.builders import card, day, records, squared_distance, table
 
 

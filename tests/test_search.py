@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from gaugebook.operators import retrieval
-from gaugebook.operators.matrices import closest
 from gaugebook.plans import search
 from gaugebook.schemas import CARDS, SAVED_SEARCHES, USER_QUESTIONS
+from gaugebook.search import retrieval
+from gaugebook.search.matrices import closest
 from tests.builders import (
     DAY,
     at,

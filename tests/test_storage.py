@@ -3,11 +3,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import materialize, scratch_folder, scratch_scope
 from gaugebook.jobs.ingest import quarantine_lines
 from gaugebook.jobs.store_updates import apply_batches
 from gaugebook.schemas import CARD_DELETIONS, CARD_STORE, CARD_UPDATES, CARDS, METRIC_SAMPLES, WINDOW_HISTORY
 from gaugebook.sources.history import WindowHistory
-from gaugebook.sources.scratch import materialize, scratch_folder, scratch_scope
 from gaugebook.sources.store import CardStore
 from gaugebook.sources.versioned import VersionedTable
 from tests.builders import card, column, day, line, records, saved_window, table
