@@ -37,6 +37,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("gaugebook").setLevel(logging.INFO)
     arguments.command(SparkSession.getActiveSession() or get_session(), arguments)
 
 

@@ -1,6 +1,6 @@
-"""DuckDB definitions of the queries in ``answers`` that call no model."""
+"""DuckDB definitions of the queries in ``answers`` as far as no model is involved."""
 
-from gaugebook.plans.search_sql import FILTERED_KNN_JOIN, IS_SEARCHABLE
+from gaugebook.plans.search_sql import FILTERED_KNN_JOIN, IS_SEARCHABLE, QUESTION_SOURCES, saved_search_hits
 
 QUESTION_PROMPTS = rf"""
 SELECT question_id, count(*)::INT AS n_hits, string_agg(card_text, e'\n\n---\n\n' ORDER BY hit_rank) AS context,
@@ -19,3 +19,19 @@ SELECT question_id, has_model, coalesce(found, 0)::INT AS n_hits,
 FROM (SELECT *, unnest([true, false]) AS has_model FROM user_questions) AS asker
 LEFT JOIN (SELECT question_id, count(*) AS found FROM ({FILTERED_KNN_JOIN}) GROUP BY ALL) USING (question_id)
 """
+
+# What ``answer_questions`` gives with a model that repeats its prompt.
+ECHOED_ANSWERS = f"""
+SELECT question_id, sources.n_hits, source_ids, route,
+       CASE WHEN route = 'generated' THEN prompt ELSE notice END AS answer
+FROM ({QUESTION_SOURCES}) AS sources
+JOIN ({ANSWER_ROUTING}) USING (question_id)
+LEFT JOIN ({QUESTION_PROMPTS}) USING (question_id)
+WHERE has_model
+"""
+
+SAVED_SEARCH_CONTEXTS = rf"""
+SELECT search_id, list(doc_id ORDER BY hit_rank) AS source_ids,
+       string_agg(card_text, e'\n\n---\n\n' ORDER BY hit_rank) AS context
+FROM ({saved_search_hits(8)}) GROUP BY search_id
+"""

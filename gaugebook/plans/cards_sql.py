@@ -119,3 +119,9 @@ FROM stored_cards ANTI JOIN written USING (doc_id)
 """
 
 FIRST_INGEST = f"SELECT doc_id, doc_type, doc_date, card_text, 384 AS dims FROM ({cards_without_history(ONE_BATCH)})"
+
+# What ``csv_folder_ingest`` gives, from the result of ``csv_export_scan`` as the table ``file_samples``.
+_BATCH_PER_FILE = "SELECT file_name AS batch, * REPLACE (timezone('UTC', sample_ts) AS sample_ts) FROM file_samples"
+CARDS_OF_FILES = f"""
+SELECT doc_id, doc_type, card_text, batch AS file_name, 384 AS dims FROM ({cards_without_history(_BATCH_PER_FILE)})
+"""

@@ -1,6 +1,7 @@
 """DuckDB definitions of the exact queries in ``search``. They compare all pairs, so keep their input small."""
 
 from gaugebook.plans.common_sql import has_words
+from gaugebook.plans.store_sql import STORE_UPSERT
 
 IS_SEARCHABLE = f"({has_words('asker.question')} AND asker.embedding IS NOT NULL)"
 
@@ -46,6 +47,14 @@ FROM (
 ) QUALIFY hit_rank <= coalesce(top_k, 6)
 """
 
+QUESTION_SOURCES = f"""
+SELECT question_id, count(doc_id)::INT AS n_hits,
+       coalesce(list(doc_id ORDER BY hit_rank) FILTER (doc_id IS NOT NULL), []) AS source_ids,
+       min(distance) AS best_distance
+FROM user_questions AS asker LEFT JOIN ({FILTERED_KNN_JOIN}) USING (question_id)
+WHERE {IS_SEARCHABLE} GROUP BY question_id
+"""
+
 METADATA_FILTER_COUNTS = f"""
 SELECT question_id,
        list_count([nullif(asker.doc_type, 'any'), nullif(asker.environment, 'any'),
@@ -103,3 +112,6 @@ SELECT doc_id, group_id, count(*) OVER family AS group_size, count(DISTINCT doc_
 FROM (SELECT doc_id, min(here) AS group_id FROM reached GROUP BY doc_id) JOIN anomalies USING (doc_id)
 WINDOW family AS (PARTITION BY group_id)
 """
+
+# The cards among which ``ann_after_updates`` searches.
+LIVE_CARDS = f"SELECT doc_id, embedding FROM ({STORE_UPSERT}) ANTI JOIN card_deletions USING (doc_id)"

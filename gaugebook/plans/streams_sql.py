@@ -5,7 +5,7 @@ from gaugebook.plans.common_sql import KEY, SERIES
 from gaugebook.plans.daily_sql import DAILY_SUMMARIES, summaries_of
 from gaugebook.plans.detection_sql import IS_EVENT, flagged_of, scored_of
 from gaugebook.plans.exports_sql import PARSED_LINES
-from gaugebook.plans.search_sql import FILTERED_KNN_JOIN, IS_SEARCHABLE
+from gaugebook.plans.search_sql import QUESTION_SOURCES
 from gaugebook.plans.store_sql import STORE_UPSERT
 from gaugebook.plans.windows_sql import (
     BASELINE_WINDOWS,
@@ -61,10 +61,4 @@ SELECT doc_id, doc_type, card_text, NULL FROM stored_cards ANTI JOIN written USI
 
 STREAM_STORE_UPSERT = f"SELECT doc_id, batch_id, card_text, doc_type, doc_date FROM ({STORE_UPSERT})"
 
-STREAM_QUESTION_HITS = f"""
-SELECT question_id, count(doc_id)::INT AS n_hits,
-       coalesce(list(doc_id ORDER BY hit_rank) FILTER (doc_id IS NOT NULL), []) AS source_ids,
-       min(distance) AS best_distance
-FROM user_questions AS asker LEFT JOIN ({FILTERED_KNN_JOIN}) USING (question_id)
-WHERE {IS_SEARCHABLE} GROUP BY question_id
-"""
+STREAM_QUESTION_HITS = QUESTION_SOURCES

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from gaugebook.sources.tables import TABLES, table_path
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, **further_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for name, rows in further_tables.items():
+            connection.register(name, rows)
         return connection.sql(statement).to_arrow_table()
 
 

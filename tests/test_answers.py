@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.jobs.answering import answer_questions
 from gaugebook.models import QuoteBestCard
-from gaugebook.plans import answers, answers_sql, cards_sql, search_sql, streams_sql
+from gaugebook.plans import answers, answers_sql, cards_sql
 from gaugebook.schemas import CARDS, USER_QUESTIONS
 from gaugebook.search.answers import with_grounding
 from gaugebook.settings import ANSWERS
@@ -78,29 +78,17 @@ def test_the_default_model_quotes_the_best_card_or_declines():
 
 
 def test_answers_to_the_stored_questions(spark, data_dir):
-    expected = f"""
-        SELECT question_id, logged.n_hits, source_ids, route,
-               CASE WHEN route = 'generated' THEN '0.0|' || prompt ELSE notice END AS answer
-        FROM ({streams_sql.STREAM_QUESTION_HITS}) AS logged
-        JOIN ({answers_sql.ANSWER_ROUTING}) USING (question_id)
-        LEFT JOIN ({answers_sql.QUESTION_PROMPTS}) USING (question_id)
-        WHERE has_model
-    """
-    routed = run_sql(expected, data_dir)
-    assert_same_rows(answers.answer_questions(spark, data_dir, echo()), routed)
+    routed = run_sql(answers_sql.ECHOED_ANSWERS, data_dir)
+    assert_same_rows(answers.answer_questions(spark, data_dir, lambda: lambda prompts, temperature: prompts), routed)
     generated = records(answers.generate_answers(spark, data_dir))
     assert len(generated) == routed["route"].to_pylist().count("generated")
     assert all(row["answer"] and row["is_grounded"] for row in generated)
 
 
 def test_answers_to_the_saved_searches(spark, data_dir):
-    expected = rf"""
-        SELECT search_id, list(doc_id ORDER BY hit_rank) AS source_ids,
-               string_agg(card_text, e'\n\n---\n\n' ORDER BY hit_rank) AS context, true AS is_answered
-        FROM ({search_sql.saved_search_hits(8)}) GROUP BY search_id
-    """
-    found = answers.saved_search_answers(spark, data_dir).withColumn("is_answered", F.length("answer") > 0)
-    assert_same_rows(found.drop("answer"), run_sql(expected, data_dir))
+    found = answers.saved_search_answers(spark, data_dir).toArrow()
+    assert_same_rows(found.drop_columns("answer"), run_sql(answers_sql.SAVED_SEARCH_CONTEXTS, data_dir))
+    assert all(found["answer"].to_pylist())
 
 
 def test_answers_after_a_fresh_ingest_cite_its_cards_under_the_filters(spark, data_dir):

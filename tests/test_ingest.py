@@ -1,6 +1,5 @@
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
 from gaugebook.jobs.history_import import import_windows
@@ -65,16 +64,10 @@ def test_a_folder_equals_its_files_ingested_one_by_one(spark, tmp_path):
     assert column(without_data, "status", "file_name") == ["empty", "missing_columns"]
 
 
-def test_folder_ingest_of_the_stored_files_equals_the_definition_per_file(spark, data_dir, tmp_path):
-    pq.write_table(exports.csv_export_scan(spark, data_dir).toArrow(), tmp_path / "samples.parquet")
-    per_file = f"""
-        SELECT file_name AS batch, * REPLACE (timezone('UTC', sample_ts) AS sample_ts) FROM '{tmp_path}/samples.parquet'
-    """
-    expected = f"""
-        SELECT doc_id, doc_type, card_text, batch AS file_name, 384 AS dims
-        FROM ({cards_sql.cards_without_history(per_file)})
-    """
-    assert_same_rows(cards.csv_folder_ingest(spark, data_dir), run_sql(expected, data_dir))
+def test_folder_ingest_of_the_stored_files_equals_the_definition_per_file(spark, data_dir):
+    file_samples = exports.csv_export_scan(spark, data_dir).toArrow()
+    expected = run_sql(cards_sql.CARDS_OF_FILES, data_dir, file_samples=file_samples)
+    assert_same_rows(cards.csv_folder_ingest(spark, data_dir), expected)
 
 
 def test_windows_are_not_saved_under_a_guessed_date(spark, tmp_path):

@@ -76,3 +76,10 @@ def test_gaps_cross_midnight_and_agree_with_the_catalog(spark):
     plain, _ = records(quality.series_catalog(rows), "labels")
     assert [plain[name] for name in ("n_samples", "n_days", "n_occupied", "n_empty")] == [3, 2, 2, 3]
     assert plain["series_in_key"] == 2
+
+
+def test_a_series_is_silent_once_it_outlasts_its_own_pauses(spark):
+    hours = {"stopped": [0, 1], "slow": [0, 40], "recent": [50], "ahead": [99]}
+    rows = samples(spark, [sample(hour, 1, service=name) for name, own in hours.items() for hour in own])
+    [silent] = records(quality.silent_series(rows, last_day=day(2)))
+    assert (silent["service"], silent["silent_since"], silent["n_hours"]) == ("stopped", at(2), 70)

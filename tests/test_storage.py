@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,15 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
         assert inside.exists()
     assert not inside.exists()
     assert outside.count() == 3
+
+
+def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path):
+    with patch.object(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get), scratch_scope():
+        assert Path(str(scratch_folder(spark))).parent.name == tmp_path.name
+    assert tmp_path.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)

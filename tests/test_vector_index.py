@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gaugebook.plans import search
-from gaugebook.plans.store_sql import STORE_UPSERT
+from gaugebook.plans.search_sql import LIVE_CARDS
 from gaugebook.schemas import CARDS, USER_QUESTIONS
 from gaugebook.settings import SearchSettings
 from gaugebook.sources.index import VectorIndex
@@ -124,7 +124,7 @@ def test_approximate_joins_of_the_stored_questions(spark, data_dir, stored_quest
 
 
 def test_search_after_updates_sees_only_live_cards(spark, data_dir):
-    live = run_sql(f"SELECT doc_id, embedding FROM ({STORE_UPSERT}) ANTI JOIN card_deletions USING (doc_id)", data_dir)
+    live = run_sql(LIVE_CARDS, data_dir)
     searches = top_ten(stored(data_dir, "saved_searches"), "search_id")
     assert recall(search.ann_after_updates(spark, data_dir), searches, live.to_pylist(), "search_id") >= 0.9
 
