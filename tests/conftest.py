@@ -8,8 +8,14 @@ from tests.sessions import as_if_large, configured
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with a half-hour offset and daylight saving shows up any reliance on the session's zone.
-    session = local_session(4, {"spark.sql.session.timeZone": "America/St_Johns", "spark.log.level": "ERROR"})
+    config = {
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[4,2]",
+        # A zone with a half-hour offset and daylight saving shows up any reliance on the session's zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.log.level": "ERROR",
+    }
+    session = local_session(4, config)
     yield session
     session.stop()
 

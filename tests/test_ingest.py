@@ -1,9 +1,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from gaugebook.jobs.history_import import import_windows
 from gaugebook.jobs.ingest import IngestReport, ingest_export, ingest_folder
+from gaugebook.models import HashedWords
 from gaugebook.plans import cards, cards_sql, exports
 from gaugebook.schemas import SLO_RULES, WINDOW_HISTORY
 from gaugebook.sources.history import WindowHistory
@@ -27,6 +29,17 @@ def test_a_day_with_one_spike_gives_one_anomaly_and_one_summary(spark, tmp_path)
     assert len(summary["embedding"]) == 384 and np.linalg.norm(summary["embedding"]) == pytest.approx(1)
 
 
+def test_tasks_that_fail_and_run_again_write_each_card_once(spark, tmp_path):
+    def load_on_second_attempt():
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a failure made up for the test")
+        return HashedWords()
+
+    (tmp_path / "day.csv").write_text(csv_text(NOON_SPIKE))
+    ingest_export(spark, tmp_path / "day.csv", tmp_path / "store", load_model=load_on_second_attempt)
+    assert column(CardStore(spark, tmp_path / "store").read(), "doc_type") == ["anomaly", "summary"]
+
+
 def test_history_sets_the_baseline_and_receives_the_new_windows(spark, tmp_path):
     history = WindowHistory(spark, tmp_path / "history")
     saved = [saved_window(-1, 9.0), saved_window(-1, 11.0), saved_window(0, 1e6)]
