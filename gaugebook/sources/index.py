@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.vectors import squared_distance
-from gaugebook.schemas import INDEX_CELLS, INDEX_ENTRIES
+from gaugebook.schemas import INDEX_CELLS, INDEX_ENTRIES, USER_QUESTIONS, with_all_columns
 from gaugebook.search.cells import fit_cells, with_cell_ids
 from gaugebook.search.matrices import as_matrix, as_vectors
 from gaugebook.search.retrieval import question_hits
@@ -44,8 +44,9 @@ class VectorIndex:
         self.entries.delete(ids.select("doc_id"))
 
     def search(self, questions: DataFrame, question_id: str = "question_id") -> DataFrame:
-        """Approximately each question's ``top_k`` nearest cards among those that pass its filters."""
-        return question_hits(questions, self.entries.read(), self.settings, question_id, self._saved_pivots())
+        """Approximately each question's ``top_k`` nearest cards among those that pass its filters, if any."""
+        complete = with_all_columns(questions, USER_QUESTIONS)
+        return question_hits(complete, self.entries.read(), self.settings, question_id, self._saved_pivots())
 
     def members(self) -> DataFrame:
         """Each card's cell and its squared distance to the centre that the cell had when it was fitted."""

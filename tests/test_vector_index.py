@@ -104,7 +104,8 @@ def test_full_reach_is_exact(spark, index, cards, questions, both_routes):
 
 
 def test_an_index_can_start_empty_and_hold_a_single_vector(spark, tmp_path):
-    index, asked = VectorIndex(spark, tmp_path), table(spark, USER_QUESTIONS, [question(1)])
+    index = VectorIndex(spark, tmp_path)
+    asked = table(spark, USER_QUESTIONS, [question(1)]).select("question_id", "embedding")
     index.write(table(spark, CARDS, []))
     assert index.search(asked).isEmpty() and index.members().isEmpty()
     index.write(table(spark, CARDS, [card("a"), card("b")]))
