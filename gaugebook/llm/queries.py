@@ -1,12 +1,30 @@
 """The corpus operators as named queries: each reads whole tables of a data folder and reports on every row."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.llm.decontamination import with_contamination
+from gaugebook.llm.language import fit_language_model, with_language
+from gaugebook.llm.mixing import cyclic_weights, with_repeats, word_count
+from gaugebook.llm.pseudonyms import pseudonymise, session_secret
+from gaugebook.llm.quality import fit_quality_model, with_quality
 from gaugebook.llm.simhash import near_duplicate_groups
 from gaugebook.llm.substrings import remove_repeated_substrings
 from gaugebook.llm.tables import read_corpus_table
+from gaugebook.llm.token_counts import load_tokenizer, with_token_counts
+from gaugebook.llm.training import is_held_out
+from gaugebook.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+
+MIN_QUALITY = 0.7
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +51,45 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash over three-word shingles and the least id reached by steps of up to three bits."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the language that a network trained without the held-out documents finds, and its score."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", is_held_out(F.col("doc_id")))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its share of good lines by a model trained without the held-out labels, and the verdict."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = is_held_out(F.col("doc_id"))
+    scored = with_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words taken by a mix that weighs sources 1, 2, 3 in turn, for three epochs at most."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    mixed = with_repeats(docs, cyclic_weights(docs), max_epochs=3).withColumn("size", word_count(F.col("text")))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def line_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its tokens under a 50,000-token byte-level vocabulary, and how they divide over its lines."""
+    tokenizer = load_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    counted = with_token_counts(read_corpus_table(spark, data_dir, "documents"), tokenizer, F.split("text", "\n"))
+    return counted.select("doc_id", "n_tokens", F.col("part_tokens").alias("line_tokens"), "n_between", "n_crossing")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and how many values of which kinds those were."""
+    replaced = pseudonymise(read_corpus_table(spark, data_dir, "documents"), session_secret(spark))
+    return replaced.select("doc_id", "text", F.size("pii_kinds").cast("long").alias("n_replaced"), "pii_kinds")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed: by ``URL_RULES``, or else by its likeness to the URLs that they judge."""
+    judged = filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")

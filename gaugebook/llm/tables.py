@@ -1,17 +1,16 @@
-"""The corpus tables of a data folder, each stored as ``<name>.parquet``."""
+"""The corpus tables of a data folder, each stored as ``<name>.parquet``.
+
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+- ``benchmark``: ``item_id``, ``text``
+- ``labels``: ``doc_id``, ``quality``
+- ``pages``: ``page_id``, ``url``
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.sources.tables import table_path
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of ``TABLES`` with the types of its files, as ids may be numbers or strings."""
+    """Read a table with the columns and types of its files, as ids may be numbers or strings."""
     return spark.read.parquet(table_path(data_dir, name))
