@@ -60,13 +60,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One unchanged row for each of the ``near_duplicate_groups``: that with the least id, once if it repeats."""
+    """One unchanged row for each of the ``near_duplicate_groups``: that with the least id.
+
+    A tie goes by a hash of the text and then by the other columns, and a repeated row stays once.
+    """
     key, copy = unused_name(docs, "row"), unused_name(docs, "copy")
     groups = _groups(docs, shingle_words, max_distance)
     keepers = groups.where(F.col("row") == F.col("keeper")).select(F.col("row").alias(key))
     kept = docs.withColumn(key, _row_key()).join(keepers, key, "left_semi")
-    numbered = kept.withColumn(copy, F.xxhash64(F.to_json(F.struct(*kept.drop("text")))))
-    numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
+    ordered = kept.withColumn(copy, F.expr("to_json(struct(* EXCEPT (text)))"))
+    numbered = ordered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
 
