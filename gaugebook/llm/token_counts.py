@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from gaugebook.llm.arrays import as_lists, flat_bytes, offsets, owners, ranges
 from gaugebook.llm.columns import text_function, with_fields
 
-# How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of the GPT-2 family split a text before merging. The atomic group changes no
+# match, but keeps the regex engine's stack from overflowing on a very long run of white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1000})*\s+(?!\S)|\s+"""
 
 Rule = Literal["first", "last", "most"]
 
