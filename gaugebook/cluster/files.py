@@ -1,8 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark reaches."""
 
+import re
+import uuid
 from pathlib import PurePath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -55,3 +58,44 @@ class Location:
 
 
 AnyPath = str | PurePath | Location
+
+
+class OwnFolder(Location):
+    """A folder that this run has just made under a random name. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: AnyPath, prefix: str = ""):
+        self.name = prefix + uuid.uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
+        self.make_folder()
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+    def remove_entry(self, name: str) -> None:
+        if name in self.names():
+            self._fs.delete((self / name)._path, True)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan, empty ones too, and its ``uniform_path`` as ``file``.
+
+    The listing is in the JVM already, and is dealt out from there without passing through Python.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    table = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri").withColumn("file", uniform_path(F.col("uri")))
+
+
+def literal_path(path: AnyPath) -> str:
+    """A path in the form in which Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def uniform_path(uri: Column) -> Column:
+    """A URI without its scheme, which listings and scans follow with different numbers of slashes."""
+    return F.regexp_replace(uri, "^[^/]*/+", "/")

@@ -1,34 +1,19 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.cluster.files import Location
+from gaugebook.cluster.files import Location, OwnFolder
 from gaugebook.schemas import PARQUET_OPTIONS
 from gaugebook.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-class _OwnFolder(Location):
-    """A folder that this run has just made under a random name. Nothing else is ever removed."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{_shared_folder(spark)}/gaugebook-{uuid.uuid4().hex}")
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)
-
-
-_made_in_scope: ContextVar[list[_OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -44,7 +29,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new empty folder. It goes when the enclosing ``scratch_scope`` or else the application ends."""
-    folder = _OwnFolder(spark)
+    folder = OwnFolder(spark, _shared_folder(spark), "gaugebook-")
+    folder.remove_at_exit()
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder
@@ -53,7 +39,7 @@ def scratch_folder(spark: SparkSession) -> Location:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so long-lived jobs stay tidy."""
-    made: list[_OwnFolder] = []
+    made: list[OwnFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
@@ -63,13 +49,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute the rows now and continue from a written table.
 
     Use it where several branches read one costly result. It cuts the lineage, lets each branch read
     only its own columns, and gives Spark the true size for choosing between join strategies.
+
+    Args:
+        folder: A ``scratch_folder`` made earlier, for rows that are to outlive the current scope.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -26,9 +26,12 @@ MAX_GROUP_ROWS = Limit("spark.gaugebook.maxGroupRows", 2_000_000)
 MAX_PROBE_BYTES = Limit("spark.gaugebook.maxProbeBytes", 32 * MEGABYTE)
 # Vectors per block in a shuffled search. A task holds two blocks at a time.
 BLOCK_ROWS = Limit("spark.gaugebook.blockRows", 8192)
+# Export files that a streaming job takes on at once. A larger backlog is worked off in several steps.
+MAX_STEP_BYTES = Limit("spark.gaugebook.maxStepBytes", 256 * 1024 * MEGABYTE)
 
 _BYTES_PER_ROW = 16
 _MAX_BROADCAST_GROUPS = 4_000_000
+_READING_STEPS = {"LogicalRelation", "LocalRelation", "Filter", "Project", "Union"}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -41,6 +44,27 @@ def fits_one_task(rows: DataFrame, max_rows: Limit = MAX_GROUP_ROWS) -> bool:
     return estimated_bytes(rows) <= max_rows.of(rows) * _BYTES_PER_ROW
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are merely read from files, so that reading them again costs no more than a copy would."""
+    steps = [rows._jdf.queryExecution().optimizedPlan()]
+    for step in steps:
+        if step.nodeName() not in _READING_STEPS:
+            return False
+        inputs = step.children()
+        steps += map(inputs.apply, range(inputs.size()))
+    return True
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The rows, saved unless they are stored already."""
+    return rows if is_stored(rows) else materialize(rows)
+
+
+def for_reuse(rows: DataFrame) -> DataFrame:
+    """Prepare rows that several steps read. Only small ones are cheaper to compute again than to save."""
+    return rows if fits_one_task(rows) else computed_once(rows)
+
+
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast it."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -67,6 +91,12 @@ def as_lookup(groups: DataFrame) -> DataFrame | None:
     return F.broadcast(groups) if n_groups <= _MAX_BROADCAST_GROUPS else groups
 
 
+def all_tasks(rows: DataFrame) -> int:
+    """A number of partitions that keeps the cluster busy, for rows whose work is out of proportion to their size."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows before work that is heavy for their size, if they would otherwise leave cores idle.
 

@@ -5,7 +5,8 @@ row-based window frames do. The functions here count the groups, and salt or cut
 No row is dropped, and the results stay exact.
 
 Groups are counted by a hash, so the count shuffles 16 bytes per group. A collision can only make an
-ordinary group pass for a hot one, which gives the same result.
+ordinary group pass for a hot one, which gives the same result. Rows that take work to compute are saved
+before they are counted, so the count reads only their key columns and the work is done once.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
-from gaugebook.cluster.sizing import MAX_GROUP_ROWS, Limit, as_lookup, can_broadcast, fits_one_task, with_known_size
+from gaugebook.cluster.sizing import (
+    MAX_GROUP_ROWS,
+    Limit,
+    as_lookup,
+    can_broadcast,
+    computed_once,
+    fits_one_task,
+    with_known_size,
+)
+from gaugebook.functions.names import quoted, unused_name
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,22 +34,26 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     shares as they need, and its rows of the table are copied to every share. Spark's own skew handling
     is not relied on, as it stands aside whenever a neighbouring step shares the join's partitioning.
     """
-    hot = None if can_broadcast(table) else _hot_groups(rows, key)
+    rows, hot = (rows, None) if can_broadcast(table) else _with_hot_groups(rows, key)
     if hot is None:
         return rows.join(table, list(key), how)
-    is_hot, n_shares = F.xxhash64(*key) == F.col("hot_hash"), F.coalesce("n_shares", F.lit(1))
-    # Unlike a random salt, a row's partition is the same when a lost task is run again.
-    own_share, every_share = F.spark_partition_id() % n_shares, F.explode(F.sequence(F.lit(0), n_shares - 1))
-    dealt = rows.join(hot, is_hot, "left").select(*rows.columns, own_share.alias("salt"))
-    copied = table.join(hot, is_hot, "left").select(*table.columns, every_share.alias("salt"))
-    return dealt.join(copied, [*key, "salt"], how).drop("salt")
+    hot_hash, hot_shares, salt = (unused_name(rows, name) for name in ("hot_hash", "n_shares", "salt"))
+    hot, is_hot = hot.toDF(hot_hash, hot_shares), F.xxhash64(*key) == F.col(hot_hash)
+    n_shares = F.coalesce(hot_shares, F.lit(1))
+    # A row's values spread a key that lies in one partition, and its partition spreads equal rows.
+    # Unlike a random salt, both are the same when a lost task is run again.
+    values = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    own_share = F.when(n_shares > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_shares)).otherwise(0)
+    dealt = rows.join(hot, is_hot, "left").withColumn(salt, own_share)
+    copied = table.join(hot, is_hot, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return dealt.join(copied, [*key, salt], how).drop(hot_hash, hot_shares, salt)
 
 
 def split_hot_groups(
     rows: DataFrame, group: Sequence[str], max_rows: Limit = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of oversized groups (None if there are none)."""
-    hot = _hot_groups(rows, group, max_rows)
+    rows, hot = _with_hot_groups(rows, group, max_rows)
     if hot is None:
         return rows, None
     is_hot = F.xxhash64(*group) == F.col("hot_hash")
@@ -83,8 +97,6 @@ def in_overlapping_blocks(rows: DataFrame, group: Sequence[str], order: Sequence
     An ordinary group is one block. A hot one is cut into blocks that each start with copies of the
     rows before them. Partition the window by group and block, then drop the copies.
     """
-    if not fits_one_task(rows):
-        rows = materialize(rows)
     ordinary, hot = split_hot_groups(rows, group)
     whole = ordinary.withColumns({"block": F.lit(0).cast("long"), "is_overlap": F.lit(False)})
     if hot is None:
@@ -100,9 +112,13 @@ def in_overlapping_blocks(rows: DataFrame, group: Sequence[str], order: Sequence
     return whole.unionByName(cut.select(*whole.columns))
 
 
-def _hot_groups(rows: DataFrame, group: Sequence[str], max_rows: Limit = MAX_GROUP_ROWS) -> DataFrame | None:
-    """The ``hot_hash`` of each oversized group, and the ``n_shares`` it takes to make it fit."""
+def _with_hot_groups(
+    rows: DataFrame, group: Sequence[str], max_rows: Limit = MAX_GROUP_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows to go on with, and the ``hot_hash`` of each oversized group with the ``n_shares`` that it needs."""
     if fits_one_task(rows, max_rows):
-        return None
+        return rows, None
+    rows = computed_once(rows)
     n_shares = F.ceil(F.count("*") / max_rows.of(rows)).alias("n_shares")
-    return as_lookup(rows.groupBy(F.xxhash64(*group).alias("hot_hash")).agg(n_shares).where(F.col("n_shares") > 1))
+    sizes = rows.groupBy(F.xxhash64(*group).alias("hot_hash")).agg(n_shares)
+    return rows, as_lookup(sizes.where(F.col("n_shares") > 1))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.sizing import all_tasks
 from gaugebook.functions.numbers import direction, mean_of
 from gaugebook.functions.times import DAY, floor_time, slot_number, slot_start, utc_day
 from gaugebook.operators.percentiles import MEDIAN_AND_P95, aggregate_with_percentiles
@@ -12,7 +13,7 @@ from gaugebook.operators.samples import first_source
 from gaugebook.schemas import SERIES, WINDOW_STATISTICS
 from gaugebook.settings import HOURLY, MetricSettings
 
-# A gap is expanded this many windows at a time, so one stray timestamp cannot build a huge array.
+# A longer gap is cut into chunks of this many windows and dealt out, so one stray timestamp holds up no task.
 _GAP_CHUNK = 4096
 
 _EMPTY_WINDOW = {"n_samples": 0, **dict.fromkeys(WINDOW_STATISTICS), "source_csv": ""}
@@ -75,7 +76,13 @@ def fill_gaps(windows: DataFrame, settings: MetricSettings = HOURLY, batch: Sequ
             "previous_avg": F.lag("avg_value").over(in_time),
         }
     )
-    chunks = occupied.withColumn("chunk", F.explode(F.sequence("gap_from", own_slot, F.lit(_GAP_CHUNK))))
+    is_long = own_slot - F.col("gap_from") >= _GAP_CHUNK
+    long_gaps = (
+        occupied.where(is_long)
+        .withColumn("chunk", F.explode(F.sequence("gap_from", own_slot, F.lit(_GAP_CHUNK))))
+        .repartition(all_tasks(windows), *SERIES, "chunk")
+    )
+    chunks = occupied.where(~is_long).withColumn("chunk", F.col("gap_from")).union(long_gaps)
     slots = chunks.withColumn("slot", F.explode(F.sequence(chunk, F.least(chunk + (_GAP_CHUNK - 1), own_slot))))
 
     figures = [

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize, scratch_folder
+from gaugebook.cluster.sizing import for_reuse
 from gaugebook.jobs.ingest import window_grid
 from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.rules import find_events, with_spikes
 from gaugebook.operators.samples import clean_samples
 from gaugebook.search.retrieval import is_searchable
-from gaugebook.session import tune_if_local
 from gaugebook.settings import HOURLY
 from gaugebook.sources.history import WindowHistory, latest_before
 from gaugebook.sources.store import CardStore
@@ -23,7 +23,6 @@ class Inputs:
     """A data folder in which all of ``metric_samples`` is one batch."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        tune_if_local(spark)
         self.spark = spark
         self.data_dir = data_dir
 
@@ -37,6 +36,11 @@ class Inputs:
     def samples(self) -> DataFrame:
         return clean_samples(self.table("metric_samples"))
 
+    @cached_property
+    def shared_samples(self) -> DataFrame:
+        """``samples`` for the queries that read them in several steps, so that they are parsed once."""
+        return for_reuse(self.samples)
+
     @cached_property
     def batch_date(self) -> date | None:
         """The day of the earliest export."""
@@ -56,7 +60,7 @@ class Inputs:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return window_grid(self.samples)
+        return window_grid(self.shared_samples)
 
     @cached_property
     def baseline(self) -> DataFrame:

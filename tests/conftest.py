@@ -23,6 +23,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The data folder that the named queries are tested on; ``TEST_DATA_FOLDER`` picks another."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_FOLDER", "sf0.01"))
 
 

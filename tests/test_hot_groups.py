@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import materialize
 from gaugebook.cluster.skew import in_overlapping_blocks, salted_join, split_hot_groups, with_positions
 from gaugebook.operators import rollups
 from gaugebook.operators.percentiles import aggregate_with_percentiles
@@ -51,6 +52,13 @@ def test_a_salted_join_equals_a_plain_one_but_spreads_the_hot_keys(spark, tiny_t
     assert max(per_task) < 0.5 * sum(per_task)
 
 
+def test_a_hot_key_is_spread_even_if_it_lies_in_one_partition(spark, tiny_tasks):
+    rows = spark.range(2000, numPartitions=1).withColumns({"key": F.lit(1), "salt": F.lit("mine"), "a.b": F.lit(0)})
+    joined = salted_join(materialize(rows), spark.range(5).toDF("key"), ["key"])
+    assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1000
+    assert joined.columns == ["key", "id", "salt", "a.b"]
+
+
 def test_positions_run_on_across_pieces(spark, tiny_tasks):
     rows = spark.range(1000).withColumn("group", F.col("id") >= 900)
     found = records(with_positions(rows, ["group"], ["id"], F.lit(2)), "id")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from gaugebook.operators.windows import fill_gaps, window_averages, window_stats
 from gaugebook.settings import QUARTER_HOURLY, MetricSettings
@@ -44,3 +45,12 @@ def test_window_size_is_a_setting(spark):
     assert column(windows, "win_end") == [at(0.25), at(0.5)]
     with pytest.raises(ValueError, match="divide a day"):
         MetricSettings(window_minutes=7)
+
+
+def test_the_gap_behind_a_stray_timestamp_is_filled_by_several_tasks(spark):
+    rows = [sample(-1_106_088, 1), sample(0, 2)]
+    assert rows[0]["sample_ts"].year == 1900
+    grid = fill_gaps(window_averages(samples(spark, rows)))
+    per_task = records(grid.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("seq").alias("seqs")))
+    assert sum(task["n"] for task in per_task) == 1_106_089 and max(task["n"] for task in per_task) < 400_000
+    assert sum(task["seqs"] for task in per_task) == sum(range(1_106_090))
