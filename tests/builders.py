@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugebook import schemas
-from gaugebook.sources.tables import table_path
+from gaugebook.models import HashedWords
+from gaugebook.sources.tables import TABLES, table_path
 
 DAY = date(2026, 3, 8)
 SERIES = {
@@ -37,6 +38,13 @@ def table(spark, schema, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def data_folder(path, **tables: list[dict]) -> str:
+    """Write a data folder for the named queries; the tables that are not given are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), table_path(path, name))
+    return str(path)
+
+
 def stored(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
@@ -94,6 +102,11 @@ def csv_text(rows) -> str:
     return "\n".join([HEADER, *(template.format(instant=row["sample_ts"].isoformat(), **row) for row in rows)]) + "\n"
 
 
+def with_default_vectors(rows: list[dict], text: str) -> list[dict]:
+    vectors = HashedWords()([row[text] for row in rows])
+    return [{**row, "embedding": vector / (np.linalg.norm(vector) or 1)} for row, vector in zip(rows, vectors)]
+
+
 def squared_distance(left, right) -> float:
     return float(np.square(np.float32(left).astype(float) - np.float32(right)).sum())
 

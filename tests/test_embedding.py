@@ -1,3 +1,7 @@
+import os
+import random
+from zlib import crc32
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
@@ -6,7 +10,17 @@ from gaugebook.models import HashedWords
 from gaugebook.plans import search, store
 from gaugebook.schemas import CARDS
 from gaugebook.search.embedding import normalize_embeddings, with_embedding
-from tests.builders import brute_force_hits, card, column, hits_by_question, passes_filters, records, stored, table
+from tests.builders import (
+    brute_force_hits,
+    card,
+    column,
+    hits_by_question,
+    passes_filters,
+    records,
+    stored,
+    table,
+    with_default_vectors,
+)
 
 
 def embedded(spark, texts, *model):
@@ -14,11 +28,6 @@ def embedded(spark, texts, *model):
     return np.array(column(with_embedding(cards, "card_text", *model), "embedding", "doc_id"))
 
 
-def with_default_vectors(rows: list[dict], text: str) -> list[dict]:
-    vectors = HashedWords()([row[text] for row in rows])
-    return [{**row, "embedding": vector / (np.linalg.norm(vector) or 1)} for row, vector in zip(rows, vectors)]
-
-
 def test_every_text_with_a_word_gets_a_unit_vector(spark):
     long_text = "filler " * 50_000
     vectors = embedded(spark, ["区域 东", "7", long_text, long_text + "ending", "Shop", "shop", " ?! ", "", None])
@@ -35,6 +44,23 @@ def test_the_model_is_replaceable_and_its_output_is_checked(spark):
         with_embedding(table(spark, CARDS, [card("a")]), "card_text", lambda: lambda texts: [[np.nan]]).collect()
 
 
+def test_the_default_model_weighs_compounds_words_and_figures():
+    expected = np.zeros(384)
+    for feature, weight in {"p95_latency-p95": 2, "p95": 1, "latency": 2, "12": 0.25, "5ms": 0.25, "é": 1}.items():
+        expected[crc32(feature.encode()) % 384] += weight
+    assert HashedWords()(["", "(P95_latency-p95): 12.5ms -latency--É 12"]).tolist() == [[0] * 384, expected.tolist()]
+
+
+def test_a_worker_loads_the_model_once_for_all_its_tasks(spark):
+    def load():
+        mark = [os.getpid(), random.SystemRandom().randrange(10**4), 1]
+        return lambda texts: [mark] * len(texts)
+
+    texts = spark.range(200, numPartitions=100).selectExpr("string(id) AS text")
+    marks = {tuple(vector) for vector in with_embedding(texts, "text", load).toArrow()["embedding"].to_pylist()}
+    assert len(marks) == len({round(worker / unit) for worker, _, unit in marks}) < 100
+
+
 def test_normalising_keeps_direction_and_zero_vectors(spark):
     cards = table(spark, CARDS, [card("a", (3.0, -4.0)), card("b", (0.0, 0.0)), card("c", (3e37, -4e37))])
     found = records(normalize_embeddings(cards), "doc_id")
