@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
 from gaugebook.search.cells import cell_finder
-from gaugebook.search.neighbours import Condition, nearest, rank_hits
+from gaugebook.search.conditions import Condition
+from gaugebook.search.neighbours import nearest, rank_hits
 from gaugebook.settings import SEARCH, SearchSettings
 
 

@@ -1,40 +1,64 @@
 """Bring two tables of vectors together group by group, in blocks that fit a task."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from gaugebook.cluster.sizing import BLOCK_ROWS, as_lookup
 
+_STAGE = ["group_hash", "stage"]
 
-def cogroup_blocks(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> PandasCogroupedOps:
+
+def cogroup_blocks(
+    left: DataFrame, left_id: str, right: DataFrame, right_id: str, order: str | None = None
+) -> PandasCogroupedOps:
     """Cogroup by the column ``group``, so that every left row meets every right row of its group once.
 
     A group with more than ``BLOCK_ROWS`` rows on a side is cut into blocks by the hash of the ids, and
     each pair of blocks is a cogroup of its own. Spark moves blocks, never pairs of rows.
+
+    Args:
+        order: A column of both sides with few values and no nulls, such as a date, if a left row only needs the
+            right rows with a lower value. Blocks are then cut in that order, and the other pairs are skipped.
     """
     block_rows = BLOCK_ROWS.of(left)
-    left, right = (rows.withColumn("group_hash", F.xxhash64("group")) for rows in (left, right))
-    sides = left.select("group_hash", F.lit(True).alias("is_left")).union(right.select("group_hash", F.lit(False)))
-    layout = sides.groupBy("group_hash").agg(
-        F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
-        F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),
-    )
-    oversized = as_lookup(layout.where(F.greatest("left_blocks", "right_blocks") > 1))
+    stage = {"group_hash": F.xxhash64("group"), "stage": F.col(order) if order else F.lit(0)}
+    left, right = left.withColumns(stage), right.withColumns(stage)
+    oversized = as_lookup(_places_of_stages(left, right).where(F.greatest("left_total", "right_total") > block_rows))
 
-    def in_blocks(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+    def in_blocks(rows: DataFrame, row_id: str, own: str, other: str, needed: tuple[Column, Column]) -> DataFrame:
         if oversized is None:
             return rows.withColumns({"left_block": F.lit(0), "right_block": F.lit(0)})
+
+        def block(place: Column) -> Column:
+            return F.coalesce(F.floor(place / block_rows), F.lit(0))
+
+        start, end = needed
         return (
-            rows.join(oversized, "group_hash", "left")
-            .fillna({"left_blocks": 1, "right_blocks": 1})
-            .where(F.col(f"{other}_blocks") > 0)
-            .withColumn(f"{own}_block", F.pmod(F.xxhash64(row_id), F.col(f"{own}_blocks")))
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+            rows.join(oversized, _STAGE, "left")
+            .where(F.coalesce(start < end, F.lit(True)))
+            .withColumn(f"{own}_block", block(F.col(f"{own}_start") + F.pmod(F.xxhash64(row_id), f"{own}_rows")))
+            .withColumn(f"{other}_block", F.explode(F.sequence(block(start), block(end - 1))))
         )
 
-    left_groups = _by_block_pair(in_blocks(left, left_id, "left", "right"))
-    return left_groups.cogroup(_by_block_pair(in_blocks(right, right_id, "right", "left")))
+    rights_needed = F.lit(0), F.col("right_start" if order else "right_total")
+    lefts_needed = F.col("left_start") + F.col("left_rows") if order else F.lit(0), F.col("left_total")
+    left_groups = _by_block_pair(in_blocks(left, left_id, "left", "right", rights_needed))
+    return left_groups.cogroup(_by_block_pair(in_blocks(right, right_id, "right", "left", lefts_needed)))
+
+
+def _places_of_stages(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each side, the ``rows`` of each stage of a group, their ``start`` within the group, and its ``total``."""
+    sides = left.select(*_STAGE, F.lit(True).alias("is_left")).union(right.select(*_STAGE, F.lit(False)))
+    counts = sides.groupBy(*_STAGE).agg(
+        F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
+    )
+    group = Window.partitionBy("group_hash")
+    for side in ("left", "right"):
+        rows = F.col(f"{side}_rows")
+        start = F.sum(rows).over(group.orderBy("stage")) - rows
+        counts = counts.withColumns({f"{side}_start": start, f"{side}_total": F.sum(rows).over(group)})
+    return counts
 
 
 def _by_block_pair(rows: DataFrame) -> GroupedData:

@@ -28,14 +28,14 @@ class Cells(NamedTuple):
     centres: np.ndarray
 
 
-def fit_cells(rows: DataFrame, max_cells: int) -> Cells | None:
-    """Cells for the ``embedding`` column, as many as the square root of the number of distinct vectors.
+def fit_cells(rows: DataFrame, max_cells: int, n_cells: int | None = None) -> Cells | None:
+    """Cells for the ``embedding`` column: by default as many as the square root of its distinct vectors.
 
-    Every pass reads all vectors in place and shuffles only sums per cell. What is collected and
-    broadcast is a vector or two per cell, of at most ``max_cells``. None if there are no rows.
+    Every pass reads all vectors in place and shuffles only sums per cell. A vector or two per cell is
+    collected and broadcast, so needing more than ``max_cells`` is an error. None if there are no rows.
     """
     vectors = rows.select("embedding")
-    pivots = _seeds(vectors, max_cells)
+    pivots = _seeds(vectors, max_cells, n_cells)
     if pivots is None:
         return None
     cells, cost_at_centres = None, math.inf
@@ -78,13 +78,15 @@ def cell_finder(spark: SparkSession, pivots: np.ndarray, at_least: int = 1) -> C
     return cells_within
 
 
-def _seeds(vectors: DataFrame, max_cells: int) -> np.ndarray | None:
+def _seeds(vectors: DataFrame, max_cells: int, n_cells: int | None) -> np.ndarray | None:
     """The distinct vectors with the lowest hashes, one for each cell."""
     hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
     n_distinct = hashed.select("hash").distinct().count()
     if n_distinct == 0:
         return None
-    n_cells = min(math.isqrt(n_distinct - 1) + 1, max_cells)
+    n_cells = n_cells or math.isqrt(n_distinct - 1) + 1
+    if n_cells > max_cells:
+        raise ValueError(f"{n_distinct} vectors need {n_cells} cells, but max_cells is {max_cells}")
     # Hashes are uniform, so the lowest lie in this share of their range and the rest need no shuffle.
     low_share = (2 * n_cells + 100) / n_distinct
     low = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= low_share).dropDuplicates(["hash"])

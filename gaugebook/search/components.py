@@ -4,6 +4,7 @@ The number of passes grows with the logarithm of a component's size, not with th
 chains. Each step is an aggregate and a salted join, so a node's links never gather in one task.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
+def merged_roots(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: join the sets of ``first[i]`` and ``second[i]`` under their least member."""
+    while len(first):
+        first, second = roots[first], roots[second]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        apart = roots[first] != roots[second]
+        first, second = first[apart], second[apart]
+    return roots
+
+
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points to a root has no other link."""
     ends = links.select("node", F.lit(True).alias("points")).union(links.select("root", F.lit(False)))

@@ -10,9 +10,8 @@ Tasks compare blocks of vectors and emit only each probe's best k, so pairs neve
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from operator import eq
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,30 +22,28 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.sizing import MAX_PROBE_BYTES
 from gaugebook.schemas import empty_table
 from gaugebook.search.blocks import cogroup_blocks
+from gaugebook.search.conditions import Condition, scan_filter
 from gaugebook.search.matrices import as_matrix, closest, places, row_chunks
 
-# Up to this many groups are written into the scan as a filter, which lets Parquet skip the others.
-_MAX_PUSHED_GROUPS = 1000
+# More combinations of filter values than this are not collected to narrow the scan of a shuffled search.
+_MAX_COLLECTED_FILTERS = 10_000
 
-
-class Condition(NamedTuple):
-    """A target qualifies if ``test(target, probe)`` holds: ``eq`` on text, or an order on doubles.
-
-    A null on the probe's side turns the condition off; a null or NaN on the target's side fails it.
-    """
-
-    target: Column
-    test: Callable
-    probe: Column
+# Rows of the probes, and the rows of the targets to compare them with.
+_Meeting = tuple[np.ndarray, np.ndarray]
 
 
 def nearest(
-    probes: DataFrame, targets: DataFrame, conditions: Sequence[Condition] = (), may_broadcast: bool = True
+    probes: DataFrame, targets: DataFrame, conditions: Sequence[Condition] = (), in_order: bool = False
 ) -> DataFrame:
     """For each probe, its k nearest targets among those in its groups that meet the conditions.
 
     If the probes are measured to fit ``MAX_PROBE_BYTES``, they go to the targets, which are read once
-    and not shuffled. Otherwise both sides are shuffled by group, large groups in blocks.
+    and not shuffled. Otherwise both sides are shuffled by group, large groups in blocks. Either way,
+    targets that no probe could find are filtered out at their scan.
+
+    Args:
+        in_order: The first condition wants targets with an earlier date than the probe's, and neither is null.
+            Both sides are then shuffled, and blocks that lie the wrong way round never meet.
     """
     tests = [condition.test for condition in conditions]
     probes = probes.select(
@@ -73,9 +70,9 @@ def nearest(
     schema = f"probe_id {probes.schema['probe_id'].dataType.simpleString()}, k int, doc_id string, distance double"
     if n_bytes is None:
         return rank_hits(empty_table(probes.sparkSession, schema))
-    if may_broadcast and n_bytes <= MAX_PROBE_BYTES.of(probes):
+    if not in_order and n_bytes <= MAX_PROBE_BYTES.of(probes):
         return rank_hits(_search_in_place(probes, targets, tests, schema), max_k)
-    return rank_hits(_search_in_blocks(probes, targets, tests, schema, any_group), max_k)
+    return rank_hits(_search_in_blocks(probes, targets, tests, schema, any_group, in_order), max_k)
 
 
 def rank_hits(candidates: DataFrame, max_k: int | None = None) -> DataFrame:
@@ -90,11 +87,21 @@ def rank_hits(candidates: DataFrame, max_k: int | None = None) -> DataFrame:
     return ranked.where(F.col("hit_rank") <= F.col("k")).select("probe_id", "hit_rank", "doc_id", "distance")
 
 
+def _value_names(tests: Sequence[Callable]) -> list[str]:
+    return [f"value_{index}" for index in range(len(tests))]
+
+
+def _findable(targets: DataFrame, tests: list[Callable], wanted: Collection[tuple]) -> DataFrame:
+    """The targets that may qualify for one of the wanted combinations of a group and the conditions' values."""
+    return targets.where(scan_filter(["group", *_value_names(tests)], [eq, *tests], wanted))
+
+
 def _search_in_place(probes: DataFrame, targets: DataFrame, tests: list[Callable], schema: str) -> DataFrame:
     table = probes.toArrow()
-    askers = _rows_by_group(groups or [None] for groups in table["groups"].to_pylist())
-    if None not in askers and len(askers) <= _MAX_PUSHED_GROUPS:
-        targets = targets.where(F.col("group").isin(*askers))
+    groups = [own or [None] for own in table["groups"].to_pylist()]
+    filters = zip(groups, *(table[name].to_pylist() for name in _value_names(tests)))
+    targets = _findable(targets, tests, {(group, *values) for own, *values in filters for group in own})
+    askers = _rows_by_group(groups)
     shared = probes.sparkSession.sparkContext.broadcast((table.drop_columns("groups"), askers))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +117,14 @@ def _search_in_place(probes: DataFrame, targets: DataFrame, tests: list[Callable
 
 
 def _search_in_blocks(
-    probes: DataFrame, targets: DataFrame, tests: list[Callable], schema: str, any_group: bool
+    probes: DataFrame, targets: DataFrame, tests: list[Callable], schema: str, any_group: bool, in_order: bool
 ) -> DataFrame:
     """Probes that search everywhere form the null group, which gets a copy of every target."""
     everywhere = F.array(F.lit(None)) if any_group else F.array()
     probes = probes.withColumn("group", F.explode_outer("groups")).drop("groups")
+    wanted = probes.select("group", *_value_names(tests)).distinct().take(_MAX_COLLECTED_FILTERS + 1)
+    if len(wanted) <= _MAX_COLLECTED_FILTERS:
+        targets = _findable(targets, tests, wanted)
     targets = targets.withColumn("group", F.explode(F.concat(F.array_compact(F.array("group")), everywhere)))
 
     def search(probe_table: pa.Table, target_table: pa.Table) -> pa.Table:
@@ -122,7 +132,8 @@ def _search_in_blocks(
         meetings = [everyone] if len(probe_table) and len(target_table) else []
         return _ProbeBlock(probe_table, tests).search(target_table.sort_by("doc_id"), meetings)
 
-    return cogroup_blocks(probes, "probe_id", targets, "doc_id").applyInArrow(search, schema)
+    order = _value_names(tests)[0] if in_order else None
+    return cogroup_blocks(probes, "probe_id", targets, "doc_id", order).applyInArrow(search, schema)
 
 
 def _rows_by_group(groups_of_rows: Iterable[Iterable[object]]) -> dict[object, np.ndarray]:
@@ -142,20 +153,23 @@ class _ProbeBlock:
         self.matrix = as_matrix(probes["embedding"])
         self.k = probes["k"].to_numpy()
         self.within = probes["within"].to_numpy().copy()
+        equalities = [probes[name].to_pylist() for name, test in zip(_value_names(tests), tests) if test is eq]
+        self.filter_of_row = list(zip(*equalities)) or [()] * len(probes)
 
-    def search(self, targets: pa.Table | pa.RecordBatch, meetings: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
-        """Candidate hits among targets sorted by id. A meeting names probe rows and target rows to compare."""
+    def search(self, targets: pa.Table | pa.RecordBatch, meetings: list[_Meeting]) -> pa.Table:
+        """Candidate hits among targets sorted by id."""
         matrix = as_matrix(targets["embedding"])
         operands = [self._operands(targets, index) for index in range(len(self.tests))]
         found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-        for probe_rows, columns in meetings:
+        for probe_rows, columns in self._by_filter(meetings, operands):
             vectors = matrix[columns]
             for chunk in row_chunks(len(probe_rows), len(columns)):
                 rows = probe_rows[chunk]
                 allowed = np.ones((len(rows), len(columns)), dtype=bool)
                 for test, (offered, wanted, is_active) in zip(self.tests, operands):
-                    active = np.flatnonzero(is_active[rows])
-                    allowed[active] &= test(offered[columns], wanted[rows[active], None])
+                    if test is not eq:
+                        active = np.flatnonzero(is_active[rows])
+                        allowed[active] &= test(offered[columns], wanted[rows[active], None])
                 k = self.k[rows]
                 hit_rows, hit_columns, distances = closest(self.matrix[rows], vectors, k, allowed, self.within[rows])
                 is_last = places(hit_rows) == k[hit_rows] - 1
@@ -165,10 +179,23 @@ class _ProbeBlock:
         asked = {name: self.probes[name].take(rows) for name in ("probe_id", "k")}
         return pa.table({**asked, "doc_id": targets["doc_id"].take(columns), "distance": distances})
 
+    def _by_filter(self, meetings: list[_Meeting], operands: list[list[np.ndarray]]) -> Iterator[_Meeting]:
+        """Split meetings by the values that their probes want equal, so that no other target is measured."""
+        for probe_rows, columns in meetings:
+            for alike in _rows_by_group([self.filter_of_row[row]] for row in probe_rows).values():
+                rows, passing = probe_rows[alike], columns
+                for test, (offered, wanted, is_active) in zip(self.tests, operands):
+                    if test is eq and is_active[rows[0]]:
+                        passing = passing[offered[passing] == wanted[rows[0]]]
+                if len(passing):
+                    yield rows, passing
+
     def _operands(self, targets: pa.Table | pa.RecordBatch, index: int) -> list[np.ndarray]:
         """Both sides of a condition as numbers, with NaN for null, and which probes have it turned on."""
         offered, wanted = targets[f"value_{index}"], self.probes[f"value_{index}"]
         is_active = wanted.is_valid()
         if self.tests[index] is eq:
             offered, wanted = pc.index_in(offered, wanted), pc.index_in(wanted, wanted)
+        elif pa.types.is_date(wanted.type):
+            offered, wanted = offered.cast(pa.int32()), wanted.cast(pa.int32())
         return [values.to_numpy(zero_copy_only=False) for values in (offered, wanted, is_active)]

@@ -15,9 +15,11 @@ from gaugebook.cluster.skew import salted_join, split_hot_groups
 from gaugebook.functions.vectors import fingerprint
 from gaugebook.search.blocks import cogroup_blocks
 from gaugebook.search.cells import cell_finder, fit_cells, with_cell_ids
-from gaugebook.search.components import connected_components
+from gaugebook.search.components import connected_components, merged_roots
+from gaugebook.search.conditions import Condition
 from gaugebook.search.matrices import as_matrix, near_pairs, row_chunks
-from gaugebook.search.neighbours import Condition, nearest
+from gaugebook.search.neighbours import nearest
+from gaugebook.settings import SEARCH
 
 _LINKS = "node string, root string"
 
@@ -35,9 +37,9 @@ def similar_past_anomalies(cards: DataFrame, k: int = 6) -> DataFrame:
     probes = distinct.where(F.col("copy") == 1).withColumns(
         {"probe_id": F.col("doc_id"), "k": F.lit(k), "groups": F.array("service")}
     )
-    day = F.unix_date("doc_date").cast("double")
+    day = F.col("doc_date")
     targets = distinct.withColumn("group", F.col("service"))
-    hits = materialize(nearest(probes, targets, [Condition(day, lt, day)], may_broadcast=False))
+    hits = materialize(nearest(probes, targets, [Condition(day, lt, day)], in_order=True))
     shared_hits = (
         salted_join(hits, distinct.select("doc_id", F.col("doc_date").alias("past_date")), ["doc_id"])
         .withColumnRenamed("doc_id", "past_id")
@@ -88,9 +90,11 @@ def _links_by_cell(nodes: DataFrame, max_distance: float) -> DataFrame:
     """Links that connect all near pairs of large services, comparing only nodes of neighbouring cells.
 
     Of two near nodes in different cells, one lies within half their separation of the border between
-    the cells. So it is enough that each node also visits the cells whose border is that close.
+    the cells. So it is enough that each node also visits the cells whose border is that close. The number of
+    cells decides only how much is compared.
     """
-    pivots = fit_cells(nodes, max_cells=16 + 4 * nodes.count() // BLOCK_ROWS.of(nodes)).pivots
+    n_cells = min(16 + 4 * nodes.count() // BLOCK_ROWS.of(nodes), SEARCH.max_cells)
+    pivots = fit_cells(nodes, SEARCH.max_cells, n_cells).pivots
     visited = cell_finder(nodes.sparkSession, pivots)(F.col("embedding"), F.lit(math.sqrt(max_distance) / 2))
     placed = materialize(with_cell_ids(nodes, pivots).withColumn("visited", visited))
     member = ["node", "embedding", F.concat_ws("|", "cell_id", "service").alias("group")]
@@ -110,18 +114,6 @@ def _link_blocks(left: pa.Table, right: pa.Table, max_distance: float) -> pa.Tab
         for chunk in row_chunks(len(left), len(right)):
             apart = roots[left_nodes[chunk], None] != roots[right_nodes]
             rows, columns = near_pairs(left_matrix[chunk], right_matrix, max_distance, apart)
-            roots = _merged(roots, left_nodes[chunk][rows], right_nodes[columns])
+            roots = merged_roots(roots, left_nodes[chunk][rows], right_nodes[columns])
     linked = np.flatnonzero(roots != np.arange(len(nodes)))
     return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked])})
-
-
-def _merged(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Union-find on arrays: join the sets of ``first[i]`` and ``second[i]`` under their least member."""
-    while len(first):
-        first, second = roots[first], roots[second]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        apart = roots[first] != roots[second]
-        first, second = first[apart], second[apart]
-    return roots

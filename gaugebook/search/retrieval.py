@@ -6,13 +6,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.sizing import computed_once
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.text import fill, is_blank
 from gaugebook.functions.times import iso_instant
 from gaugebook.schemas import CARD_METADATA, QUESTION_FILTERS
 from gaugebook.search.approximate import approximate_nearest
-from gaugebook.search.neighbours import Condition, nearest
+from gaugebook.search.conditions import Condition
+from gaugebook.search.neighbours import nearest
 from gaugebook.settings import SEARCH, SearchSettings
 
 # Each filter of a question and the value that turns it off. Null turns any of them off.
@@ -27,6 +28,11 @@ def is_searchable() -> Column:
     return ~is_blank(F.col("question")) & F.col("embedding").isNotNull()
 
 
+def active_filter(name: str) -> Column:
+    """The value that a question wants in a column, or null if that filter is off."""
+    return F.nullif(name, F.lit(FILTER_OFF[name]))
+
+
 def unfiltered(rows: DataFrame, row_id: str, k: int) -> DataFrame:
     """Rows with an ``embedding`` as questions for their k nearest cards in the whole store."""
     no_filters = [F.lit(None).cast("string").alias(name) for name in QUESTION_FILTERS]
@@ -45,7 +51,7 @@ def question_hits(
     Questions need an ``embedding``; their words are never parsed. The search is exact, unless the
     cards are the entries of a vector index and its ``pivots`` are given.
     """
-    service = _active_filter("service")
+    service = active_filter("service")
     probes = questions.select(
         F.col(question_id).alias("probe_id"),
         "embedding",
@@ -55,7 +61,7 @@ def question_hits(
         *QUESTION_FILTERS,
     )
     targets = cards.withColumn("group", F.col("service"))
-    conditions = [Condition(F.col(name), eq, _active_filter(name)) for name in QUESTION_FILTERS]
+    conditions = [Condition(F.col(name), eq, active_filter(name)) for name in QUESTION_FILTERS]
     if pivots is None:
         hits = nearest(probes, targets, conditions)
     else:
@@ -77,7 +83,7 @@ def with_filter_counts(questions: DataFrame, cards: DataFrame) -> DataFrame:
     lookup = subtotals.where(F.col("n_null_values") == 0).select(
         F.array(*QUESTION_FILTERS).alias("filters"), "n_matches", "latest_date"
     )
-    asked = questions.withColumn("filters", F.array(*map(_active_filter, QUESTION_FILTERS)))
+    asked = questions.withColumn("filters", F.array(*map(active_filter, QUESTION_FILTERS)))
     return (
         salted_join(asked, lookup, ["filters"], "left")
         .withColumn("n_filters", F.size(F.array_compact("filters")))
@@ -95,7 +101,7 @@ def with_hit_counts(questions: DataFrame, cards: DataFrame, settings: SearchSett
 def empty_search_hints(questions: DataFrame, cards: DataFrame) -> DataFrame:
     """For each question whose filters let no card through, how many would pass without each one of them."""
     active = [
-        F.struct(F.lit(name).alias("filter_name"), _active_filter(name).alias("filter_value"))
+        F.struct(F.lit(name).alias("filter_name"), active_filter(name).alias("filter_value"))
         for name in QUESTION_FILTERS
     ]
     one_dropped = (
@@ -127,7 +133,7 @@ def saved_search_matches(searches: DataFrame, cards: DataFrame) -> DataFrame:
     offered = cards.withColumn("doc_type", own_or_any("doc_type")).withColumn("region", own_or_any("region"))
     matches = salted_join(offered.select(scope, "doc_id", "doc_date", "zscore"), wanted, ["scope"])
     for value, test, limit in _saved_search_ranges():
-        matches = matches.where(limit.isNull() | (test(value, limit) & ~F.isnan(value)))
+        matches = matches.where(limit.isNull() | test(value, limit))
     return matches.select("search_id", "doc_id", "doc_date")
 
 
@@ -141,7 +147,8 @@ def saved_search_hits(searches: DataFrame, cards: DataFrame, k: int) -> DataFram
 
 def with_card_columns(hits: DataFrame, cards: DataFrame, *columns: str) -> DataFrame:
     """Fetch columns of the cards that were hit. Searches rank ids alone, so that texts are not shuffled."""
-    return salted_join(materialize(hits), cards.select("doc_id", *columns), ["doc_id"]).select(*hits.columns, *columns)
+    fetched = salted_join(computed_once(hits), cards.select("doc_id", *columns), ["doc_id"])
+    return fetched.select(*hits.columns, *columns)
 
 
 def result_pages(hits: DataFrame, cards: DataFrame) -> DataFrame:
@@ -163,20 +170,13 @@ def result_pages(hits: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def _active_filter(name: str) -> Column:
-    return F.nullif(name, F.lit(FILTER_OFF[name]))
-
-
 def _hits_wanted(settings: SearchSettings) -> Column:
     return F.coalesce("top_k", F.lit(settings.default_k))
 
 
 def _saved_search_ranges() -> list[Condition]:
-    def day(name: str) -> Column:
-        return F.unix_date(name).cast("double")
-
     return [
-        Condition(day("doc_date"), ge, day("date_from")),
-        Condition(day("doc_date"), le, day("date_to")),
-        Condition(F.abs("zscore"), ge, F.col("min_abs_zscore")),
+        Condition(F.col("doc_date"), ge, F.col("date_from")),
+        Condition(F.col("doc_date"), le, F.col("date_to")),
+        Condition(F.abs(F.nanvl("zscore", F.lit(None))), ge, F.col("min_abs_zscore")),
     ]

@@ -50,8 +50,8 @@ class SearchSettings:
         first_cells: Index cells that an approximate search reads first.
         reach: How far an approximate search then looks, as a share of the distance to the last hit
             found in those cells. Lower is faster; 1 gives the exact result.
-        max_cells: Most cells in an index, which bounds the broadcast of their centres. A store
-            that would need more gets larger cells.
+        max_cells: Most cells in an index, which bounds the broadcast of their centres. Building
+            an index that needs more is an error.
     """
 
     default_k: int = 6

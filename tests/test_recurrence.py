@@ -1,11 +1,15 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.sizing import BLOCK_ROWS
 from gaugebook.schemas import CARDS
+from gaugebook.search.blocks import cogroup_blocks
 from gaugebook.search.components import connected_components
 from gaugebook.search.recurrence import recurring_anomaly_groups, similar_past_anomalies
 from tests.builders import card, day, records, squared_distance, table
+from tests.sessions import configured
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +69,16 @@ def test_no_anomalies_give_no_rows(spark):
 def test_components_of_long_chains(spark):
     links = spark.range(200).select(F.col("id").alias("node"), (F.col("id") + 2).alias("root"))
     assert dict(connected_components(links).collect()) == {node: node % 2 for node in range(2, 202)}
+
+
+def test_blocks_in_date_order_meet_only_earlier_ones(spark):
+    rows = spark.range(400).withColumns({"group": F.lit("hot"), "day": F.col("id") % 40})
+
+    def count_pairs(left, right):
+        earlier = left["day"].to_numpy()[:, None] > right["day"].to_numpy()
+        return pa.table({"met": [earlier.size], "needed": [earlier.sum()]})
+
+    with configured(spark, {BLOCK_ROWS.setting: "32"}):
+        pairs = cogroup_blocks(rows, "id", rows, "id", "day").applyInArrow(count_pairs, "met long, needed long")
+    met, needed = pairs.agg(F.sum("met"), F.sum("needed")).first()
+    assert needed == 400 * 390 / 2 and met < 0.6 * 400**2
