@@ -39,6 +39,16 @@ def summary_id(day: str = "sample_day") -> Column:
     return fill(SUMMARY_ID, day=F.col(day))
 
 
+def day_in_id() -> Column:
+    """The day named in a card's id, or ``undated``.
+
+    Cards are filed under it rather than under ``doc_date``: an update can change any metadata but
+    never the id, so a day's ingest rewrites that day and leaves the rest of the store alone.
+    """
+    day = F.regexp_extract("doc_id", r"\|(\d{4}-\d\d-\d\d)[^|]*\|[^|]*$", 1)
+    return F.when(day.try_cast("date").isNotNull(), day).otherwise("undated")
+
+
 def anomaly_cards(events: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """One card per anomaly id among the events, with text and metadata."""
     text = fill(
@@ -109,6 +119,17 @@ def card_counts(grid: DataFrame, events: DataFrame, batch: Sequence[str]) -> Dat
     return volumes.join(cards, list(batch))
 
 
+def key_counts(grid: DataFrame, history_baseline: DataFrame, events: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per key of a batch, the history behind it, its events, the spikes among those, and its cards of each type."""
+    history = history_baseline.select(*KEY, "n_windows", "baseline_mean").toDF(*KEY, "n_history", "history_mean")
+    found = events.groupBy(*KEY).agg(F.count("*").alias("n_anomalies"), F.count_if("is_anomaly").alias("n_spikes"))
+    by_type = (F.count_if(F.col("doc_type") == kind).alias(f"n_{kind}_cards") for kind in ("anomaly", "summary"))
+    report = grid.select(*KEY).distinct()
+    for counts in (history, found, cards.groupBy(*KEY).agg(*by_type)):
+        report = report.join(counts, list(KEY), "left")
+    return report.fillna(0, [name for name in report.columns if name.startswith("n_")])
+
+
 def _one_per_id(claims: DataFrame, batch: Sequence[str]) -> DataFrame:
     """Ids leave out unit and labels, so rows compete: the last batch wins, and in it the first series."""
     precedence = Window.partitionBy("doc_id").orderBy(*map(F.desc, batch), "unit", "labels", *KEY)

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.vectors import squared_distance
+from gaugebook.operators.cards import day_in_id
 from gaugebook.schemas import INDEX_CELLS, INDEX_ENTRIES, USER_QUESTIONS, with_all_columns
 from gaugebook.search.cells import fit_cells, with_cell_ids
 from gaugebook.search.matrices import as_matrix, as_vectors
 from gaugebook.search.retrieval import question_hits
 from gaugebook.settings import SEARCH, SearchSettings
-from gaugebook.sources.store import day_in_id
 from gaugebook.sources.versioned import VersionedTable
 
 
 class VectorIndex:
-    """An index for approximate search, kept in step with a card store by ``write`` and ``delete``.
+    """An index for approximate search, filled by ``write`` and ``delete``.
 
     The first cards written decide the cells, and later ones join the cell nearest to them. After a
     change of text model, build a new index.
@@ -33,36 +33,65 @@ class VectorIndex:
 
     def write(self, cards: DataFrame) -> None:
         """Add cards with distinct ids, replacing the entries that have those ids."""
-        pivots = self._saved_pivots()
-        if pivots is None:
-            pivots = self._fit(cards)
-        if pivots is not None:
+        if (pivots := self.pivots_for(cards)) is not None:
             self.entries.upsert(with_cell_ids(cards, pivots), ["doc_id"])
 
-    def delete(self, ids: DataFrame) -> None:
-        """Remove the entries listed in the ``doc_id`` column."""
-        self.entries.delete(ids.select("doc_id"))
+    def delete(self, ids: DataFrame) -> list[str]:
+        """Remove the entries listed in the ``doc_id`` column, and return the older folders that still hold some."""
+        return self.entries.delete(ids.select("doc_id"))
 
     def search(self, questions: DataFrame, question_id: str = "question_id") -> DataFrame:
         """Approximately each question's ``top_k`` nearest cards among those that pass its filters, if any."""
         complete = with_all_columns(questions, USER_QUESTIONS)
-        return question_hits(complete, self.entries.read(), self.settings, question_id, self._saved_pivots())
+        return question_hits(complete, self.entries.read(), self.settings, question_id, self.saved_pivots())
 
     def members(self) -> DataFrame:
         """Each card's cell and its squared distance to the centre that the cell had when it was fitted."""
         distance = squared_distance(F.col("embedding"), F.col("centre")).alias("distance")
         return salted_join(self.entries.read(), self.cells.read(), ["cell_id"]).select("doc_id", "cell_id", distance)
 
-    def _saved_pivots(self) -> np.ndarray | None:
+    def saved_pivots(self) -> np.ndarray | None:
         if not self.cells.partitions():
             return None
         pivots = self.cells.read().select("cell_id", "pivot").toArrow().sort_by("cell_id")["pivot"]
         return as_matrix(pivots).astype(np.float32)
 
-    def _fit(self, cards: DataFrame) -> np.ndarray | None:
+    def pivots_for(self, cards: DataFrame) -> np.ndarray | None:
+        """The saved pivots, or else new ones fitted to these cards; None if there are no cards either."""
+        if (pivots := self.saved_pivots()) is not None:
+            return pivots
         cells = fit_cells(cards, self.settings.max_cells)
         if cells is None:
             return None
         columns = [np.arange(len(cells.pivots), dtype=np.int32), as_vectors(cells.pivots), as_vectors(cells.centres)]
         self.cells.replace(self.spark.createDataFrame(pa.table(columns, names=INDEX_CELLS.names)))
         return cells.pivots
+
+
+class StoreIndex:
+    """The vector index inside a card store, which follows the store day by day.
+
+    The entries note which version of the store they reflect. If a job stops between changing the store and its
+    index, a search takes the days that lag behind from the store itself, and the next write catches them up.
+    """
+
+    def __init__(self, cards: VersionedTable, path: AnyPath, settings: SearchSettings = SEARCH):
+        self._cards = cards
+        self._index = VectorIndex(cards.spark, path, settings)
+        self.entries = self._index.entries
+
+    def catch_up(self) -> None:
+        """Enter the days that have changed in the store, and at first all of them."""
+        if (pivots := self._index.pivots_for(self._cards.read())) is not None:
+            self.entries.follow(self._cards, lambda cards: with_cell_ids(cards, pivots))
+
+    def search(self, questions: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """As ``VectorIndex.search``, over the store's current cards or only those whose ids are ``among`` these."""
+        entries, pivots = self.entries.read(), self._index.saved_pivots()
+        if stale := self.entries.stale_partitions(self._cards):
+            current = self.entries.read(sorted(set(self.entries.partitions()) - set(stale)))
+            fresh = self._cards.read(stale)
+            entries = fresh if pivots is None else current.union(with_cell_ids(fresh, pivots).select(*current.columns))
+        if among is not None:
+            entries = entries.join(among.select("doc_id"), "doc_id", "left_semi")
+        return question_hits(with_all_columns(questions, USER_QUESTIONS), entries, self._index.settings, pivots=pivots)

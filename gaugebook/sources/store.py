@@ -1,29 +1,36 @@
 """The card store: text, vector and metadata of every card, by ``doc_id``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.cluster.files import AnyPath
+from gaugebook.operators.cards import day_in_id
 from gaugebook.schemas import CARD_STORE, with_all_columns
+from gaugebook.settings import SEARCH, SearchSettings
+from gaugebook.sources.index import StoreIndex
 from gaugebook.sources.versioned import VersionedTable
 
 
-def day_in_id() -> Column:
-    """The day named in a card's id, or ``undated``.
+class CardStore:
+    """A persistent collection of cards. One that does not exist yet reads as empty.
 
-    Cards are filed under it rather than under ``doc_date``: an update can change any metadata but
-    never the id, so a day's ingest rewrites that day and leaves the rest of the store alone.
+    Once it has an index, every write and delete keeps that in step, whichever job makes it.
     """
-    day = F.regexp_extract("doc_id", r"\|(\d{4}-\d\d-\d\d)[^|]*\|[^|]*$", 1)
-    return F.when(day.try_cast("date").isNotNull(), day).otherwise("undated")
-
-
-class CardStore:
-    """A persistent collection of cards. One that does not exist yet reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: AnyPath):
+    def __init__(self, spark: SparkSession, path: AnyPath, settings: SearchSettings = SEARCH):
         self.path = str(path)
         self.table = VersionedTable(spark, path, CARD_STORE, day_in_id())
+        self._settings = settings
+        self._index_folder = self.table.root / "_index"
+
+    @property
+    def index(self) -> StoreIndex | None:
+        return StoreIndex(self.table, self._index_folder, self._settings) if self._index_folder.exists() else None
+
+    def create_index(self) -> None:
+        """Give the store an index for approximate search. Its cells are fitted as soon as there are cards."""
+        self.table.require_writable()
+        self._index_folder.make_folder()
+        self.index.catch_up()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -33,8 +40,19 @@ class CardStore:
 
         The ids must be distinct; ``jobs.store_updates`` checks that for cards from outside.
         """
-        return self.table.upsert(with_all_columns(cards, CARD_STORE), ["doc_id"])
+        written = self.table.upsert(with_all_columns(cards, CARD_STORE), ["doc_id"])
+        if index := self.index:
+            index.catch_up()
+        return written
 
-    def delete(self, ids: DataFrame) -> None:
-        """Remove the cards listed in the ``doc_id`` column. Null and unknown ids are ignored."""
-        self.table.delete(ids.select("doc_id"))
+    def delete(self, ids: DataFrame) -> list[str]:
+        """Remove the cards listed in the ``doc_id`` column. Null and unknown ids are ignored.
+
+        They are erased from the files that this run wrote. Folders of earlier runs are never removed; those that
+        still hold such a card are returned, and the store no longer needs them.
+        """
+        left_over = self.table.delete(ids.select("doc_id"))
+        if index := self.index:
+            index.catch_up()
+            left_over += index.entries.erase(ids.select("doc_id"))
+        return left_over

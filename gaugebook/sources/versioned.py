@@ -8,34 +8,40 @@ the current folders of every partition is published last::
     <path>/_versions/7.json
 
 A stopped job leaves the previous version in force, and readers keep the version they opened. No file
-is changed or removed; ``superseded_folders`` tells a retention policy what may go. A table has one
-writer at a time. A path that holds ordinary Parquet files opens as a read-only table.
+is changed, and none that an earlier run wrote is removed; ``superseded_folders`` tells a retention policy
+what may go. A table has one writer at a time. A path that holds ordinary Parquet files opens as a
+read-only table.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugebook.cluster.files import AnyPath, Location
+from gaugebook.cluster.files import AnyPath, Location, OwnFolder
 from gaugebook.schemas import PARQUET_OPTIONS, empty_table
 
 Folders = dict[str, list[str]]
+BatchId = int | str
 
 # This many neighbouring values of a ``cluster_by`` column are written by the same task.
 _CLUSTER_WIDTH = 256
+# An upsert packs a partition anew once inserts have spread it over this many folders.
+_MAX_FOLDERS = 16
+
+_written_in_this_run: dict[str, OwnFolder] = {}
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     folders: Folders = field(default_factory=dict)
-    batch_id: int | None = None
+    batch_id: BatchId | None = None
 
 
 @dataclass(frozen=True)
@@ -67,20 +73,20 @@ class VersionedTable:
 
     def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
-        if self._is_plain_parquet():
+        if self.is_plain_parquet():
             rows = self.spark.read.schema(self.schema).parquet(str(self.root)).select(*self.schema.names)
             return rows if partitions is None else rows.where(self._partition.isin(*partitions))
         return self._scan(self._current().folders, None if partitions is None else set(map(str, partitions)))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that the given rows would fall into."""
-        return self.read(self._partitions_of(rows))
+        """The current rows of at least the partitions that the given rows would fall into."""
+        return self.read(None if self.is_plain_parquet() else self._partitions_of(rows))
 
     def partitions(self) -> list[str]:
         """Sorted names of the partitions written so far, including any that were left empty."""
-        return self._partitions_of(self.read()) if self._is_plain_parquet() else sorted(self._current().folders)
+        return self._partitions_of(self.read()) if self.is_plain_parquet() else sorted(self._current().folders)
 
-    def append(self, rows: DataFrame, batch_id: int) -> Appended:
+    def append(self, rows: DataFrame, batch_id: BatchId) -> Appended:
         """Add rows without a shuffle. Repeating the latest ``batch_id``, as a restarted stream does, adds nothing."""
         after = self._current()
         if after.batch_id == batch_id:
@@ -98,38 +104,63 @@ class VersionedTable:
         emptied = {str(partition): [] for partition in partitions}
         self._publish(current, current.folders | emptied | self._write(rows))
 
+    def retire(self, partitions: Iterable[object]) -> None:
+        """Forget partitions that are no longer needed. The latest ``append`` still adds nothing if repeated."""
+        current, retired = self._current(), set(map(str, partitions))
+        kept = {name: folders for name, folders in current.folders.items() if name not in retired}
+        self._publish(current, kept, current.batch_id)
+        self._remove_own(folder for name in retired for folder in current.folders.get(name, []))
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace rows by key and insert the others; return the new rows as written.
 
-        ``rows`` must hold each key once. It is computed once, and only its partitions are rewritten.
+        ``rows`` must hold each key once. It is computed once, and only partitions that lose a row are rewritten.
         """
         current = self._current()
         added = self._write(rows)
         written = self._scan(added)
-        kept = self._write_without(current, added, written.select(*key))
-        self._publish(current, current.folders | _combined(kept, added))
+        scattered = {name for name in added if len(current.folders.get(name, [])) >= _MAX_FOLDERS}
+        kept = self._without(current, added, written.select(*key), scattered)
+        self._publish(current, _combined(kept, added))
         return written
 
-    def delete(self, keys: DataFrame) -> None:
-        """Remove the rows that equal a row of ``keys`` in all its columns."""
-        self._require_writable()
+    def delete(self, keys: DataFrame) -> list[str]:
+        """Remove the rows that equal a row of ``keys`` in all its columns, and ``erase`` them."""
+        self.require_writable()
         current, keys = self._current(), keys.distinct()
-        touched = self._partitions_of(self.read_beside(keys).join(keys, keys.columns, "left_semi"))
-        emptied = {name: [] for name in touched}
-        self._publish(current, current.folders | emptied | self._write_without(current, touched, keys))
+        self._publish(current, self._without(current, self._partitions_of(keys), keys))
+        return self.erase(keys)
+
+    def erase(self, keys: DataFrame) -> list[str]:
+        """Remove the superseded folders that hold one of the keys if this run wrote them, and return the others."""
+        superseded, partitions = self._superseded(), self._partitions_of(keys)
+        if superseded.keys().isdisjoint(partitions):
+            return []
+        folder = F.regexp_extract("_metadata.file_path", "/(_data/[^/]+/[^/]+)/[^/]+$", 1).alias("folder")
+        deleted = self._scan(superseded, partitions).select(*keys.columns, folder).join(keys, keys.columns, "left_semi")
+        return self._remove_own(sorted(row.folder for row in deleted.select("folder").distinct().collect()))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use. Ask only while no job is writing."""
-        live = {folder for folders in self._current().folders.values() for folder in folders}
-        writes = (self.root / "_data").names()
-        stored = [folders[0] for write in writes for folders in self._folders_of(write).values()]
-        return [f"{self.root}/{folder}" for folder in stored if folder not in live]
+        return sorted(f"{self.root}/{folder}" for folders in self._superseded().values() for folder in folders)
+
+    def stale_partitions(self, source: "VersionedTable") -> list[str]:
+        """For a table that is derived from another, the partitions that have changed there since ``follow``."""
+        then, now = source._load(self._current().batch_id or 0).folders, source._current().folders
+        return sorted(name for name in then | now if then.get(name, []) != now.get(name, []))
+
+    def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Derive the ``stale_partitions`` anew from a table that is partitioned alike."""
+        if stale := self.stale_partitions(source):
+            current, emptied = self._current(), {name: [] for name in stale}
+            derived = self._write(derive(source.read(stale)))
+            self._publish(current, current.folders | emptied | derived, source._current().number)
 
-    def _is_plain_parquet(self) -> bool:
+    def is_plain_parquet(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self.root.names()) and not self._file(1).exists()
 
-    def _require_writable(self) -> None:
-        if self._is_plain_parquet():
+    def require_writable(self) -> None:
+        if self.is_plain_parquet():
             raise PermissionError(f"{self.root} holds files this table did not write; load them into a new folder")
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
@@ -142,13 +173,14 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
     def _write(self, rows: DataFrame, rebalance: bool = True) -> Folders:
-        self._require_writable()
-        write = uuid.uuid4().hex
+        self.require_writable()
+        write = OwnFolder(self.spark, self.root / "_data")
+        _written_in_this_run[write.name] = write
         typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
         parted = rows.select(*typed, self._part)
         writer = (self._rebalanced(parted) if rebalance else parted).write.options(**PARQUET_OPTIONS)
-        writer.partitionBy("part").parquet(f"{self.root}/_data/{write}")
-        return self._folders_of(write)
+        writer.partitionBy("part").parquet(str(write), mode="append")
+        return self._folders_of(write.name)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Pack small partitions into few files, and split a large one over many tasks."""
@@ -157,11 +189,39 @@ class VersionedTable:
         ranged = rows.withColumn("range", F.floor(F.col(self._cluster_by) / _CLUSTER_WIDTH))
         return ranged.hint("rebalance", "part", "range").drop("range").sortWithinPartitions("part", self._cluster_by)
 
-    def _write_without(self, version: _Version, partitions: Iterable[str], keys: DataFrame) -> Folders:
+    def _without(
+        self, version: _Version, partitions: Iterable[str], keys: DataFrame, repack: Iterable[str] = ()
+    ) -> Folders:
+        """The version's folders, with those of the partitions that hold one of the keys written anew without."""
         occupied = [name for name in partitions if version.folders.get(name)]
         if not occupied:
-            return {}
-        return self._write(self._scan(version.folders, occupied).join(keys, keys.columns, "left_anti"))
+            return version.folders
+        matched = self._scan(version.folders, occupied).join(keys, keys.columns, "left_semi")
+        emptied = {name: [] for name in (*self._partitions_of(matched), *repack)}
+        if not emptied:
+            return version.folders
+        rest = self._scan(version.folders, emptied).join(keys, keys.columns, "left_anti")
+        return version.folders | emptied | self._write(rest)
+
+    def _superseded(self) -> Folders:
+        live, superseded = self._current().folders, {}
+        for write in (self.root / "_data").names():
+            for name, (folder,) in self._folders_of(write).items():
+                if folder not in live.get(name, []):
+                    superseded.setdefault(name, []).append(folder)
+        return superseded
+
+    def _remove_own(self, folders: Iterable[str]) -> list[str]:
+        """Remove those of the data folders that this run wrote, and return the paths of the others."""
+        left = []
+        for folder in folders:
+            _, write, partition = folder.split("/")
+            own = _written_in_this_run.get(write)
+            if own and str(own) == str(self.root / f"_data/{write}"):
+                own.remove_entry(partition)
+            else:
+                left.append(f"{self.root}/{folder}")
+        return left
 
     def _folders_of(self, write: str) -> Folders:
         names = [name for name in (self.root / f"_data/{write}").names() if name.startswith("part=")]
@@ -180,7 +240,7 @@ class VersionedTable:
             beyond *= 2
         return self._load(bisect_left(range(1, beyond), True, key=lambda number: not self._file(number).exists()))
 
-    def _publish(self, current: _Version, folders: Folders, batch_id: int | None = None) -> _Version:
+    def _publish(self, current: _Version, folders: Folders, batch_id: BatchId | None = None) -> _Version:
         if folders == current.folders:
             return current
         version = _Version(current.number + 1, folders, batch_id)

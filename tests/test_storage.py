@@ -1,6 +1,7 @@
 from pathlib import Path
 from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from gaugebook.cluster.scratch import materialize, scratch_folder, scratch_scope
 from gaugebook.jobs.ingest import quarantine_lines
 from gaugebook.jobs.store_updates import apply_batches
 from gaugebook.schemas import CARD_DELETIONS, CARD_STORE, CARD_UPDATES, CARDS, METRIC_SAMPLES, WINDOW_HISTORY
+from gaugebook.sources import versioned
 from gaugebook.sources.history import WindowHistory
 from gaugebook.sources.store import CardStore
 from gaugebook.sources.versioned import VersionedTable
@@ -54,6 +56,33 @@ def test_delete_matches_exactly_and_can_empty_a_day(spark, store):
     assert set(store.read().inputFiles()) == set(files)
 
 
+def test_an_upsert_that_only_inserts_rewrites_nothing(spark, store):
+    before = set(store.read().inputFiles())
+    store.write(table(spark, CARDS, [card("c|m|e|r|2026-03-09|summary")]))
+    assert before < set(store.read().inputFiles()) and store.table.superseded_folders() == []
+    with patch.object(versioned, "_MAX_FOLDERS", 2):
+        store.write(table(spark, CARDS, [card("d|m|e|r|2026-03-09|summary")]))
+    assert len(store.table.superseded_folders()) == 2 and store.read().count() == 7
+
+
+def ids_on_disk(store) -> set[str]:
+    files = (file for file in Path(store.path).rglob("*.parquet") if "cells" not in file.parts)
+    return {doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()}
+
+
+def test_delete_erases_every_copy_that_this_run_wrote(spark, store):
+    store.create_index()
+    store.write(table(spark, CARDS, [card(MONDAY, service="new")]))
+    assert store.delete(table(spark, CARD_DELETIONS, [{"doc_id": MONDAY}])) == []
+    assert ids_on_disk(store) == set(services(store)) == {ALSO_MONDAY, TUESDAY, "odd id", ""}
+
+
+def test_delete_leaves_the_folders_of_earlier_runs_and_names_them(spark, store):
+    with patch.dict(versioned._written_in_this_run, clear=True):
+        [left_over] = store.delete(table(spark, CARD_DELETIONS, [{"doc_id": MONDAY}]))
+    assert MONDAY in column(spark.read.parquet(left_over), "doc_id") and MONDAY not in services(store)
+
+
 def test_a_stopped_upsert_changes_nothing_and_a_rerun_completes_it(spark, store):
     update, before, opened_earlier = table(spark, CARDS, [card(MONDAY, service="new")]), services(store), store.read()
     with stop_before_publishing("store"), pytest.raises(Stopped):
