@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from gaugebook.jobs.answering import answer_questions, embed_questions
 from gaugebook.jobs.history_import import import_windows
-from gaugebook.jobs.ingest import IngestReport, ingest_export, ingest_folder
+from gaugebook.jobs.ingest import ingest_export, ingest_folder
+from gaugebook.jobs.model_trial import try_text_model
+from gaugebook.jobs.store_updates import repair_store
 from gaugebook.models import HashedWords
 from gaugebook.plans import answers, cards, daily, detection, exports, search, store, streams, windows
 from gaugebook.schemas import QUESTION_FILTERS, SLO_RULES, USER_QUESTIONS
 from gaugebook.session import get_session
 from gaugebook.settings import HOURLY, SEARCH, MetricSettings
 from gaugebook.sources.exports import watch_exports
+from gaugebook.sources.store import CardStore
+from gaugebook.streaming.drop_folder import DropFolderIngest
 from gaugebook.streaming.ingest import ExportIngest
 
 _TUNABLE = ("window_minutes", "baseline_days", "spike_zscore", "saturation_p95", "shift_sigmas")
@@ -50,15 +54,16 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.history,
         batch_date=arguments.date,
         save_windows=arguments.save_windows,
+        key_report_path=arguments.key_report,
         **_ingest_options(spark, arguments),
     )
-    _print_report(report)
+    print(report)
 
 
 def _ingest_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Ingest each CSV file of a folder on its own."""
     report, without_data = ingest_folder(spark, arguments.folder, arguments.store, **_ingest_options(spark, arguments))
-    _print_report(report)
+    print(report)
     for file in without_data.orderBy("file_name").toLocalIterator():
         print(f"no data from {file.file_name}: header {file.status}, {file.n_records} records")
 
@@ -72,8 +77,38 @@ def _import_history(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Ingest daily exports as they arrive in a folder."""
     job = ExportIngest(spark, arguments.state, arguments.store, arguments.history, **_ingest_options(spark, arguments))
-    exports = watch_exports(spark, arguments.folder, quoted_line_breaks=not arguments.split_files)
-    job.start(exports, arguments.every).awaitTermination()
+    job.start(watch_exports(spark, arguments.folder), arguments.every).awaitTermination()
+
+
+def _watch_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Ingest one-off CSV files of any layout as they are dropped into a folder."""
+    options = _ingest_options(spark, arguments)
+    job = DropFolderIngest(spark, arguments.state, arguments.folder, arguments.store, **options)
+    job.start(job.arrivals(), arguments.every).awaitTermination()
+
+
+def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Give the store an index for approximate search, which every later write keeps current."""
+    CardStore(spark, arguments.store).create_index()
+
+
+def _delete(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Remove the cards whose ids a text file lists, one on each line."""
+    for folder in CardStore(spark, arguments.store).delete(spark.read.text(arguments.ids).toDF("doc_id")):
+        print(f"no longer used, but still holding deleted cards: {folder}")
+
+
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Copy a damaged store with its metadata restored from the ids and its vectors rescaled."""
+    new_store, quarantine = repair_store(spark, arguments.store, arguments.new_store, arguments.quarantine)
+    print(f"kept {new_store.read().count()} cards and quarantined {quarantine.read().count()}")
+
+
+def _try_model(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Compare a text model with the stored vectors on a Parquet table of embedded questions."""
+    questions = spark.read.schema(USER_QUESTIONS).parquet(arguments.questions)
+    trial = try_text_model(questions, arguments.store, arguments.text_model)
+    print(f"mean reciprocal rank: {trial.old_mean_rr} as stored, {trial.new_mean_rr} with the candidate")
 
 
 def _ask(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -81,7 +116,8 @@ def _ask(spark: SparkSession, arguments: argparse.Namespace) -> None:
     asked = {name: F.lit(getattr(arguments, name)).cast("string") for name in ("question", *QUESTION_FILTERS)}
     question = spark.range(1).toDF("question_id").withColumns({**asked, "top_k": F.lit(arguments.top_k)})
     for row in _answers(question, arguments).collect():
-        print(row.answer, row.context or "No cards match.", sep="\n\n")
+        sources = ["\n".join([hit.title, hit.card_text, hit.metadata_json]) for hit in row.sources or []]
+        print(row.answer, *sources or ["No cards match."], sep="\n\n")
 
 
 def _answer(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -100,7 +136,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _answers(questions: DataFrame, arguments: argparse.Namespace) -> DataFrame:
     embedded = embed_questions(questions, arguments.text_model)
-    return answer_questions(embedded, arguments.store, arguments.language_model, where=arguments.where)
+    options = {"where": arguments.where, "use_index": arguments.use_index}
+    return answer_questions(embedded, arguments.store, arguments.language_model, **options)
 
 
 def _ingest_options(spark: SparkSession, arguments: argparse.Namespace) -> dict:
@@ -111,24 +148,28 @@ def _ingest_options(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     }
 
 
-def _print_report(report: IngestReport) -> None:
-    print(f"stored {report.n_anomalies} anomaly cards and {report.n_summaries} summary cards")
-
-
 def _parser() -> argparse.ArgumentParser:
     with_store = argparse.ArgumentParser(add_help=False)
     with_store.add_argument("--store", required=True, help="folder of the card store")
-    with_store.add_argument("--text-model", type=resolve_name, default=HashedWords, metavar="MODULE:LOADER")
 
-    ingesting = argparse.ArgumentParser(add_help=False, parents=[with_store])
+    with_model = argparse.ArgumentParser(add_help=False, parents=[with_store])
+    with_model.add_argument("--text-model", type=resolve_name, default=HashedWords, metavar="MODULE:LOADER")
+
+    ingesting = argparse.ArgumentParser(add_help=False, parents=[with_model])
     ingesting.add_argument("--rules", help="service objectives, one JSON object per line")
     for name in _TUNABLE:
         default = getattr(HOURLY, name)
         ingesting.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
 
-    asking = argparse.ArgumentParser(add_help=False, parents=[with_store])
+    asking = argparse.ArgumentParser(add_help=False, parents=[with_model])
     asking.add_argument("--language-model", type=resolve_name, metavar="MODULE:LOADER")
     asking.add_argument("--where", help="a SQL condition on the cards' metadata")
+    asking.add_argument("--use-index", action="store_true", help="search approximately, through the store's index")
+
+    watching = argparse.ArgumentParser(add_help=False, parents=[ingesting])
+    watching.add_argument("folder")
+    watching.add_argument("--state", required=True, help="folder in which the stream records its progress")
+    watching.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
     parser = argparse.ArgumentParser(prog="gaugebook")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -143,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--history", help="folder of saved windows to take baselines from")
     ingest.add_argument("--save-windows", action="store_true", help="add the export's windows to the history")
     ingest.add_argument("--date", type=date.fromisoformat, help="the export's day, if its path does not name it")
+    ingest.add_argument("--key-report", help="folder for each key's history, events and cards in this run")
 
     add("ingest-folder", _ingest_folder, ingesting).add_argument("folder")
 
@@ -150,12 +192,16 @@ def _parser() -> argparse.ArgumentParser:
     import_history.add_argument("folder")
     import_history.add_argument("--history", required=True, help="folder of saved windows")
 
-    watch = add("watch", _watch, ingesting)
-    watch.add_argument("folder")
-    watch.add_argument("--history", required=True, help="folder of saved windows")
-    watch.add_argument("--state", required=True, help="folder in which the stream records its progress")
-    watch.add_argument("--split-files", action="store_true", help="split large files; no field may hold a line break")
-    watch.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    add("watch", _watch, watching).add_argument("--history", required=True, help="folder of saved windows")
+    add("watch-folder", _watch_folder, watching)
+
+    add("index", _index, with_store)
+    add("delete", _delete, with_store).add_argument("ids")
+    add("try-model", _try_model, with_model).add_argument("questions")
+
+    repair = add("repair", _repair, with_store)
+    repair.add_argument("new_store")
+    repair.add_argument("quarantine")
 
     ask = add("ask", _ask, asking)
     ask.add_argument("question")

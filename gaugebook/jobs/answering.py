@@ -10,7 +10,7 @@ from gaugebook.models import HashedWords, LanguageModelLoader, TextModelLoader
 from gaugebook.schemas import USER_QUESTIONS, with_all_columns
 from gaugebook.search.answers import with_answers, with_prompts
 from gaugebook.search.embedding import with_embedding
-from gaugebook.search.retrieval import is_searchable, question_hits
+from gaugebook.search.retrieval import is_searchable, question_hits, result_pages
 from gaugebook.settings import ANSWERS, SEARCH, AnswerSettings, SearchSettings
 from gaugebook.sources.store import CardStore
 
@@ -26,22 +26,32 @@ def answer_questions(
     load_model: LanguageModelLoader | None,
     *,
     where: Column | str | None = None,
+    use_index: bool = False,
     search: SearchSettings = SEARCH,
     wording: AnswerSettings = ANSWERS,
 ) -> DataFrame:
     """Retrieve each searchable question's nearest cards and, if it wants one, ask the model for an answer.
 
+    Beside the ``answer`` come its ``sources`` in rank order, each with distance, title, text and metadata.
+
     Args:
         questions: ``question_id``, ``question`` and ``embedding``. The filters, ``top_k`` and
             ``use_llm`` of ``schemas.USER_QUESTIONS`` are optional.
         load_model: The language model. Without one, the hits come with a notice instead of an answer.
         where: Any further condition on the cards' metadata, for all questions.
+        use_index: Search approximately, through the store's index, rather than exactly.
     """
-    cards = CardStore(questions.sparkSession, store_path).read()
-    if where is not None:
-        cards = cards.where(where)
+    store = CardStore(questions.sparkSession, store_path, search)
+    cards = store.read() if where is None else store.read().where(where)
     questions = with_all_columns(questions, USER_QUESTIONS).where(is_searchable())
-    prompts = with_prompts(questions, question_hits(questions, cards, search), cards, wording)
+    if not use_index:
+        hits = question_hits(questions, cards, search)
+    elif index := store.index:
+        hits = index.search(questions, None if where is None else cards)
+    else:
+        raise ValueError(f"the store {store_path} has no index; create one first")
+    hits = materialize(hits)
+    prompts = with_prompts(questions, result_pages(hits, store.table.read_beside(hits)), wording)
     return with_answers(prompts, load_model, wording).select(
-        "question_id", "question", "n_hits", "source_ids", "context", "route", "answer"
+        "question_id", "question", "n_hits", "source_ids", F.col("hits").alias("sources"), "context", "route", "answer"
     )

@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import AnyPath
 from gaugebook.schemas import KEY, WINDOW_HISTORY, with_all_columns
-from gaugebook.sources.history import WindowHistory
-
-# The shorter column names that such files use, and the history's names for them.
-SHORT_NAMES = {"date": "win_date", "min": "min_value", "avg": "avg_value", "max": "max_value"}
+from gaugebook.sources.history import SHORT_NAMES, WindowHistory, foreign_session
 
 
 def import_windows(spark: SparkSession, folder: AnyPath, history_path: AnyPath) -> WindowHistory:
@@ -17,9 +14,7 @@ def import_windows(spark: SparkSession, folder: AnyPath, history_path: AnyPath)
     The files need the key, the date and the average; other columns are optional. Timestamps may be in
     nanoseconds, as pandas writes them.
     """
-    # Spark reads those only under a legacy setting, which a session of its own keeps from other jobs.
-    importer = spark.newSession()
-    importer.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    importer = foreign_session(spark)
     windows = importer.read.parquet(str(folder), mergeSchema=True).withColumnsRenamed(SHORT_NAMES)
     for name in ("win_start", "win_end"):
         if (name, "bigint") in windows.dtypes:

@@ -4,24 +4,25 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from pathlib import PurePath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import AnyPath
-from gaugebook.cluster.scratch import materialize, scratch_scope
+from gaugebook.cluster.scratch import materialize, scratch_folder, scratch_scope
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators.baselines import baseline_stats
-from gaugebook.operators.cards import all_cards
+from gaugebook.operators.cards import all_cards, card_counts, key_counts
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
 from gaugebook.operators.rules import find_events, require_one_objective_per_metric
 from gaugebook.operators.samples import clean_samples, rejected_lines
 from gaugebook.operators.windows import fill_gaps, window_stats
-from gaugebook.schemas import QUARANTINE, SLO_RULES, empty_table
+from gaugebook.schemas import KEY_REPORT, QUARANTINE, SLO_RULES, empty_table
 from gaugebook.search.embedding import with_embedding
 from gaugebook.settings import HOURLY, MetricSettings
 from gaugebook.sources.exports import CsvExports
-from gaugebook.sources.history import WindowHistory, latest_before
+from gaugebook.sources.history import WindowFiles, WindowHistory, latest_before
 from gaugebook.sources.store import CardStore
 from gaugebook.sources.versioned import VersionedTable
 
@@ -30,10 +31,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The cards that an ingest wrote."""
+    """The cards of each type that an ingest wrote, and the abnormal windows before those with one id were merged."""
 
     n_anomalies: int = 0
     n_summaries: int = 0
+    n_events: int = 0
+
+    @classmethod
+    def of(cls, written: DataFrame, n_events: int) -> "IngestReport":
+        counts = dict(written.groupBy("doc_type").count().collect())
+        report = cls(counts.get("anomaly", 0), counts.get("summary", 0), n_events)
+        log.info("%s", report)
+        return report
+
+    def __str__(self) -> str:
+        return f"{self.n_events} events; stored {self.n_anomalies} anomaly cards and {self.n_summaries} summary cards"
 
 
 def ingest_export(
@@ -45,6 +57,7 @@ def ingest_export(
     rules: DataFrame | None = None,
     batch_date: date | None = None,
     save_windows: bool = False,
+    key_report_path: AnyPath | None = None,
     load_model: TextModelLoader = HashedWords,
     settings: MetricSettings = HOURLY,
 ) -> IngestReport:
@@ -54,13 +67,15 @@ def ingest_export(
 
     Args:
         csv_path: A CSV file, or a folder whose files together are the batch.
-        history_path: Saved windows to take baselines from. If there are none before ``batch_date``,
+        history_path: Saved windows to take baselines from: a ``WindowHistory``, of which the last dates before
+            ``batch_date`` count, or ``WindowFiles``, of which the last files count. Without any such windows,
             the batch is its own baseline.
         rules: Service objectives, in the shape of ``schemas.SLO_RULES``.
         batch_date: The batch's first day. By default it is the earliest export date in the paths of
-            the files. Without either, the baseline ends before the earliest sample.
+            the files. Without either, it is the day that holds most samples.
         save_windows: Also save the batch's windows from ``batch_date`` on into the history. The date
             must then be known, or one late sample could replace a whole saved day.
+        key_report_path: Where to keep the run's ``key_report``.
     """
     rules = checked_rules(spark, rules)
     with scratch_scope():
@@ -73,16 +88,17 @@ def ingest_export(
             log.warning("no valid samples in %s; the store is unchanged", csv_path)
             return IngestReport()
         grid = window_grid(samples, settings)
-        normal_windows = grid
-        if history_path is not None:
-            history = WindowHistory(spark, history_path)
-            batch_date = batch_date or grid.agg(F.min("win_date")).first()[0]
-            if dates := latest_before(history.dates(), batch_date, settings.baseline_days):
-                normal_windows = history.read(dates)
-            if save_windows:
-                history.save_batch(grid, batch_date)
-        cards = build_cards(samples, grid, baseline_stats(normal_windows), rules, settings)
-        return store_cards(cards.withColumn("written_by", F.lit(exports.name)), store_path, load_model)
+        history = None if history_path is None else _earlier_windows(history_path, batch_date, grid, settings)
+        if save_windows:
+            WindowHistory(spark, history_path).save_batch(grid, batch_date)
+        baseline = baseline_stats(grid if history is None else history)
+        events = materialize(find_events(grid, baseline, rules, settings))
+        cards = build_cards(samples, events, settings).withColumn("written_by", F.lit(PurePath(str(csv_path)).name))
+        written = store_cards(cards, store_path, load_model)
+        if key_report_path is not None:
+            from_history = baseline.where(F.lit(history is not None))
+            key_report(spark, key_report_path).replace(key_counts(grid, from_history, events, written))
+        return IngestReport.of(written, events.count())
 
 
 def ingest_folder(
@@ -102,19 +118,24 @@ def ingest_folder(
     sub-folders form one batch. Returns the report, and the header check of the files without a valid sample.
     """
     rules = checked_rules(spark, rules)
-    batch = ["file_name"]
-    exports = CsvExports(spark, folder, encoded_names)
-    samples = materialize(clean_samples(exports.lines().drop("export_date")))
+    result_folder = scratch_folder(spark)
     with scratch_scope():
-        grid = window_grid(samples, settings, batch)
-        cards = build_cards(samples, grid, baseline_stats(grid, batch), rules, settings, batch)
-        report = store_cards(cards.withColumnRenamed("file_name", "written_by"), store_path, load_model)
-    without_data = materialize(exports.header_check().join(samples.select(*batch).distinct(), batch, "left_anti"))
+        exports = CsvExports(spark, folder, encoded_names)
+        cards, counts = cards_of_files(exports, rules, settings)
+        counts = materialize(counts)
+        (n_events,) = counts.agg(F.sum("n_anomalies")).first()
+        report = IngestReport.of(store_cards(cards, store_path, load_model), n_events or 0)
+        without_data = materialize(exports.header_check().join(counts, "file_name", "left_anti"), result_folder)
     if n_files := without_data.count():
         log.warning("%d files in %s gave no data", n_files, folder)
     return report, without_data
 
 
+def key_report(spark: SparkSession, path: AnyPath) -> VersionedTable:
+    """The table of each key's history, events and cards in the latest ingest that had samples."""
+    return VersionedTable(spark, path, KEY_REPORT, F.lit("all"))
+
+
 def quarantine_lines(lines: DataFrame, path: AnyPath) -> DataFrame:
     """Save the lines that ingest would drop, with their reason, and return the quarantine table.
 
@@ -140,22 +161,43 @@ def window_grid(samples: DataFrame, settings: MetricSettings = HOURLY, batch: Se
 
 
 def build_cards(
-    samples: DataFrame,
-    grid: DataFrame,
-    baseline: DataFrame,
-    rules: DataFrame,
-    settings: MetricSettings = HOURLY,
-    batch: Sequence[str] = (),
+    samples: DataFrame, events: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()
 ) -> DataFrame:
-    """The anomaly and summary cards of the samples, one per id and not yet embedded."""
-    events = find_events(grid, baseline, rules, settings, batch)
+    """The cards of the events and of the samples' daily summaries, one per id and not yet embedded."""
     return all_cards(events, daily_summaries(daily_rollups(samples, batch), settings, batch), batch)
 
 
-def store_cards(cards: DataFrame, store_path: AnyPath, load_model: TextModelLoader) -> IngestReport:
-    """Embed each card once and upsert text, vector and metadata."""
-    written = CardStore(cards.sparkSession, store_path).write(with_embedding(cards, "card_text", load_model))
-    counts = dict(written.groupBy("doc_type").count().collect())
-    report = IngestReport(counts.get("anomaly", 0), counts.get("summary", 0))
-    log.info("wrote %d anomalies and %d summaries to %s", report.n_anomalies, report.n_summaries, store_path)
-    return report
+def cards_of_files(exports: CsvExports, rules: DataFrame, settings: MetricSettings) -> tuple[DataFrame, DataFrame]:
+    """With each file as a batch of its own, the cards of the last file for each id, and each file's ``card_counts``."""
+    batch = ["file_name"]
+    samples = materialize(clean_samples(exports.lines().drop("export_date")))
+    grid = window_grid(samples, settings, batch)
+    events = materialize(find_events(grid, baseline_stats(grid, batch), rules, settings, batch))
+    cards = build_cards(samples, events, settings, batch).withColumnRenamed("file_name", "written_by")
+    return cards, card_counts(grid, events, batch)
+
+
+def store_cards(cards: DataFrame, store_path: AnyPath, load_model: TextModelLoader) -> DataFrame:
+    """Embed each card once, upsert text, vector and metadata, and return the cards as written."""
+    return CardStore(cards.sparkSession, store_path).write(with_embedding(cards, "card_text", load_model))
+
+
+def _earlier_windows(
+    history_path: AnyPath, batch_date: date | None, grid: DataFrame, settings: MetricSettings
+) -> DataFrame | None:
+    """The saved windows that a batch's baseline comes from; None, with a warning, if there are none."""
+    files, history = WindowFiles(grid.sparkSession, history_path), WindowHistory(grid.sparkSession, history_path)
+    if files.exist():
+        if not (windows := files.latest(settings.baseline_days)).isEmpty():
+            return windows
+    elif saved := history.dates():
+        if dates := latest_before(saved, batch_date or _busiest_day(grid), settings.baseline_days):
+            return history.read(dates)
+    log.warning("%s holds no earlier windows; the batch is its own baseline", history_path)
+    return None
+
+
+def _busiest_day(grid: DataFrame) -> date:
+    """The day with most samples, which a few late or misdated ones cannot move."""
+    days = grid.groupBy("win_date").agg(F.sum("n_samples").alias("n_samples"))
+    return days.orderBy(F.desc("n_samples"), "win_date").first().win_date

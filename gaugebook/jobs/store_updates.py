@@ -3,16 +3,21 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.scratch import materialize
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators.card_batches import not_yet_applied, refused_batches, winning_cards
+from gaugebook.operators.repair import repaired_cards
 from gaugebook.search.embedding import with_embedding
 from gaugebook.sources.store import CardStore
 
 log = logging.getLogger(__name__)
 
+# What a store notes in ``written_by`` for the cards that a repair changed.
+REPAIR = "(repair)"
+
 
 def apply_batches(updates: DataFrame, store_path: AnyPath) -> DataFrame:
     """Upsert numbered batches of cards, and return the batches that were refused for repeating an id.
@@ -35,3 +40,19 @@ def reembed_store(
     new_store = CardStore(spark, new_store_path)
     new_store.write(with_embedding(CardStore(spark, store_path).read(), "card_text", load_model))
     return new_store
+
+
+def repair_store(
+    spark: SparkSession, store_path: AnyPath, new_store_path: AnyPath, quarantine_path: AnyPath
+) -> tuple[CardStore, CardStore]:
+    """Copy a damaged store with its cards mended, and those beyond mending to a quarantine; return both.
+
+    It is for a store whose exports are gone, so that it cannot be ingested again. The old store is only read.
+    """
+    cards, outcome = repaired_cards(CardStore(spark, store_path).read()), F.col("outcome")
+    marked = cards.withColumn("written_by", F.when(outcome == "repaired", REPAIR).otherwise(F.col("written_by")))
+    new_store, quarantine = CardStore(spark, new_store_path), CardStore(spark, quarantine_path)
+    new_store.write(marked.where(outcome != "quarantined"))
+    if n_quarantined := quarantine.write(cards.where(outcome == "quarantined")).count():
+        log.warning("%d cards could not be mended and are in %s", n_quarantined, quarantine_path)
+    return new_store, quarantine

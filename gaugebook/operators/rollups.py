@@ -35,6 +35,11 @@ def daily_rollups(samples: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     return rollups.select(*batch, *DAILY_ROLLUPS.names)
 
 
+def rows_looked_back(settings: MetricSettings = HOURLY) -> int:
+    """How many of a key's earlier rollups can affect the changes and the score of one."""
+    return max(settings.rolling_rows - 1, ROWS_PER_WEEK)
+
+
 def with_daily_changes(rollups: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()) -> DataFrame:
     """Compare each rollup with the earlier ones of its key.
 
@@ -43,8 +48,7 @@ def with_daily_changes(rollups: DataFrame, settings: MetricSettings = HOURLY, ba
     by day, unit and labels, and all steps count rows, not calendar days.
     """
     key = [*batch, *KEY]
-    look_back = max(settings.rolling_rows - 1, ROWS_PER_WEEK)
-    blocks = in_overlapping_blocks(rollups, key, _ROLLUP_ORDER, look_back)
+    blocks = in_overlapping_blocks(rollups, key, _ROLLUP_ORDER, rows_looked_back(settings))
 
     in_order = Window.partitionBy(*key, "block").orderBy(*_ROLLUP_ORDER)
     frame = in_order.rowsBetween(1 - settings.rolling_rows, 0)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.jobs import answering
 from gaugebook.jobs.ingest import build_cards, store_cards
+from gaugebook.jobs.store_updates import apply_batches
 from gaugebook.models import HashedWords, LanguageModelLoader, QuoteBestCard, TextModelLoader
 from gaugebook.plans.inputs import Inputs
 from gaugebook.search.answers import with_grounding, with_prompts, with_replies, with_route
-from gaugebook.search.retrieval import question_hits, unfiltered, with_hit_counts
+from gaugebook.search.retrieval import question_hits, unfiltered, with_card_columns, with_hit_counts
 
 SAVED_SEARCH_HITS = 8
 
@@ -17,7 +18,8 @@ SAVED_SEARCH_HITS = 8
 def question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The context and the prompt of each question that has hits."""
     inputs = Inputs(spark, data_dir)
-    prompts = with_prompts(inputs.questions, question_hits(inputs.questions, inputs.cards), inputs.cards)
+    hits = with_card_columns(question_hits(inputs.questions, inputs.cards), inputs.cards, "card_text")
+    prompts = with_prompts(inputs.questions, hits)
     return prompts.where(F.col("n_hits") > 0).select("question_id", "n_hits", "context", "prompt")
 
 
@@ -35,6 +37,24 @@ def answer_questions(spark: SparkSession, data_dir: str, load_model: LanguageMod
     return answers.select("question_id", "n_hits", "source_ids", "route", "answer")
 
 
+def indexed_answers(spark: SparkSession, data_dir: str, load_model: LanguageModelLoader = QuoteBestCard) -> DataFrame:
+    """Each answer beside each of its sources, found through an index that followed the updates and deletions.
+
+    A question without sources has one row, of rank 0.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = inputs.store_copy()
+    store.create_index()
+    apply_batches(inputs.table("card_updates"), store.path)
+    store.delete(inputs.table("card_deletions"))
+    answers = answering.answer_questions(inputs.table("user_questions"), store.path, load_model, use_index=True)
+    return (
+        answers.select("question_id", F.inline_outer("sources"), "route", "answer")
+        .fillna({"hit_rank": 0})
+        .select("question_id", "hit_rank", "doc_id", "distance", "card_text", "metadata_json", "route", "answer")
+    )
+
+
 def generate_answers(spark: SparkSession, data_dir: str, load_model: LanguageModelLoader = QuoteBestCard) -> DataFrame:
     """The model's replies at temperature 0, each checked for figures that its context does not hold."""
     replies = _answers(Inputs(spark, data_dir), load_model).where(F.col("route") == "generated")
@@ -50,7 +70,7 @@ def saved_search_answers(
     inputs = Inputs(spark, data_dir)
     searches = inputs.table("saved_searches")
     hits = question_hits(unfiltered(searches, "search_id", SAVED_SEARCH_HITS), inputs.cards, question_id="search_id")
-    prompts = with_prompts(searches, hits, inputs.cards, question_id="search_id")
+    prompts = with_prompts(searches, with_card_columns(hits, inputs.cards, "card_text"), question_id="search_id")
     return with_replies(prompts, load_model).select("search_id", "source_ids", "context", "answer")
 
 
@@ -63,10 +83,9 @@ def ingest_then_answer(
     """From raw export lines to answers, through a fresh store and one text model for cards and questions."""
     inputs = Inputs(spark, data_dir)
     store_path = scratch_folder(spark)
-    cards = build_cards(inputs.samples, inputs.grid, inputs.baseline, inputs.table("slo_rules"))
-    store_cards(cards, store_path, load_text_model)
+    store_cards(build_cards(inputs.shared_samples, inputs.events), store_path, load_text_model)
     questions = answering.embed_questions(inputs.table("user_questions"), load_text_model)
-    return answering.answer_questions(questions, store_path, load_language_model).drop("context")
+    return answering.answer_questions(questions, store_path, load_language_model).drop("context", "sources")
 
 
 def _answers(inputs: Inputs, load_model: LanguageModelLoader) -> DataFrame:

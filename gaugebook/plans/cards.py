@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import scratch_folder, scratch_scope
-from gaugebook.jobs.ingest import build_cards, ingest_export, ingest_folder, window_grid
+from gaugebook.jobs.ingest import build_cards, ingest_export, ingest_folder, key_report, window_grid
 from gaugebook.operators import cards
 from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
 from gaugebook.operators.rules import find_events
 from gaugebook.plans.inputs import Inputs
 from gaugebook.schemas import SERIES
-from gaugebook.sources.replay import write_exports, write_files
+from gaugebook.sources.replay import write_exports, write_files, write_window_files
 from gaugebook.sources.store import CardStore
 
 
@@ -29,7 +29,7 @@ def summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of card in one table, with the typed metadata that searches filter on."""
     inputs = Inputs(spark, data_dir)
-    return build_cards(inputs.samples, inputs.grid, inputs.baseline, inputs.table("slo_rules")).drop("card_text")
+    return build_cards(inputs.shared_samples, inputs.events).drop("card_text")
 
 
 def card_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,16 @@ def first_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_dims(CardStore(spark, folder / "store")).select("doc_id", "doc_type", "doc_date", "card_text", "dims")
 
 
+def window_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key, the history, events and cards of an ingest run straight against a plain folder of daily window files."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
+    with scratch_scope():
+        exports, files = write_exports(inputs.table("metric_samples")), write_window_files(inputs.history.read())
+        rules = inputs.table("slo_rules")
+        ingest_export(spark, exports, folder / "store", files, rules=rules, key_report_path=folder / "keys")
+    return key_report(spark, folder / "keys").read()
+
+
 def csv_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new card store built from a folder of one-off CSV files, each ingested as a batch of its own."""
     inputs = Inputs(spark, data_dir)

@@ -81,7 +81,9 @@ ANOMALY_CARDS = f"SELECT doc_id, card_text FROM ({anomaly_cards_of(EVENTS)})"
 
 SUMMARY_CARDS = f"SELECT doc_id, card_text FROM ({summary_cards_of(SUMMARIES)})"
 
-CARD_METADATA = f"SELECT * EXCLUDE (batch, card_text) FROM ({cards_of(EVENTS, SUMMARIES)})"
+BATCH_CARDS = cards_of(EVENTS, SUMMARIES)
+
+CARD_METADATA = f"SELECT * EXCLUDE (batch, card_text) FROM ({BATCH_CARDS})"
 
 CARD_ID_COLLISIONS = f"""
 SELECT doc_id, doc_type, count(*) AS n_claims, count(DISTINCT unit) AS n_units,
@@ -109,7 +111,7 @@ LEFT JOIN volumes USING (batch) LEFT JOIN claims USING (batch) GROUP BY ALL
 """
 
 DAILY_INGEST = f"""
-WITH written AS MATERIALIZED ({cards_of(EVENTS, SUMMARIES)})
+WITH written AS MATERIALIZED ({BATCH_CARDS})
 SELECT doc_id, doc_type, service, doc_date, card_text, 384 AS dims,
        CASE WHEN doc_id IN (SELECT doc_id FROM stored_cards) THEN 'replaced' ELSE 'inserted' END AS outcome
 FROM written
@@ -125,3 +127,38 @@ _BATCH_PER_FILE = "SELECT file_name AS batch, * REPLACE (timezone('UTC', sample_
 CARDS_OF_FILES = f"""
 SELECT doc_id, doc_type, card_text, batch AS file_name, 384 AS dims FROM ({cards_without_history(_BATCH_PER_FILE)})
 """
+
+# The counts of ``stream_drop_folder_ingest`` for the files that have samples, from the same table.
+COUNTS_OF_FILES = f"""
+WITH claims AS (
+    SELECT batch, {ANOMALY_ID} AS doc_id, true AS is_event FROM ({_events_without_history(_BATCH_PER_FILE)})
+    UNION ALL
+    SELECT batch, {SUMMARY_ID}, false FROM ({summaries_of(_BATCH_PER_FILE)})
+)
+SELECT batch AS file_name, n_samples, count(*) FILTER (is_event) AS n_anomalies,
+       count(*) FILTER (NOT is_event) AS n_summaries, count(DISTINCT doc_id) AS n_cards,
+       count(DISTINCT doc_id) FILTER (batch = winner) AS n_live
+FROM (SELECT *, max(batch) OVER (PARTITION BY doc_id) AS winner FROM claims)
+JOIN (SELECT file_name AS batch, count(*) AS n_samples FROM file_samples GROUP BY ALL) USING (batch) GROUP BY ALL
+"""
+
+_BASELINE_OF_LAST_FILES = baseline_of("""
+SELECT 0 AS batch, * FROM window_history
+WHERE win_date IN (SELECT DISTINCT win_date FROM window_history ORDER BY win_date DESC LIMIT 28)
+""")
+_BASELINE_OF_FILES_OR_BATCH = f"""
+({_BASELINE_OF_LAST_FILES})
+UNION ALL
+SELECT * FROM ({baseline_of(windows_of(ONE_BATCH))}) WHERE NOT EXISTS (FROM window_history)
+"""
+WINDOW_FILES_INGEST = f"""
+WITH found AS (
+    SELECT {KEY}, count(*) FILTER ({IS_EVENT}) AS n_anomalies, count(*) FILTER (is_anomaly) AS n_spikes,
+           count(DISTINCT win_start) FILTER ({IS_EVENT}) AS n_anomaly_cards,
+           count(DISTINCT win_date) FILTER (n_samples > 0) AS n_summary_cards
+    FROM ({flagged_of(grid_of(ONE_BATCH), _BASELINE_OF_FILES_OR_BATCH)}) GROUP BY ALL
+)
+SELECT {KEY}, coalesce(n_windows, 0) AS n_history, baseline_mean AS history_mean,
+       n_anomalies, n_spikes, n_anomaly_cards, n_summary_cards
+FROM found LEFT JOIN ({_BASELINE_OF_LAST_FILES}) USING ({KEY})
+"""

@@ -55,7 +55,7 @@ def csv_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each one-off CSV file has the columns that ingest needs."""
-    return _one_off_exports(spark, data_dir).header_check()
+    return _one_off_exports(spark, data_dir).header_check().drop("path")
 
 
 def _one_off_exports(spark: SparkSession, data_dir: str) -> CsvExports:

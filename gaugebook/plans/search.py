@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.jobs.answering import embed_questions
+from gaugebook.jobs.model_trial import try_text_model
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators.card_batches import refused_batches, winning_cards
 from gaugebook.operators.store_reports import retrieval_by_day
@@ -36,6 +37,12 @@ def text_search(spark: SparkSession, data_dir: str, load_model: TextModelLoader
     return question_hits(questions, with_embedding(inputs.cards, "card_text", load_model))
 
 
+def text_model_comparison(spark: SparkSession, data_dir: str, load_model: TextModelLoader = HashedWords) -> DataFrame:
+    """For each question that names a service, metric or date, how well the stored vectors and a new model find it."""
+    inputs = Inputs(spark, data_dir)
+    return try_text_model(inputs.table("user_questions"), inputs.path("stored_cards"), load_model).per_question
+
+
 def metadata_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cards each question's filters let through, which explains empty results."""
     inputs = Inputs(spark, data_dir)

@@ -1,7 +1,7 @@
 """DuckDB definitions of the exact queries in ``search``. They compare all pairs, so keep their input small."""
 
 from gaugebook.plans.common_sql import has_words
-from gaugebook.plans.store_sql import STORE_UPSERT
+from gaugebook.plans.store_sql import UPDATED_CARDS
 
 IS_SEARCHABLE = f"({has_words('asker.question')} AND asker.embedding IS NOT NULL)"
 
@@ -114,4 +114,4 @@ WINDOW family AS (PARTITION BY group_id)
 """
 
 # The cards among which ``ann_after_updates`` searches.
-LIVE_CARDS = f"SELECT doc_id, embedding FROM ({STORE_UPSERT}) ANTI JOIN card_deletions USING (doc_id)"
+LIVE_CARDS = f"SELECT * FROM ({UPDATED_CARDS}) ANTI JOIN card_deletions USING (doc_id)"

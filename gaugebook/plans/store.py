@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import scratch_folder
-from gaugebook.jobs.store_updates import apply_batches, reembed_store
+from gaugebook.jobs.store_updates import REPAIR, apply_batches, reembed_store, repair_store
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators import store_reports
 from gaugebook.operators.card_batches import batch_report
 from gaugebook.plans.inputs import Inputs
+from gaugebook.schemas import KEY
 from gaugebook.search.embedding import normalize_embeddings
 
 
@@ -58,6 +59,15 @@ def store_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_reports.consistency_problems(Inputs(spark, data_dir).cards)
 
 
+def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card after the store was rebuilt from its ids: sound or repaired in the new store, or quarantined."""
+    folder, damaged = scratch_folder(spark), Inputs(spark, data_dir).path("stored_cards")
+    new_store, quarantine = repair_store(spark, damaged, folder / "store", folder / "quarantine")
+    kept = new_store.read().withColumn("outcome", F.when(F.col("written_by") == REPAIR, "repaired").otherwise("sound"))
+    cards = kept.union(quarantine.read().withColumn("outcome", F.lit("quarantined")))
+    return cards.select("doc_id", "outcome", "doc_type", *KEY, "doc_date", "card_text", "embedding")
+
+
 def stale_anomaly_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored anomalies that the batch's samples no longer support."""
     inputs = Inputs(spark, data_dir)

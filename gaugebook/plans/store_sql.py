@@ -12,12 +12,15 @@ SELECT * FROM card_updates
 WHERE batch_id IN (SELECT batch_id FROM card_updates GROUP BY batch_id HAVING count(*) = count(DISTINCT doc_id))
 """
 
-STORE_UPSERT = f"""
-SELECT doc_id, batch_id, card_text, embedding, doc_type, service, doc_date, zscore, mean_value
-FROM (({_ACCEPTED_UPDATES}) UNION ALL BY NAME (FROM stored_cards))
+UPDATED_CARDS = f"""
+SELECT * FROM (({_ACCEPTED_UPDATES}) UNION ALL BY NAME (FROM stored_cards))
 QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY batch_id DESC NULLS LAST) = 1
 """
 
+STORE_UPSERT = f"""
+SELECT doc_id, batch_id, card_text, embedding, doc_type, service, doc_date, zscore, mean_value FROM ({UPDATED_CARDS})
+"""
+
 UPSERT_BATCH_REPORT = f"""
 WITH ids AS (
     SELECT batch_id, doc_id, count(*) AS copies,
@@ -98,3 +101,21 @@ SELECT doc_date, row_number() OVER (PARTITION BY doc_date ORDER BY abs(d7_pct) D
 FROM stored_cards WHERE doc_type = 'summary' AND doc_date IS NOT NULL AND d7_pct <> 0 AND NOT isnan(d7_pct)
 QUALIFY place <= 10
 """
+
+STORE_REPAIR = rf"""
+WITH judged AS (
+    SELECT *, string_split(doc_id, '|') AS parts, {_LENGTH} AS norm,
+           try_cast(regexp_extract(parts[5], '^\d{{4}}-\d\d-\d\d') AS DATE) AS id_date,
+           coalesce(len(parts) = 6 AND NOT list_contains(parts, '') AND parts[6] IN ('anomaly', 'summary')
+                    AND year(id_date) > 0 AND norm > 0, false) AS can_mend
+    FROM stored_cards
+)
+SELECT doc_id, 'quarantined' AS outcome, doc_type, {KEY}, doc_date, card_text, embedding FROM judged WHERE NOT can_mend
+UNION ALL
+SELECT doc_id,
+       CASE WHEN abs(norm - 1) <= 0.01 AND service = parts[1] AND metric_name = parts[2] AND environment = parts[3]
+                 AND region = parts[4] AND doc_date = id_date AND doc_type = parts[6] THEN 'sound' ELSE 'repaired' END,
+       parts[6], parts[1], parts[3], parts[4], parts[2], id_date, card_text,
+       CASE WHEN abs(norm - 1) > 0.01 THEN [(x / norm)::FLOAT FOR x IN embedding] ELSE embedding END
+FROM judged WHERE can_mend
+"""

@@ -87,6 +87,8 @@ DAILY_ROLLUPS = StructType(
     + _of(StringType(), "source_csv")
 )
 
+FIRST_DAYS = StructType(_of(StringType(), *KEY) + _of(DateType(), "first_day"))
+
 SUMMARY_METADATA = StructType(
     _of(DoubleType(), "mean_value", "p50", "p95", "max_value", "d1_pct", "d7_pct", "zscore_28d")
     + _of(StringType(), "trend")
@@ -129,6 +131,18 @@ CARD_UPDATES = StructType(_of(LongType(), "batch_id") + CARDS.fields)
 
 REFUSED_BATCHES = StructType(_of(LongType(), "batch_id", "n_rows", "n_repeated_ids"))
 
+KEY_REPORT = StructType(
+    _of(StringType(), *KEY)
+    + _of(LongType(), "n_history")
+    + _of(DoubleType(), "history_mean")
+    + _of(LongType(), "n_anomalies", "n_spikes", "n_anomaly_cards", "n_summary_cards")
+)
+
+FILE_LOG = StructType(
+    _of(StringType(), "path", "file_name", "status")
+    + _of(LongType(), "n_records", "n_samples", "n_anomalies", "n_summaries", "n_stored")
+)
+
 CARD_DELETIONS = StructType(_of(LongType(), "request_id") + _of(StringType(), "doc_id"))
 
 QUESTION_FILTERS = ("doc_type", "environment", "service", "region")

@@ -1,14 +1,15 @@
 """From hits to answers: contexts, prompts, and the decision whether a language model is asked."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.sizing import all_tasks
+from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.text import fill
-from gaugebook.models import LanguageModelLoader
-from gaugebook.search.retrieval import is_searchable, with_card_columns
+from gaugebook.models import LanguageModelLoader, once_per_worker
+from gaugebook.search.retrieval import is_searchable
 from gaugebook.settings import ANSWERS, AnswerSettings
 
 # The formats of a context and of the prompt around it.
@@ -27,15 +28,11 @@ def with_sources(questions: DataFrame, hits: DataFrame, question_id: str = "ques
 
 
 def with_prompts(
-    questions: DataFrame,
-    hits: DataFrame,
-    cards: DataFrame,
-    settings: AnswerSettings = ANSWERS,
-    question_id: str = "question_id",
+    questions: DataFrame, hits: DataFrame, settings: AnswerSettings = ANSWERS, question_id: str = "question_id"
 ) -> DataFrame:
-    """``with_sources``, plus the ``context`` of whole card texts and the ``prompt``; null without hits."""
+    """``with_sources``, plus the ``context`` of the hits' whole ``card_text`` and the ``prompt``; null without hits."""
     return (
-        with_sources(questions, with_card_columns(hits, cards, "card_text"), question_id)
+        with_sources(questions, hits, question_id)
         .withColumn("context", F.array_join("hits.card_text", CARD_SEPARATOR))
         .withColumn("prompt", fill(PROMPT, instruction=F.lit(settings.instruction)))
     )
@@ -62,28 +59,22 @@ def with_route(questions: DataFrame, has_model: Column, settings: AnswerSettings
 def with_replies(prompts: DataFrame, load_model: LanguageModelLoader, settings: AnswerSettings = ANSWERS) -> DataFrame:
     """Add ``answer``, the model's reply to ``prompt``. Null prompts never reach the model.
 
-    Equal prompts in an Arrow batch are asked once. A model call costs far more than its bytes suggest,
-    so the prompts are spread evenly over all cores first.
+    Each distinct prompt is asked once, at once, and the replies are saved, so later actions cost no further calls.
+    A call costs far more than its bytes suggest, so the prompts are spread evenly over all cores.
     """
-    temperature = settings.temperature
+    temperature, load_model = settings.temperature, once_per_worker(prompts.sparkSession, load_model)
 
     @F.arrow_udf("string")
-    def reply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = None
-        for batch in batches:
-            distinct = batch.dictionary_encode()
-            asked, answers = distinct.dictionary.to_pylist(), []
-            if asked:
-                model = load_model() if model is None else model
-                answers = list(model(asked, temperature))
-            if len(answers) != len(asked):
-                raise ValueError("a language model must return one answer for each prompt")
-            yield pa.array(answers, pa.string()).take(distinct.indices)
-
-    spark = prompts.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Marked so that the optimizer never copies the call into a filter and pays for it twice.
-    return prompts.repartition(n_tasks).withColumn("answer", reply.asNondeterministic()("prompt"))
+    def reply(asked: pa.Array) -> pa.Array:
+        answers = list(load_model()(asked.to_pylist(), temperature))
+        if len(answers) != len(asked):
+            raise ValueError("a language model must return one answer for each prompt")
+        return pa.array(answers, pa.string())
+
+    prompts = materialize(prompts.withColumn("prompt_digest", F.sha2("prompt", 256)))
+    distinct = prompts.select("prompt_digest", "prompt").dropna().distinct().repartition(all_tasks(prompts))
+    replies = materialize(distinct.select("prompt_digest", reply("prompt").alias("answer")))
+    return salted_join(prompts, replies, ["prompt_digest"], "left").drop("prompt_digest")
 
 
 def with_answers(

@@ -1,15 +1,16 @@
-"""Metric exports: headered CSV files, read in batch or as a stream."""
+"""Metric exports: headered CSV files, read in batch or as they arrive."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.cluster.files import AnyPath, Location
+from gaugebook.cluster.files import AnyPath, Location, listed_files, literal_path, uniform_path
 from gaugebook.cluster.scratch import materialize
 from gaugebook.cluster.sizing import with_known_size
-from gaugebook.cluster.skew import salted_join, with_positions
+from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.evaluation import with_columns_once
 from gaugebook.schemas import KEY
 from gaugebook.sources.tables import arriving_files
@@ -23,70 +24,84 @@ EXPORT_COLUMNS = {
 OPTIONAL_HEADERS = ("date", "labels", "source_csv")
 REQUIRED_HEADERS = tuple(header for header in EXPORT_COLUMNS if header not in OPTIONAL_HEADERS)
 
-# Options that make Spark's CSV reader and writer follow RFC 4180 and leave white space alone.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Options that make Spark's CSV parser and writer follow RFC 4180 and leave white space alone.
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_CSV_NAMES = "*.{csv,CSV,csv.gz,csv.bz2}"
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# If no field holds a line break, set this to false: looking for headers then reads only each file's first split.
+LINE_BREAKS_SETTING = "spark.gaugebook.quotedLineBreaks"
+
+# Where an encoded name that is too long for one file name goes on in a sub-folder.
+NAME_BREAK = ",/,"
 
-# A quote that never closes, or not within this many bytes, is a stray one and joins no lines.
-_MAX_RECORD_BYTES = 16 * 1024 * 1024
+_CSV_NAMES = "*.{csv,CSV,csv.gz,csv.bz2}"
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# A line that ends inside a quoted field. A quote opens a field only at the field's start.
+_ENDS_IN_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 class CsvExports:
-    """A CSV file, or a folder of them, in which every file has its own header.
+    """CSV files that each have their own header.
 
-    Spark's CSV reader applies one header to all files and cannot split a file once fields may hold
-    line breaks. So the files are read as text, which splits at any size, and the position of each
-    column is joined in from a table of headers. One plan serves any number of layouts.
+    Spark's CSV reader applies one header to all files. So a first, cheap pass over the text notes each file's
+    header, Spark's parser then reads the fields by position, and the positions are joined in from the headers.
+    One plan serves any number of layouts, and files split at any size. Only a file with a line break inside a
+    quoted field needs Spark's ``multiLine`` mode, and so one task, to find its records.
 
     As everywhere in Spark, files whose names start with ``_`` or ``.`` are not seen.
 
     Args:
+        paths: A file, a folder of them, or a list of files.
         encoded_names: Every file is an export stored under a percent-encoded name; report it decoded.
     """
 
-    def __init__(self, spark: SparkSession, path: AnyPath, encoded_names: bool = False):
-        self.name = str(path).rstrip("/").rpartition("/")[2]
+    def __init__(self, spark: SparkSession, paths: AnyPath | list[str], encoded_names: bool = False):
+        self._spark = spark
         self._encoded_names = encoded_names
-        names = _CSV_NAMES if Location(spark, path).is_folder() and not encoded_names else "*"
-        self._text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
-        lines = self._text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place"),
-            F.col("value").alias("record"),
-        )
-        self._records = _without_line_ends(lines)
-        self._files = _profile(self._records)
-        unfinished = with_known_size(self._files.where("has_open_quote").select("file"))
-        if not unfinished.isEmpty():
-            mended = materialize(_join_quoted_lines(salted_join(lines, unfinished, ["file"], "left_semi")))
-            self._records = _without_line_ends(salted_join(lines, unfinished, ["file"], "left_anti").union(mended))
-            self._files = _profile(self._records)
+        self._is_counted = spark.conf.get(LINE_BREAKS_SETTING, "true").lower() != "false"
+        is_list = isinstance(paths, list)
+        self._paths = list(map(literal_path, paths)) if is_list else [str(paths)]
+        names = _name_filter(encoded_names) if not is_list and Location(spark, paths).is_folder() else "*"
+        self._options = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": names}
+
+        self._text = spark.read.options(**self._options).text(self._paths)
+        self._lines = _non_empty_lines(self._text)
+        first_splits = _non_empty_lines(self._text.where(F.col("_metadata.file_block_start") == 0))
+        profile = materialize(_profile(self._lines if self._is_counted else first_splits))
+        self._width, self._first_export_date, multi_line_files = profile.agg(
+            F.coalesce(F.max(F.size(F.split("header_line", ","))), F.lit(1)),
+            F.min(export_date_of(F.col("file"))),
+            # Only the driver can tell a scan which files to open, and it has listed them all already.
+            F.collect_list(F.when(F.col("is_multi_line"), F.col("file"))),
+        ).first()
+        self._files = _with_headers(profile, self._width)
+        self._multi_line_records = None
+        if multi_line_files:
+            self._read_whole(multi_line_files)
 
     def lines(self) -> DataFrame:
         """The records of the files that have all required columns, as text fields bound by name.
 
         Empty and missing fields are null. Where a file has no ``source_csv`` column, that is its name.
         """
-        records = self._with_layouts().where(F.size("layout.positions") > 0).where("record != layout.header_line")
+        lines = self._with_layouts(self._lines).where("line != layout.header_line")
+        # Spark's parser is slow on records with fewer fields than it expects, so narrower files are padded.
+        padded = F.concat("line", F.repeat(F.lit(","), self._width - F.col("layout.width")))
+        parsed = with_columns_once(lines, parsed=F.from_csv(padded, _by_position(self._width), CSV_DIALECT))
+        records = parsed.select("file", "layout", F.array("parsed.*").alias("fields"))
+        if self._multi_line_records is not None:
+            records = records.union(self._with_layouts(self._multi_line_records).select(*records.columns))
         positions = {name: F.get("layout.positions", index) for index, name in enumerate(EXPORT_COLUMNS.values())}
-        split = with_columns_once(records, fields=_split(F.col("record")))
-        picked = with_columns_once(split, **{name: F.get("fields", position) for name, position in positions.items()})
-        values = {name: _value(F.col(name)) for name in positions}
+        values = {name: F.get("fields", position) for name, position in positions.items()}
         values["source_csv"] = F.when(positions["source_csv"] < 0, self._file_name()).otherwise(values["source_csv"])
-        return picked.select(
+        return records.select(
             self._file_name().alias("file_name"),
             export_date_of(F.col("file")).alias("export_date"),
             *(value.alias(name) for name, value in values.items()),
         )
 
     def header_check(self) -> DataFrame:
-        """One row per file: its ``status``, its missing and unknown columns and its number of records."""
-        # A scan skips files of zero bytes, but Spark's file listing still has them.
-        listed = pa.table({"file": pa.array(self._text.inputFiles(), pa.string())})
-        same_spelling = F.regexp_replace("file", "^[^/]*/+", "/")
-        files = self._text.sparkSession.createDataFrame(listed).select(same_spelling.alias("file"))
+        """One row per file: its path and name, ``status``, missing and unknown columns and number of records."""
+        files = self._files if self._is_counted else _with_headers(_profile(self._lines), self._width)
         status = (
             F.when(F.size("headers") == 0, "empty")
             .when(F.size(_missing_headers()) > 0, "missing_columns")
@@ -94,9 +109,11 @@ class CsvExports:
             .otherwise("ok")
         )
         return (
-            files.join(self._files.withColumn("file", same_spelling), "file", "left")
+            listed_files(self._text)
+            .join(files.withColumn("file", uniform_path(F.col("file"))), "file", "left")
             .withColumn("headers", F.coalesce("headers", F.array()))
             .select(
+                _percent_decoded(F.col("uri")).alias("path"),
                 self._file_name().alias("file_name"),
                 status.alias("status"),
                 _missing_headers().alias("missing_columns"),
@@ -105,44 +122,80 @@ class CsvExports:
             )
         )
 
+    def require_columns(self) -> None:
+        """Raise ``ValueError`` if a file has a header that lacks a required column."""
+        if lacking := self._layouts.lacking:
+            raise ValueError(f"{lacking.file} lacks the columns {lacking.missing}")
+
     def first_export_date(self) -> date | None:
         """The earliest export date that the paths of the files name, if they name any."""
-        return self._files.agg(F.min(export_date_of(F.col("file")))).first()[0]
-
-    def _with_layouts(self) -> DataFrame:
-        """Files with the commonest header are left out of the join, which keeps it small or makes it needless."""
-        layouts = self._files.select("file", _layout().alias("layout"))
-        commonest = layouts.groupBy("layout").count().orderBy(F.desc("count"), "layout").take(2)
-        header_line, positions = commonest[0].layout if commonest else ("", [])
-        usual = F.struct(F.lit(header_line).alias("header_line"), F.lit(positions).alias("positions"))
-        if len(commonest) < 2:
-            return self._records.withColumn("layout", usual)
-        others = with_known_size(layouts.where(F.col("layout") != usual))
-        return salted_join(self._records, others, ["file"], "left").withColumn("layout", F.coalesce("layout", usual))
+        return self._first_export_date
+
+    def _read_whole(self, files: Sequence[str]) -> None:
+        """Take these files from Spark's reader instead, with more fields if a header goes on past a line break."""
+        is_chosen = F.col("_metadata.file_path").isin(list(files))
+        reader = self._spark.read.options(**self._options, **CSV_DIALECT, multiLine=True)
+        width = self._width + 1
+        while True:
+            records = materialize(_non_empty_records(reader.csv(self._paths, _by_position(width)).where(is_chosen)))
+            first = F.min("place").alias("place"), F.min_by("fields", "place").alias("fields")
+            firsts = materialize(records.groupBy("file").agg(*first, (F.count("*") - 1).alias("n_whole_records")))
+            if firsts.where(F.size("fields") == width).isEmpty():
+                break
+            width *= 2
+        goes_on = F.col("is_multi_line") & F.col("header_line").rlike(_ENDS_IN_QUOTES)
+        headers = F.when(goes_on, _as_names(F.col("fields"))).otherwise(F.col("headers"))
+        revised = {"headers": headers, "n_records": F.coalesce("n_whole_records", "n_records")}
+        self._files = self._files.join(firsts, "file", "left").withColumns(revised)
+        self._lines = _non_empty_lines(self._text.where(~is_chosen))
+        self._multi_line_records = records.join(firsts, ["file", "place"], "left_anti")
+
+    @cached_property
+    def _layouts(self) -> Row:
+        lacking = F.when(F.size(_missing_headers()) > 0, F.struct("file", _missing_headers().alias("missing")))
+        files = self._files.select(_layout().alias("layout"), lacking.alias("lacking"))
+        return files.agg(
+            F.mode("layout").alias("commonest"),
+            (F.min("layout") != F.max("layout")).alias("differ"),
+            F.min("lacking").alias("lacking"),
+        ).first()
+
+    def _with_layouts(self, rows: DataFrame) -> DataFrame:
+        """The rows of usable files. The commonest layout is not joined, which keeps the join small or spares it."""
+        commonest = self._layouts.commonest or Row(header_line="", width=1, positions=[])
+        usual = F.struct(*(F.lit(value).alias(name) for name, value in commonest.asDict().items()))
+        if self._layouts.differ:
+            others = self._files.select("file", _layout().alias("layout")).where(F.col("layout") != usual)
+            rows, usual = salted_join(rows, with_known_size(others), ["file"], "left"), F.coalesce("layout", usual)
+        return rows.withColumn("layout", usual).where(F.size("layout.positions") > 0)
 
     def _file_name(self) -> Column:
-        name = _percent_decoded(F.substring_index("file", "/", -1))
-        return _percent_decoded(name) if self._encoded_names else name
+        if not self._encoded_names:
+            return _percent_decoded(F.substring_index("file", "/", -1))
+        stored_name = F.substring_index(F.replace("file", F.lit(NAME_BREAK)), "/", -1)
+        return _percent_decoded(_percent_decoded(stored_name))
 
 
-def watch_exports(spark: SparkSession, folder: AnyPath, quoted_line_breaks: bool = True) -> DataFrame:
-    """A stream of the lines of the exports that arrive in a folder, with their ``export_date``.
+def watch_exports(
+    spark: SparkSession, folder: AnyPath, encoded_names: bool = False, max_files: int | None = None
+) -> DataFrame:
+    """A stream of the ``path`` and ``length`` of the CSV files that arrive in a folder, each moved in whole.
 
-    Every file must have the full header in its usual order; any other header stops the stream rather
-    than shifting values between columns. If fields never hold line breaks, turn ``quoted_line_breaks``
-    off, so that Spark can split a large file over many tasks.
+    The stream does not open them. Jobs read each micro-batch's files with ``CsvExports``, so that these are
+    bound by their own headers and split over tasks as in batch.
     """
-    stream = (
-        arriving_files(spark, ", ".join(f"`{header}` string" for header in EXPORT_COLUMNS))
-        .options(enforceSchema=False, multiLine=quoted_line_breaks, pathGlobFilter=_CSV_NAMES, **CSV_DIALECT)
-        .csv(str(folder))
-    )
-    file = F.col("_metadata.file_path")
-    undated = F.raise_error(F.concat(F.lit("no export date in the path "), file))
-    return stream.select(
-        F.coalesce(export_date_of(file), undated).alias("export_date"),
-        *(F.col(header).alias(name) for header, name in EXPORT_COLUMNS.items()),
-    )
+    reader = arriving_files(spark, _FILE_LISTING).option("pathGlobFilter", _name_filter(encoded_names))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(str(folder), "binaryFile").select("path", "length")
+
+
+def empty_exports(spark: SparkSession, folder: AnyPath, encoded_names: bool = False) -> DataFrame:
+    """The ``path`` of a folder's CSV files of zero bytes, which Spark lists but leaves out of scans and streams."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": _name_filter(encoded_names)}
+    files = spark.read.load(str(folder), "binaryFile", **options)
+    scanned = files.select(uniform_path(F.col("_metadata.file_path")).alias("file"))
+    return listed_files(files).join(scanned, "file", "left_anti").select(_percent_decoded(F.col("uri")).alias("path"))
 
 
 def export_date_of(path: Column) -> Column:
@@ -152,65 +205,79 @@ def export_date_of(path: Column) -> Column:
     return F.coalesce(in_folder.try_cast("date"), in_name.try_cast("date"))
 
 
-def _without_line_ends(lines: DataFrame) -> DataFrame:
-    record = F.col("record")
-    trimmed = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return lines.where(~record.isin("", "\r")).withColumn("record", trimmed)
+def _name_filter(encoded_names: bool) -> str:
+    return "*" if encoded_names else _CSV_NAMES
 
 
-def _has_odd_quotes() -> Column:
-    record = F.col("record")
-    return record.contains('"') & (F.regexp_count(record, F.lit('"')) % 2 == 1)
+def _file_and_place() -> list[Column]:
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    return [F.col("_metadata.file_path").alias("file"), place.alias("place")]
 
 
-def _profile(records: DataFrame) -> DataFrame:
-    per_file = records.groupBy("file").agg(
-        F.transform(_split(F.min_by("record", "place")), _unquoted).alias("headers"),
-        F.min_by("record", "place").alias("header_line"),
+def _without_carriage_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _non_empty_lines(text: DataFrame) -> DataFrame:
+    line = F.col("value")
+    return text.where(~line.isin("", "\r")).select(*_file_and_place(), _without_carriage_return(line).alias("line"))
+
+
+def _non_empty_records(scan: DataFrame) -> DataFrame:
+    """Each record's ``fields``. Spark leaves a byte-order mark in the first and the CR of a CRLF in the last."""
+    fields = F.col("fields")
+    unmarked = F.array(F.regexp_replace(scan[0], r"^\uFEFF", ""), *scan.columns[1:])
+    records = scan.select(*_file_and_place(), unmarked.alias("fields"))
+    last = F.nullif(_without_carriage_return(F.try_element_at(fields, F.lit(-1))), F.lit(""))
+    return (
+        with_columns_once(records, filled=_up_to_last_filled(fields))
+        .select("file", "place", F.col("filled").alias("fields"))
+        .where((fields != F.lit([""])) & (fields != F.lit(["\r"])))
+        .withColumn("fields", F.array_append(F.slice(fields, 1, F.greatest(F.size(fields) - 1, F.lit(0))), last))
+    )
+
+
+def _profile(lines: DataFrame) -> DataFrame:
+    """A quoted line break takes one line that opens it and one that closes it; a lone quote is a stray one."""
+    line = F.col("line")
+    has_odd_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    ends_in_quotes = line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+    return lines.groupBy("file").agg(
+        F.min_by("line", "place").alias("header_line"),
         (F.count("*") - 1).alias("n_records"),
-        F.bool_or(_has_odd_quotes()).alias("has_open_quote"),
+        (F.bool_or(ends_in_quotes) & (F.count_if(has_odd_quotes | ends_in_quotes) > 1)).alias("is_multi_line"),
     )
-    return materialize(per_file)
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put records back together that span lines. Lines with an odd number of quotes open and close them."""
-    counted = with_positions(lines, ["file"], ["place"], _has_odd_quotes().cast("int"))
-    span, n_closed_spans = F.floor(F.col("position") / 2), F.floor(F.col("total") / 2)
-    is_quoted = (_has_odd_quotes() | (F.col("position") % 2 == 1)) & (span < n_closed_spans)
-    quoted = counted.where(is_quoted).withColumn("span", span)
-    spans = quoted.groupBy("file", "span").agg((F.sum(F.octet_length("record") + 1) <= _MAX_RECORD_BYTES).alias("fits"))
-    quoted = salted_join(quoted, spans, ["file", "span"])
-    in_order = F.sort_array(F.collect_list(F.struct("place", "record")))
-    joined = (
-        quoted.where("fits")
-        .groupBy("file", "span")
-        .agg(F.min("place").alias("place"), F.array_join(in_order["record"], "\n").alias("record"))
+
+
+def _with_headers(profile: DataFrame, width: int) -> DataFrame:
+    """Add ``headers``. One more field is parsed and then dropped, so that empty names at the end are kept."""
+    parsed = F.from_csv(F.concat("header_line", F.lit(",end")), _by_position(width + 1), CSV_DIALECT)
+    names = _up_to_last_filled(F.col("headers"))
+    return (
+        with_columns_once(profile, parsed=parsed)
+        .withColumn("headers", F.array("parsed.*"))
+        .withColumn("headers", _as_names(F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))))
     )
-    single = counted.where(~is_quoted).select(*lines.columns).union(quoted.where("not fits").select(*lines.columns))
-    return single.union(joined.select(*lines.columns))
 
 
-def _split(record: Column) -> Column:
-    """A record's fields, still in their quotes. Most records have none and take the cheaper way."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def _by_position(width: int) -> str:
+    return ", ".join(f"field_{number} string" for number in range(width))
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _up_to_last_filled(fields: Column) -> Column:
+    counts = F.transform(fields, lambda field, index: F.when(field.isNotNull(), index + 1).otherwise(0))
+    return F.slice(fields, 1, F.array_max(counts))
 
 
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), _unquoted(field))
+def _as_names(fields: Column) -> Column:
+    return F.transform(fields, lambda name: F.coalesce(name, F.lit("")))
 
 
 def _layout() -> Column:
     """A file's header line and the position of each export column in it: -1 if absent, none if unusable."""
     positions = F.array(*(F.array_position("headers", header) - 1 for header in EXPORT_COLUMNS))
     usable = F.when(F.size(_missing_headers()) == 0, positions).otherwise(F.array())
-    return F.struct("header_line", usable.cast("array<int>").alias("positions"))
+    return F.struct("header_line", F.size("headers").alias("width"), usable.cast("array<int>").alias("positions"))
 
 
 def _missing_headers() -> Column:

@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.cluster.files import AnyPath
-from gaugebook.schemas import WINDOW_HISTORY
+from gaugebook.cluster.files import AnyPath, Location, literal_path
+from gaugebook.schemas import KEY, WINDOW_HISTORY
 from gaugebook.sources.versioned import VersionedTable
 
+# The shorter column names that single-machine tools give windows, and the history's names for them.
+SHORT_NAMES = {"date": "win_date", "min": "min_value", "avg": "avg_value", "max": "max_value"}
+
 
 class WindowHistory:
     """A Parquet folder of windows, divided by ``win_date``. A missing folder is an empty history."""
@@ -22,8 +25,13 @@ class WindowHistory:
         return self.table.read(dates)
 
     def dates(self) -> list[date]:
-        """The dates that hold windows, oldest first."""
-        return [date.fromisoformat(name) for name in self.table.partitions()]
+        """The dates that hold windows, oldest first. Rows without any date are an error, not an empty history."""
+        names = self.table.partitions()
+        if not names and self.table.is_plain_parquet():
+            any_file = self.table.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+            if not any_file.schema("win_date date").parquet(self.path).isEmpty():
+                raise ValueError(f"the windows in {self.path} have an unknown layout; convert them with import-history")
+        return [date.fromisoformat(name) for name in names]
 
     def replace_dates(self, windows: DataFrame) -> None:
         """Save windows. Each date among them is replaced whole, and all dates change together."""
@@ -37,6 +45,36 @@ class WindowHistory:
         self.replace_dates(grid.where(F.col("win_date") >= batch_date))
 
 
+class WindowFiles:
+    """A plain folder with one Parquet file of windows per day, whose columns have the ``SHORT_NAMES``.
+
+    The files are read where they lie, and chosen by their names alone. Other files are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: AnyPath):
+        self._spark = spark
+        folder = Location(spark, folder)
+        names = folder.names() if folder.is_folder() else []
+        visible = (name for name in names if name.endswith(".parquet") and not name.startswith(("_", ".")))
+        self._paths = [literal_path(f"{folder}/{name}") for name in visible]
+
+    def exist(self) -> bool:
+        """Whether the folder is of this kind, to judge by its last file."""
+        return bool(self._paths) and "avg" in foreign_session(self._spark).read.parquet(self._paths[-1]).columns
+
+    def latest(self, count: int) -> DataFrame:
+        """The key and ``avg_value`` of the windows in the last files by name."""
+        schema = ", ".join([*(f"{name} string" for name in KEY), "avg double"])
+        return self._spark.read.schema(schema).parquet(*self._paths[-count:]).withColumnsRenamed(SHORT_NAMES)
+
+
+def foreign_session(spark: SparkSession) -> SparkSession:
+    """A session that reads timestamps in nanoseconds, as pandas writes them, without passing that setting on."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return session
+
+
 def latest_before(dates: list[date], batch_date: date | None, count: int) -> list[date]:
     """The last ``count`` of the sorted dates that precede a batch, however far apart they lie.
 

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import Location
 from gaugebook.cluster.scratch import scratch_folder
-from gaugebook.sources.exports import CSV_DIALECT, EXPORT_COLUMNS
+from gaugebook.sources.exports import CSV_DIALECT, EXPORT_COLUMNS, NAME_BREAK
+from gaugebook.sources.history import SHORT_NAMES
+
+_NAME_PART_CHARS = 200
 
 
 def write_exports(lines: DataFrame, *folder_columns: Column) -> Location:
@@ -23,32 +26,52 @@ def write_exports(lines: DataFrame, *folder_columns: Column) -> Location:
     folder = scratch_folder(lines.sparkSession) / "exports"
     fields = [F.col(name).alias(header) for header, name in EXPORT_COLUMNS.items()]
     exports = lines.select(*folder_columns, "export_date", *fields)
-    exports.write.partitionBy(*exports.columns[: -len(fields)]).options(**CSV_DIALECT).csv(str(folder))
+    exports.write.partitionBy(*exports.columns[: -len(fields)]).options(**CSV_DIALECT).csv(str(folder), header=True)
     return folder
 
 
-def write_files(files: DataFrame) -> Location:
+def write_files(files: DataFrame, sub_folder: Column | None = None) -> Location:
     """Write each row's ``csv_text`` as a file of its own, from the executors, and return the folder.
 
-    Names are percent-encoded, so that any ``file_name`` is a legal path and visible to Spark.
+    Names are percent-encoded, and broken over sub-folders if that makes them too long. So any ``file_name``
+    is a legal path and visible to Spark.
     """
     spark = files.sparkSession
     folder = scratch_folder(spark)
     uri = quote(re.sub("^s3[an]:", "s3:", str(folder)), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(uri)
+        file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
-                stored_name = re.sub("^[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=" ()"))
-                with file_system.open_output_stream(f"{path}/{stored_name}", compression=None) as file:
+            for inside, name, text in zip(*batch.columns):
+                path = f"{root}/{inside}/{_stored_name(name.as_py())}"
+                file_system.create_dir(path.rpartition("/")[0])
+                with file_system.open_output_stream(path, compression=None) as file:
                     file.write(text.as_buffer())
             yield batch.select(["file_name"])
 
-    files.select("file_name", "csv_text").mapInArrow(write, "file_name string").count()
+    inside = F.lit("files") if sub_folder is None else sub_folder
+    files.select(inside.alias("inside"), "file_name", "csv_text").mapInArrow(write, "file_name string").count()
+    return folder
+
+
+def write_window_files(history: DataFrame) -> Location:
+    """Write windows as ``WindowFiles``, one ``YYYY-MM-DD.parquet`` for each date, and return the folder."""
+    written, folder = scratch_folder(history.sparkSession) / "windows", scratch_folder(history.sparkSession)
+    renamed = history.withColumnsRenamed({name: short_name for short_name, name in SHORT_NAMES.items()})
+    by_day = renamed.withColumn("day", F.col("date")).repartition("day").write.partitionBy("day")
+    by_day.option("maxRecordsPerFile", 0).parquet(str(written))
+    for day in (name for name in written.names() if name.startswith("day=")):
+        [file] = (name for name in (written / day).names() if name.endswith(".parquet"))
+        (written / day / file).move_to(folder / f"{day.removeprefix('day=')}.parquet")
     return folder
 
 
+def _stored_name(name: str) -> str:
+    encoded = re.sub("^[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=" ()"))
+    return NAME_BREAK.join(encoded[at : at + _NAME_PART_CHARS] for at in range(0, len(encoded), _NAME_PART_CHARS))
+
+
 class Deliveries:
     """Files that reach an inbox in several deliveries, each moved in at once."""
 
@@ -72,6 +95,12 @@ class Deliveries:
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
         return cls(waiting, scratch_folder(rows.sparkSession))
 
+    @classmethod
+    def of_files(cls, files: DataFrame, count: int) -> "Deliveries":
+        """Whole one-off CSV files in no particular order, under encoded names."""
+        delivery = F.concat(F.lit("delivery="), F.pmod(F.xxhash64("file_name"), F.lit(count)))
+        return cls(write_files(files, delivery), scratch_folder(files.sparkSession))
+
     def __iter__(self) -> Iterator[Location]:
         """Move the next delivery into the inbox and yield its folder."""
         names = [name for name in self._waiting.names() if name.startswith("delivery=")]

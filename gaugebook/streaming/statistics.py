@@ -2,10 +2,11 @@
 
 Exact percentiles cannot be merged from partial results, so the samples have to be kept. They are kept
 in a table divided by day rather than in Spark's state store, which would gather each window in one
-task and never let go of it. A micro-batch reads back only the days it touches, and applies the batch
+task and never let go of it. Each step reads back only the days it touches, and applies the batch
 operators to them, hot groups included.
 """
 
+from bisect import bisect_left
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,17 +18,26 @@ from gaugebook.cluster.sizing import with_known_size
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.times import utc_day
 from gaugebook.jobs.ingest import checked_rules
-from gaugebook.operators.rollups import daily_rollups, daily_summaries
+from gaugebook.operators.rollups import daily_rollups, daily_summaries, rows_looked_back
 from gaugebook.operators.rules import SINGLE_WINDOW_FLAGS, any_flag, assess_windows
 from gaugebook.operators.samples import clean_samples
 from gaugebook.operators.windows import window_start, window_stats
-from gaugebook.schemas import CLEAN_SAMPLES, DAILY_ROLLUPS, DAILY_SUMMARIES, KEY, SERIES, WINDOW_ALERTS, WINDOW_STATS
+from gaugebook.schemas import (
+    CLEAN_SAMPLES,
+    DAILY_ROLLUPS,
+    DAILY_SUMMARIES,
+    FIRST_DAYS,
+    KEY,
+    SERIES,
+    WINDOW_ALERTS,
+    WINDOW_STATS,
+)
 from gaugebook.settings import HOURLY, MetricSettings
 from gaugebook.sources.versioned import VersionedTable
-from gaugebook.streaming.job import MicroBatchJob
+from gaugebook.streaming.job import ExportJob, Step
 
 
-class _SampleJob(MicroBatchJob):
+class _SampleJob(ExportJob):
     """A job that keeps the valid samples of its stream of export lines."""
 
     def __init__(self, spark: SparkSession, folder: AnyPath, settings: MetricSettings):
@@ -35,9 +45,9 @@ class _SampleJob(MicroBatchJob):
         self.settings = settings
         self.samples = VersionedTable(spark, self.folder / "samples", CLEAN_SAMPLES, F.col("sample_day"))
 
-    def _receive(self, lines: DataFrame, batch_id: int, period: Column) -> DataFrame:
+    def _receive(self, lines: DataFrame, step: Step, period: Column) -> DataFrame:
         """Keep the new samples, and return them with the earlier ones of the same series and period."""
-        appended = self.samples.append(clean_samples(lines), batch_id)
+        appended = self.samples.append(clean_samples(lines), step.id)
         if appended.earlier is None:
             return appended.rows
         touched = with_known_size(appended.rows.select(*SERIES, period.alias("period")).distinct())
@@ -52,8 +62,8 @@ class WindowStatsTable(_SampleJob):
         super().__init__(spark, folder, settings)
         self.windows = VersionedTable(spark, self.folder / "windows", WINDOW_STATS, utc_day("win_start"))
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        samples = self._receive(rows, batch_id, window_start(self.settings))
+    def process_lines(self, lines: DataFrame, step: Step) -> None:
+        samples = self._receive(lines, step, window_start(self.settings))
         self.windows.upsert(window_stats(samples, self.settings), [*SERIES, "win_start"])
 
 
@@ -67,14 +77,39 @@ class DailySummaryTable(_SampleJob):
         super().__init__(spark, folder, settings)
         self.rollups = VersionedTable(spark, self.folder / "rollups", DAILY_ROLLUPS, F.col("sample_day"))
         self.summaries = VersionedTable(spark, self.folder / "summaries", DAILY_SUMMARIES, F.col("sample_day"))
+        self.first_days = VersionedTable(spark, self.folder / "first_days", FIRST_DAYS, F.lit("all"))
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        samples = self._receive(rows, batch_id, F.col("sample_day"))
+    def process_lines(self, lines: DataFrame, step: Step) -> None:
+        samples = self._receive(lines, step, F.col("sample_day"))
         revised = self.rollups.upsert(daily_rollups(samples), [*SERIES, "sample_day"])
-        changed_keys = materialize(revised.groupBy(*KEY).agg(F.min("sample_day").alias("changed_from")))
-        summaries = daily_summaries(salted_join(self.rollups.read(), changed_keys, KEY, "left_semi"), self.settings)
-        changed = summaries.join(changed_keys, list(KEY)).where(F.col("sample_day") >= F.col("changed_from"))
-        self.summaries.upsert(changed, [*KEY, "sample_day"])
+        changed_from = F.col("changed_from")
+        changes = revised.groupBy(*KEY).agg(F.min("sample_day").alias("changed_from"))
+        changes = materialize(changes.join(self.first_days.read(), list(KEY), "left"))
+        starts_earlier = F.col("first_day").isNull() | (changed_from < F.col("first_day"))
+        self.first_days.upsert(changes.where(starts_earlier).withColumn("first_day", changed_from), KEY)
+        summaries = daily_summaries(self._rollups_behind(changes), self.settings).join(changes, list(KEY))
+        self.summaries.upsert(summaries.where(F.col("sample_day") >= changed_from), [*KEY, "sample_day"])
+
+    def _rollups_behind(self, changes: DataFrame) -> DataFrame:
+        """The changed keys' rollups, from as many rows before their change on as a summary looks back.
+
+        For a key that reports daily, that many days are enough. Older days are read only for keys with gaps.
+        """
+        days, look_back = self.rollups.partitions(), rows_looked_back(self.settings)
+
+        def place_of_first(keys: DataFrame, column: str) -> int:
+            (day,) = keys.agg(F.min(column).cast("string")).first()
+            return len(days) if day is None else bisect_left(days, day)
+
+        start = max(place_of_first(changes, "changed_from") - look_back, 0)
+        recent = salted_join(self.rollups.read(days[start:]), changes, KEY)
+        if start == 0:
+            return recent
+        n_before = F.count_if(F.col("sample_day") < F.col("changed_from")).alias("n_before")
+        counted = recent.where(F.col("first_day") < days[start]).groupBy(*changes.columns).agg(n_before)
+        with_gaps = materialize(counted.where(F.col("n_before") < look_back).drop("n_before"))
+        older = self.rollups.read(days[place_of_first(with_gaps, "first_day") : start])
+        return recent.unionByName(salted_join(older, with_gaps, KEY))
 
 
 class WindowAlerts(_SampleJob):
@@ -82,8 +117,8 @@ class WindowAlerts(_SampleJob):
 
     Lines must arrive in ``export_date`` order. A sample counts if it is exported at most
     ``lateness_days`` after its own day. So once a later export shows up, that day's windows are closed:
-    they are assessed on all their samples, once. Export dates drive this rather than a watermark on the
-    samples' times, which one sender with a wrong clock could push past everyone else's data.
+    they are assessed on all their samples, once, and the samples are let go. Export dates drive this rather than
+    a watermark on the samples' times, which one sender with a wrong clock could push past everyone else's data.
     """
 
     def __init__(
@@ -102,11 +137,10 @@ class WindowAlerts(_SampleJob):
         self.rules = checked_rules(spark, rules)
         self.lateness_days = lateness_days
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        in_time = clean_samples(rows).where(F.datediff("export_date", "sample_day") <= self.lateness_days)
-        (newest_export,) = self.samples.append(in_time, batch_id).rows.agg(F.max("export_date")).first()
-        if newest_export is not None:
-            self.close_days(before=newest_export - timedelta(days=self.lateness_days))
+    def process_lines(self, lines: DataFrame, step: Step) -> None:
+        in_time = clean_samples(lines).where(F.datediff("export_date", "sample_day") <= self.lateness_days)
+        self.samples.append(in_time, step.id)
+        self.close_days(before=step.newest_export - timedelta(days=self.lateness_days))
 
     def close_days(self, before: date | None = None) -> None:
         """Assess the open days before a date. Call it without one when the input has ended."""
@@ -116,3 +150,4 @@ class WindowAlerts(_SampleJob):
             windows = window_stats(self.samples.read(days), self.settings)
             assessed = assess_windows(windows, self.baseline, self.rules, self.settings)
             self.alerts.replace(assessed.where(any_flag(SINGLE_WINDOW_FLAGS)), days)
+        self.samples.retire(self.alerts.partitions())

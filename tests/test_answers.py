@@ -1,8 +1,13 @@
 """The questions, cards and model replies here are made up for the tests."""
 
+import json
+import uuid
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.jobs import answering
 from gaugebook.jobs.answering import answer_questions
 from gaugebook.models import QuoteBestCard
 from gaugebook.plans import answers, answers_sql, cards_sql
@@ -10,7 +15,7 @@ from gaugebook.schemas import CARDS, USER_QUESTIONS
 from gaugebook.search.answers import with_grounding
 from gaugebook.settings import ANSWERS
 from gaugebook.sources.store import CardStore
-from tests.builders import card, column, passes_filters, question, records, stored, table
+from tests.builders import brute_force_hits, card, column, question, records, stored, table, with_default_vectors
 from tests.comparison import assert_same_rows, run_sql
 
 QUESTIONS = [
@@ -58,6 +63,25 @@ def test_the_model_is_not_even_loaded_unless_an_answer_is_due(spark, tmp_path):
     assert column(found, "route", "question_id") == ["no_hits", "off", "no_hits"]
 
 
+def test_each_distinct_prompt_is_asked_once_however_often_the_result_is_read(spark, store_path):
+    def never_the_same():
+        return lambda prompts, temperature: [uuid.uuid4().hex for _ in prompts]
+
+    asked = table(spark, USER_QUESTIONS, [question(n, question=f"question {n % 2}") for n in range(40)]).repartition(4)
+    found = answer_questions(asked, store_path, never_the_same)
+    assert len({*column(found, "answer"), *column(found, "answer")}) == 2
+
+
+def test_sources_come_with_metadata_and_are_fetched_from_their_own_days(spark, tmp_path):
+    near, far = "a|m|e|r|2026-03-09|summary", "a|m|e|r|2026-03-10|summary"
+    CardStore(spark, tmp_path).write(table(spark, CARDS, [card(near, p95=7.0), card(far, (0.0, 1.0))]))
+    with patch.object(answering, "result_pages", wraps=answering.result_pages) as fetch:
+        [found] = records(answer_questions(table(spark, USER_QUESTIONS, [question(1, top_k=1)]), tmp_path, None))
+    [source], [file_read] = found["sources"], fetch.call_args.args[1].inputFiles()
+    assert (source["card_text"], json.loads(source["metadata_json"])) == (f"text of {near}", {"p95": 7})
+    assert "2026-03-09" in file_read
+
+
 def test_any_condition_on_the_metadata_can_narrow_the_search(spark, store_path):
     bare = table(spark, USER_QUESTIONS, QUESTIONS[:1]).select("question_id", "question", "embedding")
     [found] = records(answer_questions(bare, store_path, None, where="abs(zscore) > 3 OR doc_id IN ('last')"))
@@ -91,13 +115,13 @@ def test_answers_to_the_saved_searches(spark, data_dir):
     assert all(found["answer"].to_pylist())
 
 
-def test_answers_after_a_fresh_ingest_cite_its_cards_under_the_filters(spark, data_dir):
-    cards = {row["doc_id"]: row for row in run_sql(cards_sql.CARD_METADATA, data_dir).to_pylist()}
-    asked = {row["question_id"]: row for row in stored(data_dir, "user_questions") if (row["question"] or "").strip()}
+def test_answers_after_a_fresh_ingest_cite_the_nearest_of_its_cards_under_the_filters(spark, data_dir):
+    cards = with_default_vectors(run_sql(cards_sql.BATCH_CARDS, data_dir).to_pylist(), "card_text")
+    with_words = [row for row in stored(data_dir, "user_questions") if (row["question"] or "").strip()]
+    asked = {row["question_id"]: row for row in with_default_vectors(with_words, "question")}
     found = records(answers.ingest_then_answer(spark, data_dir))
     assert sorted(row["question_id"] for row in found) == sorted(asked)
     for row in found:
         own = asked[row["question_id"]]
-        passing = {doc_id for doc_id, candidate in cards.items() if passes_filters(own, candidate)}
-        assert set(row["source_ids"]) <= passing and row["n_hits"] == min(len(passing), own["top_k"] or 6)
-        assert bool(row["answer"]) == (own["use_llm"] is not False)
+        assert row["source_ids"] == [doc_id for _, doc_id in brute_force_hits(own, cards)]
+        assert row["n_hits"] == len(row["source_ids"]) and bool(row["answer"]) == (own["use_llm"] is not False)

@@ -15,7 +15,7 @@ def test_ingest_then_ask(spark, tmp_path, capsys):
     export.write_text(csv_text([sample(0.3, 400), sample(0, 7, metric_name="queue_depth")]))
     rules.write_text(json.dumps(rule(300)))
     printed = run(capsys, "ingest", export, *store, "--rules", rules, "--window-minutes", 15)
-    assert printed == "stored 1 anomaly cards and 2 summary cards\n"
+    assert printed == "1 events; stored 1 anomaly cards and 2 summary cards\n"
 
     model = ("--language-model", "gaugebook.models:QuoteBestCard")
     printed = run(capsys, "ask", "How deep was the queue?", *store, *model, "--top-k", 1)
@@ -28,5 +28,19 @@ def test_ingest_then_ask(spark, tmp_path, capsys):
     assert column(spark.read.parquet(str(tmp_path / "answers")), "n_hits") == [3]
 
 
+def test_watch_index_ask_delete_and_repair(spark, tmp_path, capsys):
+    store = ("--store", tmp_path / "store")
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "upload.csv").write_text(csv_text([sample(0, 1), sample(0, 7, metric_name="queue_depth")]))
+    run(capsys, "index", *store)
+    run(capsys, "watch-folder", tmp_path / "inbox", *store, "--state", tmp_path / "state")
+    (tmp_path / "ids.txt").write_text(f"shop|latency_ms|prod|north|{DAY}|summary\n")
+    assert run(capsys, "delete", tmp_path / "ids.txt", *store) == ""
+    printed = run(capsys, "ask", "How slow was it?", *store, "--use-index")
+    assert f"1. SUMMARY — shop queue_depth — {DAY}" in printed and '"mean_value":7.0' in printed
+    assert "latency_ms" not in printed
+    assert run(capsys, "repair", tmp_path / "new", tmp_path / "bad", *store) == "kept 1 cards and quarantined 0\n"
+
+
 def test_a_named_query_is_shown(spark, data_dir, capsys):
     assert "n_cards" in run(capsys, "query", "store_inventory", data_dir)

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from gaugebook.jobs.history_import import import_windows
-from gaugebook.jobs.ingest import IngestReport, ingest_export, ingest_folder
+from gaugebook.jobs.ingest import IngestReport, ingest_export, ingest_folder, key_report
 from gaugebook.models import HashedWords
 from gaugebook.plans import cards, cards_sql, exports
 from gaugebook.schemas import SLO_RULES, WINDOW_HISTORY
@@ -21,7 +21,7 @@ def test_a_day_with_one_spike_gives_one_anomaly_and_one_summary(spark, tmp_path)
     objectives, stores = table(spark, SLO_RULES, [rule(50)]), []
     for _ in range(2):
         report = ingest_export(spark, tmp_path / "day.csv", tmp_path / "store", rules=objectives)
-        assert report == IngestReport(n_anomalies=1, n_summaries=1)
+        assert report == IngestReport(n_anomalies=1, n_summaries=1, n_events=1)
         stores.append(records(CardStore(spark, tmp_path / "store").read(), "doc_type"))
     assert stores[0] == stores[1]
     anomaly, summary = stores[0]
@@ -73,7 +73,7 @@ def test_a_folder_equals_its_files_ingested_one_by_one(spark, tmp_path):
         ingest_export(spark, folder / name, tmp_path / "one by one")
     report, without_data = ingest_folder(spark, folder, tmp_path / "together")
     assert_same_rows(CardStore(spark, tmp_path / "together").read(), CardStore(spark, tmp_path / "one by one").read())
-    assert report == IngestReport(n_anomalies=2, n_summaries=2)
+    assert report == IngestReport(n_anomalies=2, n_summaries=2, n_events=2)
     assert column(without_data, "status", "file_name") == ["empty", "missing_columns"]
 
 
@@ -92,11 +92,37 @@ def test_windows_are_not_saved_under_a_guessed_date(spark, tmp_path):
     assert WindowHistory(spark, tmp_path / "history").read().count() == 24
 
 
-def test_windows_saved_with_pandas_can_be_imported(spark, tmp_path):
-    (tmp_path / "old").mkdir()
-    for offset in (-2, -1):
-        window = pd.DataFrame([saved_window(offset, 5.0)]).rename(columns={"avg_value": "avg", "win_date": "date"})
+def test_a_late_or_misdated_sample_does_not_cost_an_undated_export_its_history(spark, tmp_path):
+    history = WindowHistory(spark, tmp_path / "history")
+    history.replace_dates(table(spark, WINDOW_HISTORY, [saved_window(-1, 9.0), saved_window(-1, 11.0)]))
+    strays = [sample(-0.02, 10), sample(-24 * 20_000, 1, service="wrong clock")]
+    (tmp_path / "metrics.csv").write_text(csv_text([*every(1, [10, 500]), sample(1, 500, labels="b"), *strays]))
+    report = ingest_export(spark, tmp_path / "metrics.csv", tmp_path / "store", history.path)
+    assert report == IngestReport(n_anomalies=1, n_summaries=3, n_events=2)
+
+
+def save_with_pandas(folder, averages_by_day: dict[int, float]):
+    folder.mkdir()
+    for offset, average in averages_by_day.items():
+        window = pd.DataFrame([saved_window(offset, average)]).rename(columns={"avg_value": "avg", "win_date": "date"})
         in_nanoseconds = window.astype({name: "datetime64[ns, UTC]" for name in ("win_start", "win_end")})
-        in_nanoseconds.to_parquet(tmp_path / "old" / f"{day(offset)}.parquet")
+        in_nanoseconds.to_parquet(folder / f"{day(offset)}.parquet")
+
+
+def test_windows_saved_with_pandas_can_be_imported(spark, tmp_path):
+    save_with_pandas(tmp_path / "old", {-2: 5.0, -1: 5.0})
+    with pytest.raises(ValueError, match="import-history"):
+        WindowHistory(spark, tmp_path / "old").dates()
     imported = import_windows(spark, tmp_path / "old", tmp_path / "history").read()
     assert_same_rows(imported, table(spark, WINDOW_HISTORY, [saved_window(-2, 5.0), saved_window(-1, 5.0)]))
+
+
+def test_the_last_28_daily_window_files_serve_as_history_where_they_lie(spark, tmp_path):
+    save_with_pandas(tmp_path / "old", {-27: 1e6, **{offset: 9.0 + 2 * (offset % 2) for offset in range(-26, 2)}})
+    (tmp_path / "old" / "notes.txt").write_text("not windows")
+    export = tmp_path / f"{DAY}.csv"
+    export.write_text(csv_text([*every(1, [10, 500]), sample(0, 500, service="unknown")]))
+    ingest_export(spark, export, tmp_path / "store", tmp_path / "old", key_report_path=tmp_path / "keys")
+    found = [tuple(row.values())[4:] for row in records(key_report(spark, tmp_path / "keys").read(), "service")]
+    assert found == [(28, 10, 1, 1, 1, 1), (0, None, 0, 0, 0, 1)]
+    assert len(list((tmp_path / "old").iterdir())) == 30

@@ -1,11 +1,17 @@
 """Properties of the physical plans that matter at scale and that small results cannot show."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gaugebook.cli import named_queries
-from tests.sessions import physical_plan
+from gaugebook.schemas import SAVED_SEARCHES, USER_QUESTIONS
+from gaugebook.search.retrieval import question_hits, saved_search_hits
+from gaugebook.sources.tables import read_table
+from tests.builders import day, question, table
+from tests.sessions import as_if_large, configured, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -27,13 +33,50 @@ def test_cleaning_parses_each_field_once_and_filters_in_the_scan(plan_of):
     assert "Not(EqualTo(service,))" in plan and "sample_date" not in columns_read(plan)
 
 
-@pytest.mark.parametrize(("name", "expected"), [("window_stats", 1), ("window_grid", 2), ("daily_summaries", 2)])
+@pytest.mark.parametrize(("name", "expected"), [("window_stats", 1), ("daily_summaries", 2)])
 def test_samples_are_combined_before_their_only_shuffle(plan_of, name, expected):
     plan = plan_of(name)
     assert n_shuffles(plan) == expected and "partial_avg" in plan
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_the_grid_shuffles_its_windows_twice_and_beyond_that_only_long_gaps(spark, data_dir):
+    grid = named_queries()["window_grid"](spark, data_dir)
+    grid.toArrow()
+    executed = physical_plan(grid).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1 and len(re.findall(r"- Exchange", executed)) <= 3
+
+
+@pytest.mark.parametrize("name", ["slo_breaches", "card_metadata", "repeated_samples"])
+def test_large_tables_of_samples_are_parsed_once(spark, plan_of, name):
+    saved, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        saved.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with configured(spark, as_if_large(group_rows=5000)), patch.object(DataFrameWriter, "parquet", note_and_write):
+        last = plan_of(name)
+    assert ["sample_time" in columns_read(plan) for plan in (*saved, last)].count(True) == 1
+    assert len(re.findall("ReadSchema: .*sample_time", "".join(saved))) == 1
+
+
+def test_search_filters_reach_the_scan_of_the_store(spark, data_dir, both_routes):
+    def pushed(hits) -> str:
+        return "".join(re.findall("PushedFilters: .*", physical_plan(hits)))
+
+    cards = read_table(spark, data_dir, "stored_cards")
+    few = [question(1, doc_type="anomaly", environment="prod"), question(2, region="north")]
+    filters = pushed(question_hits(table(spark, USER_QUESTIONS, few), cards))
+    assert all(f"EqualTo({wanted})" in filters for wanted in ("doc_type,anomaly", "environment,prod", "region,north"))
+    many = [question(n, environment="prod", service=f"s{n}") for n in range(100)]
+    filters = pushed(question_hits(table(spark, USER_QUESTIONS, many), cards))
+    assert "EqualTo(environment,prod)" in filters and "In(service" in filters
+    ranges = [{"search_id": n, "embedding": [1.0], "date_from": day(n), "date_to": day(n + 1)} for n in range(50)]
+    filters = pushed(saved_search_hits(table(spark, SAVED_SEARCHES, ranges), cards, 10))
+    assert f"GreaterThanOrEqual(doc_date,{day(0)})" in filters and f"LessThanOrEqual(doc_date,{day(50)})" in filters
+
+
 @pytest.mark.parametrize("name", ["level_shifts", "top_anomalies", "summary_cards", "filtered_knn_join"])
 def test_ranked_groups_are_trimmed_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))

@@ -1,15 +1,19 @@
 """The cells of the index, and the accuracy of searching it against brute force."""
 
+import json
 import math
+import re
 
 import numpy as np
 import pytest
 
-from gaugebook.plans import search
+from gaugebook.jobs.answering import answer_questions
+from gaugebook.plans import answers, search
 from gaugebook.plans.search_sql import LIVE_CARDS
-from gaugebook.schemas import CARDS, USER_QUESTIONS
+from gaugebook.schemas import CARD_DELETIONS, CARDS, USER_QUESTIONS
 from gaugebook.settings import SearchSettings
 from gaugebook.sources.index import VectorIndex
+from gaugebook.sources.store import CardStore
 from tests.builders import (
     brute_force_hits,
     card,
@@ -22,6 +26,8 @@ from tests.builders import (
     table,
 )
 from tests.comparison import run_sql
+from tests.sessions import physical_plan
+from tests.stops import Stopped, stop_before_publishing
 
 
 def recall(hits, questions, cards, question_id="question_id") -> float:
@@ -114,6 +120,53 @@ def test_an_index_can_start_empty_and_hold_a_single_vector(spark, tmp_path):
     assert hits_by_question(index.search(asked)) == {1: [(0, "b"), (4, "a")]}
 
 
+def test_an_index_that_needs_too_many_cells_is_refused(spark, cards, tmp_path):
+    with pytest.raises(ValueError, match="need 25 cells"):
+        VectorIndex(spark, tmp_path, SearchSettings(max_cells=24)).write(table(spark, CARDS, cards))
+
+
+def test_cells_that_no_question_probes_are_filtered_out_in_the_scan(spark, index, questions):
+    plan = physical_plan(index.search(table(spark, USER_QUESTIONS, questions[:1])))
+    [pushed] = re.findall("PushedFilters: .*cell_id.*", plan)
+    assert 0 < pushed.count("EqualTo(cell_id,") < 22
+
+
+def test_a_store_keeps_its_index_in_step_even_across_a_stop(spark, tmp_path):
+    def sources(**options) -> list[str]:
+        asked = table(spark, USER_QUESTIONS, [question(1)])
+        return answer_questions(asked, tmp_path, None, use_index=True, **options).first().source_ids
+
+    first, second, third = (f"a|m|e|r|2026-03-0{n}|summary" for n in (1, 2, 3))
+    CardStore(spark, tmp_path).write(table(spark, CARDS, [card(first), card(second, (0.0, 1.0), p95=1.0)]))
+    with pytest.raises(ValueError, match="no index"):
+        sources()
+    CardStore(spark, tmp_path).create_index()
+    with stop_before_publishing("entries"), pytest.raises(Stopped):
+        CardStore(spark, tmp_path).write(table(spark, CARDS, [card(first, (-1.0, 0.0)), card(third)]))
+    assert sources() == [third, second, first]
+
+    store = CardStore(spark, tmp_path)
+    store.delete(table(spark, CARD_DELETIONS, [{"doc_id": third}]))
+    indexed, live = (rows.select("doc_id", "embedding") for rows in (store.index.entries.read(), store.read()))
+    assert records(indexed, "doc_id") == records(live, "doc_id")
+    assert sources(where="p95 IS NULL") == [first]
+
+
+def test_indexed_answers_cite_live_cards_as_they_now_are(spark, data_dir, stored_questions):
+    live = {row["doc_id"]: row for row in run_sql(LIVE_CARDS, data_dir).to_pylist()}
+    found = answers.indexed_answers(spark, data_dir)
+    assert recall(found.where("hit_rank > 0"), stored_questions, list(live.values())) >= 0.9
+    wants_answer = {row["question_id"]: row["use_llm"] is not False for row in stored_questions}
+    rows = records(found)
+    assert {row["question_id"] for row in rows} == set(wants_answer)
+    for row in rows:
+        route = "off" if not wants_answer[row["question_id"]] else "generated" if row["hit_rank"] else "no_hits"
+        assert row["route"] == route and bool(row["answer"]) == (route != "off")
+        cited = live.get(row["doc_id"], {})
+        assert row["card_text"] == cited.get("card_text")
+        assert json.loads(row["metadata_json"] or "{}").get("service") == cited.get("service")
+
+
 def test_cells_of_the_stored_cards(spark, data_dir):
     assert_settled_cells(search.vector_index_cells(spark, data_dir), stored(data_dir, "stored_cards"))
 
