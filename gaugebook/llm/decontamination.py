@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.scratch import materialize
 from gaugebook.cluster.sizing import MEGABYTE, Limit
 from gaugebook.cluster.skew import salted_join
+from gaugebook.functions.names import unused_name
 from gaugebook.llm.arrays import owners, ranges
-from gaugebook.llm.columns import text_function, unused_name, with_fields
+from gaugebook.llm.columns import text_function, with_fields
 from gaugebook.llm.words import LOWER_CASE_ALPHANUMERIC, SPANS, WindowHashes, Words
 
 # Benchmark text per broadcast, whose index is about five times as large. A larger benchmark takes more scans.

@@ -60,8 +60,8 @@ def weighted_fingerprints(
 def likeness(left: Column, right: Column) -> Column:
     """The share of samples in which two fingerprints agree, which estimates the generalised Jaccard similarity."""
     starts = F.sequence(F.lit(1), F.length(left), F.lit(SAMPLE_DIGITS))
-    agreeing = F.filter(starts, lambda at: F.substring(left, at, SAMPLE_DIGITS) == F.substring(right, at, SAMPLE_DIGITS))
-    return F.when(right.isNotNull(), F.array_size(agreeing) / F.array_size(starts))
+    equal = F.filter(starts, lambda at: F.substring(left, at, SAMPLE_DIGITS) == F.substring(right, at, SAMPLE_DIGITS))
+    return F.when(right.isNotNull(), F.array_size(equal) / F.array_size(starts))
 
 
 def _term_counts(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
 from gaugebook.cluster.skew import salted_join, with_positions
-from gaugebook.llm.columns import unused_name
+from gaugebook.functions.names import unused_name
 
 
 def word_count(text: Column) -> Column:

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.scratch import materialize
 from gaugebook.cluster.sizing import Limit
 from gaugebook.cluster.skew import salted_join
+from gaugebook.functions.names import unused_name
 from gaugebook.llm.arrays import owners, ranges
-from gaugebook.llm.columns import text_function, unused_name
+from gaugebook.llm.columns import text_function
 from gaugebook.llm.words import LOWER_CASE, Words
-from gaugebook.search.components import connected_components
+from gaugebook.search.components import connected_components, merged_roots
 
 # Fingerprints on either side of one comparison. A more crowded anchor is cut into tiles for many tasks.
 TILE_ROWS = Limit("spark.gaugebook.anchorTileRows", 1024)
@@ -185,13 +186,6 @@ def _forest(residents: np.ndarray, visitors: np.ndarray, max_distance: int) -> n
     """Two rows: the tile's linked fingerprints, and the least one that each is connected to within the tile."""
     members = np.union1d(residents, visitors)
     near = np.bitwise_count((residents[:, None] ^ members).view(np.uint64)) <= max_distance
-    resident, right = np.nonzero(near)
-    left = np.searchsorted(members, residents)[resident]
-    root = np.arange(len(members))
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root != root[root]).any():
-            root = root[root]
-        left, right = root[left], root[right]
+    resident, member = np.nonzero(near)
+    root = merged_roots(np.arange(len(members)), np.searchsorted(members, residents)[resident], member)
     return np.stack([members, members[root]])[:, members != members[root]]

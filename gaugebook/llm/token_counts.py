@@ -23,6 +23,7 @@ from gaugebook.llm.columns import text_function, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1000})*\s+(?!\S)|\s+"""
 
 Rule = Literal["first", "last", "most"]
+Intervals = tuple[np.ndarray, np.ndarray]
 
 _COUNTS = "n_tokens long, part_tokens array<long>, n_between long, n_crossing long"
 
@@ -77,10 +78,9 @@ def with_token_counts(
     return with_fields(docs, text_function(count, _COUNTS)(F.concat_ws(separator, valid), lengths))
 
 
-Intervals = tuple[np.ndarray, np.ndarray]
-
-
-def _token_spans(texts: pa.Array, tokenizer: tiktoken.Encoding, token_bytes: np.ndarray) -> tuple[np.ndarray, Intervals]:
+def _token_spans(
+    texts: pa.Array, tokenizer: tiktoken.Encoding, token_bytes: np.ndarray
+) -> tuple[np.ndarray, Intervals]:
     """Each text's number of tokens, and the characters that each token touches, counted through all texts."""
     encoded = [np.array(tokenizer.encode_ordinary(text), np.int64) for text in texts.to_pylist()]
     byte_bounds = offsets(token_bytes[np.concatenate(encoded)])

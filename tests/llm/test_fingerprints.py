@@ -19,8 +19,8 @@ COUNTS = [([1, 20, 3], [20, 1, 3]), ([1] * 10 + [0] * 5, [0] * 5 + [1] * 10), ([
     ("weight", "expected_weight"), [(damped_count, lambda n: n and 1 + math.log(n)), (lambda count: count, float)]
 )
 def test_samples_agree_at_the_rate_of_the_generalised_jaccard_similarity(spark, weight, expected_weight):
-    trials = [(trial, pair) for pair in COUNTS for trial in range(600)]
-    texts = [" ".join(f"t{trial}-{term} " * n for term, n in enumerate(side)) for trial, pair in trials for side in pair]
+    sides = [(trial, side) for pair in COUNTS for trial in range(600) for side in pair]
+    texts = [" ".join(f"t{trial}-{term} " * n for term, n in enumerate(side)) for trial, side in sides]
     found = weighted_fingerprints(documents(spark, enumerate(texts)), n_samples=8, weight=weight)
     samples = np.array([re.findall("....", fingerprint) for fingerprint in column(found, "fingerprint", "doc_id")])
     rates = (samples[::2] == samples[1::2]).reshape(len(COUNTS), -1).mean(axis=1)

@@ -11,7 +11,15 @@ import pytest
 
 from gaugebook.llm import queries
 from gaugebook.llm.markov import fit_markov_model
-from gaugebook.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, fit_url_model, with_block_probability, with_rules
+from gaugebook.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    UrlRule,
+    filter_urls,
+    fit_url_model,
+    with_block_probability,
+    with_rules,
+)
 from tests.builders import column, records, stored
 from tests.llm.corpus import rows_of, with_clashes
 
@@ -93,7 +101,7 @@ def test_probabilities_match_the_rates_among_unseen_urls(spark):
         rows_of(spark, "url string, is_rejected boolean", [example(n % 4 == 0) for n in range(8000)]) for _ in range(2)
     )
     found = with_block_probability(unseen, fit_url_model(seen)).toArrow().sort_by("block_probability")
-    promised, observed = (found[name].to_numpy().reshape(5, -1).mean(1) for name in ("block_probability", "is_rejected"))
+    promised, observed = (np.reshape(found[name], (5, -1)).mean(1) for name in ("block_probability", "is_rejected"))
     assert promised == pytest.approx(observed, abs=0.05) and observed[-1] > 0.8
 
 
