@@ -8,9 +8,9 @@ from gaugebook.cluster.scratch import materialize
 from gaugebook.functions.text import is_blank
 from gaugebook.models import HashedWords, LanguageModelLoader, TextModelLoader
 from gaugebook.schemas import USER_QUESTIONS, with_all_columns
-from gaugebook.search.answers import with_answers, with_prompts
+from gaugebook.search.answers import ranked_hits, with_answers, with_prompts
 from gaugebook.search.embedding import with_embedding
-from gaugebook.search.retrieval import is_searchable, question_hits, result_pages
+from gaugebook.search.retrieval import is_searchable, question_hits, result_pages, with_card_columns
 from gaugebook.settings import ANSWERS, SEARCH, AnswerSettings, SearchSettings
 from gaugebook.sources.store import CardStore
 
@@ -51,7 +51,11 @@ def answer_questions(
     else:
         raise ValueError(f"the store {store_path} has no index; create one first")
     hits = materialize(hits)
-    prompts = with_prompts(questions, result_pages(hits, store.table.read_beside(hits)), wording)
-    return with_answers(prompts, load_model, wording).select(
+    hit_days = store.table.read_beside(hits)
+    prompts = with_prompts(questions, with_card_columns(hits, hit_days, "card_text"), wording).drop("hits")
+    answers = with_answers(prompts, load_model, wording)
+    # Spark drops this join, and the reading of the metadata, for a caller who leaves the sources out.
+    with_pages = answers.join(ranked_hits(result_pages(hits, hit_days)), "question_id", "left")
+    return with_pages.select(
         "question_id", "question", "n_hits", "source_ids", F.col("hits").alias("sources"), "context", "route", "answer"
     )

@@ -17,12 +17,16 @@ CARD_SEPARATOR = "\n\n---\n\n"
 PROMPT = "{instruction}\n\nContext:\n{context}\n\nQuestion: {question}\n\nAnswer:"
 
 
-def with_sources(questions: DataFrame, hits: DataFrame, question_id: str = "question_id") -> DataFrame:
-    """Add ``hits`` as an array in rank order, and ``n_hits``, ``source_ids`` and ``best_distance``."""
+def ranked_hits(hits: DataFrame, question_id: str = "question_id") -> DataFrame:
+    """One row per question that has any, with its ``hits`` as an array in rank order."""
     details = [name for name in hits.columns if name not in (question_id, "hit_rank")]
-    ranked = hits.groupBy(question_id).agg(F.sort_array(F.collect_list(F.struct("hit_rank", *details))).alias("hits"))
+    return hits.groupBy(question_id).agg(F.sort_array(F.collect_list(F.struct("hit_rank", *details))).alias("hits"))
+
+
+def with_sources(questions: DataFrame, hits: DataFrame, question_id: str = "question_id") -> DataFrame:
+    """Add the ``ranked_hits``, and ``n_hits``, ``source_ids`` and ``best_distance``."""
     source_ids = F.coalesce("hits.doc_id", F.array())
-    return questions.join(ranked, question_id, "left").withColumns(
+    return questions.join(ranked_hits(hits, question_id), question_id, "left").withColumns(
         {"n_hits": F.size(source_ids), "source_ids": source_ids, "best_distance": F.get("hits.distance", 0)}
     )
 

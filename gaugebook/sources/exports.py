@@ -242,10 +242,12 @@ def _profile(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     has_odd_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     ends_in_quotes = line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+    # With a collected set among the aggregates, Spark keeps them in a hash table and does not sort all the lines.
+    any_open = F.array_contains(F.collect_set(ends_in_quotes), True)
     return lines.groupBy("file").agg(
         F.min_by("line", "place").alias("header_line"),
         (F.count("*") - 1).alias("n_records"),
-        (F.bool_or(ends_in_quotes) & (F.count_if(has_odd_quotes | ends_in_quotes) > 1)).alias("is_multi_line"),
+        (any_open & (F.count_if(has_odd_quotes | ends_in_quotes) > 1)).alias("is_multi_line"),
     )
 
 
