@@ -1,9 +1,11 @@
 """Metric exports: headered CSV files, read in batch or as they arrive."""
 
+import csv
+import io
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,17 +68,11 @@ class CsvExports:
         self._text = spark.read.options(**self._options).text(self._paths)
         self._lines = _non_empty_lines(self._text)
         first_splits = _non_empty_lines(self._text.where(F.col("_metadata.file_block_start") == 0))
-        profile = materialize(_profile(self._lines if self._is_counted else first_splits))
-        self._width, self._first_export_date, multi_line_files = profile.agg(
-            F.coalesce(F.max(F.size(F.split("header_line", ","))), F.lit(1)),
-            F.min(export_date_of(F.col("file"))),
-            # Only the driver can tell a scan which files to open, and it has listed them all already.
-            F.collect_list(F.when(F.col("is_multi_line"), F.col("file"))),
-        ).first()
-        self._files = _with_headers(profile, self._width)
+        self._files = materialize(_profile(self._lines if self._is_counted else first_splits))
+        self._overview = _overview(self._files)
         self._multi_line_records = None
-        if multi_line_files:
-            self._read_whole(multi_line_files)
+        if self._overview.multi_line_files:
+            self._read_whole(self._overview.multi_line_files)
 
     def lines(self) -> DataFrame:
         """The records of the files that have all required columns, as text fields bound by name.
@@ -85,8 +81,8 @@ class CsvExports:
         """
         lines = self._with_layouts(self._lines).where("line != layout.header_line")
         # Spark's parser is slow on records with fewer fields than it expects, so narrower files are padded.
-        padded = F.concat("line", F.repeat(F.lit(","), self._width - F.col("layout.width")))
-        parsed = with_columns_once(lines, parsed=F.from_csv(padded, _by_position(self._width), CSV_DIALECT))
+        padded = F.concat("line", F.repeat(F.lit(","), self._overview.width - F.col("layout.width")))
+        parsed = with_columns_once(lines, parsed=F.from_csv(padded, _by_position(self._overview.width), CSV_DIALECT))
         records = parsed.select("file", "layout", F.array("parsed.*").alias("fields"))
         if self._multi_line_records is not None:
             records = records.union(self._with_layouts(self._multi_line_records).select(*records.columns))
@@ -101,7 +97,7 @@ class CsvExports:
 
     def header_check(self) -> DataFrame:
         """One row per file: its path and name, ``status``, missing and unknown columns and number of records."""
-        files = self._files if self._is_counted else _with_headers(_profile(self._lines), self._width)
+        files = self._files if self._is_counted else _profile(self._lines)
         status = (
             F.when(F.size("headers") == 0, "empty")
             .when(F.size(_missing_headers()) > 0, "missing_columns")
@@ -124,47 +120,39 @@ class CsvExports:
 
     def require_columns(self) -> None:
         """Raise ``ValueError`` if a file has a header that lacks a required column."""
-        if lacking := self._layouts.lacking:
+        if lacking := self._overview.lacking:
             raise ValueError(f"{lacking.file} lacks the columns {lacking.missing}")
 
     def first_export_date(self) -> date | None:
         """The earliest export date that the paths of the files name, if they name any."""
-        return self._first_export_date
+        return self._overview.first_export_date
 
     def _read_whole(self, files: Sequence[str]) -> None:
         """Take these files from Spark's reader instead, with more fields if a header goes on past a line break."""
         is_chosen = F.col("_metadata.file_path").isin(list(files))
         reader = self._spark.read.options(**self._options, **CSV_DIALECT, multiLine=True)
-        width = self._width + 1
+        goes_on = F.col("is_multi_line") & F.col("header_line").rlike(_ENDS_IN_QUOTES)
+        first = F.min("place").alias("place"), F.min_by("fields", "place").alias("fields")
+        width = self._overview.width + 1
         while True:
             records = materialize(_non_empty_records(reader.csv(self._paths, _by_position(width)).where(is_chosen)))
-            first = F.min("place").alias("place"), F.min_by("fields", "place").alias("fields")
             firsts = materialize(records.groupBy("file").agg(*first, (F.count("*") - 1).alias("n_whole_records")))
-            if firsts.where(F.size("fields") == width).isEmpty():
+            profile = self._files.join(firsts, "file", "left")
+            if profile.where(goes_on & (F.size("fields") == width)).isEmpty():
                 break
-            width *= 2
-        goes_on = F.col("is_multi_line") & F.col("header_line").rlike(_ENDS_IN_QUOTES)
-        headers = F.when(goes_on, _as_names(F.col("fields"))).otherwise(F.col("headers"))
-        revised = {"headers": headers, "n_records": F.coalesce("n_whole_records", "n_records")}
-        self._files = self._files.join(firsts, "file", "left").withColumns(revised)
+            width *= 4
+        names = F.transform("fields", lambda name: F.coalesce(name, F.lit("")))
+        headers = F.when(goes_on, names).otherwise(F.col("headers"))
+        self._files = profile.withColumns({"headers": headers, "n_records": F.coalesce("n_whole_records", "n_records")})
+        self._overview = _overview(self._files)
         self._lines = _non_empty_lines(self._text.where(~is_chosen))
         self._multi_line_records = records.join(firsts, ["file", "place"], "left_anti")
 
-    @cached_property
-    def _layouts(self) -> Row:
-        lacking = F.when(F.size(_missing_headers()) > 0, F.struct("file", _missing_headers().alias("missing")))
-        files = self._files.select(_layout().alias("layout"), lacking.alias("lacking"))
-        return files.agg(
-            F.mode("layout").alias("commonest"),
-            (F.min("layout") != F.max("layout")).alias("differ"),
-            F.min("lacking").alias("lacking"),
-        ).first()
-
     def _with_layouts(self, rows: DataFrame) -> DataFrame:
         """The rows of usable files. The commonest layout is not joined, which keeps the join small or spares it."""
-        commonest = self._layouts.commonest or Row(header_line="", width=1, positions=[])
+        commonest = self._overview.commonest or Row(header_line="", width=1, positions=[])
         usual = F.struct(*(F.lit(value).alias(name) for name, value in commonest.asDict().items()))
-        if self._layouts.differ:
+        if self._overview.layouts_differ:
             others = self._files.select("file", _layout().alias("layout")).where(F.col("layout") != usual)
             rows, usual = salted_join(rows, with_known_size(others), ["file"], "left"), F.coalesce("layout", usual)
         return rows.withColumn("layout", usual).where(F.size("layout.positions") > 0)
@@ -246,19 +234,33 @@ def _profile(lines: DataFrame) -> DataFrame:
     any_open = F.array_contains(F.collect_set(ends_in_quotes), True)
     return lines.groupBy("file").agg(
         F.min_by("line", "place").alias("header_line"),
+        F.arrow_udf(_header_names, "array<string>")(F.min_by("line", "place")).alias("headers"),
         (F.count("*") - 1).alias("n_records"),
         (any_open & (F.count_if(has_odd_quotes | ends_in_quotes) > 1)).alias("is_multi_line"),
     )
 
 
-def _with_headers(profile: DataFrame, width: int) -> DataFrame:
-    """Add ``headers``. One more field is parsed and then dropped, so that empty names at the end are kept."""
-    parsed = F.from_csv(F.concat("header_line", F.lit(",end")), _by_position(width + 1), CSV_DIALECT)
-    names = _up_to_last_filled(F.col("headers"))
+def _header_names(lines: pa.Array) -> pa.Array:
+    """Spark's parser must be told how many fields to expect, which is only known once the headers are read."""
+    csv.field_size_limit(2**31 - 1)
+    return pa.array([next(csv.reader(io.StringIO(line, newline=""))) for line in lines.to_pylist()])
+
+
+def _overview(files: DataFrame) -> Row:
+    """What the plan for reading the files depends on."""
+    is_usable = F.size(_missing_headers()) == 0
     return (
-        with_columns_once(profile, parsed=parsed)
-        .withColumn("headers", F.array("parsed.*"))
-        .withColumn("headers", _as_names(F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))))
+        files.withColumn("layout", _layout())
+        .agg(
+            F.coalesce(F.max(F.when(is_usable, F.size("headers"))), F.lit(len(EXPORT_COLUMNS))).alias("width"),
+            F.mode("layout").alias("commonest"),
+            (F.min("layout") != F.max("layout")).alias("layouts_differ"),
+            F.min(F.when(~is_usable, F.struct("file", _missing_headers().alias("missing")))).alias("lacking"),
+            F.min(export_date_of(F.col("file"))).alias("first_export_date"),
+            # A scan must be told by name which files to open. These are among the names that Spark listed.
+            F.collect_list(F.when(F.col("is_multi_line"), F.col("file"))).alias("multi_line_files"),
+        )
+        .first()
     )
 
 
@@ -271,10 +273,6 @@ def _up_to_last_filled(fields: Column) -> Column:
     return F.slice(fields, 1, F.array_max(counts))
 
 
-def _as_names(fields: Column) -> Column:
-    return F.transform(fields, lambda name: F.coalesce(name, F.lit("")))
-
-
 def _layout() -> Column:
     """A file's header line and the position of each export column in it: -1 if absent, none if unusable."""
     positions = F.array(*(F.array_position("headers", header) - 1 for header in EXPORT_COLUMNS))

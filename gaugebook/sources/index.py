@@ -82,7 +82,8 @@ class StoreIndex:
 
     def catch_up(self) -> None:
         """Enter the days that have changed in the store, and at first all of them."""
-        if (pivots := self._index.pivots_for(self._cards.read())) is not None:
+        changed = self._cards.read(self.entries.stale_partitions(self._cards))
+        if (pivots := self._index.pivots_for(changed)) is not None:
             self.entries.follow(self._cards, lambda cards: with_cell_ids(cards, pivots))
 
     def search(self, questions: DataFrame, among: DataFrame | None = None) -> DataFrame:
