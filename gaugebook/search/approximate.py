@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.sizing import MAX_PROBE_BYTES, estimated_bytes
 from gaugebook.search.cells import cell_finder
 from gaugebook.search.conditions import Condition
 from gaugebook.search.neighbours import nearest, rank_hits
@@ -29,8 +30,9 @@ def approximate_nearest(
     """Like ``nearest``, for targets that also have a ``cell_id`` under the given pivots.
 
     Distances are true, and each probe gets as many hits as an exact search would give it: one whose
-    conditions leave fewer than k targets in its first cells is searched exactly. ``groups`` only
-    narrows that exact search, so the conditions must imply it.
+    conditions leave fewer than k targets in its first cells is searched exactly. If the probes are few,
+    that happens in the second of the index's two scans. Otherwise it is a search of its own, narrowed by
+    ``groups``, so the conditions must imply those.
     """
     cells_to_read = cell_finder(probes.sparkSession, pivots, settings.first_cells)
     by_cell = targets.withColumn("group", F.col("cell_id"))
@@ -42,10 +44,15 @@ def approximate_nearest(
     probes = materialize(
         probes.join(last_hits, ["probe_id", "k"], "left").withColumn("more", F.array_except(in_reach, "first_cells"))
     )
-    filled, short = probes.where(F.col("within").isNotNull()), probes.where(F.col("within").isNull()).drop("within")
-    further = nearest(filled.withColumn("groups", F.col("more")), by_cell, conditions)
-    widened = rank_hits(first.unionByName(further).join(filled.select("probe_id", "k"), "probe_id"))
-    return widened.unionByName(nearest(short, targets, conditions))
+    is_filled = F.col("within").isNotNull()
+    found = first.join(probes.where(is_filled), "probe_id", "left_semi")
+    onward = probes.withColumn("groups", F.when(is_filled, F.col("more")))
+    if estimated_bytes(probes) <= MAX_PROBE_BYTES.of(probes):
+        further = nearest(onward, by_cell, conditions)
+    else:
+        short = probes.where(~is_filled)
+        further = nearest(onward.where(is_filled), by_cell, conditions).union(nearest(short, targets, conditions))
+    return rank_hits(found.unionByName(further).join(probes.select("probe_id", "k"), "probe_id"))
 
 
 def recall_report(exact: DataFrame, approximate: DataFrame, search_id: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The conditions under which a probe may find a target, and the filter that they imply for the targets' scan."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import and_, eq, ge, gt, or_
@@ -8,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this many combinations of values are written into the scan one by one.
+# Up to this many combinations of values are written into the scan one by one. More are merged by the columns
+# that they set, into a list or a limit for each.
 _MAX_ALTERNATIVES = 32
 
 
@@ -29,20 +31,22 @@ def scan_filter(columns: Sequence[str], tests: Sequence[Callable], wanted: Colle
     Args:
         wanted: The probes' distinct combinations of values for the columns, with None for any value.
     """
-    if len(wanted) > _MAX_ALTERNATIVES:
-        return reduce(and_, map(_loosest, columns, tests, map(set, zip(*wanted))))
+    alternatives = defaultdict(list)
+    for values in wanted:
+        columns_set = tuple(value is not None for value in values)
+        alternatives[columns_set if len(wanted) > _MAX_ALTERNATIVES else values].append(values)
+        if not any(columns_set):
+            return F.lit(True)
 
-    def meets(values: tuple) -> Column:
-        active = (test(F.col(name), value) for name, test, value in zip(columns, tests, values) if value is not None)
-        return reduce(and_, active, F.lit(True))
+    def meets_any(alike: list[tuple]) -> Column:
+        by_column = zip(columns, tests, map(set, zip(*alike)))
+        return reduce(and_, (_loosest(name, test, values) for name, test, values in by_column if None not in values))
 
-    return reduce(or_, map(meets, wanted))
+    return reduce(or_, map(meets_any, alternatives.values()))
 
 
 def _loosest(column: str, test: Callable, values: set) -> Column:
     """What one column must meet to pass for any of the values."""
-    if None in values:
-        return F.lit(True)
     if test is not eq:
         limits = F.lit(list(values))
         return test(F.col(column), F.array_min(limits) if test in (ge, gt) else F.array_max(limits))

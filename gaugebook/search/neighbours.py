@@ -46,11 +46,12 @@ def nearest(
             Both sides are then shuffled, and blocks that lie the wrong way round never meet.
     """
     tests = [condition.test for condition in conditions]
+    within = F.col("within") if "within" in probes.columns else F.lit(None)
     probes = probes.select(
         "probe_id",
         "embedding",
         F.col("k").cast("int"),
-        (F.col("within") if "within" in probes.columns else F.lit(math.inf)).alias("within"),
+        F.coalesce(within, F.lit(math.inf)).alias("within"),
         F.array_distinct(F.array_compact("groups")).alias("groups"),
         *(condition.probe.alias(f"value_{index}") for index, condition in enumerate(conditions)),
     ).where((F.col("k") > 0) & (F.col("groups").isNull() | (F.size("groups") > 0)))
