@@ -1,6 +1,6 @@
 """Remove passages that occur more than once in a corpus, with a count-min sketch as the prefilter.
 
-Documents are shuffled once, into blocks of even size, which three passes then read:
+Documents are shuffled once, by a hash of id and text, into blocks of even size, which three passes then read:
 
 1. Each block sketches its word windows, and the sketches are merged. That can only overestimate a count.
 2. Only the windows estimated to repeat are grouped, by a 128-bit cryptographic digest of their words.

@@ -60,6 +60,9 @@ def with_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
     The host follows the first ``://`` and has A-Z lower-cased. Without that mark, host and path are empty. Among
     equally long rules, one that blocks wins, and then the first by code point.
+
+    The rules become part of the plan, so they should number hundreds at most. A long list of judged URLs is
+    better given to ``fit_url_model``.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
