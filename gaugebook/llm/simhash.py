@@ -56,8 +56,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     returned. A row with a null id takes its group's id, which is null only if all the group's ids are.
     No documents give no rows.
     """
-    groups = _groups(docs, shingle_words, max_distance)
-    return groups.select("row.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    rows = materialize(_fingerprinted(docs, shingle_words))
+    rooted = _with_roots(rows, max_distance)
+    groups = salted_join(rooted.drop("row"), materialize(_keepers(rooted)), ["root"])
+    components = groups.select("fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    return salted_join(rows, components, ["fingerprint"]).select("row.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -66,9 +69,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     A tie goes by a hash of the text and then by the other columns, and a repeated row stays once.
     """
     key, copy = unused_name(docs, "row"), unused_name(docs, "copy")
-    groups = _groups(docs, shingle_words, max_distance)
-    keepers = groups.where(F.col("row") == F.col("keeper")).select(F.col("row").alias(key))
-    kept = docs.withColumn(key, _row_key()).join(keepers, key, "left_semi")
+    keepers = _keepers(_with_roots(_fingerprinted(docs, shingle_words), max_distance))
+    # With keys of exactly one type the join needs no cast, and the numbering below can reuse its shuffle.
+    keyed = docs.withColumn(key, _row_key().cast(keepers.schema["keeper"].dataType))
+    kept = keyed.join(keepers.select(F.col("keeper").alias(key)), key)
     ordered = kept.withColumn(copy, F.expr("to_json(struct(* EXCEPT (text)))"))
     numbered = ordered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
@@ -96,16 +100,19 @@ def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Every ``row`` with its ``fingerprint`` and the least row of its group, the ``keeper``."""
-    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    rows = materialize(docs.select(_row_key().alias("row"), fingerprint))
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return docs.select(_row_key().alias("row"), simhash(F.col("text"), shingle_words).alias("fingerprint"))
+
+
+def _with_roots(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its least ``row``, and the ``root`` fingerprint that names its group."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("row")))
     roots = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    keepers = materialize(rooted.groupBy("root").agg(F.min("row").alias("keeper")))
-    by_fingerprint = salted_join(rooted.drop("row"), keepers, ["root"]).drop("root")
-    return salted_join(rows, by_fingerprint, ["fingerprint"])
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _keepers(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("root").agg(F.min("row").alias("keeper"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
