@@ -38,7 +38,7 @@ def fit_language_model(
         windows_per_document: The most windows that are learned from one text, spread evenly over it.
     """
     examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).toDF("lang", "text")
-    usable = examples.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    drawn = bounded_sample(examples.dropna(subset="lang"), max_documents, seed, per="lang")
     n_bytes = F.octet_length("text").cast("long")
     n_windows = F.least(F.ceil(n_bytes / WINDOW_BYTES), F.lit(windows_per_document))
 
@@ -47,7 +47,7 @@ def fit_language_model(
         return F.col("text").cast("binary").substr(start, F.lit(WINDOW_BYTES))
 
     spread = F.explode(F.transform(F.sequence(F.lit(0), n_windows - 1), window)).alias("window")
-    sample = bounded_sample(usable, max_documents, seed, per="lang").select("lang", spread).toArrow()
+    sample = drawn.where(_has_letter(F.col("text"))).select("lang", spread).toArrow()
     if not len(sample):
         return LanguageModel([], {})
     sample = sample.sort_by([("lang", "ascending"), ("window", "ascending")])
