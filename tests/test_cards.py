@@ -7,6 +7,7 @@ from gaugebook.jobs.ingest import build_cards, window_grid
 from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.cards import summary_cards
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
+from gaugebook.operators.rules import find_events
 from gaugebook.schemas import SLO_RULES
 from tests.builders import DAY, at, records, rule, sample, samples, table
 
@@ -42,7 +43,7 @@ def test_templates_do_not_interpret_their_values(spark):
 def test_text_and_metadata_of_both_kinds_of_card(spark):
     rows = samples(spark, [sample(23.5, 400, source_csv="a.csv"), sample(23.5, 900, labels="shard=2")])
     grid = window_grid(rows)
-    cards = build_cards(rows, grid, baseline_stats(grid), table(spark, SLO_RULES, [rule(300)]))
+    cards = build_cards(rows, find_events(grid, baseline_stats(grid), table(spark, SLO_RULES, [rule(300)])))
     anomaly, summary = records(cards, "doc_id")
     assert anomaly["doc_id"] == "shop|latency_ms|prod|north|2026-03-08T23:00:00+00:00|anomaly"
     assert anomaly["card_text"].split("\n") == [
