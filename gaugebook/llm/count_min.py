@@ -4,20 +4,25 @@ It only has to tell "once" from "more often", so its counters stop at 2. Each bl
 own hashes, storing just the counters it touched, and cuts that sketch into shards by column. One task adds up
 all blocks' pieces of a shard and tells each block which of its counters are full. The sketch can so grow with
 the input and keep its error rate, and is never broadcast or gathered.
+
+The larger the input, the more and the shorter the pieces, so a task handles all of its pieces as one array.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugebook.llm.arrays import scramble
+from gaugebook.llm.arrays import flat_bytes, offsets, ranges, scramble
 
-PIECES = "block long, shard long, columns binary, is_full binary"
+# An entry is twice a counter's column, plus 1 if the block alone fills that counter.
+PIECES = "block long, shard long, entries binary"
 ANSWERS = "block long, shard long, n_counters long, is_full binary"
 
-_PIECE_TYPES = {"block": pa.int64(), "shard": pa.int64(), "columns": pa.binary(), "is_full": pa.binary()}
+_ENTRY = np.dtype("<u4")
+_MAX_SHARD_WIDTH = 2**31
 
 
 @dataclass(frozen=True)
@@ -28,30 +33,32 @@ class ShardedCountMin:
     n_shards: int
     shard_width: int
 
+    def __post_init__(self):
+        if self.shard_width > _MAX_SHARD_WIDTH:
+            raise ValueError(f"a shard holds at most {_MAX_SHARD_WIDTH} counters; use more shards")
+
     def pieces(self, block: int, hashes: np.ndarray) -> pa.Table:
         """The sketch of one block's hashes, as ``PIECES``."""
         pieces = []
         for row in range(self.depth):
             counters, counts = np.unique(self._counters(hashes, row), return_counts=True)
             shards, columns = np.divmod(counters, self.shard_width)
-            starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-            for part in map(slice, starts, [*starts[1:], None]):
-                values = block, shards[part.start], _pack(columns[part]), np.packbits(counts[part] > 1).tobytes()
-                pieces.append(dict(zip(_PIECE_TYPES, values)))
-        return pa.Table.from_pylist(pieces, pa.schema(_PIECE_TYPES))
+            starts = np.flatnonzero(np.diff(shards, prepend=-1))
+            entries = _pack_entries(2 * columns + (counts > 1), np.diff(starts, append=len(shards)))
+            pieces.append(pa.table({"block": np.full(len(starts), block), "shard": shards[starts], "entries": entries}))
+        return pa.concat_tables(pieces)
 
     def merge(self, pieces: DataFrame) -> DataFrame:
         """Add the blocks' sketches up, and answer each piece with the state of its counters, as ``ANSWERS``."""
 
         def merge_shard(shard: pa.Table) -> pa.Table:
-            touched = [_unpack(columns.as_py()) for columns in shard["columns"]]
-            counters = np.zeros(self.shard_width, np.uint8)
-            for columns, is_full in zip(touched, shard["is_full"].to_pylist()):
-                counters[columns] = np.minimum(counters[columns] + 1 + _bits(is_full, len(columns)), 2)
-            answers = {
-                "n_counters": [len(columns) for columns in touched],
-                "is_full": [np.packbits(counters[columns] > 1).tobytes() for columns in touched],
-            }
+            entries, lengths = _unpack_entries(shard["entries"].combine_chunks())
+            columns = entries >> 1
+            touched = np.sort(columns)
+            is_full = np.zeros(self.shard_width, bool)
+            is_full[columns[entries % 2 == 1]] = True
+            is_full[touched[1:][touched[1:] == touched[:-1]]] = True
+            answers = {"n_counters": lengths, "is_full": _pack_flags(is_full[columns], lengths)}
             return pa.table({"block": shard["block"], "shard": shard["shard"], **answers})
 
         return pieces.groupBy("shard").applyInArrow(merge_shard, ANSWERS)
@@ -62,7 +69,7 @@ class ShardedCountMin:
         if not len(hashes):
             return flags
         answers = answers.sort_by("shard")
-        is_full = np.concatenate(list(map(_bits, answers["is_full"].to_pylist(), answers["n_counters"].to_pylist())))
+        is_full = _unpack_flags(answers["is_full"].combine_chunks(), answers["n_counters"].to_numpy())
         for row in range(self.depth):
             counters, counter_of_hash = np.unique(self._counters(hashes, row), return_inverse=True)
             flags &= is_full[counter_of_hash]
@@ -74,14 +81,41 @@ class ShardedCountMin:
         return row * width + (scramble(hashes + np.uint64(row)) % np.uint64(width)).view(np.int64)
 
 
-def _pack(columns: np.ndarray) -> bytes:
-    """Sorted numbers with their equally significant bytes together, so that shuffle compression finds runs."""
-    return columns.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _byte_places(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Where the lowest byte of every entry goes, then the next, and so on.
+
+    A piece keeps the equally significant bytes of its sorted entries together, so shuffle compression finds runs.
+    """
+    starts = offsets(lengths)[:-1] * _ENTRY.itemsize
+    return (ranges(starts + byte * lengths, lengths) for byte in range(_ENTRY.itemsize))
+
+
+def _pack_entries(entries: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    by_entry = entries.astype(_ENTRY).view(np.uint8).reshape(-1, _ENTRY.itemsize)
+    packed = np.empty(by_entry.size, np.uint8)
+    for byte, places in enumerate(_byte_places(lengths)):
+        packed[places] = by_entry[:, byte]
+    return _as_binaries(packed, offsets(lengths) * _ENTRY.itemsize)
+
+
+def _unpack_entries(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    packed, bounds = flat_bytes(pieces)
+    lengths = np.diff(bounds) // _ENTRY.itemsize
+    return np.column_stack([packed[places] for places in _byte_places(lengths)]).view(_ENTRY).ravel(), lengths
+
+
+def _pack_flags(flags: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    bounds = offsets((lengths + 7) // 8)
+    padded = np.zeros(8 * bounds[-1], bool)
+    padded[ranges(8 * bounds[:-1], lengths)] = flags
+    return _as_binaries(np.packbits(padded), bounds)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(packed, np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+def _unpack_flags(answers: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    packed, bounds = flat_bytes(answers)
+    return np.unpackbits(packed).view(bool)[ranges(8 * bounds[:-1], lengths)]
 
 
-def _bits(packed: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).view(bool)
+def _as_binaries(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(flat)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
