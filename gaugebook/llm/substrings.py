@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugebook.cluster.scratch import materialize
 from gaugebook.cluster.sizing import MEGABYTE, Limit
 from gaugebook.llm.arrays import text_slices
 from gaugebook.llm.count_min import PIECES, ShardedCountMin
@@ -32,6 +33,8 @@ BLOCK_BYTES = Limit("spark.gaugebook.textBlockBytes", 8 * MEGABYTE)
 _CANDIDATES = "high long, low long, block long, window long"
 _RESULTS = f"text string, n_words long, n_removed long, removed_spans {SPANS}"
 _BLOCKS_PER_CORE = 4
+# What a row takes in a block besides its text.
+_ROW_BYTES = 16
 
 
 def remove_repeated_substrings(
@@ -54,12 +57,9 @@ def remove_repeated_substrings(
     """
     if min(window_words, sketch_depth, counters_per_byte) <= 0:
         raise ValueError("window_words, sketch_depth and counters_per_byte must be positive")
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES.of(docs)), _BLOCKS_PER_CORE * n_cores)
+    docs, n_blocks, n_bytes = deal_into_blocks(docs)
     sketch = ShardedCountMin(sketch_depth, n_blocks, math.ceil(n_bytes * counters_per_byte / n_blocks))
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
+    blocks = docs.groupBy("block")
 
     def sketch_windows(rows: pa.Table) -> pa.Table:
         block = _Block(rows, window_words)
@@ -88,6 +88,25 @@ def remove_repeated_substrings(
     return blocks.cogroup(replies.groupBy("block")).applyInArrow(cut_repeats, schema)
 
 
+def deal_into_blocks(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Every row's ``doc_id``, ``text`` and ``block``, then the number of blocks and the bytes of all of them.
+
+    A hash of id and text spreads the copies of a text, and is the same whenever a task is run again. Rows that
+    are equal in both share it. If they would overfill a block, all rows are dealt by their position instead, and
+    saved, because a position can differ from one reading to the next.
+    """
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    row_hash, size = F.xxhash64("doc_id", "text"), F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
+    alike = docs.groupBy(row_hash).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    n_bytes, most_repeated = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).fillna(1).first()
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES.of(docs)), _BLOCKS_PER_CORE * n_cores)
+    if most_repeated <= BLOCK_BYTES.of(docs):
+        return docs.withColumn("block", F.pmod(row_hash, F.lit(n_blocks))), n_blocks, n_bytes
+    by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+    return materialize(docs.withColumn("block", by_position)), n_blocks, n_bytes
+
+
 class _Block:
     """The documents of one block. In order of text, their windows have the same numbers in every pass."""
 

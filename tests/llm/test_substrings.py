@@ -7,10 +7,11 @@ import pytest
 
 from gaugebook.llm import queries, queries_sql
 from gaugebook.llm.count_min import ShardedCountMin
-from gaugebook.llm.substrings import remove_repeated_substrings
+from gaugebook.llm.substrings import BLOCK_BYTES, deal_into_blocks, remove_repeated_substrings
 from tests.builders import records
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_definition, documents, prose, with_clashes
+from tests.sessions import configured
 
 PASSAGE = prose(40, 0)
 TEXTS = [
@@ -52,14 +53,25 @@ def test_repeated_rows_null_ids_and_extra_columns(spark):
     assert outcomes == [(1, ""), (1, ""), (1, "d "), (None, " g h")]
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_the_blocks(spark):
+    rows = [*((number, prose(40, number + 1)) for number in range(200)), *[(None, PASSAGE)] * 100]
+    with configured(spark, {BLOCK_BYTES.setting: "4096"}):
+        dealt, n_blocks, _ = deal_into_blocks(documents(spark, rows))
+        found = records(remove_repeated_substrings(documents(spark, rows)), "doc_id")
+    assert max(Counter(row.block for row in dealt.collect()).values()) < 2 * len(rows) / n_blocks
+    outcomes = [(row["n_words"], row["n_removed"], row["text"].encode().split()) for row in found]
+    assert outcomes == list(brute_force(text for _, text in rows))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
 
-def test_the_merged_sketch_misses_no_repeat_and_passes_few_others(spark):
+@pytest.mark.parametrize("n_shards", [3, 2100])
+def test_the_merged_sketch_misses_no_repeat_and_passes_few_others(spark, n_shards):
     lone = np.random.default_rng(0).integers(2**63, size=(3, 10_000), dtype=np.uint64)
     blocks = [np.concatenate([lone[0], lone[0, :50]]), np.concatenate([lone[1], lone[2, :100]]), lone[2]]
-    sketch = ShardedCountMin(depth=2, n_shards=3, shard_width=70_000)
+    sketch = ShardedCountMin(depth=2, n_shards=n_shards, shard_width=210_000 // n_shards)
     pieces = pa.concat_tables(sketch.pieces(number, hashes) for number, hashes in enumerate(blocks))
     answers = sketch.merge(spark.createDataFrame(pieces)).toArrow()
     flags = [sketch.may_repeat(hashes, answers.filter(pc.field("block") == n)) for n, hashes in enumerate(blocks)]
