@@ -2,7 +2,8 @@
 
 Bytes are embedded, filters of several widths slide over them, each filter's strongest response is kept,
 and a softmax layer weighs those. Narrow filters are wide ones with their tail held at zero, so that all
-widths take one matrix product.
+widths take one matrix product for each place in the windows. Products that small run on one thread; a single
+large one keeps every core of the machine spinning and is no faster.
 """
 
 from typing import NamedTuple
@@ -74,7 +75,6 @@ def loss_gradients(weights: Weights, windows: np.ndarray, classes: np.ndarray) -
     d_pooled = d_logits @ weights["output"].T * (pooled > 0)
     d_responses = np.zeros_like(responses)
     np.put_along_axis(d_responses, responses.argmax(axis=0)[None], d_pooled[None], axis=0)
-    d_responses = d_responses.reshape(len(patches), -1)
     d_patches = (d_responses @ weights["filters"].T).reshape(_STRIDE, len(windows), _WIDEST, EMBEDDING_SIZE)
     d_embedded = np.zeros((WINDOW_BYTES, len(windows), EMBEDDING_SIZE), patches.dtype)
     for shift in range(_WIDEST):
@@ -82,7 +82,7 @@ def loss_gradients(weights: Weights, windows: np.ndarray, classes: np.ndarray) -
     by_byte = [np.bincount(windows.T.ravel(), column, 256) for column in d_embedded.reshape(-1, EMBEDDING_SIZE).T]
     return {
         "embedding": np.stack(by_byte, axis=1),
-        "filters": patches.T @ d_responses * _filter_mask(),
+        "filters": (patches.transpose(0, 2, 1) @ d_responses).sum(axis=0) * _filter_mask(),
         "filter_bias": d_pooled.sum(axis=0),
         "output": pooled.T @ d_logits,
         "output_bias": d_logits.sum(axis=0),
@@ -99,8 +99,8 @@ class _Activations(NamedTuple):
 def _forward(weights: Weights, windows: np.ndarray) -> _Activations:
     embedded = weights["embedding"].take(windows, axis=0).reshape(len(windows), -1)
     by_window = sliding_window_view(embedded, _WIDEST * EMBEDDING_SIZE, axis=1)[:, ::EMBEDDING_SIZE]
-    patches = np.ascontiguousarray(by_window.transpose(1, 0, 2)).reshape(_STRIDE * len(windows), -1)
-    responses = (patches @ weights["filters"]).reshape(_STRIDE, len(windows), -1)
+    patches = np.ascontiguousarray(by_window.transpose(1, 0, 2))
+    responses = patches @ weights["filters"]
     pooled = np.maximum(responses.max(axis=0) + weights["filter_bias"], 0)
     logits = pooled @ weights["output"] + weights["output_bias"]
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
