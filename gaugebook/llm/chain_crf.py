@@ -1,7 +1,8 @@
 """A linear-chain conditional random field (Lafferty et al., 2001) with the labels 0 and 1.
 
 Many chains are handled at once: their elements lie end to end, and ``places`` holds each element's number
-within its own chain.
+within its own chain. Sums over the features use ``einsum``, which stays on one thread; a matrix product keeps
+every core of the machine spinning between the steps of training and is no faster.
 """
 
 import numpy as np
@@ -14,7 +15,7 @@ _MAX_LOG_ODDS = 50
 
 def marginals(weights: Weights, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By forward-backward, each element's probability of label 1, and the expected count of each transition."""
-    log_odds = np.clip(features @ weights["emission"], -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    log_odds = np.clip(np.einsum("ef,f->e", features, weights["emission"]), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     evidence, transition = np.exp(np.outer([-0.5, 0.5], log_odds)), np.exp(weights["transition"])
     places = ranges(0, lengths)
     forward = _sweep(evidence, transition, places)
@@ -32,7 +33,7 @@ def train(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, steps:
 
     def gradients(weights: Weights) -> Weights:
         probabilities, expected = marginals(weights, features, lengths)
-        excess = {"emission": (probabilities - labels) @ features, "transition": expected - observed}
+        excess = {"emission": np.einsum("e,ef->f", probabilities - labels, features), "transition": expected - observed}
         return {name: (excess[name] + penalty * weights[name]) / len(labels) for name in weights}
 
     start = {"emission": np.zeros(features.shape[1]), "transition": np.zeros((2, 2))}
