@@ -37,7 +37,12 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 3000, steps: int = 120, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 3000,
+    lines_per_document: int = 96,
+    steps: int = 120,
+    seed: int = 0,
 ) -> QualityModel | None:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 1 (good) or 0 (bad) in ``labels``.
 
@@ -47,19 +52,26 @@ def fit_quality_model(
 
     Args:
         max_documents: The bound of the sample. Only its ids are broadcast, and only line features collected.
+        lines_per_document: The most lines that are learned from one text: one run, anywhere in it. So a few huge
+            texts can neither fill the memory nor outweigh the others.
     """
+    if lines_per_document < 1:
+        raise ValueError("lines_per_document must be positive")
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality IN (0, 1)")
     chosen = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), max_documents, seed)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(r"\S"))
     examples = texts.join(F.broadcast(chosen), "doc_id").select("text", "quality").distinct()
 
-    def describe(texts: pa.Array) -> tuple:
+    def describe(texts: pa.Array, draws: pa.Array) -> tuple:
         lines = _Lines(texts)
-        return lines.counts, as_lists(lines.features.ravel(), lines.counts * lines.features.shape[1])
-
-    described = with_fields(examples, text_function(describe, "n_lines long, features array<float>")("text"))
-    drawn = described.withColumn("draw", F.xxhash64("text", "quality")).drop("text")
-    sample = drawn.orderBy("draw").limit(max_documents).toArrow()
+        n_taken = np.minimum(lines.counts, lines_per_document)
+        n_skipped = draws.to_numpy() % (lines.counts - n_taken + 1)
+        taken = lines.features[ranges(offsets(lines.counts)[:-1] + n_skipped, n_taken)]
+        return n_taken, as_lists(taken.ravel(), n_taken * taken.shape[1])
+
+    drawn = examples.withColumn("draw", F.xxhash64("text", "quality"))
+    described = with_fields(drawn, text_function(describe, "n_lines long, features array<float>")("text", "draw"))
+    sample = described.drop("text").orderBy("draw").limit(max_documents).toArrow()
     if not len(sample):
         return None
     n_lines = sample["n_lines"].to_numpy()

@@ -56,6 +56,15 @@ def test_an_unclear_line_follows_its_neighbours(spark, model):
     assert among_good[2] > 0.5 > among_bad[2]
 
 
+def test_one_huge_text_does_not_outweigh_the_other_examples(spark):
+    docs = [*((n, (junk, prose)[n % 2](80, n)) for n in range(80)), (80, prose(120_000, 80))]
+    mislabelled = labels(spark, [(n, n % 2) for n in range(81)])
+    model = fit_quality_model(documents(spark, docs), mislabelled, lines_per_document=12)
+    unseen = documents(spark, enumerate([prose(60, 102), junk(60, 103)]))
+    good, bad = column(with_quality(unseen, model), "score", "doc_id")
+    assert good > 0.7 and bad < 0.3
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), (None, "x"), (None, "x")]), "Score")
     found = records(with_quality(docs, model), "doc_id")
