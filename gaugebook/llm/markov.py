@@ -1,8 +1,10 @@
 """Variable-order Markov models of short strings, over their UTF-8 bytes, with Witten-Bell smoothing.
 
-Spark counts the n-grams of all strings. A context is kept if it is frequent enough, so the model looks far back
-where the data allows it, and falls back on shorter contexts elsewhere. An n-gram is a number: a leading 1,
-then its bytes, so that dropping the last byte gives its context.
+Spark counts the n-grams of all strings. Every context that occurs more than once is kept, so the model grows
+with its input, looks far back where the data allows it, and falls back on shorter contexts elsewhere. An n-gram
+is a number: a leading 1, then its bytes, so that dropping the last byte gives its context.
+
+Models of a measured, small size are broadcast. Larger ones stay tables and are joined, with the same results.
 """
 
 from collections.abc import Iterator
@@ -10,18 +12,63 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.sizing import Limit, with_known_size
+from gaugebook.cluster.skew import salted_join
+from gaugebook.functions.names import unused_name
 from gaugebook.llm.arrays import flat_bytes, owners, ranges, text_slices
+from gaugebook.llm.columns import text_function, with_fields
+
+# N-grams of two models up to which they are broadcast. Each takes 40 bytes at most.
+MAX_BROADCAST_GRAMS = Limit("spark.gaugebook.maxBroadcastGrams", 2_000_000)
 
 MAX_ORDER = 6
 # A byte that UTF-8 never uses stands before the start and after the end of a string.
 _EDGE = 0xFF
+_UNIFORM = 1 / 256
 
 
 class MarkovModel(NamedTuple):
+    """A saved table with the ``count`` of each ``gram``, and the number of its rows."""
+
+    counts: DataFrame
+    n_grams: int
+    max_order: int
+
+
+def fit_markov_model(strings: DataFrame, max_order: int = 5) -> MarkovModel:
+    """Model the strings in the first column. Without any, every byte is equally likely."""
+    if not 0 <= max_order <= MAX_ORDER:
+        raise ValueError(f"max_order must be between 0 and {MAX_ORDER}")
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            for grams in _grams_by_order(*_ended(rows[0]), max_order):
+                yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
+
+    counts = strings.mapInArrow(count_grams, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    total = F.sum("count").over(Window.partitionBy(F.shiftright("gram", 8)))
+    kept = materialize(counts.withColumn("total", total).where(F.col("total") > 1).drop("total"))
+    return MarkovModel(kept, kept.count(), max_order)
+
+
+def with_log_ratio(rows: DataFrame, text: Column, model: MarkovModel, rival: MarkovModel) -> DataFrame:
+    """Add ``log_ratio``: a string's log-probability per byte under the model, less that under its rival.
+
+    The end of a string counts as a byte, and null is empty.
+    """
+    if model.n_grams + rival.n_grams <= MAX_BROADCAST_GRAMS.of(rows):
+        return with_fields(rows, _ratio_by_lookup(text, model, rival))
+    key, ratio = unused_name(rows, "string"), unused_name(rows, "ratio")
+    keyed = rows.withColumn(key, F.coalesce(text, F.lit("")))
+    ratios = materialize(_ratios_by_join(keyed.select(F.col(key).alias("string")), model, rival).toDF(key, ratio))
+    return salted_join(keyed, ratios, [key]).withColumn("log_ratio", F.col(ratio)).drop(key, ratio)
+
+
+class _Lookup(NamedTuple):
     """Sorted n-grams with their counts, and sorted contexts with theirs and their numbers of distinct followers."""
 
     grams: np.ndarray
@@ -31,11 +78,16 @@ class MarkovModel(NamedTuple):
     followers: np.ndarray
     max_order: int
 
+    @classmethod
+    def of(cls, model: MarkovModel) -> "_Lookup":
+        table = model.counts.toArrow().sort_by("gram")
+        grams, counts = table["gram"].to_numpy(), table["count"].to_numpy()
+        contexts, starts, followers = np.unique(grams >> 8, return_index=True, return_counts=True)
+        return cls(grams, counts, contexts, np.add.reduceat(counts, starts), followers, model.max_order)
+
     def mean_log_likelihood(self, texts: pa.Array) -> np.ndarray:
-        """Each string's log-probability per byte, its end counting as one. Null is empty."""
-        flat, bounds = flat_bytes(texts, bytes([_EDGE]))
-        lengths = np.diff(bounds)
-        probability = np.full(len(flat), 1 / 256)
+        flat, lengths = _ended(texts)
+        probability = np.full(len(flat), _UNIFORM)
         for grams in _grams_by_order(flat, lengths, self.max_order):
             places, context = _find(self.contexts, grams >> 8)
             seen, gram = _find(self.grams, grams[places])
@@ -45,35 +97,60 @@ class MarkovModel(NamedTuple):
         return np.bincount(owners(lengths), np.log(probability), len(texts)) / lengths
 
 
-def fit_markov_model(strings: DataFrame, max_order: int = 5, max_grams: int = 1_000_000) -> MarkovModel:
-    """Model the strings in the first column. Without any, every byte is equally likely.
+def _ratio_by_lookup(text: Column, model: MarkovModel, rival: MarkovModel) -> Column:
+    shared = model.counts.sparkSession.sparkContext.broadcast([tuple(_Lookup.of(each)) for each in (model, rival)])
 
-    Args:
-        max_grams: The bound of the model. Contexts are kept from a count of 2 on, or from the least power of
-            two that meets the bound.
-    """
-    if not 0 <= max_order <= MAX_ORDER:
-        raise ValueError(f"max_order must be between 0 and {MAX_ORDER}")
+    def compare(texts: pa.Array) -> list[np.ndarray]:
+        by_model, by_rival = (_Lookup(*arrays).mean_log_likelihood(texts) for arrays in shared.value)
+        return [by_model - by_rival]
 
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch[0]):
-                flat, bounds = flat_bytes(batch[0][rows], bytes([_EDGE]))
-                for grams in _grams_by_order(flat, np.diff(bounds), max_order):
-                    yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
+    return text_function(compare, "log_ratio double")(text)
 
-    counts = strings.mapInArrow(count_grams, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-    context_count = F.sum("count").over(Window.partitionBy(F.shiftright("gram", 8)))
-    tiered = materialize(counts.withColumn("tier", F.length(F.bin(context_count))).where(F.col("tier") > 1))
-    kept, n_grams = [], 0
-    for tier, size in sorted(tiered.groupBy("tier").agg(F.count("*")).collect(), reverse=True):
-        n_grams += size
-        if n_grams <= max_grams:
-            kept.append(tier)
-    table = tiered.where(F.col("tier").isin(kept)).select("gram", "count").toArrow().sort_by("gram")
-    grams, gram_counts = table["gram"].to_numpy(), table["count"].to_numpy()
-    contexts, starts, followers = np.unique(grams >> 8, return_index=True, return_counts=True)
-    return MarkovModel(grams, gram_counts, contexts, np.add.reduceat(gram_counts, starts), followers, max_order)
+
+def _ratios_by_join(strings: DataFrame, model: MarkovModel, rival: MarkovModel) -> DataFrame:
+    """Each distinct ``string`` with its ``log_ratio``. An n-gram is scored once, however many strings hold it."""
+    max_order = max(model.max_order, rival.max_order)
+    strings = materialize(strings.distinct().withColumn("number", F.monotonically_increasing_id()))
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            flat, lengths = _ended(rows["string"])
+            *_, longest = _grams_by_order(flat, lengths, max_order)
+            yield pa.record_batch([np.repeat(rows["number"].to_numpy(), lengths), longest], ["number", "gram"])
+
+    uses = strings.mapInArrow(list_grams, "number long, gram long")
+    scored = salted_join(uses, _gram_ratios(uses.select("gram").distinct(), model, rival, max_order), ["gram"])
+    return strings.join(scored.groupBy("number").agg(F.avg("log_ratio").alias("log_ratio")), "number").drop("number")
+
+
+def _gram_ratios(grams: DataFrame, model: MarkovModel, rival: MarkovModel, max_order: int) -> DataFrame:
+    """The ``log_ratio`` of each ``gram``'s last byte, by one join for each length of context."""
+    counts = model.counts.withColumn("sign", F.lit(1)).union(rival.counts.withColumn("sign", F.lit(-1)))
+    byte, context = F.col("gram").bitwiseAND(255), F.shiftright("gram", 8)
+    # A context has 256 followers at most.
+    followers = F.map_from_entries(F.collect_list(F.struct(byte, "count"))).alias("followers")
+    by_context = counts.groupBy("sign", context.alias("context"))
+    contexts = materialize(by_context.agg(followers, F.sum("count").alias("total")))
+
+    seen, n_followers = F.zeroifnull(F.try_element_at("followers", byte)), F.size("followers")
+    smoothed = (seen + n_followers * F.col("probability")) / (F.col("total") + n_followers)
+    rows = grams.select("gram", F.explode(F.lit([1, -1])).alias("sign"), F.lit(_UNIFORM).alias("probability"))
+    for leading_one in (256**order for order in range(max_order + 1)):
+        of_length = with_known_size(contexts.where(F.col("context").between(leading_one, 2 * leading_one - 1)))
+        asked = rows.withColumn("context", context % leading_one + leading_one)
+        answered = salted_join(asked, of_length, ["sign", "context"], "left")
+        rows = answered.select("gram", "sign", F.coalesce(smoothed, "probability").alias("probability"))
+    return materialize(rows.groupBy("gram").agg(F.sum(F.col("sign") * F.ln("probability")).alias("log_ratio")))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in text_slices(batch[0]))
+
+
+def _ended(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings, each with its end, and how many each has."""
+    flat, bounds = flat_bytes(texts, bytes([_EDGE]))
+    return flat, np.diff(bounds)
 
 
 def _grams_by_order(flat: np.ndarray, lengths: np.ndarray, max_order: int) -> Iterator[np.ndarray]:

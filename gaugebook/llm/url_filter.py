@@ -10,13 +10,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
-from gaugebook.llm.columns import text_function, with_fields
-from gaugebook.llm.markov import MarkovModel, fit_markov_model
+from gaugebook.llm.markov import MarkovModel, fit_markov_model, with_log_ratio
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -78,19 +76,18 @@ def with_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return parsed.withColumns({"rule": winner["rule"], "verdict": winner["verdict"]})
 
 
-def fit_url_model(examples: DataFrame, max_order: int = 5, max_grams: int = 1_000_000) -> UrlModel:
+def fit_url_model(examples: DataFrame, max_order: int = 5) -> UrlModel:
     """Fit both character models and their calibration to all rows with a ``url`` and a non-null ``is_rejected``."""
     labelled = examples.where(F.col("is_rejected").isNotNull())
     addresses = materialize(labelled.select(F.concat(_host(), _path()).alias("address"), "is_rejected").distinct())
     calibrates = F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_FOLDS)) == 0
     accepted, rejected = (
-        fit_markov_model(addresses.where(~calibrates & side).select("address"), max_order, max_grams)
+        fit_markov_model(addresses.where(~calibrates & side).select("address"), max_order)
         for side in (~F.col("is_rejected"), F.col("is_rejected"))
     )
-    if not len(accepted.grams) or not len(rejected.grams):
+    if not accepted.n_grams or not rejected.n_grams:
         return UrlModel(accepted, rejected, 0.0, 0.0)
-    ratio = _log_ratio(examples.sparkSession, accepted, rejected, F.col("address"))
-    scored = with_fields(addresses.where(calibrates), ratio)
+    scored = with_log_ratio(addresses.where(calibrates), F.col("address"), rejected, accepted)
     # Smoothing bounds the ratio, so its histogram stays small for any number of addresses.
     histogram = scored.groupBy(F.round("log_ratio", _RATIO_DECIMALS), "is_rejected").count().collect()
     return UrlModel(accepted, rejected, *_fit_logistic(*np.array(sorted(histogram), float).reshape(-1, 3).T))
@@ -98,9 +95,9 @@ def fit_url_model(examples: DataFrame, max_order: int = 5, max_grams: int = 1_00
 
 def with_block_probability(pages: DataFrame, model: UrlModel) -> DataFrame:
     """Add ``log_ratio``, which is higher for a ``url`` like the rejected ones, and ``block_probability``."""
-    ratio = _log_ratio(pages.sparkSession, model.accepted, model.rejected, F.concat(_host(), _path()))
+    scored = with_log_ratio(pages, F.concat(_host(), _path()), model.rejected, model.accepted)
     log_odds = F.col("log_ratio") * model.slope + model.intercept
-    return with_fields(pages, ratio).withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
+    return scored.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def _host() -> Column:
@@ -112,16 +109,6 @@ def _path() -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 2)
 
 
-def _log_ratio(spark: SparkSession, accepted: MarkovModel, rejected: MarkovModel, address: Column) -> Column:
-    shared = spark.sparkContext.broadcast([tuple(accepted), tuple(rejected)])
-
-    def compare(addresses: pa.Array) -> list[np.ndarray]:
-        as_accepted, as_rejected = (MarkovModel(*model).mean_log_likelihood(addresses) for model in shared.value)
-        return [as_rejected - as_accepted]
-
-    return text_function(compare, "log_ratio double")(address)
-
-
 def _fit_logistic(ratios: np.ndarray, is_rejected: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Newton's method. Platt's soft targets keep them finite if the sides do not overlap."""
     n_rejected, n_accepted = counts @ is_rejected, counts @ (1 - is_rejected)

@@ -6,11 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gaugebook.llm import queries
-from gaugebook.llm.markov import fit_markov_model
+from gaugebook.llm.markov import MAX_BROADCAST_GRAMS, fit_markov_model, with_log_ratio
 from gaugebook.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -22,8 +22,10 @@ from gaugebook.llm.url_filter import (
 )
 from tests.builders import column, records, stored
 from tests.llm.corpus import rows_of, with_clashes
+from tests.sessions import as_if_large, configured
 
 TOPICS = {ALLOW: ["news", "library", "science", "recipes"], BLOCK: ["casino", "jackpot", "pills", "winnings"]}
+JOINED = {MAX_BROADCAST_GRAMS.setting: "0"}
 
 
 def pages(spark, urls):
@@ -71,12 +73,29 @@ def test_the_longest_fitting_rule_wins(spark):
     assert column(with_rules(pages(spark, ["http://a.test/ab"]), tied), "verdict") == [BLOCK]
 
 
-def test_likelihoods_equal_brute_force_and_the_model_keeps_its_bound(spark):
-    examples, texts = ["abracadabra", "abra/é", "cadabra", "", "abra/é"], ["abrac", "zé", "", "a"]
-    strings = rows_of(spark, "address string", zip(examples))
-    found = fit_markov_model(strings, max_order=3).mean_log_likelihood(pa.array(texts))
-    assert found == pytest.approx([brute_force_likelihood(examples, text, 3) for text in texts])
-    assert 0 < len(fit_markov_model(strings, max_order=3, max_grams=20).grams) <= 20
+@pytest.mark.parametrize("settings", [{}, JOINED, JOINED | as_if_large(5)], ids=["broadcast", "joined", "salted"])
+def test_likelihood_ratios_equal_brute_force_on_any_route(spark, settings):
+    examples = ["abracadabra", "abra/é", "cadabra", "", "abra/é"], ["zebra", "zebu", "cobra"]
+    texts = ["abrac", "zé", "", "a", None, "abra" * 2000, *["zebra"] * 12]
+    model, rival = (fit_markov_model(rows_of(spark, "address string", zip(side)), max_order=3) for side in examples)
+    given = with_clashes(pages(spark, texts), "string", "ratio", "log_ratio")
+    with configured(spark, settings):
+        scored = with_log_ratio(given, F.col("url"), model, rival)
+        found = column(scored, "log_ratio", "page_id")
+    by_model, by_rival = ([brute_force_likelihood(side, text or "", 3) for text in texts] for side in examples)
+    assert scored.columns == given.columns and found == pytest.approx(np.subtract(by_model, by_rival))
+
+
+def test_a_model_holds_the_grams_of_every_repeated_context(spark):
+    addresses = urls_like(ALLOW, "a.test", 300)
+    padded = [b"\xff" * 5 + address.encode() + b"\xff" for address in addresses]
+    grams = [some[at - order : at + 1] for some in padded for at in range(5, len(some)) for order in range(6)]
+    contexts = Counter(gram[:-1] for gram in grams)
+    expected = Counter(int.from_bytes(b"\x01" + gram, "big") for gram in grams if contexts[gram[:-1]] > 1)
+    model = fit_markov_model(rows_of(spark, "address string", zip(addresses)))
+    assert dict(model.counts.collect()) == expected and model.n_grams == len(expected)
+    with configured(spark, JOINED):
+        assert with_log_ratio(pages(spark, []), F.col("url"), model, model).isEmpty()
 
 
 def test_urls_without_a_rule_are_judged_by_their_likeness(spark):
