@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
-from gaugebook.cluster.sizing import Limit
+from gaugebook.cluster.sizing import Limit, as_lookup
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.names import unused_name
 from gaugebook.llm.arrays import owners, ranges
@@ -29,6 +29,8 @@ from gaugebook.search.components import connected_components, merged_roots
 
 # Fingerprints on either side of one comparison. A more crowded anchor is cut into tiles for many tasks.
 TILE_ROWS = Limit("spark.gaugebook.anchorTileRows", 1024)
+# Rows equal in id and text that may meet in one task. Beyond it, each task sends just one of those it reads.
+MAX_REPEATED_ROWS = Limit("spark.gaugebook.maxRepeatedRows", 10_000)
 
 _SEED = 42
 _MAX_DISTANCE = 15
@@ -69,13 +71,21 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     A tie goes by a hash of the text and then by the other columns, and a repeated row stays once.
     """
     key, copy = unused_name(docs, "row"), unused_name(docs, "copy")
-    keepers = _keepers(_with_roots(_fingerprinted(docs, shingle_words), max_distance))
-    # With keys of exactly one type the join needs no cast, and the numbering below can reuse its shuffle.
-    keyed = docs.withColumn(key, _row_key().cast(keepers.schema["keeper"].dataType))
-    kept = keyed.join(keepers.select(F.col("keeper").alias(key)), key)
-    ordered = kept.withColumn(copy, F.expr("to_json(struct(* EXCEPT (text)))"))
-    numbered = ordered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+
+    def once_each(keyed: DataFrame) -> DataFrame:
+        ordered = keyed.withColumn(copy, F.expr("to_json(struct(* EXCEPT (text)))"))
+        numbered = ordered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
+        return numbered.where(F.col(copy) == 1).drop(copy)
+
+    rows = materialize(_fingerprinted(docs, shingle_words))
+    keepers = _keepers(_with_roots(rows, max_distance)).select(F.col("keeper").alias(key))
+    # With keys of exactly one type the join needs no cast, and the numbering after it can reuse its shuffle.
+    keyed = docs.withColumn(key, _row_key().cast(keepers.schema[key].dataType))
+    repeats = rows.groupBy(F.col("row").alias(key)).count()
+    hot = as_lookup(repeats.where(F.col("count") > MAX_REPEATED_ROWS.of(docs)).select(key))
+    if hot is not None:
+        keyed = keyed.join(hot, key, "left_anti").union(once_each(keyed.join(hot, key, "left_semi")))
+    return once_each(keyed.join(keepers, key)).drop(key)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:

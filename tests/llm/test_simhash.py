@@ -3,10 +3,16 @@ import pytest
 import xxhash
 
 from gaugebook.llm import queries
-from gaugebook.llm.simhash import TILE_ROWS, drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from gaugebook.llm.simhash import (
+    MAX_REPEATED_ROWS,
+    TILE_ROWS,
+    drop_near_duplicates,
+    fingerprint_links,
+    near_duplicate_groups,
+)
 from tests.builders import records, stored
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes
-from tests.sessions import configured
+from tests.sessions import configured, physical_plan
 
 
 def brute_force_fingerprint(text) -> int:
@@ -65,6 +71,16 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert len(found) == 3 and set(found) == {(7, first, "mine"), (7, second, "mine"), (None, third, "mine")}
 
 
+def test_much_repeated_rows_are_thinned_out_before_they_are_shuffled(spark):
+    first, second = prose(50, 0), prose(50, 1)
+    rows = [*((None, first, None, f"source {n % 5}") for n in range(40)), *[(9, second)] * 40, (3, second)]
+    with configured(spark, {MAX_REPEATED_ROWS.setting: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(with_clashes(documents(spark, rows), "count"))
+        assert "row_number(), 1, Partial" in physical_plan(kept)
+        found = [(row["doc_id"], row["text"], row["source"]) for row in records(kept, "doc_id")]
+    assert found == [(3, second, None), (None, first, "source 0")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
