@@ -35,6 +35,10 @@ MAX_REPEATED_ROWS = Limit("spark.gaugebook.maxRepeatedRows", 10_000)
 _SEED = 42
 _MAX_DISTANCE = 15
 _ANCHOR = ["part", "anchor"]
+# Values up to this share of a tile are not counted. Tiles stay bounded: 497 values reach an anchor at distance 3.
+_UNCOUNTED_SHARE = 1 / 128
+# Up to so many pairs, looking for a near one in the JVM costs less than handing the tile to NumPy.
+_FEW_PAIRS = 1024
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -102,7 +106,15 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
             forests = [_forest(left.values.to_numpy(), right.values.to_numpy(), max_distance) for left, right in tiles]
             yield pa.record_batch(list(np.concatenate(forests, axis=1)), ["node", "root"])
 
-    return _tiles(_at_anchors(fingerprints, max_distance)).mapInArrow(compare, "node long, root long")
+    def has_neighbour(resident: Column) -> Column:
+        def is_near(visitor: Column) -> Column:
+            return (F.bit_count(resident.bitwiseXOR(visitor)) <= max_distance) & (resident != visitor)
+
+        return F.exists("visitors", is_near)
+
+    is_large = F.size("residents").cast("long") * F.size("visitors") > _FEW_PAIRS
+    tiles = _tiles(fingerprints, max_distance).where(is_large | F.exists("residents", has_neighbour))
+    return tiles.mapInArrow(compare, "node long, root long")
 
 
 def _row_key() -> Column:
@@ -141,45 +153,52 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _at_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Copy each fingerprint to every codeword within two bits of each of its parts.
+def _at_anchors(values: DataFrame, n_checks: int) -> DataFrame:
+    """Copy each row to every codeword within two bits of its ``value``, as ``anchor``, and say which ``is_home``.
 
     Bits are numbered from 1. A value's syndrome is the XOR of the numbers of its set bits, and is 0 for a
     codeword. So the codewords nearby are reached by flipping two bits whose numbers XOR to the syndrome, where
     number 0 stands for no flip and leads home.
     """
-    n_parts = max_distance // 2 + 1
-    n_checks = (64 // n_parts + 1).bit_length() - 1
-    n_bits = 2**n_checks - 1
+    numbers = list(range(2**n_checks))
 
     def bit(number: Column) -> Column:
         return F.shiftrightunsigned(F.call_function("shiftleft", F.lit(1).cast("long"), number), 1)
 
     def parity(check: int) -> Column:
-        checked = sum(1 << (number - 1) for number in range(1, n_bits + 1) if number >> check & 1)
+        checked = sum(1 << (number - 1) for number in numbers if number >> check & 1)
         return F.bit_count(F.col("value").bitwiseAND(checked)) % 2
 
-    shifted = F.call_function("shiftrightunsigned", F.col("fingerprint"), F.col("part") * n_bits)
     flip, other_flip = F.col("flip"), F.col("flip").bitwiseXOR(F.col("syndrome"))
     anchor = F.col("value").bitwiseXOR(bit(flip)).bitwiseXOR(bit(other_flip))
     return (
-        fingerprints.select("fingerprint", F.explode(F.lit(list(range(n_parts)))).alias("part"))
-        .withColumn("value", shifted.bitwiseAND(2**n_bits - 1))
-        .withColumn("syndrome", sum(parity(check) * 2**check for check in range(n_checks)))
-        .withColumn("flip", F.explode(F.lit(list(range(n_bits + 1)))))
+        values.withColumn("syndrome", sum(parity(check) * 2**check for check in range(n_checks)))
+        .withColumn("flip", F.explode(F.lit(numbers)))
         .where((flip < other_flip) | (flip == 0))
-        .select("part", anchor.alias("anchor"), "fingerprint", (flip == 0).alias("is_home"))
+        .select(*values.columns, anchor.alias("anchor"), (flip == 0).alias("is_home"))
+        .drop("value")
     )
 
 
-def _tiles(copies: DataFrame) -> DataFrame:
-    """Bounded lists of an anchor's ``residents``, whose home it is, and of the ``visitors`` to compare them with."""
-    tile_rows = TILE_ROWS.of(copies)
-    shape = copies.groupBy(*_ANCHOR).agg(
-        F.ceil(F.count_if("is_home") / tile_rows).alias("n_rows"), F.ceil(F.count("*") / tile_rows).alias("n_columns")
-    )
-    crowded = materialize(shape.where(F.col("n_columns") > 1))
-    copies = salted_join(copies, crowded, _ANCHOR, "left").fillna(1, ["n_rows", "n_columns"]).where("n_rows > 0")
+def _tiles(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Bounded lists of an anchor's ``residents``, whose home it is, and of the ``visitors`` to compare them with.
+
+    Crowded anchors are found from the counts of the parts' values, so no copy is shuffled just to be counted.
+    """
+    n_parts, tile_rows = max_distance // 2 + 1, TILE_ROWS.of(fingerprints)
+    n_checks = (64 // n_parts + 1).bit_length() - 1
+    n_bits = 2**n_checks - 1
+    parts = fingerprints.select("fingerprint", F.explode(F.lit(list(range(n_parts)))).alias("part"))
+    shifted = F.call_function("shiftrightunsigned", F.col("fingerprint"), F.col("part") * n_bits)
+    values = parts.withColumn("value", shifted.bitwiseAND(2**n_bits - 1))
+
+    def n_tiles(counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(counted, F.col("count"))) / tile_rows)
+
+    common = values.groupBy("part", "value").count().where(F.col("count") > tile_rows * _UNCOUNTED_SHARE)
+    sides = n_tiles(F.col("is_home")).alias("n_rows"), n_tiles(F.lit(True)).alias("n_columns")
+    crowded = materialize(_at_anchors(common, n_checks).groupBy(*_ANCHOR).agg(*sides).where("n_columns > 1"))
+    copies = salted_join(_at_anchors(values, n_checks), crowded, _ANCHOR, "left").fillna(1, ["n_rows", "n_columns"])
 
     def own(n_shares: str) -> Column:
         return F.pmod(F.xxhash64("fingerprint"), n_shares)
@@ -195,8 +214,7 @@ def _tiles(copies: DataFrame) -> DataFrame:
     tiles = both.groupBy(*_ANCHOR, "row", "column").agg(
         F.collect_list("resident").alias("residents"), F.collect_list("visitor").alias("visitors")
     )
-    has_pair = (F.size("residents") > 0) & (F.size(F.array_union("residents", "visitors")) > 1)
-    return tiles.where(has_pair).select("residents", "visitors")
+    return tiles.select("residents", "visitors")
 
 
 def _forest(residents: np.ndarray, visitors: np.ndarray, max_distance: int) -> np.ndarray:

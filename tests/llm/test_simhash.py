@@ -51,6 +51,18 @@ def test_anchors_connect_just_what_all_pairs_would(spark, max_distance, tile_row
     assert least_reachable(linked) == least_reachable(within(values, max_distance))
 
 
+def test_a_dense_cluster_cut_into_tiles_loses_no_link(spark):
+    random = np.random.default_rng(0)
+    values = sorted({sum(1 << bit for bit in random.choice(64, 4, replace=False).tolist()) for _ in range(2500)})
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    with configured(spark, {TILE_ROWS.setting: "128"}):
+        links = fingerprint_links(rows_of(spark, "fingerprint long", zip(signed))).distinct().collect()
+    linked = np.eye(len(values), dtype=bool)
+    for node, root in (map(signed.index, link) for link in links):
+        linked[node, root] = linked[root, node] = True
+    assert links and least_reachable(linked) == least_reachable(within(values, 3))
+
+
 def test_odd_and_long_texts_equal_brute_force(spark):
     long_text = prose(100_000, 1)
     texts = [*ODD_TEXTS, "Two Words", "two\nwords", "an even tie here", "É", "é", long_text, f"{long_text} ending"]
