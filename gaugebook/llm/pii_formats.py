@@ -124,6 +124,54 @@ class PaymentCard(Format):
         return F.aggregate(F.transform(F.reverse(digits), term), F.lit(0).cast("long"), lambda total, x: total + x)
 
 
+class BankAccount(Format):
+    """International bank account numbers that pass the mod-97 check. The country and all other letters stay."""
+
+    kind = "iban"
+    # The countries whose account numbers have each length (ISO 13616).
+    countries = {
+        15: "NO",
+        16: "BE",
+        18: "DK|FI|FO|GL|NL",
+        19: "MK|SI",
+        20: "AT|BA|EE|KZ|LT|LU|XK",
+        21: "CH|HR|LI|LV",
+        22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+        23: "AE|GI|IL|IQ",
+        24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+        25: "PT",
+        26: "IS|TR",
+        27: "FR|GR|IT|MC|MR|SM",
+        28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL",
+        29: "BR|EG|PS|QA|UA",
+        30: "JO|KW|MU",
+        31: "MT",
+    }
+    layouts = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in countries.items())
+    pattern = rf"(?=[A-Z][A-Z](?!00|01|99)\d)(?<!\w)(?:{layouts})(?!\w)"
+
+    def read(self, value: Column) -> Reading:
+        account = _digits(F.substr(value, F.lit(5)))
+        letters = F.regexp_replace(F.replace(value, F.lit(" ")), r"\d", "0")
+        return Reading(self._remainder(value) == 1, letters, account, _decimal(account))
+
+    def write(self, value: Column, symbols: Column) -> Column:
+        def checked(number: Column) -> Column:
+            return F.overlay(number, F.format_string("%02d", 98 - self._remainder(number)), 3)
+
+        return let(_in_layout(value, F.concat(F.lit("00"), _joined(symbols))), checked)
+
+    def _remainder(self, value: Column) -> Column:
+        """The number modulo 97, with its first four characters moved to the end and A to Z read as 10 to 35."""
+
+        def append(so_far: Column, number: Column) -> Column:
+            return (so_far * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+        characters = F.regexp_extract_all(F.regexp_replace(value, "^(....)(.*)", "$2$1"), F.lit(r"\w"), 0)
+        numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+        return F.aggregate(numbers, F.lit(0), append)
+
+
 class SocialSecurityNumber(Format):
     """United States numbers that could have been issued: no part is zero, and the area is below 900 and not 666."""
 
@@ -197,6 +245,7 @@ FORMATS = (
     EmailAddress(),
     PhoneNumber(),
     PaymentCard(),
+    BankAccount(),
     SocialSecurityNumber(),
     Ipv4Address(),
     CalendarDate("yyyy-MM-dd"),
