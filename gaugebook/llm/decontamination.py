@@ -6,7 +6,6 @@ and a hash collision flags nothing. Normalising lower-cases A-Z and splits at al
 digits, so case, punctuation and line breaks do not hide a passage.
 """
 
-import math
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
 from gaugebook.cluster.sizing import MEGABYTE, Limit
-from gaugebook.cluster.skew import salted_join
+from gaugebook.cluster.skew import salted_join, with_positions
 from gaugebook.functions.names import unused_name
 from gaugebook.llm.arrays import owners, ranges
 from gaugebook.llm.columns import text_function, with_fields
@@ -120,11 +119,14 @@ def _filter_places(hashes: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.nda
 
 
 def _parts(benchmark: DataFrame) -> list[DataFrame]:
-    """The distinct items, in as many parts as it takes for each to be broadcast."""
+    """The distinct items, in parts that each exceed ``MAX_BENCHMARK_BYTES`` by less than one item."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    n_parts = math.ceil(n_bytes / MAX_BENCHMARK_BYTES.of(items))
-    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part) for part in range(n_parts)]
+    size, max_bytes = F.octet_length(F.concat_ws(" ", "item_id", "text")), MAX_BENCHMARK_BYTES.of(items)
+    if (items.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
+        return [items]
+    placed = with_positions(items.withColumn("draw", F.xxhash64("item_id", "text")), [], ["draw"], size)
+    dealt = materialize(placed.select("item_id", "text", F.floor(F.col("position") / max_bytes).alias("part")))
+    return [dealt.where(F.col("part") == part) for (part,) in dealt.select("part").distinct().collect()]
 
 
 def _hits_by_text(docs: DataFrame, parts: list[DataFrame], ngram_words: int) -> DataFrame:
