@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given, with the values
-unchanged except for the pseudonyms in ``text``. No documents in give none out.
+unchanged except for the pseudonyms in ``text``. That includes further columns, whatever their names. Texts of
+any length are read whole, and no documents in give none out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +21,43 @@ from gaugebook.llm.tables import read_corpus_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least half in one of the labelled languages, whatever their own label.
 
-    Null texts and texts without a letter go, and so does everything if no document has a label.
+    Null and empty texts and others without a letter go, and so does everything if no document has a label. A row
+    with a null label is judged but not learned from. Repeated rows stay or go together, and exactly half is enough.
     """
     return keep_languages(docs, fit_language_model(docs), min_score=0.5)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of SimHash fingerprints within three bits, and that only once."""
+    """Keep the row with the least id of each group of SimHash fingerprints within three bits, and that only once.
+
+    A null id comes last, and a tie goes by a hash of the text, then by the other columns. Null and blank texts
+    share the fingerprint zero, so one of them stays at most.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), ngram_words=10)
 
 
 def pseudonymise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data under the session's secret. Texts keep their length, and null stays null."""
+    """Replace personal data under the session's secret.
+
+    Every row stays and every text keeps its length. Null stays null, and repeated rows remain equal.
+    """
     return docs.withColumn("text", pseudonymised(F.col("text"), session_secret(spark)))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources weigh 1, 2, 3 in turn; ``epoch`` numbers the copies."""
+    """Repeat or leave out documents so that the sources weigh 1, 2, 3 in turn; ``epoch`` numbers the copies.
+
+    A null source is the last source. Null and blank texts are left out, rows equal in source, id and text are
+    taken equally often, and a column ``epoch`` of the input is replaced.
+    """
     return mix_sources(docs, cyclic_weights(docs), max_epochs=3)
 
 
