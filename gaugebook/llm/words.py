@@ -81,7 +81,8 @@ class Words:
         eight_bytes = np.ndarray(len(self.joined), "<u8", self.joined + bytes(8), strides=(1,))
         chunks = eight_bytes[np.repeat(self._starts[:-1], n_chunks) + skipped]
         beyond_word = np.maximum(skipped + 8 - np.repeat(self.lengths, n_chunks), 0)
-        mixed = scramble((chunks << (beyond_word << 3).view(np.uint64)) + skipped.view(np.uint64) * np.uint64(_BASE))
+        place_and_length = (skipped + beyond_word).view(np.uint64) * np.uint64(_BASE)
+        mixed = scramble((chunks << (beyond_word << 3).view(np.uint64)) + place_and_length)
         return np.diff(np.cumsum(mixed)[np.cumsum(n_chunks) - 1], prepend=np.uint64(0))
 
     def covered(self, positions: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

@@ -2,7 +2,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from gaugebook.llm.arrays import SLICE_BYTES, text_slices
@@ -28,6 +28,7 @@ def test_words_are_those_of_the_regular_expressions(texts):
 
 
 @given(some_texts, st.integers(1, 3))
+@example(["a \x00a \x00 \x00\x00"], 1)
 @quickly
 def test_windows_hash_alike_exactly_if_their_words_are_equal(texts, length):
     pairs = set()
