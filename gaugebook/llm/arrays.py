@@ -30,6 +30,17 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), values)
 
 
+def as_binary(flat: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The runs of bytes between neighbouring bounds, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(flat)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each sequence of whole numbers."""
+    return np.diff(offsets(values)[offsets(lengths)])
+
+
 def flat_bytes(texts: pa.Array, terminator: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, each followed by ``terminator``, and their offsets. Null is empty."""
     ended = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), terminator, b"")

@@ -1,12 +1,17 @@
 """Small corpora for the tests. All texts, languages and sources here are made up."""
 
 import random
+from collections.abc import Callable
+from functools import cache
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
+from gaugebook.llm.vocabularies import tokenizer_file
 from gaugebook.sources.tables import table_path
 from tests.builders import table
 from tests.comparison import run_sql
@@ -42,5 +47,15 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def by_definition(statement: str, data_dir: str):
-    tables = {name: pq.read_table(table_path(data_dir, name)) for name in ("documents", "benchmark")}
+    tables = {name: pq.read_table(table_path(data_dir, name)) for name in ("documents", "benchmark", "embeddings")}
     return run_sql(statement, data_dir, **tables)
+
+
+@cache
+def whole_text_encoder(name: str, plain_specials: bool = True) -> Callable[[str], list[int]]:
+    """A tokenizer as its own library offers it."""
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=str(tokenizer_file(name))).encode
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    tokenizer.encode_special_tokens = plain_specials
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids

@@ -1,4 +1,3 @@
-import os
 import random
 from itertools import accumulate
 
@@ -8,13 +7,14 @@ from pyspark.sql import functions as F
 
 from gaugebook.llm import queries
 from gaugebook.llm.token_counts import load_tokenizer, with_token_counts
+from gaugebook.llm.vocabularies import tokenizer_file
 from tests.builders import records, stored
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return load_tokenizer(tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def brute_force(tokenizer, parts, separator, rule):
