@@ -1,13 +1,14 @@
 """The corpus operators as named queries: each reads whole tables of a data folder and reports on every row."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.llm.alignment import groups_digest, with_alignment, with_link_support
 from gaugebook.llm.decontamination import with_contamination
 from gaugebook.llm.language import fit_language_model, with_language
 from gaugebook.llm.mixing import cyclic_weights, with_repeats, word_count
+from gaugebook.llm.negatives import mine_hard_negatives
+from gaugebook.llm.packing import pack_documents
 from gaugebook.llm.pseudonyms import pseudonymise, session_secret
 from gaugebook.llm.quality import fit_quality_model, with_quality
 from gaugebook.llm.simhash import near_duplicate_groups
@@ -16,8 +17,10 @@ from gaugebook.llm.tables import read_corpus_table
 from gaugebook.llm.token_counts import load_tokenizer, with_token_counts
 from gaugebook.llm.training import is_held_out
 from gaugebook.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from gaugebook.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary, tokenizer_file
 
 MIN_QUALITY = 0.7
+END_OF_DOCUMENT = 2
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -78,7 +81,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its tokens under a 50,000-token byte-level vocabulary, and how they divide over its lines."""
-    tokenizer = load_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokenizer = load_tokenizer(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     counted = with_token_counts(read_corpus_table(spark, data_dir, "documents"), tokenizer, F.split("text", "\n"))
     return counted.select("doc_id", "n_tokens", F.col("part_tokens").alias("line_tokens"), "n_between", "n_crossing")
 
@@ -93,3 +96,39 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, whether its URL is allowed: by ``URL_RULES``, or else by its likeness to the URLs that they judge."""
     judged = filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and its five best positives, ten negatives that score 30 to 90 percent as high."""
+    return hard_negatives_among(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def hard_negatives_among(embeddings: DataFrame) -> DataFrame:
+    """``hard_negatives`` for any table of labelled embeddings."""
+    is_anchor = F.col("vec_id") % 100 == 0
+    return mine_hard_negatives(embeddings, is_anchor, n_positives=5, n_negatives=10, percent_window=(30, 90))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its byte-level and its SentencePiece tokens line up, and how usual their links are."""
+    a = ByteLevelVocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    b = PieceVocabulary(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_link_support(with_alignment(docs, a, b).drop("text")).select(
+        "doc_id",
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        "n_groups",
+        F.length("moves").cast("long").alias("n_links"),
+        "n_best",
+        "count_sum",
+        groups_digest().alias("groups_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of each document in sequences of 512 to 4,096 tokens, with its step and a checksum of its ids."""
+    vocabulary = ByteLevelVocabulary(tokenizer_file("word_bpe_49k.json", tokenizer_dir), plain_specials=False)
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary, END_OF_DOCUMENT)
+    checksum, place = F.crc32("tokens").alias("ids_crc32"), ["sequence_id", "offset", "tier", "step_id", "rank"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)

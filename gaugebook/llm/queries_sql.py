@@ -1,4 +1,4 @@
-"""DuckDB statements that define the results of the corpus queries, by comparing the words themselves."""
+"""DuckDB statements that define the results of the corpus queries, by comparing words and vectors directly."""
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
@@ -47,3 +47,21 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
     sha256(coalesce(text, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_alike,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON anchor.vec_id <> other.vec_id WHERE anchor.vec_id % 100 = 0
+), positives AS (
+    FROM scores WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score QUALIFY rank <= 10
+"""

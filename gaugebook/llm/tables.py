@@ -4,6 +4,7 @@
 - ``benchmark``: ``item_id``, ``text``
 - ``labels``: ``doc_id``, ``quality``
 - ``pages``: ``page_id``, ``url``
+- ``embeddings``: ``vec_id``, ``embedding``, ``label``
 """
 
 from pyspark.sql import DataFrame, SparkSession
