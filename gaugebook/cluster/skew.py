@@ -26,6 +26,9 @@ from gaugebook.cluster.sizing import (
 )
 from gaugebook.functions.names import quoted, unused_name
 
+# A stream cannot be counted beforehand, so each of its keys is dealt into this many shares.
+_STREAM_SHARES = 8
+
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold any share, to a table with few rows per key.
@@ -34,19 +37,27 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     shares as they need, and its rows of the table are copied to every share. Spark's own skew handling
     is not relied on, as it stands aside whenever a neighbouring step shares the join's partitioning.
     """
-    rows, hot = (rows, None) if can_broadcast(table) else _with_hot_groups(rows, key)
+    if can_broadcast(table):
+        return rows.join(table, list(key), how)
+    if rows.isStreaming:
+        return _join_in_shares(rows, table, key, how, F.lit(_STREAM_SHARES))
+    rows, hot = _with_hot_groups(rows, key)
     if hot is None:
         return rows.join(table, list(key), how)
-    hot_hash, hot_shares, salt = (unused_name(rows, name) for name in ("hot_hash", "n_shares", "salt"))
+    hot_hash, hot_shares = (unused_name(rows, name) for name in ("hot_hash", "n_shares"))
     hot, is_hot = hot.toDF(hot_hash, hot_shares), F.xxhash64(*key) == F.col(hot_hash)
-    n_shares = F.coalesce(hot_shares, F.lit(1))
+    rows, table = (side.join(hot, is_hot, "left") for side in (rows, table))
+    return _join_in_shares(rows, table, key, how, F.coalesce(hot_shares, F.lit(1))).drop(hot_hash, hot_shares)
+
+
+def _join_in_shares(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, n_shares: Column) -> DataFrame:
+    salt = unused_name(rows, "salt")
     # A row's values spread a key that lies in one partition, and its partition spreads equal rows.
     # Unlike a random salt, both are the same when a lost task is run again.
     values = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
     own_share = F.when(n_shares > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_shares)).otherwise(0)
-    dealt = rows.join(hot, is_hot, "left").withColumn(salt, own_share)
-    copied = table.join(hot, is_hot, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return dealt.join(copied, [*key, salt], how).drop(hot_hash, hot_shares, salt)
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return rows.withColumn(salt, own_share).join(copied, [*key, salt], how).drop(salt)
 
 
 def split_hot_groups(

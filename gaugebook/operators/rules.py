@@ -130,15 +130,21 @@ def with_objectives(scored: DataFrame, rules: DataFrame) -> DataFrame:
     An objective holds in every environment and region. ``op`` states what should be true, and
     equality meets it, as does a window without the tested value.
     """
+    return with_breaches(join_objectives(scored, rules))
+
+
+def join_objectives(windows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``field``, ``op`` and ``target_value`` of each window's objective, or nulls."""
+    return salted_join(windows, usable_objectives(rules), OBJECTIVE_KEY, "left")
+
+
+def with_breaches(windows: DataFrame) -> DataFrame:
+    """Add ``actual`` and ``slo_breached`` to scored windows that are joined to their objectives."""
     tested = F.coalesce(*(F.when(F.col("field") == field, F.col(name)) for field, name in OBJECTIVE_FIELDS.items()))
     actual, target = F.col("actual"), F.col("target_value")
     beyond = F.when(F.col("op") == "<=", actual > target).otherwise(actual < target)
     breached = beyond & ~close(actual, target) & ~F.isnan(target) & ~F.isnan(actual)
-    return (
-        salted_join(scored, usable_objectives(rules), OBJECTIVE_KEY, "left")
-        .transform(with_columns_once, actual=tested)
-        .withColumn("slo_breached", F.coalesce(breached, F.lit(False)))
-    )
+    return with_columns_once(windows, actual=tested).withColumn("slo_breached", F.coalesce(breached, F.lit(False)))
 
 
 def assess_windows(

@@ -30,24 +30,27 @@ def window_averages(samples: DataFrame, settings: MetricSettings = HOURLY, batch
     return _with_end_and_date(windows, settings)
 
 
-def window_stats(samples: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()) -> DataFrame:
-    """Count, extremes, mean, exact percentiles and volatility per series and occupied window.
+def running_figures() -> list[Column]:
+    """Aggregates: the figures of a window that can be merged from partial results, which is all but percentiles.
 
     Volatility is the sample standard deviation: null for one sample, exactly 0 for equal ones.
     """
     value = F.col("metric_value")
     is_constant = (F.count("*") > 1) & (F.min(value) == F.max(value))
-    measures = [
+    return [
         *_count_and_mean(),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
         F.when(is_constant, 0.0).otherwise(F.stddev_samp(value)).alias("volatility"),
-        first_source(),
     ]
+
+
+def window_stats(samples: DataFrame, settings: MetricSettings = HOURLY, batch: Sequence[str] = ()) -> DataFrame:
+    """The ``running_figures`` and exact percentiles per series and occupied window."""
     windows = aggregate_with_percentiles(
         samples.select("*", window_start(settings)),
         [*batch, *SERIES, "win_start"],
-        measures,
+        [*running_figures(), first_source()],
         {"metric_value": MEDIAN_AND_P95},
     )
     return _with_end_and_date(windows, settings).select(

@@ -33,6 +33,30 @@ FROM ({scored_of(windows_of(_SAMPLES_IN_TIME), baseline_of(BASELINE_WINDOWS))})
 WHERE is_anomaly OR is_sustained OR slo_breached
 """
 
+_COUNTED_WINDOWS = windows_of("FROM judged WHERE NOT is_dropped")
+STREAM_EVENT_TIME_ALERTS = f"""
+WITH samples AS MATERIALIZED (
+    SELECT *, date_trunc('hour', sample_ts) AS hour FROM ({ONE_BATCH})
+), watermarks AS (
+    SELECT export_date, max(sample_ts) - INTERVAL 2 HOUR AS watermark
+    FROM samples WHERE sample_day <= export_date GROUP BY ALL
+), closings AS (
+    SELECT hour, min(export_date) AS closed_on
+    FROM (SELECT DISTINCT hour FROM samples) JOIN watermarks ON hour + INTERVAL 1 HOUR <= watermark GROUP BY ALL
+), judged AS (
+    SELECT *, sample_day > export_date OR (closed_on < export_date) IS TRUE AS is_dropped
+    FROM samples LEFT JOIN closings USING (hour)
+), alerts AS (
+    FROM ({scored_of(_COUNTED_WINDOWS, baseline_of(BASELINE_WINDOWS))}) JOIN closings ON hour = win_start
+    WHERE is_anomaly OR is_sustained OR slo_breached
+), losses AS (
+    SELECT {SERIES}, hour AS win_start, count(*) AS n_lost FROM judged WHERE is_dropped GROUP BY ALL
+)
+SELECT {SERIES}, win_start, closed_on, n_samples, avg_value, p95, zscore, is_anomaly, is_sustained, slo_breached,
+       coalesce(n_lost, 0) AS n_dropped
+FROM alerts FULL JOIN losses USING ({SERIES}, win_start)
+"""
+
 STREAM_DAILY_SUMMARIES = f"SELECT * EXCLUDE (p50, source_csv) FROM ({DAILY_SUMMARIES})"
 
 _EVENTS_PER_EXPORT = f"FROM ({flagged_of('FROM export_windows', baseline_of('FROM normal'))}) WHERE {IS_EVENT}"

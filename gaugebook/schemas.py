@@ -71,14 +71,27 @@ WINDOW_HISTORY = StructType(
     + _of(StringType(), "trend")
 )
 
-WINDOW_ALERTS = StructType(
-    _of(StringType(), *SERIES)
-    + _of(TimestampType(), "win_start")
-    + _of(LongType(), "n_samples")
+_WINDOW = _of(StringType(), *SERIES) + _of(TimestampType(), "win_start")
+_ALERT = (
+    _of(LongType(), "n_samples")
     + _of(DoubleType(), "avg_value", "p95", "zscore")
     + _of(BooleanType(), "is_anomaly", "is_sustained", "slo_breached")
 )
 
+WINDOW_ALERTS = StructType(_WINDOW + _ALERT)
+
+CLOSED_ALERTS = StructType(_WINDOW + _of(DateType(), "closed_on") + _ALERT)
+
+RECEIVED_SAMPLES = StructType(CLEAN_SAMPLES.fields + _of(StringType(), "step"))
+
+DROPPED_SAMPLES = StructType(CLEAN_SAMPLES.fields + _of(StringType(), "reason"))
+
+WATERMARK_LOG = StructType(
+    _of(StringType(), "step")
+    + _of(DateType(), "export_date")
+    + _of(TimestampType(), "latest", "watermark_before", "watermark")
+)
+
 DAILY_ROLLUPS = StructType(
     _of(StringType(), *SERIES)
     + _of(DateType(), "sample_day")
