@@ -99,7 +99,8 @@ def _in_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
         rows = rows.withColumn("place", F.monotonically_increasing_id()).join(hot, "row_hash", "left")
         draw = F.when(F.col("n_copies").isNull(), draw).otherwise(F.xxhash64("place"))
     sharded = rows.select("doc_id", "text", "row_hash", F.pmod(draw, F.lit(n_shards)).alias("shard"))
-    return sharded.repartition(max(4 * all_tasks(docs), n_shards // _SHARDS_PER_TASK), "shard")
+    # With few shards, spare partitions keep two from falling to one task.
+    return sharded.repartition(max(4 * min(all_tasks(docs), n_shards), n_shards // _SHARDS_PER_TASK), "shard")
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,14 @@
 """Public subword tokenizers behind one interface that encodes whole Arrow columns.
 
-Most of a corpus is the same few words over and over. Where no token can reach across the space before a word,
-texts are cut there, each distinct word is encoded once, and its ids are copied to all its places. The ids are
-exactly those of the whole text, at a fraction of the cost.
+Most of a corpus is the same few words over and over. So texts are cut into words wherever no token can reach across,
+and only the words that a worker does not remember are encoded. The ids are exactly those of the whole text, at a
+fraction of the cost. A tokenizer whose tokens do span words gets the texts whole.
 """
 
 import os
 import re
 from abc import ABC, abstractmethod
-from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -18,14 +18,16 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from gaugebook.llm.arrays import as_binary, as_lists, flat_bytes
+from gaugebook.llm.arrays import as_lists, flat_bytes, offsets
+from gaugebook.llm.word_memory import WordMemory
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A worker remembers the ids of this many words of up to this many bytes, and then starts afresh.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_WORD_BYTES = 48
-_TRIAL_TEXT = "It's a  Trial,\n1 23 é é. "
+_TRIAL_TEXT = "It's a  Trial,\n1 23 é é.\nEnd "
+
+# Latin letters, sentence marks and single line feeds make up most words, and form these runs before merging.
+_PLAIN_RUN = re.compile(r" ?(?:[a-zA-ZÀ-ÖØ-öø-ÿ]+|[.,:;!?]+)|\n(?!\s)")
+_PLAIN_TRIAL_TEXT = "Plain words, Étés ?! and.\nÜber:straße"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -59,42 +61,36 @@ class Vocabulary(ABC):
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """``encode_one`` for every text of a column. Null is empty."""
         flat, bounds = flat_bytes(texts)
-        is_start = _word_starts(flat) if self._keeps_words_apart else np.zeros(len(flat) + 1, bool)
-        is_start[bounds] = True
-        starts = np.flatnonzero(is_start)
-        words = as_binary(flat, starts).dictionary_encode()
-        by_word = self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(starts, bounds)), by_word.values)
+        is_cut = self._cuts(flat) if self._keeps_words_apart else np.zeros(len(flat) + 1, bool)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, counts = self._memory.ids_of(flat, cuts)
+        return as_lists(ids, np.diff(offsets(counts)[np.searchsorted(cuts, bounds)]))
 
     def spell(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The joined bytes of each list of ids."""
         return pc.binary_join(as_lists(self.spellings.take(ids.flatten()), ids.value_lengths().to_numpy()), b"")
 
+    def _cuts(self, flat: np.ndarray) -> np.ndarray:
+        """For each offset into UTF-8 bytes, whether a space starts there that surely follows no other white space."""
+        follows_mark = np.append(False, _is_visible(flat))
+        # No character from U+00C0 to U+07FF, which start with these bytes, is white space.
+        follows_mark[2:] |= (flat[:-1] >= 0xC3) & (flat[:-1] <= 0xDF)
+        return follows_mark & np.append(flat == ord(" "), False)
+
     @cached_property
-    def _remembered(self) -> dict[bytes, bytes]:
-        return {}
+    def _memory(self) -> WordMemory:
+        return WordMemory(self.encode_one)
 
     @cached_property
     def _keeps_words_apart(self) -> bool:
-        if any(re.search(rb"[!-~] ", spelling) for spelling in self.spellings.to_pylist()):
+        """Whether no token holds a cut, and a trial text gets the same ids cut as whole."""
+        if self._cuts(flat_bytes(self.spellings, terminator=b"\0\0")[0]).any():
             return False
-        words = re.split(r"(?<=\S)(?= )", _TRIAL_TEXT)
+        trial = np.frombuffer(_TRIAL_TEXT.encode(), np.uint8)
+        words = [word.tobytes().decode() for word in np.split(trial, np.flatnonzero(self._cuts(trial)))]
         return sum(map(self.encode_one, words), []) == self.encode_one(_TRIAL_TEXT)
 
-    def _encode_distinct(self, words: np.ndarray) -> pa.ListArray:
-        remembered = self._remembered
-        if len(remembered) > _REMEMBERED_WORDS:
-            remembered.clear()
-
-        def learn(word: bytes) -> bytes:
-            ids = array("i", self.encode_one(word.decode())).tobytes()
-            if len(word) <= _REMEMBERED_WORD_BYTES:
-                remembered[word] = ids
-            return ids
-
-        flat, bounds = flat_bytes(pa.array([remembered.get(word) or learn(word) for word in words], pa.binary()))
-        return as_lists(flat.view(np.int32), np.diff(bounds) // 4)
-
 
 class ByteLevelVocabulary(Vocabulary):
     """A byte-level BPE tokenizer from a JSON file of the ``tokenizers`` library.
@@ -117,8 +113,40 @@ class ByteLevelVocabulary(Vocabulary):
         return pa.array([entry.translate(as_byte).encode("latin-1", "replace") for entry in entries])
 
     def encode_one(self, text: str) -> list[int]:
+        """Normalising and splitting cost the library three times as much as merging, so plain texts skip them."""
+        runs = _PLAIN_RUN.findall(text)
+        if "".join(runs) == text and self._merge_runs:
+            return self._merge_runs(runs)
         return self._engine.encode(text, add_special_tokens=False).ids
 
+    def _cuts(self, flat: np.ndarray) -> np.ndarray:
+        """Also between a letter and a full stop or comma, and after a line feed between visible characters."""
+        is_cut = super()._cuts(flat)
+        if self._merge_runs:
+            is_letter, is_visible = (flat >= ord("a")) & (flat <= ord("z")), _is_visible(flat)
+            is_cut[1:-1] |= is_letter[:-1] & ((flat[1:] == ord(".")) | (flat[1:] == ord(",")))
+            is_cut[2:-1] |= is_visible[:-2] & (flat[1:-1] == ord("\n")) & is_visible[2:]
+        return is_cut
+
+    @cached_property
+    def _merge_runs(self) -> Callable[[list[str]], list[int]] | None:
+        """From plain runs straight to ids. None if the tokenizer turns out to split a plain text otherwise."""
+        normalizer, splitter, merge = self._engine.normalizer, self._engine.pre_tokenizer, self._engine.model.tokenize
+
+        def prepared(character: str) -> str:
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(character) if normalizer else character)
+            return "".join(part for part, _ in parts)
+
+        def merge_runs(runs: list[str]) -> list[int]:
+            return [token.id for run in runs for token in merge(run.translate(table))]
+
+        table = [prepared(chr(code)) for code in range(256)]
+        added = [token.content for token in self._engine.get_added_tokens_decoder().values()]
+        if any("".join(_PLAIN_RUN.findall(token)) == token.rstrip(" ") for token in added):
+            return None
+        expected = self._engine.encode(_PLAIN_TRIAL_TEXT, add_special_tokens=False).ids
+        return merge_runs if merge_runs(_PLAIN_RUN.findall(_PLAIN_TRIAL_TEXT)) == expected else None
+
     @cached_property
     def _engine(self) -> tokenizers.Tokenizer:
         engine = tokenizers.Tokenizer.from_buffer(self._definition)
@@ -147,10 +175,5 @@ class PieceVocabulary(Vocabulary):
         return sentencepiece.SentencePieceProcessor(model_proto=self._definition)
 
 
-def _word_starts(flat: np.ndarray) -> np.ndarray:
-    """For each offset into UTF-8 bytes, whether a space starts there that surely follows no other white space."""
-    follows_mark = np.zeros(len(flat) + 1, bool)
-    follows_mark[1:] = (flat > ord(" ")) & (flat <= ord("~"))
-    # No character from U+00C0 to U+07FF, which start with these bytes, is white space.
-    follows_mark[2:] |= (flat[:-1] >= 0xC3) & (flat[:-1] <= 0xDF)
-    return follows_mark & np.append(flat == ord(" "), False)
+def _is_visible(flat: np.ndarray) -> np.ndarray:
+    return (flat > ord(" ")) & (flat <= ord("~"))
