@@ -28,6 +28,7 @@ from gaugebook.functions.names import quoted, unused_name
 
 # A stream cannot be counted beforehand, so each of its keys is dealt into this many shares.
 _STREAM_SHARES = 8
+_MAX_LISTED_VALUES = 1000
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,14 +51,18 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     return _join_in_shares(rows, table, key, how, F.coalesce(hot_shares, F.lit(1))).drop(hot_hash, hot_shares)
 
 
-def _join_in_shares(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, n_shares: Column) -> DataFrame:
-    salt = unused_name(rows, "salt")
-    # A row's values spread a key that lies in one partition, and its partition spreads equal rows.
-    # Unlike a random salt, both are the same when a lost task is run again.
-    values = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
-    own_share = F.when(n_shares > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_shares)).otherwise(0)
-    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return rows.withColumn(salt, own_share).join(copied, [*key, salt], how).drop(salt)
+def having(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows that hold one of the values of a table's only column in their column of that name.
+
+    Few values become a filter that reaches the scan, where statistics and Bloom filters skip most row groups.
+    """
+    [name] = values.columns
+    if fits_one_task(rows):
+        return rows.join(values, name, "left_semi").select(*map(quoted, rows.columns))
+    values = materialize(values.distinct())
+    if len(few := values.take(_MAX_LISTED_VALUES + 1)) <= _MAX_LISTED_VALUES:
+        return rows.where(F.col(name).isin([value for (value,) in few]))
+    return salted_join(rows, values, [name], "left_semi").select(*map(quoted, rows.columns))
 
 
 def split_hot_groups(
@@ -123,6 +128,16 @@ def in_overlapping_blocks(rows: DataFrame, group: Sequence[str], order: Sequence
     return whole.unionByName(cut.select(*whole.columns))
 
 
+def _join_in_shares(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, n_shares: Column) -> DataFrame:
+    salt = unused_name(rows, "salt")
+    # A row's values spread a key that lies in one partition, and its partition spreads equal rows.
+    # Unlike a random salt, both are the same when a lost task is run again.
+    values = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    own_share = F.when(n_shares > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_shares)).otherwise(0)
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return rows.withColumn(salt, own_share).join(copied, [*key, salt], how).drop(salt)
+
+
 def _with_hot_groups(
     rows: DataFrame, group: Sequence[str], max_rows: Limit = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -29,3 +29,8 @@ def unit_vector(vector: Column, length: Column) -> Column:
 def fingerprint(vector: Column) -> Column:
     """A 128-bit digest, so that equal vectors can be matched without shuffling the vectors."""
     return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+
+
+def digest(vector: Column) -> Column:
+    """The ``fingerprint`` as 16 bytes, for a column of its own."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(fingerprint(vector)[half]), 16, "0") for half in ("high", "low"))))

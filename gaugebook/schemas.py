@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -144,6 +145,17 @@ CARD_UPDATES = StructType(_of(LongType(), "batch_id") + CARDS.fields)
 
 REFUSED_BATCHES = StructType(_of(LongType(), "batch_id", "n_rows", "n_repeated_ids"))
 
+CHECKED_BATCHES = StructType(REFUSED_BATCHES.fields + _of(BooleanType(), "accepted"))
+
+CARD_CHANGES = StructType(
+    _of(StringType(), "doc_id")
+    + _of(IntegerType(), "revision")
+    + _of(LongType(), "batch_id")
+    + _of(StringType(), "change")
+    + _of(ArrayType(StringType()), "changed_columns")
+    + _of(StringType(), "old_text", "new_text")
+)
+
 KEY_REPORT = StructType(
     _of(StringType(), *KEY)
     + _of(LongType(), "n_history")
@@ -197,6 +209,15 @@ INDEX_ENTRIES = StructType(
     + _of(StringType(), *QUESTION_FILTERS)
 )
 
+INDEX_NODES = StructType(
+    _of(StringType(), "level", "doc_id")
+    + _of(LongType(), "ball_id", "region_id", "size")
+    + _of(VECTOR, "embedding")
+    + _of(BinaryType(), "digest")
+    + _of(DoubleType(), "offset", "radius")
+    + _of(StringType(), *QUESTION_FILTERS)
+)
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The optimizer knows it is empty and drops joins and unions with it."""

@@ -23,8 +23,8 @@ from gaugebook.settings import SEARCH, SearchSettings
 def approximate_nearest(
     probes: DataFrame,
     targets: DataFrame,
+    conditions: Sequence[Condition],
     pivots: np.ndarray,
-    conditions: Sequence[Condition] = (),
     settings: SearchSettings = SEARCH,
 ) -> DataFrame:
     """Like ``nearest``, for targets that also have a ``cell_id`` under the given pivots.

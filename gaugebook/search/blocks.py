@@ -7,6 +7,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from gaugebook.cluster.sizing import BLOCK_ROWS, as_lookup
 
 _STAGE = ["group_hash", "stage"]
+_BLOCK_PAIR = ["group", "left_block", "right_block"]
 
 
 def cogroup_blocks(
@@ -21,6 +22,19 @@ def cogroup_blocks(
         order: A column of both sides with few values and no nulls, such as a date, if a left row only needs the
             right rows with a lower value. Blocks are then cut in that order, and the other pairs are skipped.
     """
+    left_blocks, right_blocks = (_by_block_pair(side) for side in _in_blocks(left, left_id, right, right_id, order))
+    return left_blocks.cogroup(right_blocks)
+
+
+def join_blocks(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:
+    """An equi-join on ``group`` in the same blocks, so that a group crowded on either side is no one task's work."""
+    left_blocks, right_blocks = _in_blocks(left, left_id, right, right_id, None)
+    return left_blocks.join(right_blocks, _BLOCK_PAIR).select(*left.columns, *right.drop("group").columns)
+
+
+def _in_blocks(
+    left: DataFrame, left_id: str, right: DataFrame, right_id: str, order: str | None
+) -> tuple[DataFrame, DataFrame]:
     block_rows = BLOCK_ROWS.of(left)
     stage = {"group_hash": F.xxhash64("group"), "stage": F.col(order) if order else F.lit(0)}
     left, right = left.withColumns(stage), right.withColumns(stage)
@@ -43,8 +57,8 @@ def cogroup_blocks(
 
     rights_needed = F.lit(0), F.col("right_start" if order else "right_total")
     lefts_needed = F.col("left_start") + F.col("left_rows") if order else F.lit(0), F.col("left_total")
-    left_groups = _by_block_pair(in_blocks(left, left_id, "left", "right", rights_needed))
-    return left_groups.cogroup(_by_block_pair(in_blocks(right, right_id, "right", "left", lefts_needed)))
+    left_blocks = in_blocks(left, left_id, "left", "right", rights_needed)
+    return left_blocks, in_blocks(right, right_id, "right", "left", lefts_needed)
 
 
 def _places_of_stages(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -64,4 +78,4 @@ def _places_of_stages(left: DataFrame, right: DataFrame) -> DataFrame:
 def _by_block_pair(rows: DataFrame) -> GroupedData:
     # Fresh aliases let Spark tell the two sides apart when both come from one table.
     own_columns = [F.col(name).alias(name) for name in rows.columns]
-    return rows.select(*own_columns).groupBy("group", "left_block", "right_block")
+    return rows.select(*own_columns).groupBy(*_BLOCK_PAIR)

@@ -1,8 +1,8 @@
 """Finding cards for questions and saved searches. Filters always apply before ranking."""
 
+from collections.abc import Callable, Sequence
 from operator import eq, ge, le
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +10,11 @@ from gaugebook.cluster.sizing import computed_once
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.text import fill, is_blank
 from gaugebook.functions.times import iso_instant
-from gaugebook.schemas import CARD_METADATA, QUESTION_FILTERS
-from gaugebook.search.approximate import approximate_nearest
+from gaugebook.schemas import CARD_METADATA, QUESTION_FILTERS, USER_QUESTIONS, with_all_columns
 from gaugebook.search.conditions import Condition
-from gaugebook.search.neighbours import nearest
+from gaugebook.search.neighbours import nearest, rank_hits
+from gaugebook.search.tree import CellTree
+from gaugebook.search.tree_search import exact_nearest, search_tree
 from gaugebook.settings import SEARCH, SearchSettings
 
 # Each filter of a question and the value that turns it off. Null turns any of them off.
@@ -44,12 +45,12 @@ def question_hits(
     cards: DataFrame,
     settings: SearchSettings = SEARCH,
     question_id: str = "question_id",
-    pivots: np.ndarray | None = None,
+    join: Callable[[DataFrame, DataFrame, Sequence[Condition]], DataFrame] = exact_nearest,
 ) -> DataFrame:
     """Each question's ``top_k`` nearest cards among those that equal all its active filters.
 
-    Questions need an ``embedding``; their words are never parsed. The search is exact, unless the
-    cards are the entries of a vector index and its ``pivots`` are given.
+    Questions need an ``embedding``; their words are never parsed. The search is exact, unless another
+    ``join`` of probes and targets is given.
     """
     service = active_filter("service")
     probes = questions.select(
@@ -62,11 +63,23 @@ def question_hits(
     )
     targets = cards.withColumn("group", F.col("service"))
     conditions = [Condition(F.col(name), eq, active_filter(name)) for name in QUESTION_FILTERS]
-    if pivots is None:
-        hits = nearest(probes, targets, conditions)
-    else:
-        hits = approximate_nearest(probes, targets, pivots, conditions, settings)
-    return hits.withColumnRenamed("probe_id", question_id)
+    return join(probes, targets, conditions).withColumnRenamed("probe_id", question_id)
+
+
+def tree_hits(
+    questions: DataFrame, tree: CellTree, settings: SearchSettings = SEARCH, question_id: str = "question_id"
+) -> DataFrame:
+    """Approximately the ``question_hits`` among a tree's entries. The questions' filters and ``top_k`` are optional."""
+
+    def join(probes: DataFrame, entries: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
+        return search_tree(tree._replace(entries=entries), probes, conditions, settings).hits
+
+    return question_hits(with_all_columns(questions, USER_QUESTIONS), tree.entries, settings, question_id, join)
+
+
+def without_self(hits: DataFrame, k: int) -> DataFrame:
+    """For cards that searched the store for one more hit than is wanted, the first k hits other than themselves."""
+    return rank_hits(hits.where(F.col("probe_id") != F.col("doc_id")).withColumn("k", F.lit(k)), k)
 
 
 def with_filter_counts(questions: DataFrame, cards: DataFrame) -> DataFrame:

@@ -48,19 +48,48 @@ class SearchSettings:
     Attributes:
         default_k: Hits for a question that does not say how many it wants.
         first_cells: Index cells that an approximate search reads first.
-        reach: How far an approximate search then looks, as a share of the distance to the last hit
-            found in those cells. Lower is faster; 1 gives the exact result.
-        max_cells: Most cells in an index, which bounds the broadcast of their centres. Building
-            an index that needs more is an error.
+        reach: How far an approximate search then looks beyond the last hit found in those cells, from 0 to 1.
+            Lower is faster; 1 gives the exact result.
+        fit_rows: Most vectors that one task divides into cells. Half as many are sampled to cut up a larger set,
+            and a cell holds about a quarter as many at most.
+        region_cells: Cells per region, until the square root of all cells is more.
+        max_cells: Most cells in a flat ``VectorIndex``, which bounds the broadcast of their centres. Building
+            one that needs more is an error.
     """
 
     default_k: int = 6
     first_cells: int = 3
     reach: float = 0.4
+    fit_rows: int = 16_384
+    region_cells: int = 64
     max_cells: int = 262_144
 
     def __post_init__(self) -> None:
-        _require_positive(self, "default_k", "first_cells", "max_cells")
+        _require_positive(self, "default_k", "first_cells", "region_cells", "max_cells")
+        if self.fit_rows < 256:
+            raise ValueError(f"fit_rows must be at least 256, got {self.fit_rows}")
+
+
+@dataclass(frozen=True)
+class HashingSettings:
+    """How a search by random hyperplanes trades work for accuracy.
+
+    Attributes:
+        recall: The probability with which a question is to meet its farthest wanted neighbour.
+        tables: Buckets that each card is in. With more, a question needs to meet fewer cards.
+        bits: Planes per table; by default so many that a bucket holds a few cards.
+        max_free_bits: A question that would have to try both sides of more planes per table is searched exactly.
+    """
+
+    recall: float = 0.95
+    tables: int = 32
+    bits: int | None = None
+    max_free_bits: int = 8
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if not (0 < self.recall < 1 and 1 <= self.tables <= 1024 and (self.bits is None or 1 <= self.bits <= 52)):
+            raise ValueError("recall must lie between 0 and 1, tables from 1 to 1024, and bits from 1 to 52")
 
 
 @dataclass(frozen=True)
@@ -82,4 +111,5 @@ def _require_positive(settings: object, *names: str) -> None:
 HOURLY = MetricSettings()
 QUARTER_HOURLY = MetricSettings(window_minutes=15)
 SEARCH = SearchSettings()
+HASHING = HashingSettings()
 ANSWERS = AnswerSettings()

@@ -1,5 +1,7 @@
 """A saved vector index: the cells, and each card's vector, cell and filter columns."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +12,20 @@ from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.vectors import squared_distance
 from gaugebook.operators.cards import day_in_id
 from gaugebook.schemas import INDEX_CELLS, INDEX_ENTRIES, USER_QUESTIONS, with_all_columns
+from gaugebook.search.approximate import approximate_nearest
 from gaugebook.search.cells import fit_cells, with_cell_ids
 from gaugebook.search.matrices import as_matrix, as_vectors
+from gaugebook.search.neighbours import nearest
 from gaugebook.search.retrieval import question_hits
 from gaugebook.settings import SEARCH, SearchSettings
 from gaugebook.sources.versioned import VersionedTable
 
 
 class VectorIndex:
-    """An index for approximate search, filled by ``write`` and ``delete``.
+    """A flat index of settled k-means cells, filled by ``write`` and ``delete``.
 
-    The first cards written decide the cells, and later ones join the cell nearest to them. After a
-    change of text model, build a new index.
+    The first cards written decide the cells, and later ones join the cell nearest to them, so it suits a
+    collection that changes little. A growing store has a ``StoreIndex`` instead.
     """
 
     def __init__(self, spark: SparkSession, path: AnyPath, settings: SearchSettings = SEARCH):
@@ -42,8 +46,9 @@ class VectorIndex:
 
     def search(self, questions: DataFrame, question_id: str = "question_id") -> DataFrame:
         """Approximately each question's ``top_k`` nearest cards among those that pass its filters, if any."""
-        complete = with_all_columns(questions, USER_QUESTIONS)
-        return question_hits(complete, self.entries.read(), self.settings, question_id, self.saved_pivots())
+        complete, pivots = with_all_columns(questions, USER_QUESTIONS), self.saved_pivots()
+        join = nearest if pivots is None else partial(approximate_nearest, pivots=pivots, settings=self.settings)
+        return question_hits(complete, self.entries.read(), self.settings, question_id, join)
 
     def members(self) -> DataFrame:
         """Each card's cell and its squared distance to the centre that the cell had when it was fitted."""
@@ -66,33 +71,3 @@ class VectorIndex:
         columns = [np.arange(len(cells.pivots), dtype=np.int32), as_vectors(cells.pivots), as_vectors(cells.centres)]
         self.cells.replace(self.spark.createDataFrame(pa.table(columns, names=INDEX_CELLS.names)))
         return cells.pivots
-
-
-class StoreIndex:
-    """The vector index inside a card store, which follows the store day by day.
-
-    The entries note which version of the store they reflect. If a job stops between changing the store and its
-    index, a search takes the days that lag behind from the store itself, and the next write catches them up.
-    """
-
-    def __init__(self, cards: VersionedTable, path: AnyPath, settings: SearchSettings = SEARCH):
-        self._cards = cards
-        self._index = VectorIndex(cards.spark, path, settings)
-        self.entries = self._index.entries
-
-    def catch_up(self) -> None:
-        """Enter the days that have changed in the store, and at first all of them."""
-        changed = self._cards.read(self.entries.stale_partitions(self._cards))
-        if (pivots := self._index.pivots_for(changed)) is not None:
-            self.entries.follow(self._cards, lambda cards: with_cell_ids(cards, pivots))
-
-    def search(self, questions: DataFrame, among: DataFrame | None = None) -> DataFrame:
-        """As ``VectorIndex.search``, over the store's current cards or only those whose ids are ``among`` these."""
-        entries, pivots = self.entries.read(), self._index.saved_pivots()
-        if stale := self.entries.stale_partitions(self._cards):
-            current = self.entries.read(sorted(set(self.entries.partitions()) - set(stale)))
-            fresh = self._cards.read(stale)
-            entries = fresh if pivots is None else current.union(with_cell_ids(fresh, pivots).select(*current.columns))
-        if among is not None:
-            entries = entries.join(among.select("doc_id"), "doc_id", "left_semi")
-        return question_hits(with_all_columns(questions, USER_QUESTIONS), entries, self._index.settings, pivots=pivots)

@@ -5,7 +5,8 @@ Rows are written out as they are; none is made up, changed or left out.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import Location
-from gaugebook.cluster.scratch import scratch_folder
+from gaugebook.cluster.scratch import materialize, scratch_folder
+from gaugebook.cluster.skew import with_positions
 from gaugebook.sources.exports import CSV_DIALECT, EXPORT_COLUMNS, NAME_BREAK
 from gaugebook.sources.history import SHORT_NAMES
 
@@ -67,6 +69,15 @@ def write_window_files(history: DataFrame) -> Location:
     return folder
 
 
+def in_instalments(cards: DataFrame, percents: Sequence[int]) -> Iterator[DataFrame]:
+    """The cards, oldest first and undated last, in parts that bring their number to these percentages, rounded up."""
+    keyed = cards.withColumns({"whole": F.lit(0), "is_undated": F.col("doc_date").isNull()})
+    placed = materialize(with_positions(keyed, ["whole"], ["is_undated", "doc_date", "doc_id"], F.lit(1)))
+    position, total = 100 * F.col("position"), F.col("total")
+    for low, high in pairwise([0, *percents]):
+        yield placed.where((position >= low * total) & (position < high * total)).select(*cards.columns)
+
+
 def _stored_name(name: str) -> str:
     encoded = re.sub("^[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=" ()"))
     return NAME_BREAK.join(encoded[at : at + _NAME_PART_CHARS] for at in range(0, len(encoded), _NAME_PART_CHARS))

@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.cluster.files import AnyPath
+from gaugebook.cluster.scratch import materialize, scratch_scope
+from gaugebook.cluster.skew import having
 from gaugebook.operators.cards import day_in_id
 from gaugebook.schemas import CARD_STORE, with_all_columns
 from gaugebook.settings import SEARCH, SearchSettings
-from gaugebook.sources.index import StoreIndex
-from gaugebook.sources.versioned import VersionedTable
+from gaugebook.sources.buckets import BucketedTable
+from gaugebook.sources.store_index import StoreIndex
 
 
 class CardStore:
     """A persistent collection of cards. One that does not exist yet reads as empty.
 
-    Once it has an index, every write and delete keeps that in step, whichever job makes it.
+    Cards are filed by the day in their id, and those of a large day in buckets by the id's hash. So reading, replacing
+    or deleting a card touches one bucket. Once the store has an index, every write and delete keeps that in step,
+    whichever job makes it.
     """
 
     def __init__(self, spark: SparkSession, path: AnyPath, settings: SearchSettings = SEARCH):
         self.path = str(path)
-        self.table = VersionedTable(spark, path, CARD_STORE, day_in_id())
+        self.table = BucketedTable(spark, path, CARD_STORE, day_in_id(), "doc_id", sought_by=["doc_id"])
         self._settings = settings
         self._index_folder = self.table.root / "_index"
 
@@ -27,7 +31,7 @@ class CardStore:
         return StoreIndex(self.table, self._index_folder, self._settings) if self._index_folder.exists() else None
 
     def create_index(self) -> None:
-        """Give the store an index for approximate search. Its cells are fitted as soon as there are cards."""
+        """Give the store an index for approximate search. It may still be empty: the index grows with it."""
         self.table.require_writable()
         self._index_folder.make_folder()
         self.index.catch_up()
@@ -35,6 +39,10 @@ class CardStore:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def get(self, ids: DataFrame) -> DataFrame:
+        """The cards listed in the ``doc_id`` column, read from their own buckets only."""
+        return having(self.table.read_beside(ids), ids.select("doc_id"))
+
     def write(self, cards: DataFrame) -> DataFrame:
         """Insert cards or replace them whole, and return them as written. Absent columns are null.
 
@@ -45,14 +53,23 @@ class CardStore:
             index.catch_up()
         return written
 
-    def delete(self, ids: DataFrame) -> list[str]:
-        """Remove the cards listed in the ``doc_id`` column. Null and unknown ids are ignored.
+    @scratch_scope()
+    def delete(self, ids: DataFrame, and_write: DataFrame | None = None) -> list[str]:
+        """Remove the cards listed in the ``doc_id`` column, which may be selected from the store itself.
+
+        Null and unknown ids are ignored. The cards are erased from the files that this run wrote. Folders of earlier
+        runs are never removed; those that still hold such a card are returned, and the store no longer needs them.
 
-        They are erased from the files that this run wrote. Folders of earlier runs are never removed; those that
-        still hold such a card are returned, and the store no longer needs them.
+        Args:
+            and_write: Other cards to ``write`` in the same step, so that no bucket is rewritten twice.
         """
-        left_over = self.table.delete(ids.select("doc_id"))
+        ids = materialize(ids.select("doc_id").dropna().distinct())
+        if and_write is None:
+            left_over = self.table.delete(ids)
+        else:
+            self.table.upsert(with_all_columns(and_write, CARD_STORE), ["doc_id"], dropped=ids)
+            left_over = self.table.erase(ids)
         if index := self.index:
             index.catch_up()
-            left_over += index.entries.erase(ids.select("doc_id"))
+            left_over += index.erase(ids)
         return left_over

@@ -7,16 +7,16 @@ the current folders of every partition is published last::
     <path>/_data/<write>/part=2026-03-01/*.parquet
     <path>/_versions/7.json
 
-A stopped job leaves the previous version in force, and readers keep the version they opened. No file
-is changed, and none that an earlier run wrote is removed; ``superseded_folders`` tells a retention policy
-what may go. A table has one writer at a time. A path that holds ordinary Parquet files opens as a
-read-only table.
+A stopped job leaves the previous version in force, and readers keep the version they opened unless rows of
+it are erased. No file is changed, and none that an earlier run wrote is removed; ``superseded_folders`` tells
+a retention policy what may go. A table has one writer at a time. A path that holds ordinary Parquet files
+opens as a read-only table.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,8 +68,8 @@ class VersionedTable:
         self.root = Location(spark, path)
         self.schema = schema
         self._partition = partition
-        self._part = partition.cast("string").alias("part")
         self._cluster_by = cluster_by
+        self._options = dict(PARQUET_OPTIONS)
 
     def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
@@ -98,11 +98,11 @@ class VersionedTable:
         continued = {name for name in added if before.folders.get(name)}
         return Appended(self._scan(added), self._scan(before.folders, continued) if continued else None)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[object] = (), filed_by: Column | None = None) -> None:
         """Replace every partition that occurs in ``rows``, and empty the other named ``partitions``."""
         current = self._current()
         emptied = {str(partition): [] for partition in partitions}
-        self._publish(current, current.folders | emptied | self._write(rows))
+        self._publish(current, current.folders | emptied | self._write(rows, part=filed_by), current.batch_id)
 
     def retire(self, partitions: Iterable[object]) -> None:
         """Forget partitions that are no longer needed. The latest ``append`` still adds nothing if repeated."""
@@ -111,17 +111,21 @@ class VersionedTable:
         self._publish(current, kept, current.batch_id)
         self._remove_own(folder for name in retired for folder in current.folders.get(name, []))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace rows by key and insert the others; return the new rows as written.
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], dropped: DataFrame | None = None, batch_id: BatchId | None = None
+    ) -> DataFrame:
+        """Replace rows by key, insert the others and remove the ``dropped`` keys; return the new rows as written.
 
         ``rows`` must hold each key once. It is computed once, and only partitions that lose a row are rewritten.
         """
         current = self._current()
         added = self._write(rows)
         written = self._scan(added)
+        keys, touched = written.select(*key), set(added)
+        if dropped is not None and current.folders:
+            keys, touched = keys.union(dropped.select(*key)), touched.union(self._partitions_of(dropped))
         scattered = {name for name in added if len(current.folders.get(name, [])) >= _MAX_FOLDERS}
-        kept = self._without(current, added, written.select(*key), scattered)
-        self._publish(current, _combined(kept, added))
+        self._publish(current, _combined(self._without(current, touched, keys, scattered), added), batch_id)
         return written
 
     def delete(self, keys: DataFrame) -> list[str]:
@@ -133,8 +137,8 @@ class VersionedTable:
 
     def erase(self, keys: DataFrame) -> list[str]:
         """Remove the superseded folders that hold one of the keys if this run wrote them, and return the others."""
-        superseded, partitions = self._superseded(), self._partitions_of(keys)
-        if superseded.keys().isdisjoint(partitions):
+        superseded = self._superseded()
+        if not superseded or not (partitions := self._homes_of(keys, superseded)):
             return []
         folder = F.regexp_extract("_metadata.file_path", "/(_data/[^/]+/[^/]+)/[^/]+$", 1).alias("folder")
         deleted = self._scan(superseded, partitions).select(*keys.columns, folder).join(keys, keys.columns, "left_semi")
@@ -144,17 +148,17 @@ class VersionedTable:
         """Data folders that the current version does not use. Ask only while no job is writing."""
         return sorted(f"{self.root}/{folder}" for folders in self._superseded().values() for folder in folders)
 
-    def stale_partitions(self, source: "VersionedTable") -> list[str]:
-        """For a table that is derived from another, the partitions that have changed there since ``follow``."""
-        then, now = source._load(self._current().batch_id or 0).folders, source._current().folders
-        return sorted(name for name in then | now if then.get(name, []) != now.get(name, []))
+    def version(self) -> int:
+        return self._current().number
 
-    def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Derive the ``stale_partitions`` anew from a table that is partitioned alike."""
-        if stale := self.stale_partitions(source):
-            current, emptied = self._current(), {name: [] for name in stale}
-            derived = self._write(derive(source.read(stale)))
-            self._publish(current, current.folders | emptied | derived, source._current().number)
+    def last_batch(self) -> BatchId | None:
+        return self._current().batch_id
+
+    def changes_since(self, version: int) -> tuple[DataFrame, list[str]]:
+        """The rows written since a version, and those of its partitions that they replace rather than add to."""
+        then, now = self._load(version).folders, self._current().folders
+        added = {name: [folder for folder in now[name] if folder not in then.get(name, [])] for name in now}
+        return self._scan(added), [name for name in then if not set(then[name]) <= set(now.get(name, []))]
 
     def is_plain_parquet(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self.root.names()) and not self._file(1).exists()
@@ -163,8 +167,14 @@ class VersionedTable:
         if self.is_plain_parquet():
             raise PermissionError(f"{self.root} holds files this table did not write; load them into a new folder")
 
+    def _part(self) -> Column:
+        return self._partition.cast("string").alias("part")
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return sorted(row.part for row in rows.select(self._part).dropna().distinct().collect())
+        return sorted(row.part for row in rows.select(self._part()).dropna().distinct().collect())
+
+    def _homes_of(self, keys: DataFrame, among: Iterable[str]) -> list[str]:
+        return sorted(set(among).intersection(self._partitions_of(keys)))
 
     def _scan(self, folders: Folders, names: Iterable[str] | None = None) -> DataFrame:
         root = str(self.root)
@@ -172,13 +182,13 @@ class VersionedTable:
         paths = [f"{root}/{folder}" for name in chosen for folder in folders.get(name, [])]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> Folders:
+    def _write(self, rows: DataFrame, rebalance: bool = True, part: Column | None = None) -> Folders:
         self.require_writable()
         write = OwnFolder(self.spark, self.root / "_data")
         _written_in_this_run[write.name] = write
         typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        parted = rows.select(*typed, self._part)
-        writer = (self._rebalanced(parted) if rebalance else parted).write.options(**PARQUET_OPTIONS)
+        parted = rows.select(*typed, self._part() if part is None else part.alias("part"))
+        writer = (self._rebalanced(parted) if rebalance else parted).write.options(**self._options)
         writer.partitionBy("part").parquet(str(write), mode="append")
         return self._folders_of(write.name)
 
@@ -241,7 +251,7 @@ class VersionedTable:
         return self._load(bisect_left(range(1, beyond), True, key=lambda number: not self._file(number).exists()))
 
     def _publish(self, current: _Version, folders: Folders, batch_id: BatchId | None = None) -> _Version:
-        if folders == current.folders:
+        if folders == current.folders and batch_id in (None, current.batch_id):
             return current
         version = _Version(current.number + 1, folders, batch_id)
         draft = self.root / f"_versions/draft-{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from gaugebook.session import local_session
+from tests.builders import stored
 from tests.sessions import as_if_large, configured
 
 
@@ -28,6 +29,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_FOLDER", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def stored_questions(data_dir):
+    return [row for row in stored(data_dir, "user_questions") if (row["question"] or "").strip() and row["embedding"]]
+
+
 @pytest.fixture(params=["small", "large"])
 def both_routes(spark, request):
     """Run a test once on the routes for small tables and once on those for very large ones."""

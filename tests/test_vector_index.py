@@ -14,37 +14,13 @@ from gaugebook.schemas import CARD_DELETIONS, CARDS, USER_QUESTIONS
 from gaugebook.settings import SearchSettings
 from gaugebook.sources.index import VectorIndex
 from gaugebook.sources.store import CardStore
-from tests.builders import (
-    brute_force_hits,
-    card,
-    hits_by_question,
-    passes_filters,
-    question,
-    records,
-    squared_distance,
-    stored,
-    table,
-)
+from tests.builders import brute_force_hits, card, hits_by_question, question, records, stored, table
 from tests.comparison import run_sql
+from tests.neighbours import recall, top_ten
 from tests.sessions import physical_plan
 from tests.stops import Stopped, stop_before_publishing
 
 
-def recall(hits, questions, cards, question_id="question_id") -> float:
-    """The share of right hits, after checking their number, order, filters and distances."""
-    found, by_id = hits_by_question(hits, question_id), {one["doc_id"]: one for one in cards}
-    is_right = []
-    for asked in questions:
-        own, exact = found.pop(asked[question_id], []), brute_force_hits(asked, cards)
-        assert len(own) == len(exact) and own == sorted(set(own))
-        for distance, doc_id in own:
-            assert passes_filters(asked, by_id[doc_id])
-            assert distance == pytest.approx(squared_distance(asked["embedding"], by_id[doc_id]["embedding"]))
-            is_right.append(distance <= exact[-1][0])
-    assert not found
-    return float(np.mean(is_right))
-
-
 def assert_settled_cells(members, cards):
     vectors = np.float32([one["embedding"] for one in sorted(cards, key=lambda one: one["doc_id"])]).astype(float)
     found = records(members, "doc_id")
@@ -59,10 +35,6 @@ def assert_settled_cells(members, cards):
     assert best.sum() >= 0.99 * own.sum()
 
 
-def top_ten(rows, row_id):
-    return [{row_id: row[row_id], "embedding": row["embedding"], "top_k": 10} for row in rows]
-
-
 @pytest.fixture(scope="module")
 def cards():
     """Vectors without any clusters, which is the hard case, and a pile of copies."""
@@ -87,11 +59,6 @@ def index(spark, cards, tmp_path_factory):
     return index
 
 
-@pytest.fixture(scope="module")
-def stored_questions(data_dir):
-    return [row for row in stored(data_dir, "user_questions") if (row["question"] or "").strip() and row["embedding"]]
-
-
 def test_cells_are_settled_and_do_not_depend_on_row_order(spark, index, cards, tmp_path):
     assert_settled_cells(index.members(), cards)
     again = VectorIndex(spark, tmp_path)
@@ -141,13 +108,13 @@ def test_a_store_keeps_its_index_in_step_even_across_a_stop(spark, tmp_path):
     with pytest.raises(ValueError, match="no index"):
         sources()
     CardStore(spark, tmp_path).create_index()
-    with stop_before_publishing("entries"), pytest.raises(Stopped):
+    with stop_before_publishing("nodes"), pytest.raises(Stopped):
         CardStore(spark, tmp_path).write(table(spark, CARDS, [card(first, (-1.0, 0.0)), card(third)]))
     assert sources() == [third, second, first]
 
     store = CardStore(spark, tmp_path)
     store.delete(table(spark, CARD_DELETIONS, [{"doc_id": third}]))
-    indexed, live = (rows.select("doc_id", "embedding") for rows in (store.index.entries.read(), store.read()))
+    indexed, live = (rows.select("doc_id", "embedding") for rows in (store.index.saved_tree().entries, store.read()))
     assert records(indexed, "doc_id") == records(live, "doc_id")
     assert sources(where="p95 IS NULL") == [first]
 
