@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import scratch_folder
+from gaugebook.jobs.change_log import ChangeLog
 from gaugebook.jobs.store_updates import REPAIR, apply_batches, reembed_store, repair_store
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators import store_reports
@@ -37,6 +38,16 @@ def store_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("doc_id", "doc_type", "service", "doc_date", "card_text")
 
 
+def store_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every real change that the pending batches and then the deletions make to a card of the indexed store."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.store_copy()
+    store.create_index()
+    change_log = ChangeLog(spark, scratch_folder(spark), store.path)
+    change_log.apply(inputs.table("card_updates"), inputs.table("card_deletions"))
+    return change_log.read()
+
+
 def embed_cards(spark: SparkSession, data_dir: str, load_model: TextModelLoader = HashedWords) -> DataFrame:
     """A new store with every card embedded afresh, as is needed when the text model changes."""
     store = reembed_store(spark, Inputs(spark, data_dir).path("stored_cards"), scratch_folder(spark), load_model)

@@ -4,6 +4,7 @@ from gaugebook.plans.cards_sql import ANOMALY_ID, ID_PREFIX
 from gaugebook.plans.common_sql import KEY
 from gaugebook.plans.detection_sql import EVENTS
 from gaugebook.plans.exports_sql import CLEAN_SAMPLES
+from gaugebook.schemas import CARDS
 
 _LENGTH = "sqrt(list_inner_product(embedding::DOUBLE[], embedding::DOUBLE[]))"
 
@@ -41,6 +42,25 @@ STORE_DELETE = """
 SELECT doc_id, doc_type, service, doc_date, card_text FROM stored_cards ANTI JOIN card_deletions USING (doc_id)
 """
 
+_DIFFERING = ", ".join(f"CASE WHEN card.{name} IS DISTINCT FROM earlier.{name} THEN '{name}' END" for name in CARDS.names)
+STORE_CHANGE_LOG = f"""
+WITH versions AS (
+    SELECT doc_id, stage, batch_id, CASE WHEN stage < 2 THEN struct_pack({", ".join(CARDS.names)}) END AS card
+    FROM (
+        (SELECT *, 0 AS stage FROM stored_cards) UNION ALL BY NAME (SELECT *, 1 AS stage FROM ({_ACCEPTED_UPDATES}))
+        UNION ALL BY NAME (SELECT DISTINCT doc_id, 2 AS stage FROM card_deletions)
+    )
+), steps AS (
+    SELECT *, lag(card) OVER (PARTITION BY doc_id ORDER BY stage, batch_id) AS earlier FROM versions
+)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY stage, batch_id)::INT AS revision, batch_id,
+       CASE WHEN earlier IS NULL THEN 'inserted' WHEN card IS NULL THEN 'deleted' ELSE 'replaced' END AS change,
+       list_sort([name FOR name IN [{_DIFFERING}] IF name IS NOT NULL AND stage = 1 AND earlier IS NOT NULL])
+           AS changed_columns,
+       earlier.card_text AS old_text, card.card_text AS new_text
+FROM steps WHERE stage > 0 AND card IS DISTINCT FROM earlier
+"""
+
 VECTOR_NORMALIZE = f"""
 SELECT batch_id, doc_id, norm, [coalesce(x / nullif(norm, 0), 0)::FLOAT FOR x IN embedding] AS embedding
 FROM (SELECT *, {_LENGTH} AS norm FROM card_updates)
