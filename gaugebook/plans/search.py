@@ -1,21 +1,31 @@
 """Queries that search the card store, exactly or through a vector index."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugebook.cluster.scratch import scratch_folder
+from gaugebook.cluster.scratch import scratch_folder, scratch_scope
 from gaugebook.jobs.answering import embed_questions
 from gaugebook.jobs.model_trial import try_text_model
 from gaugebook.models import HashedWords, TextModelLoader
 from gaugebook.operators.card_batches import refused_batches, winning_cards
 from gaugebook.operators.store_reports import retrieval_by_day
 from gaugebook.plans.inputs import Inputs
+from gaugebook.schemas import QUESTION_FILTERS
 from gaugebook.search import recurrence, retrieval
 from gaugebook.search.approximate import recall_report
 from gaugebook.search.embedding import with_embedding
-from gaugebook.search.retrieval import question_hits, unfiltered
+from gaugebook.search.hyperplanes import hashed_nearest
+from gaugebook.search.retrieval import question_hits, tree_hits, unfiltered
+from gaugebook.search.tree import CellTree, build_tree
+from gaugebook.search.tree_search import pruned_nearest
+from gaugebook.search.tuning import compare_methods
 from gaugebook.sources.index import VectorIndex
+from gaugebook.sources.replay import in_instalments
+from gaugebook.sources.store import CardStore
 
 TOP_K = 10
+# The percentage of all cards that a growing store holds after each write.
+GROWTH = (1, 10, 100)
 
 
 def filtered_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +91,13 @@ def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.with_card_columns(hits, inputs.cards, "doc_type", "card_text")
 
 
+def card_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card's exact ten nearest other cards, of any service: the "see also" list beside it."""
+    cards = Inputs(spark, data_dir).cards
+    found = pruned_nearest(_as_probes(cards, "doc_id", TOP_K + 1), cards.withColumn("group", F.col("service")))
+    return retrieval.without_self(found.hits, TOP_K).toDF("doc_id", "hit_rank", "neighbour_id", "distance")
+
+
 def similar_past_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored anomaly, the six most similar earlier anomalies of its service."""
     return recurrence.similar_past_anomalies(Inputs(spark, data_dir).cards)
@@ -99,13 +116,40 @@ def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def ann_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten nearest cards for every question, without comparing all questions with all cards."""
     inputs = Inputs(spark, data_dir)
-    return _new_index(inputs).search(unfiltered(inputs.questions, "question_id", TOP_K))
+    return tree_hits(unfiltered(inputs.questions, "question_id", TOP_K), _new_tree(inputs))
+
+
+def hashed_ann_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the ten nearest cards for every question, found by hashing both sides, with no index to build or keep."""
+    inputs = Inputs(spark, data_dir)
+    hits = hashed_nearest(_as_probes(inputs.questions, "question_id"), inputs.cards, TOP_K).hits
+    return hits.withColumnRenamed("probe_id", "question_id")
+
+
+def growing_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's cell in an index that grew with the store from its oldest cards on, and the questions that find it."""
+    inputs, path = Inputs(spark, data_dir), scratch_folder(spark)
+    CardStore(spark, path).create_index()
+    with scratch_scope():
+        for cards in in_instalments(inputs.cards, GROWTH):
+            CardStore(spark, path).write(cards)
+    index = CardStore(spark, path).index
+    hits = index.search(unfiltered(inputs.questions, "question_id", TOP_K))
+    askers = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("question_id")).alias("question_ids"))
+    cells = index.saved_tree().entries.select("doc_id", F.col("ball_id").alias("cell_id"))
+    return cells.join(askers, "doc_id", "left").withColumn("question_ids", F.coalesce("question_ids", F.array()))
+
+
+def search_method_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For pruned exact search, the index and hashing: the recall on all questions, and the work that each spares."""
+    inputs = Inputs(spark, data_dir)
+    return compare_methods(_as_probes(inputs.questions, "question_id"), inputs.cards, TOP_K)
 
 
 def ann_filtered_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate search that still honours each question's filters and number of hits."""
     inputs = Inputs(spark, data_dir)
-    return _new_index(inputs).search(inputs.questions)
+    return tree_hits(inputs.questions, _new_tree(inputs))
 
 
 def ann_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +167,22 @@ def ann_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     searches = _standing_questions(inputs)
     exact = question_hits(searches, inputs.cards, question_id="search_id")
-    return recall_report(exact, _new_index(inputs).search(searches, "search_id"), "search_id")
+    return recall_report(exact, tree_hits(searches, _new_tree(inputs), question_id="search_id"), "search_id")
 
 
 def _standing_questions(inputs: Inputs) -> DataFrame:
     return unfiltered(inputs.table("saved_searches"), "search_id", TOP_K)
 
 
+def _as_probes(rows: DataFrame, row_id: str, k: int = TOP_K) -> DataFrame:
+    anywhere = F.lit(None).cast("array<string>").alias("groups")
+    return rows.select(F.col(row_id).alias("probe_id"), "embedding", F.lit(k).alias("k"), anywhere)
+
+
+def _new_tree(inputs: Inputs) -> CellTree:
+    return build_tree(inputs.cards.select("doc_id", "embedding", *QUESTION_FILTERS))
+
+
 def _new_index(inputs: Inputs) -> VectorIndex:
     index = VectorIndex(inputs.spark, scratch_folder(inputs.spark))
     index.write(inputs.cards)

@@ -86,6 +86,16 @@ PREDICATE_TOPK = f"SELECT search_id, hit_rank, doc_id, distance FROM ({saved_sea
 
 VECTOR_TOPK = saved_search_hits(10)
 
+CARD_NEIGHBOURS = """
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY distance, neighbour_id)::INT AS hit_rank,
+       neighbour_id, distance
+FROM (
+    SELECT asker.doc_id, card.doc_id AS neighbour_id,
+           list_distance(asker.embedding::DOUBLE[], card.embedding::DOUBLE[]) ** 2 AS distance
+    FROM stored_cards AS asker JOIN stored_cards AS card ON asker.doc_id <> card.doc_id
+) QUALIFY hit_rank <= 10
+"""
+
 SIMILAR_PAST_ANOMALIES = f"""
 WITH anomalies AS (SELECT * FROM stored_cards WHERE doc_type = 'anomaly')
 SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY distance, past_id)::INT AS hit_rank,
