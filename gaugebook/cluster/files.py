@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from pathlib import PurePath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -79,8 +84,8 @@ class OwnFolder(Location):
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
-    def remove_entry(self, name: str) -> None:
-        if name in self.names():
+    def remove_entries(self, names: Iterable[str]) -> None:
+        for name in set(names).intersection(self.names()):
             self._fs.delete((self / name)._path, True)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.numbers import deviation_of, is_finite, mean_of, settled_deviation, settled_mean
-from gaugebook.schemas import KEY
+from gaugebook.schemas import KEY, SERIES
 from gaugebook.settings import HOURLY, MetricSettings
 
 
@@ -83,6 +83,21 @@ def _pool_days(rows: DataFrame) -> DataFrame:
     )
 
 
+def entry_report(windows: DataFrame) -> DataFrame:
+    """Per ``entry_name`` of an export, its rows, series, empty windows, span of time and range of finite values."""
+    low, average, high = (F.when(is_finite(F.col(name)), F.col(name)) for name in ("min_value", "avg_value", "max_value"))
+    return windows.groupBy("entry_name").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(F.struct(*SERIES)).alias("n_series"),
+        F.count_if(average.isNull()).alias("n_empty"),
+        F.min("win_start").alias("first_start"),
+        F.max("win_end").alias("last_end"),
+        F.min(low).alias("lowest"),
+        F.max(high).alias("highest"),
+        F.avg(average).alias("mean_avg"),
+    )
+
+
 def baseline_coverage(samples: DataFrame, baseline: DataFrame) -> DataFrame:
     """Whether each key can be scored soundly against a ``baseline_stats`` table.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import scratch_folder, scratch_scope
+from gaugebook.jobs.history_export import export_history
 from gaugebook.jobs.ingest import build_cards, ingest_export, ingest_folder, key_report, window_grid
 from gaugebook.operators import cards
 from gaugebook.operators.baselines import baseline_stats
@@ -11,7 +12,7 @@ from gaugebook.operators.rollups import daily_rollups, daily_summaries
 from gaugebook.operators.rules import find_events
 from gaugebook.plans.inputs import Inputs
 from gaugebook.schemas import SERIES
-from gaugebook.sources.replay import write_exports, write_files, write_window_files
+from gaugebook.sources.replay import write_exports, write_files
 from gaugebook.sources.store import CardStore
 
 
@@ -80,7 +81,8 @@ def window_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the history, events and cards of an ingest run straight against a plain folder of daily window files."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
     with scratch_scope():
-        exports, files = write_exports(inputs.table("metric_samples")), write_window_files(inputs.history.read())
+        exports, files = write_exports(inputs.table("metric_samples")), scratch_folder(spark) / "windows"
+        export_history(spark, inputs.history.path, files)
         rules = inputs.table("slo_rules")
         ingest_export(spark, exports, folder / "store", files, rules=rules, key_report_path=folder / "keys")
     return key_report(spark, folder / "keys").read()

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import scratch_folder, scratch_scope
+from gaugebook.jobs.history_export import export_history, read_export
 from gaugebook.operators import baselines, windows
 from gaugebook.plans.inputs import Inputs
 from gaugebook.schemas import SERIES, WINDOW_STATISTICS
 from gaugebook.settings import QUARTER_HOURLY, MetricSettings
+from gaugebook.sources.history import WindowHistory
 
 
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +37,18 @@ def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_history_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the batch's hourly windows have replaced their dates. NaN shows as null."""
-    inputs = Inputs(spark, data_dir)
-    history = inputs.history_copy()
-    history.save_batch(windows.fill_gaps(windows.window_stats(inputs.samples)), inputs.batch_date)
+    history = _history_with_batch(Inputs(spark, data_dir))
     return history.read().withColumns({name: F.nanvl(name, F.lit(None)) for name in WINDOW_STATISTICS})
 
 
+def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each daily entry holds after the history, with the batch's windows, was published as plain Parquet."""
+    folder = scratch_folder(spark) / "export"
+    with scratch_scope():
+        export_history(spark, _history_with_batch(Inputs(spark, data_dir)).path, folder)
+    return baselines.entry_report(read_export(spark, folder))
+
+
 def baseline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's normal level and spread over the last 28 saved dates before the batch."""
     return Inputs(spark, data_dir).history_baseline.drop("has_spread")
@@ -54,3 +63,9 @@ def baseline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys went silent, and which cannot be scored soundly against the history."""
     inputs = Inputs(spark, data_dir)
     return baselines.baseline_coverage(inputs.samples, inputs.history_baseline)
+
+
+def _history_with_batch(inputs: Inputs) -> WindowHistory:
+    history = inputs.history_copy()
+    history.save_batch(windows.fill_gaps(windows.window_stats(inputs.samples)), inputs.batch_date)
+    return history

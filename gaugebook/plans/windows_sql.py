@@ -81,6 +81,14 @@ SELECT win_date, {SERIES}, timezone('UTC', win_start), timezone('UTC', win_end),
 FROM window_history WHERE win_date NOT IN (SELECT win_date FROM written)
 """
 
+HISTORY_EXPORT = f"""
+SELECT win_date || '.parquet' AS entry_name, count(*) AS n_rows, count(DISTINCT ({SERIES})) AS n_series,
+       count(*) FILTER (isfinite(avg_value) IS NOT TRUE) AS n_empty, min(win_start) AS first_start,
+       max(win_end) AS last_end, min(min_value) FILTER (isfinite(min_value)) AS lowest,
+       max(max_value) FILTER (isfinite(max_value)) AS highest, avg(avg_value) FILTER (isfinite(avg_value)) AS mean_avg
+FROM ({WINDOW_HISTORY_WRITE}) GROUP BY win_date
+"""
+
 BASELINE_STATS = f"SELECT * EXCLUDE (batch) FROM ({baseline_of(BASELINE_WINDOWS)})"
 
 TRAILING_BASELINE = f"""

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.sizing import MAX_BUCKET_BYTES
-from gaugebook.sources.versioned import BatchId, VersionedTable
+from gaugebook.sources.versioned import VersionedTable
 
 _BUCKET_NAME = re.compile(r"(.*?)(?:\.\d+of(\d+))?")
 # Parquet takes the smallest filter that suffices, of this many sizes from 1 MB down to 1 KB.
@@ -34,16 +35,15 @@ class BucketedTable(VersionedTable):
     ):
         super().__init__(spark, path, schema, group)
         self._key = key
+        self._order = [key]
         self._options["parquet.bloom.filter.adaptive.enabled"] = "true"
         for name in sought_by:
             self._options[f"parquet.bloom.filter.enabled#{name}"] = "true"
             self._options[f"parquet.bloom.filter.candidates.number#{name}"] = str(_BLOOM_FILTER_SIZES)
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], dropped: DataFrame | None = None, batch_id: BatchId | None = None
-    ) -> DataFrame:
+    def upsert(self, rows: DataFrame, key: Sequence[str], **options: Any) -> DataFrame:
         before = self._current().folders
-        written = super().upsert(rows, key, dropped, batch_id)
+        written = super().upsert(rows, key, **options)
         after, max_bytes = self._current().folders, MAX_BUCKET_BYTES.of(rows)
         changed = (name for name in after if after[name] != before.get(name))
         if overfull := {_group_of(name) for name in changed if self._bytes_of(after[name]) > max_bytes}:
@@ -79,9 +79,6 @@ class BucketedTable(VersionedTable):
     def _bytes_of(self, folders: Iterable[str]) -> int:
         return sum((self.root / folder).size() for folder in folders)
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", "part").sortWithinPartitions("part", self._key)
-
     def _homes_of(self, keys: DataFrame, among: Iterable[str]) -> list[str]:
         """Superseded folders may stem from any earlier layout, so all those of the keys' groups count."""
         groups = {group for (group,) in keys.select(self._partition.cast("string")).distinct().collect()}

@@ -18,7 +18,6 @@ from gaugebook.cluster.files import Location
 from gaugebook.cluster.scratch import materialize, scratch_folder
 from gaugebook.cluster.skew import with_positions
 from gaugebook.sources.exports import CSV_DIALECT, EXPORT_COLUMNS, NAME_BREAK
-from gaugebook.sources.history import SHORT_NAMES
 
 _NAME_PART_CHARS = 200
 
@@ -57,18 +56,6 @@ def write_files(files: DataFrame, sub_folder: Column | None = None) -> Location:
     return folder
 
 
-def write_window_files(history: DataFrame) -> Location:
-    """Write windows as ``WindowFiles``, one ``YYYY-MM-DD.parquet`` for each date, and return the folder."""
-    written, folder = scratch_folder(history.sparkSession) / "windows", scratch_folder(history.sparkSession)
-    renamed = history.withColumnsRenamed({name: short_name for short_name, name in SHORT_NAMES.items()})
-    by_day = renamed.withColumn("day", F.col("date")).repartition("day").write.partitionBy("day")
-    by_day.option("maxRecordsPerFile", 0).parquet(str(written))
-    for day in (name for name in written.names() if name.startswith("day=")):
-        [file] = (name for name in (written / day).names() if name.endswith(".parquet"))
-        (written / day / file).move_to(folder / f"{day.removeprefix('day=')}.parquet")
-    return folder
-
-
 def in_instalments(cards: DataFrame, percents: Sequence[int]) -> Iterator[DataFrame]:
     """The cards, oldest first and undated last, in parts that bring their number to these percentages, rounded up."""
     keyed = cards.withColumns({"whole": F.lit(0), "is_undated": F.col("doc_date").isNull()})

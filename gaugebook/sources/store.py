@@ -10,6 +10,7 @@ from gaugebook.schemas import CARD_STORE, with_all_columns
 from gaugebook.settings import SEARCH, SearchSettings
 from gaugebook.sources.buckets import BucketedTable
 from gaugebook.sources.store_index import StoreIndex
+from gaugebook.sources.versioned import Observer
 
 
 class CardStore:
@@ -43,12 +44,12 @@ class CardStore:
         """The cards listed in the ``doc_id`` column, read from their own buckets only."""
         return having(self.table.read_beside(ids), ids.select("doc_id"))
 
-    def write(self, cards: DataFrame) -> DataFrame:
+    def write(self, cards: DataFrame, observe: Observer | None = None) -> DataFrame:
         """Insert cards or replace them whole, and return them as written. Absent columns are null.
 
         The ids must be distinct; ``jobs.store_updates`` checks that for cards from outside.
         """
-        written = self.table.upsert(with_all_columns(cards, CARD_STORE), ["doc_id"])
+        written = self.table.upsert(with_all_columns(cards, CARD_STORE), ["doc_id"], observe=observe)
         if index := self.index:
             index.catch_up()
         return written

@@ -57,7 +57,7 @@ class StoreIndex:
         """Enter what has changed in the store, and at first all of it."""
         if not self._is_current():
             dropped, added = map(_as_nodes, self._pending_change())
-            self.nodes.upsert(added, _KEY, materialize(dropped.select(_KEY)), self._cards.version())
+            self.nodes.upsert(added, _KEY, dropped=materialize(dropped.select(_KEY)), batch_id=self._cards.version())
 
     def erase(self, ids: DataFrame) -> list[str]:
         """As ``VersionedTable.erase``, for the entries of deleted cards."""

@@ -16,7 +16,7 @@ opens as a read-only table.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,8 @@ from gaugebook.schemas import PARQUET_OPTIONS, empty_table
 
 Folders = dict[str, list[str]]
 BatchId = int | str
+# Attaches an ``Observation`` to the rows after their last shuffle, where a task that is run again counts only once.
+Observer = Callable[[DataFrame], DataFrame]
 
 # This many neighbouring values of a ``cluster_by`` column are written by the same task.
 _CLUSTER_WIDTH = 256
@@ -69,6 +71,7 @@ class VersionedTable:
         self.schema = schema
         self._partition = partition
         self._cluster_by = cluster_by
+        self._order = [cluster_by] if cluster_by else []
         self._options = dict(PARQUET_OPTIONS)
 
     def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
@@ -112,14 +115,19 @@ class VersionedTable:
         self._remove_own(folder for name in retired for folder in current.folders.get(name, []))
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], dropped: DataFrame | None = None, batch_id: BatchId | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        dropped: DataFrame | None = None,
+        batch_id: BatchId | None = None,
+        observe: Observer | None = None,
     ) -> DataFrame:
         """Replace rows by key, insert the others and remove the ``dropped`` keys; return the new rows as written.
 
         ``rows`` must hold each key once. It is computed once, and only partitions that lose a row are rewritten.
         """
         current = self._current()
-        added = self._write(rows)
+        added = self._write(rows, observe=observe)
         written = self._scan(added)
         keys, touched = written.select(*key), set(added)
         if dropped is not None and current.folders:
@@ -182,13 +190,17 @@ class VersionedTable:
         paths = [f"{root}/{folder}" for name in chosen for folder in folders.get(name, [])]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
-    def _write(self, rows: DataFrame, rebalance: bool = True, part: Column | None = None) -> Folders:
+    def _write(
+        self, rows: DataFrame, rebalance: bool = True, part: Column | None = None, observe: Observer | None = None
+    ) -> Folders:
         self.require_writable()
         write = OwnFolder(self.spark, self.root / "_data")
         _written_in_this_run[write.name] = write
         typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
         parted = rows.select(*typed, self._part() if part is None else part.alias("part"))
-        writer = (self._rebalanced(parted) if rebalance else parted).write.options(**self._options)
+        parted = self._rebalanced(parted) if rebalance else parted
+        parted = observe(parted) if observe else parted
+        writer = parted.sortWithinPartitions("part", *self._order).write.options(**self._options)
         writer.partitionBy("part").parquet(str(write), mode="append")
         return self._folders_of(write.name)
 
@@ -197,7 +209,7 @@ class VersionedTable:
         if self._cluster_by is None:
             return rows.hint("rebalance", "part")
         ranged = rows.withColumn("range", F.floor(F.col(self._cluster_by) / _CLUSTER_WIDTH))
-        return ranged.hint("rebalance", "part", "range").drop("range").sortWithinPartitions("part", self._cluster_by)
+        return ranged.hint("rebalance", "part", "range").drop("range")
 
     def _without(
         self, version: _Version, partitions: Iterable[str], keys: DataFrame, repack: Iterable[str] = ()
@@ -228,7 +240,7 @@ class VersionedTable:
             _, write, partition = folder.split("/")
             own = _written_in_this_run.get(write)
             if own and str(own) == str(self.root / f"_data/{write}"):
-                own.remove_entry(partition)
+                own.remove_entries([partition])
             else:
                 left.append(f"{self.root}/{folder}")
         return left
