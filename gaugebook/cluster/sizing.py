@@ -28,6 +28,8 @@ MAX_PROBE_BYTES = Limit("spark.gaugebook.maxProbeBytes", 32 * MEGABYTE)
 BLOCK_ROWS = Limit("spark.gaugebook.blockRows", 8192)
 # Export files that a streaming job takes on at once. A larger backlog is worked off in several steps.
 MAX_STEP_BYTES = Limit("spark.gaugebook.maxStepBytes", 256 * 1024 * MEGABYTE)
+# The paths that are handed to one scan. More files than this are read in several steps.
+MAX_LISTED_FILES = Limit("spark.gaugebook.maxListedFiles", 50_000)
 # The mean size at which the buckets of a table are doubled. Changing one row rewrites its bucket.
 MAX_BUCKET_BYTES = Limit("spark.gaugebook.maxBucketBytes", 256 * MEGABYTE)
 

@@ -2,8 +2,8 @@
 
 import csv
 import io
-from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import AnyPath, Location, listed_files, literal_path, uniform_path
 from gaugebook.cluster.scratch import materialize
-from gaugebook.cluster.sizing import with_known_size
+from gaugebook.cluster.sizing import MAX_LISTED_FILES, with_known_size
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.evaluation import with_columns_once
 from gaugebook.schemas import KEY
@@ -39,6 +39,13 @@ _CSV_NAMES = "*.{csv,CSV,csv.gz,csv.bz2}"
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 # A line that ends inside a quoted field. A quote opens a field only at the field's start.
 _ENDS_IN_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+# Spark's parser fails on a record with more fields than it has made room for. Up to this many, none are counted.
+_USUAL_MAX_FIELDS = 20_480
+# The most room that is made for a record whose fields are spread over several lines: 128 MB in each task.
+_MAX_SPANNING_FIELDS = 2**24
+# ``from_csv`` takes U+FFFF for the end of a line. These stand in for it, and for their own mark, while it parses.
+_LINE_END = "\uffff"
+_STAND_INS = {"\ufffe": "\ufffe0", _LINE_END: "\ufffe1"}
 
 
 class CsvExports:
@@ -58,7 +65,7 @@ class CsvExports:
 
     def __init__(self, spark: SparkSession, paths: AnyPath | list[str], encoded_names: bool = False):
         self._spark = spark
-        self._encoded_names = encoded_names
+        self._file_name = _file_name(encoded_names)
         self._is_counted = spark.conf.get(LINE_BREAKS_SETTING, "true").lower() != "false"
         is_list = isinstance(paths, list)
         self._paths = list(map(literal_path, paths)) if is_list else [str(paths)]
@@ -71,8 +78,8 @@ class CsvExports:
         self._files = materialize(_profile(self._lines if self._is_counted else first_splits))
         self._overview = _overview(self._files)
         self._multi_line_records = None
-        if self._overview.multi_line_files:
-            self._read_whole(self._overview.multi_line_files)
+        if self._overview.n_multi_line:
+            self._read_whole()
 
     def lines(self) -> DataFrame:
         """The records of the files that have all required columns, as text fields bound by name.
@@ -82,15 +89,15 @@ class CsvExports:
         lines = self._with_layouts(self._lines).where("line != layout.header_line")
         # Spark's parser is slow on records with fewer fields than it expects, so narrower files are padded.
         padded = F.concat("line", F.repeat(F.lit(","), self._overview.width - F.col("layout.width")))
-        parsed = with_columns_once(lines, parsed=F.from_csv(padded, _by_position(self._overview.width), CSV_DIALECT))
-        records = parsed.select("file", "layout", F.array("parsed.*").alias("fields"))
+        records = _with_fields(lines.withColumn("line", padded), self._overview.width, self._parser_options("widest_line"))
+        records = records.select("file", "layout", "fields")
         if self._multi_line_records is not None:
             records = records.union(self._with_layouts(self._multi_line_records).select(*records.columns))
         positions = {name: F.get("layout.positions", index) for index, name in enumerate(EXPORT_COLUMNS.values())}
         values = {name: F.get("fields", position) for name, position in positions.items()}
-        values["source_csv"] = F.when(positions["source_csv"] < 0, self._file_name()).otherwise(values["source_csv"])
+        values["source_csv"] = F.when(positions["source_csv"] < 0, self._file_name).otherwise(values["source_csv"])
         return records.select(
-            self._file_name().alias("file_name"),
+            self._file_name.alias("file_name"),
             export_date_of(F.col("file")).alias("export_date"),
             *(value.alias(name) for name, value in values.items()),
         )
@@ -110,7 +117,7 @@ class CsvExports:
             .withColumn("headers", F.coalesce("headers", F.array()))
             .select(
                 _percent_decoded(F.col("uri")).alias("path"),
-                self._file_name().alias("file_name"),
+                self._file_name.alias("file_name"),
                 status.alias("status"),
                 _missing_headers().alias("missing_columns"),
                 F.filter("headers", lambda header: ~header.isin(*EXPORT_COLUMNS)).alias("extra_columns"),
@@ -127,15 +134,29 @@ class CsvExports:
         """The earliest export date that the paths of the files name, if they name any."""
         return self._overview.first_export_date
 
-    def _read_whole(self, files: Sequence[str]) -> None:
-        """Take these files from Spark's reader instead, with more fields if a header goes on past a line break."""
-        is_chosen = F.col("_metadata.file_path").isin(list(files))
-        reader = self._spark.read.options(**self._options, **CSV_DIALECT, multiLine=True)
+    def _parser_options(self, widest: str) -> dict[str, str]:
+        return {**CSV_DIALECT, "maxColumns": str(_USUAL_MAX_FIELDS + self._overview[widest] + self._overview.width)}
+
+    def _whole_records(self, files: DataFrame, width: int) -> DataFrame:
+        """A scan must be told by name which files to open, so many are read in turns."""
+        reader = self._spark.read.options(**self._options, **self._parser_options("widest_record"), multiLine=True)
+        scan = reader.csv(self._paths, _by_position(width))
+        n_turns = self._overview.n_multi_line // MAX_LISTED_FILES.of(files) + 1
+
+        def read(turn: int) -> DataFrame:
+            names = [row.file for row in files.where(F.pmod(F.xxhash64("file"), F.lit(n_turns)) == turn).collect()]
+            return materialize(_non_empty_records(scan.where(F.col("_metadata.file_path").isin(names))))
+
+        return reduce(lambda first, second: first.union(second), map(read, range(n_turns)))
+
+    def _read_whole(self) -> None:
+        """Take multi-line files from Spark's reader instead, with more fields if a header goes on past a line break."""
+        files = self._files.where("is_multi_line").select("file")
         goes_on = F.col("is_multi_line") & F.col("header_line").rlike(_ENDS_IN_QUOTES)
         first = F.min("place").alias("place"), F.min_by("fields", "place").alias("fields")
         width = self._overview.width + 1
         while True:
-            records = materialize(_non_empty_records(reader.csv(self._paths, _by_position(width)).where(is_chosen)))
+            records = self._whole_records(files, width)
             firsts = materialize(records.groupBy("file").agg(*first, (F.count("*") - 1).alias("n_whole_records")))
             profile = self._files.join(firsts, "file", "left")
             if profile.where(goes_on & (F.size("fields") == width)).isEmpty():
@@ -145,7 +166,7 @@ class CsvExports:
         headers = F.when(goes_on, names).otherwise(F.col("headers"))
         self._files = profile.withColumns({"headers": headers, "n_records": F.coalesce("n_whole_records", "n_records")})
         self._overview = _overview(self._files)
-        self._lines = _non_empty_lines(self._text.where(~is_chosen))
+        self._lines = salted_join(self._lines, with_known_size(files), ["file"], "left_anti")
         self._multi_line_records = records.join(firsts, ["file", "place"], "left_anti")
 
     def _with_layouts(self, rows: DataFrame) -> DataFrame:
@@ -157,12 +178,6 @@ class CsvExports:
             rows, usual = salted_join(rows, with_known_size(others), ["file"], "left"), F.coalesce("layout", usual)
         return rows.withColumn("layout", usual).where(F.size("layout.positions") > 0)
 
-    def _file_name(self) -> Column:
-        if not self._encoded_names:
-            return _percent_decoded(F.substring_index("file", "/", -1))
-        stored_name = F.substring_index(F.replace("file", F.lit(NAME_BREAK)), "/", -1)
-        return _percent_decoded(_percent_decoded(stored_name))
-
 
 def watch_exports(
     spark: SparkSession, folder: AnyPath, encoded_names: bool = False, max_files: int | None = None
@@ -179,11 +194,12 @@ def watch_exports(
 
 
 def empty_exports(spark: SparkSession, folder: AnyPath, encoded_names: bool = False) -> DataFrame:
-    """The ``path`` of a folder's CSV files of zero bytes, which Spark lists but leaves out of scans and streams."""
+    """``path`` and ``file_name`` of a folder's CSV files of zero bytes, which Spark leaves out of scans and streams."""
     options = {"recursiveFileLookup": True, "pathGlobFilter": _name_filter(encoded_names)}
     files = spark.read.load(str(folder), "binaryFile", **options)
     scanned = files.select(uniform_path(F.col("_metadata.file_path")).alias("file"))
-    return listed_files(files).join(scanned, "file", "left_anti").select(_percent_decoded(F.col("uri")).alias("path"))
+    empty = listed_files(files).join(scanned, "file", "left_anti")
+    return empty.select(_percent_decoded(F.col("uri")).alias("path"), _file_name(encoded_names).alias("file_name"))
 
 
 def export_date_of(path: Column) -> Column:
@@ -197,6 +213,13 @@ def _name_filter(encoded_names: bool) -> str:
     return "*" if encoded_names else _CSV_NAMES
 
 
+def _file_name(encoded_names: bool) -> Column:
+    if not encoded_names:
+        return _percent_decoded(F.substring_index("file", "/", -1))
+    stored_name = F.substring_index(F.replace("file", F.lit(NAME_BREAK)), "/", -1)
+    return _percent_decoded(_percent_decoded(stored_name))
+
+
 def _file_and_place() -> list[Column]:
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
     return [F.col("_metadata.file_path").alias("file"), place.alias("place")]
@@ -211,6 +234,21 @@ def _non_empty_lines(text: DataFrame) -> DataFrame:
     return text.where(~line.isin("", "\r")).select(*_file_and_place(), _without_carriage_return(line).alias("line"))
 
 
+def _with_fields(lines: DataFrame, width: int, options: dict[str, str]) -> DataFrame:
+    """Add the first ``width`` of each line's ``fields``."""
+
+    def swapped(text: Column, swaps: list[tuple[str, str]]) -> Column:
+        return reduce(lambda so_far, swap: F.replace(so_far, *map(F.lit, swap)), swaps, text)
+
+    line, there = F.col("line"), list(_STAND_INS.items())
+    back = [swap[::-1] for swap in reversed(there)]
+    is_swapped = line.contains(_LINE_END)
+    record = F.from_csv(F.when(is_swapped, swapped(line, there)).otherwise(line), _by_position(width), options)
+    parsed = with_columns_once(lines, is_swapped=is_swapped, record=record).withColumn("fields", F.array("record.*"))
+    restored = F.transform("fields", lambda field: swapped(field, back))
+    return parsed.withColumn("fields", F.when(F.col("is_swapped"), restored).otherwise(F.col("fields")))
+
+
 def _non_empty_records(scan: DataFrame) -> DataFrame:
     """Each record's ``fields``. Spark leaves a byte-order mark in the first and the CR of a CRLF in the last."""
     fields = F.col("fields")
@@ -232,7 +270,13 @@ def _profile(lines: DataFrame) -> DataFrame:
     ends_in_quotes = line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
     # With a collected set among the aggregates, Spark keeps them in a hash table and does not sort all the lines.
     any_open = F.array_contains(F.collect_set(ends_in_quotes), True)
+    n_commas = F.length(line) - F.length(F.replace(line, F.lit(",")))
+    # Only these lines can hold the separators of a record that spans lines: its first, its last, and any between that
+    # end one quoted field and begin another.
+    is_part = has_odd_quotes | ends_in_quotes | (line.contains('"') & F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES))
     return lines.groupBy("file").agg(
+        F.max(F.when(F.octet_length(line) >= _USUAL_MAX_FIELDS, n_commas).otherwise(0)).alias("widest_line"),
+        F.sum(F.when(is_part, n_commas).otherwise(0)).alias("n_spanning_commas"),
         F.min_by("line", "place").alias("header_line"),
         F.arrow_udf(_header_names, "array<string>")(F.min_by("line", "place")).alias("headers"),
         (F.count("*") - 1).alias("n_records"),
@@ -249,6 +293,7 @@ def _header_names(lines: pa.Array) -> pa.Array:
 def _overview(files: DataFrame) -> Row:
     """What the plan for reading the files depends on."""
     is_usable = F.size(_missing_headers()) == 0
+    widest_spanning = F.least("n_spanning_commas", F.lit(_MAX_SPANNING_FIELDS))
     return (
         files.withColumn("layout", _layout())
         .agg(
@@ -257,8 +302,9 @@ def _overview(files: DataFrame) -> Row:
             (F.min("layout") != F.max("layout")).alias("layouts_differ"),
             F.min(F.when(~is_usable, F.struct("file", _missing_headers().alias("missing")))).alias("lacking"),
             F.min(export_date_of(F.col("file"))).alias("first_export_date"),
-            # A scan must be told by name which files to open. These are among the names that Spark listed.
-            F.collect_list(F.when(F.col("is_multi_line"), F.col("file"))).alias("multi_line_files"),
+            F.count_if("is_multi_line").alias("n_multi_line"),
+            F.zeroifnull(F.max("widest_line")).alias("widest_line"),
+            F.max(F.greatest("widest_line", widest_spanning)).alias("widest_record"),
         )
         .first()
     )
