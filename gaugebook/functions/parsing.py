@@ -19,6 +19,13 @@ def parse_instant(text: Column | str) -> Column:
     return F.when(text.rlike(ISO_INSTANT), F.concat(text, missing_part).try_cast("timestamp"))
 
 
+def completed_instant(text: Column | str) -> Column:
+    """The text with the seconds, and the colon and minutes of an offset, that ISO 8601 allows to be left out."""
+    text = F.regexp_replace(F.trim(text), r"([T ]\d\d:\d\d)(?![:\d])", "$1:00")
+    text = F.regexp_replace(text, r"(:[\d.]+[+-]\d\d)\z", "$1:00")
+    return F.regexp_replace(text, r"(:[\d.]+[+-]\d\d)(\d\d)\z", "$1:$2")
+
+
 def parse_number(text: Column | str) -> Column:
     """A decimal number with optional sign and exponent. One too large for a double is infinite."""
     text = F.col(text) if isinstance(text, str) else text

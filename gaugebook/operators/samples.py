@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.evaluation import with_columns_once
 from gaugebook.functions.numbers import is_finite
-from gaugebook.functions.parsing import parse_instant, parse_number
+from gaugebook.functions.parsing import completed_instant, parse_instant, parse_number
 from gaugebook.functions.times import utc_day
 from gaugebook.schemas import KEY, SERIES
+from gaugebook.settings import HOURLY, MetricSettings
 
 _LINE_FIELDS = ("sample_time", "sample_date", *SERIES, "metric_value", "source_csv")
 
@@ -30,13 +31,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _with_parsed_fields(lines).withColumn("reason", reason)
 
 
-def clean_samples(lines: DataFrame) -> DataFrame:
+def clean_samples(lines: DataFrame, settings: MetricSettings = HOURLY) -> DataFrame:
     """The valid samples, typed and in UTC. Repeats stay, and names are never trimmed or case-folded.
 
     Columns that say where a line came from, such as ``export_date``, pass through. The sender's own
     date is ignored in favour of the UTC day of the instant.
     """
     origin = [name for name in lines.columns if name not in _LINE_FIELDS]
+    if settings.loose_times:
+        lines = lines.withColumn("sample_time", completed_instant("sample_time"))
     valid = _with_parsed_fields(lines.where(_has_names())).where(F.col("sample_ts").isNotNull() & _has_value())
     return as_samples(valid, origin)
 

@@ -19,6 +19,7 @@ class MetricSettings:
         shift_sigmas: Size of a level shift, in standard deviations of the day.
         rolling_rows: Number of daily rollups behind the rolling z-score, the current one included.
         rolling_min_rows: Fewest rollups for which the rolling statistics are defined.
+        loose_times: Also read times without seconds, and offsets such as ``+0100`` or ``+01``.
     """
 
     window_minutes: int = 60
@@ -30,6 +31,7 @@ class MetricSettings:
     shift_sigmas: float = 1.0
     rolling_rows: int = 28
     rolling_min_rows: int = 7
+    loose_times: bool = False
 
     def __post_init__(self) -> None:
         if self.window_minutes < 1 or MINUTES_PER_DAY % self.window_minutes:
@@ -94,12 +96,26 @@ class HashingSettings:
 
 @dataclass(frozen=True)
 class AnswerSettings:
-    """The fixed wording around a language model, and the temperature it is run at."""
+    """The fixed wording around a language model, and how it is called.
+
+    Attributes:
+        prompts_per_call: Most prompts that the model is given at once.
+        max_retries: How often a failed prompt is asked again, on its own, before its error stands.
+        retry_seconds: The pause before the first retry. It doubles with each further one.
+        prompts_per_save: Replies that are saved together, if a job saves them; a stop loses about so many at most.
+    """
 
     instruction: str = "Answer briefly from the context alone. Say so if it does not help."
     no_hits_notice: str = "No relevant documents were found to answer your question."
     no_model_notice: str = "No answer model is configured."
     temperature: float = 0.0
+    prompts_per_call: int = 32
+    max_retries: int = 2
+    retry_seconds: float = 1.0
+    prompts_per_save: int = 100_000
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "prompts_per_call", "max_retries", "prompts_per_save")
 
 
 def _require_positive(settings: object, *names: str) -> None:

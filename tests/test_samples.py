@@ -3,6 +3,7 @@ from datetime import date, datetime, timezone
 from gaugebook.operators import quality
 from gaugebook.operators.samples import clean_samples, parse_lines, rejected_lines
 from gaugebook.schemas import METRIC_SAMPLES
+from gaugebook.settings import MetricSettings
 from tests.builders import at, column, day, every, line, records, sample, samples, table
 
 
@@ -83,3 +84,12 @@ def test_a_series_is_silent_once_it_outlasts_its_own_pauses(spark):
     rows = samples(spark, [sample(hour, 1, service=name) for name, own in hours.items() for hour in own])
     [silent] = records(quality.silent_series(rows, last_day=day(2)))
     assert (silent["service"], silent["silent_since"], silent["n_hours"]) == ("stopped", at(2), 70)
+
+
+def test_loose_times_may_lack_their_seconds_and_the_colon_of_their_offset(spark):
+    noon = ["2026-03-08T12:00", "2026-03-08 12:00Z", "2026-03-08T13:00+0100", "2026-03-08T07:00:00.0-05"]
+    noon += ["2026-03-08T17:30+05:30", "2026-03-08T12:00:00"]
+    others = ["2026-03-08", "2026-03-08T12", "2026-03-08T12:00+1", "12:00"]
+    lines = table(spark, METRIC_SAMPLES, [line(sample_time=text) for text in noon + others])
+    assert column(clean_samples(lines, MetricSettings(loose_times=True)), "sample_ts") == [at(0), *[at(12)] * 6]
+    assert clean_samples(lines).count() == 2
