@@ -4,25 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.jobs.answering import answer_questions, embed_questions
+from gaugebook.jobs.change_log import ChangeLog
+from gaugebook.jobs.history_export import export_history
 from gaugebook.jobs.history_import import import_windows
 from gaugebook.jobs.ingest import ingest_export, ingest_folder
 from gaugebook.jobs.model_trial import try_text_model
 from gaugebook.jobs.store_updates import repair_store
-from gaugebook.models import HashedWords
+from gaugebook.models import SIGNED_WORDS
+from gaugebook.operators.baselines import baseline_stats
 from gaugebook.plans import answers, cards, daily, detection, exports, search, store, streams, windows
-from gaugebook.schemas import QUESTION_FILTERS, SLO_RULES, USER_QUESTIONS
+from gaugebook.schemas import CARD_UPDATES, QUESTION_FILTERS, SLO_RULES, USER_QUESTIONS
 from gaugebook.session import get_session
 from gaugebook.settings import HOURLY, SEARCH, MetricSettings
 from gaugebook.sources.exports import watch_exports
+from gaugebook.sources.history import WindowHistory
 from gaugebook.sources.store import CardStore
 from gaugebook.streaming.drop_folder import DropFolderIngest
+from gaugebook.streaming.event_time import DEFAULT_DELAY, EventTimeAlerts
 from gaugebook.streaming.ingest import ExportIngest
 
 _TUNABLE = ("window_minutes", "baseline_days", "spike_zscore", "saturation_p95", "shift_sigmas")
@@ -74,6 +79,21 @@ def _import_history(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"the history holds {len(dates)} dates")
 
 
+def _export_history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish a history as plain Parquet in a new folder."""
+    export_history(spark, arguments.history, arguments.folder, arguments.partitioned)
+
+
+def _watch_alerts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Alert on each window as soon as the arriving samples' times have passed it, against the history's last days."""
+    settings, history = _metric_settings(arguments), WindowHistory(spark, arguments.history)
+    baseline = baseline_stats(history.read(history.dates()[-settings.baseline_days :]))
+    options = {"rules": _rules(spark, arguments), "delay": timedelta(minutes=arguments.delay_minutes)}
+    job = EventTimeAlerts(spark, arguments.state, baseline, settings=settings, **options)
+    job.start(watch_exports(spark, arguments.folder), arguments.every).awaitTermination()
+    print(f"{job.alerts.read().count()} alerts and {job.dropped.read().count()} dropped samples so far")
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Ingest daily exports as they arrive in a folder."""
     job = ExportIngest(spark, arguments.state, arguments.store, arguments.history, **_ingest_options(spark, arguments))
@@ -94,8 +114,18 @@ def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _delete(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Remove the cards whose ids a text file lists, one on each line."""
-    for folder in CardStore(spark, arguments.store).delete(spark.read.text(arguments.ids).toDF("doc_id")):
-        print(f"no longer used, but still holding deleted cards: {folder}")
+    _name_left_over(CardStore(spark, arguments.store).delete(spark.read.text(arguments.ids).toDF("doc_id")))
+
+
+def _apply_changes(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Apply batches of cards and then deletions, and log what really changes."""
+    updates = arguments.batches and spark.read.schema(CARD_UPDATES).parquet(arguments.batches)
+    deletions = arguments.deletions and spark.read.text(arguments.deletions).toDF("doc_id")
+    applied = ChangeLog(spark, arguments.log, arguments.store).apply(updates, deletions)
+    counts = dict(applied.changes.groupBy("change").count().collect())
+    changes = ", ".join(f"{counts.get(change, 0)} {change}" for change in ("inserted", "replaced", "deleted"))
+    print(f"{changes}; {applied.refused.count()} batches refused")
+    _name_left_over(applied.left_over)
 
 
 def _repair(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -117,7 +147,7 @@ def _ask(spark: SparkSession, arguments: argparse.Namespace) -> None:
     question = spark.range(1).toDF("question_id").withColumns({**asked, "top_k": F.lit(arguments.top_k)})
     for row in _answers(question, arguments).collect():
         sources = ["\n".join([hit.title, hit.card_text, hit.metadata_json]) for hit in row.sources or []]
-        print(row.answer, *sources or ["No cards match."], sep="\n\n")
+        print(row.answer or f"The model failed: {row.error}", *sources or ["No cards match."], sep="\n\n")
 
 
 def _answer(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -136,37 +166,54 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _answers(questions: DataFrame, arguments: argparse.Namespace) -> DataFrame:
     embedded = embed_questions(questions, arguments.text_model)
-    options = {"where": arguments.where, "use_index": arguments.use_index}
+    options = {name: getattr(arguments, name) for name in ("where", "use_index", "replies_path", "model_name")}
     return answer_questions(embedded, arguments.store, arguments.language_model, **options)
 
 
+def _name_left_over(folders: list[str]) -> None:
+    for folder in folders:
+        print(f"no longer used, but still holding deleted cards: {folder}")
+
+
+def _rules(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    return spark.read.json(arguments.rules, SLO_RULES, mode="FAILFAST") if arguments.rules else None
+
+
+def _metric_settings(arguments: argparse.Namespace) -> MetricSettings:
+    return MetricSettings(**{name: getattr(arguments, name) for name in (*_TUNABLE, "loose_times")})
+
+
 def _ingest_options(spark: SparkSession, arguments: argparse.Namespace) -> dict:
-    return {
-        "rules": spark.read.json(arguments.rules, SLO_RULES, mode="FAILFAST") if arguments.rules else None,
-        "load_model": arguments.text_model,
-        "settings": MetricSettings(**{name: getattr(arguments, name) for name in _TUNABLE}),
-    }
+    rules, settings = _rules(spark, arguments), _metric_settings(arguments)
+    return {"rules": rules, "load_model": arguments.text_model, "settings": settings}
 
 
 def _parser() -> argparse.ArgumentParser:
     with_store = argparse.ArgumentParser(add_help=False)
     with_store.add_argument("--store", required=True, help="folder of the card store")
 
+    with_history = argparse.ArgumentParser(add_help=False)
+    with_history.add_argument("--history", required=True, help="folder of saved windows")
+
     with_model = argparse.ArgumentParser(add_help=False, parents=[with_store])
-    with_model.add_argument("--text-model", type=resolve_name, default=HashedWords, metavar="MODULE:LOADER")
+    with_model.add_argument("--text-model", type=resolve_name, default=SIGNED_WORDS, metavar="MODULE:LOADER")
 
-    ingesting = argparse.ArgumentParser(add_help=False, parents=[with_model])
-    ingesting.add_argument("--rules", help="service objectives, one JSON object per line")
+    detecting = argparse.ArgumentParser(add_help=False)
+    detecting.add_argument("--rules", help="service objectives, one JSON object per line")
+    detecting.add_argument("--loose-times", action="store_true", help="also read times such as 2026-03-08T12:00+0100")
     for name in _TUNABLE:
         default = getattr(HOURLY, name)
-        ingesting.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
+        detecting.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
+    ingesting = argparse.ArgumentParser(add_help=False, parents=[with_model, detecting])
 
     asking = argparse.ArgumentParser(add_help=False, parents=[with_model])
     asking.add_argument("--language-model", type=resolve_name, metavar="MODULE:LOADER")
     asking.add_argument("--where", help="a SQL condition on the cards' metadata")
     asking.add_argument("--use-index", action="store_true", help="search approximately, through the store's index")
+    asking.add_argument("--replies", dest="replies_path", help="folder of saved replies, which are not asked for again")
+    asking.add_argument("--model-name", help="the name and version under which the model's replies are saved")
 
-    watching = argparse.ArgumentParser(add_help=False, parents=[ingesting])
+    watching = argparse.ArgumentParser(add_help=False)
     watching.add_argument("folder")
     watching.add_argument("--state", required=True, help="folder in which the stream records its progress")
     watching.add_argument("--every", help="keep running at an interval such as '5 minutes'")
@@ -188,12 +235,22 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest-folder", _ingest_folder, ingesting).add_argument("folder")
 
-    import_history = add("import-history", _import_history)
-    import_history.add_argument("folder")
-    import_history.add_argument("--history", required=True, help="folder of saved windows")
+    add("import-history", _import_history, with_history).add_argument("folder")
+
+    export = add("export-history", _export_history, with_history)
+    export.add_argument("folder")
+    export.add_argument("--partitioned", action="store_true", help="write folders date=YYYY-MM-DD, not daily files")
+
+    add("watch", _watch, watching, ingesting, with_history)
+    add("watch-folder", _watch_folder, watching, ingesting)
+
+    alerts = add("watch-alerts", _watch_alerts, watching, detecting, with_history)
+    alerts.add_argument("--delay-minutes", type=int, default=DEFAULT_DELAY // timedelta(minutes=1))
 
-    add("watch", _watch, watching).add_argument("--history", required=True, help="folder of saved windows")
-    add("watch-folder", _watch_folder, watching)
+    changes = add("apply-changes", _apply_changes, with_store)
+    changes.add_argument("--log", required=True, help="folder of the change log")
+    changes.add_argument("--batches", help="a Parquet table of cards, each with a batch_id")
+    changes.add_argument("--deletions", help="a text file with one id on each line")
 
     add("index", _index, with_store)
     add("delete", _delete, with_store).add_argument("ids")

@@ -4,8 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gaugebook.cluster.files import Location, OwnFolder
 from gaugebook.schemas import PARQUET_OPTIONS
@@ -62,3 +63,13 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and aggregates of the rows that cost no job of their own.
+
+    They are taken in the tasks that write, of which Spark counts one attempt each, so retries do not inflate them.
+    """
+    observation = Observation()
+    saved = materialize(rows.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
+    return saved, observation.get

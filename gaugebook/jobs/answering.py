@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.scratch import materialize
 from gaugebook.functions.text import is_blank
-from gaugebook.models import HashedWords, LanguageModelLoader, TextModelLoader
+from gaugebook.models import SIGNED_WORDS, LanguageModelLoader, TextModelLoader
 from gaugebook.schemas import USER_QUESTIONS, with_all_columns
-from gaugebook.search.answers import ranked_hits, with_answers, with_prompts
+from gaugebook.search.answers import asking, ranked_hits, with_answers, with_prompts
 from gaugebook.search.embedding import with_embedding
 from gaugebook.search.retrieval import is_searchable, question_hits, result_pages, with_card_columns
 from gaugebook.settings import ANSWERS, SEARCH, AnswerSettings, SearchSettings
+from gaugebook.sources.replies import SavedReplies
 from gaugebook.sources.store import CardStore
 
 
-def embed_questions(questions: DataFrame, load_model: TextModelLoader = HashedWords) -> DataFrame:
+def embed_questions(questions: DataFrame, load_model: TextModelLoader = SIGNED_WORDS) -> DataFrame:
     """The questions that are not blank, with vectors. Use the model that embedded the store's cards."""
     return materialize(with_embedding(questions.where(~is_blank(F.col("question"))), "question", load_model))
 
@@ -27,12 +28,15 @@ def answer_questions(
     *,
     where: Column | str | None = None,
     use_index: bool = False,
+    replies_path: AnyPath | None = None,
+    model_name: str | None = None,
     search: SearchSettings = SEARCH,
     wording: AnswerSettings = ANSWERS,
 ) -> DataFrame:
     """Retrieve each searchable question's nearest cards and, if it wants one, ask the model for an answer.
 
     Beside the ``answer`` come its ``sources`` in rank order, each with distance, title, text and metadata.
+    If the model keeps failing on a prompt, its questions get an ``error`` instead of an answer.
 
     Args:
         questions: ``question_id``, ``question`` and ``embedding``. The filters, ``top_k`` and
@@ -40,7 +44,13 @@ def answer_questions(
         load_model: The language model. Without one, the hits come with a notice instead of an answer.
         where: Any further condition on the cards' metadata, for all questions.
         use_index: Search approximately, through the store's index, rather than exactly.
+        replies_path: Where to keep the model's replies by ``prompt_digest``. A later run asks only the prompts that
+            have no answer there, and tells in ``outcome`` whether one was ``reused``, ``retried`` or ``new``.
+        model_name: The name under which the replies are kept, as for ``SavedReplies``.
     """
+    replier = load_model and asking(load_model, wording)
+    if load_model and replies_path is not None:
+        replier = SavedReplies(questions.sparkSession, replies_path, load_model, model_name, wording).complete
     store = CardStore(questions.sparkSession, store_path, search)
     cards = store.read() if where is None else store.read().where(where)
     questions = with_all_columns(questions, USER_QUESTIONS).where(is_searchable())
@@ -53,9 +63,8 @@ def answer_questions(
     hits = materialize(hits)
     hit_days = store.table.read_beside(hits)
     prompts = with_prompts(questions, with_card_columns(hits, hit_days, "card_text"), wording).drop("hits")
-    answers = with_answers(prompts, load_model, wording)
+    answers = with_answers(prompts, replier, wording)
     # Spark drops this join, and the reading of the metadata, for a caller who leaves the sources out.
     with_pages = answers.join(ranked_hits(result_pages(hits, hit_days)), "question_id", "left")
-    return with_pages.select(
-        "question_id", "question", "n_hits", "source_ids", F.col("hits").alias("sources"), "context", "route", "answer"
-    )
+    found = ["n_hits", "source_ids", F.col("hits").alias("sources"), "context"]
+    return with_pages.select("question_id", "question", *found, "route", "answer", "error", "prompt_digest", "outcome")

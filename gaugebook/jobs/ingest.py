@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 from pathlib import PurePath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import AnyPath
-from gaugebook.cluster.scratch import materialize, scratch_folder, scratch_scope
-from gaugebook.models import HashedWords, TextModelLoader
+from gaugebook.cluster.scratch import materialize, materialize_observing, scratch_folder, scratch_scope
+from gaugebook.models import SIGNED_WORDS, TextModelLoader
 from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.cards import all_cards, card_counts, key_counts
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
@@ -24,7 +24,7 @@ from gaugebook.settings import HOURLY, MetricSettings
 from gaugebook.sources.exports import CsvExports
 from gaugebook.sources.history import WindowFiles, WindowHistory, latest_before
 from gaugebook.sources.store import CardStore
-from gaugebook.sources.versioned import VersionedTable
+from gaugebook.sources.versioned import Observer, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,6 @@ class IngestReport:
     n_summaries: int = 0
     n_events: int = 0
 
-    @classmethod
-    def of(cls, written: DataFrame, n_events: int) -> "IngestReport":
-        counts = dict(written.groupBy("doc_type").count().collect())
-        report = cls(counts.get("anomaly", 0), counts.get("summary", 0), n_events)
-        log.info("%s", report)
-        return report
-
     def __str__(self) -> str:
         return f"{self.n_events} events; stored {self.n_anomalies} anomaly cards and {self.n_summaries} summary cards"
 
@@ -58,7 +51,7 @@ def ingest_export(
     batch_date: date | None = None,
     save_windows: bool = False,
     key_report_path: AnyPath | None = None,
-    load_model: TextModelLoader = HashedWords,
+    load_model: TextModelLoader = SIGNED_WORDS,
     settings: MetricSettings = HOURLY,
 ) -> IngestReport:
     """Turn one batch of samples into anomaly and summary cards and upsert them into the store.
@@ -83,8 +76,9 @@ def ingest_export(
         batch_date = batch_date or exports.first_export_date()
         if save_windows and (history_path is None or batch_date is None):
             raise ValueError("save_windows needs a history_path, and a batch_date or a date in the export's path")
-        samples = materialize(clean_samples(exports.lines().drop("file_name", "export_date")))
-        if samples.isEmpty():
+        valid = clean_samples(exports.lines().drop("file_name", "export_date"), settings)
+        samples, read = materialize_observing(valid, n_samples=F.count("*"))
+        if not read["n_samples"]:
             log.warning("no valid samples in %s; the store is unchanged", csv_path)
             return IngestReport()
         grid = window_grid(samples, settings)
@@ -92,13 +86,13 @@ def ingest_export(
         if save_windows:
             WindowHistory(spark, history_path).save_batch(grid, batch_date)
         baseline = baseline_stats(grid if history is None else history)
-        events = materialize(find_events(grid, baseline, rules, settings))
+        events, found = materialize_observing(find_events(grid, baseline, rules, settings), n_events=F.count("*"))
         cards = build_cards(samples, events, settings).withColumn("written_by", F.lit(PurePath(str(csv_path)).name))
-        written = store_cards(cards, store_path, load_model)
+        written, report = _store_and_report(cards, store_path, load_model, found["n_events"])
         if key_report_path is not None:
             from_history = baseline.where(F.lit(history is not None))
             key_report(spark, key_report_path).replace(key_counts(grid, from_history, events, written))
-        return IngestReport.of(written, events.count())
+        return report
 
 
 def ingest_folder(
@@ -108,7 +102,7 @@ def ingest_folder(
     *,
     rules: DataFrame | None = None,
     encoded_names: bool = False,
-    load_model: TextModelLoader = HashedWords,
+    load_model: TextModelLoader = SIGNED_WORDS,
     settings: MetricSettings = HOURLY,
 ) -> tuple[IngestReport, DataFrame]:
     """Ingest every CSV file of a folder as a batch of its own, without history.
@@ -122,9 +116,8 @@ def ingest_folder(
     with scratch_scope():
         exports = CsvExports(spark, folder, encoded_names)
         cards, counts = cards_of_files(exports, rules, settings)
-        counts = materialize(counts)
-        (n_events,) = counts.agg(F.sum("n_anomalies")).first()
-        report = IngestReport.of(store_cards(cards, store_path, load_model), n_events or 0)
+        counts, found = materialize_observing(counts, n_events=F.sum("n_anomalies"))
+        _, report = _store_and_report(cards, store_path, load_model, found["n_events"] or 0)
         without_data = materialize(exports.header_check().join(counts, "file_name", "left_anti"), result_folder)
     if n_files := without_data.count():
         log.warning("%d files in %s gave no data", n_files, folder)
@@ -170,16 +163,30 @@ def build_cards(
 def cards_of_files(exports: CsvExports, rules: DataFrame, settings: MetricSettings) -> tuple[DataFrame, DataFrame]:
     """With each file as a batch of its own, the cards of the last file for each id, and each file's ``card_counts``."""
     batch = ["file_name"]
-    samples = materialize(clean_samples(exports.lines().drop("export_date")))
+    samples = materialize(clean_samples(exports.lines().drop("export_date"), settings))
     grid = window_grid(samples, settings, batch)
     events = materialize(find_events(grid, baseline_stats(grid, batch), rules, settings, batch))
     cards = build_cards(samples, events, settings, batch).withColumnRenamed("file_name", "written_by")
     return cards, card_counts(grid, events, batch)
 
 
-def store_cards(cards: DataFrame, store_path: AnyPath, load_model: TextModelLoader) -> DataFrame:
+def store_cards(
+    cards: DataFrame, store_path: AnyPath, load_model: TextModelLoader, observe: Observer | None = None
+) -> DataFrame:
     """Embed each card once, upsert text, vector and metadata, and return the cards as written."""
-    return CardStore(cards.sparkSession, store_path).write(with_embedding(cards, "card_text", load_model))
+    return CardStore(cards.sparkSession, store_path).write(with_embedding(cards, "card_text", load_model), observe)
+
+
+def _store_and_report(
+    cards: DataFrame, store_path: AnyPath, load_model: TextModelLoader, n_events: int
+) -> tuple[DataFrame, IngestReport]:
+    """``store_cards``, counting the cards in the very tasks that write them."""
+    counts, kinds = Observation(), ("anomaly", "summary")
+    by_kind = [F.count_if(F.col("doc_type") == kind).alias(kind) for kind in kinds]
+    written = store_cards(cards, store_path, load_model, lambda rows: rows.observe(counts, *by_kind))
+    report = IngestReport(*(counts.get[kind] for kind in kinds), n_events)
+    log.info("%s", report)
+    return written, report
 
 
 def _earlier_windows(

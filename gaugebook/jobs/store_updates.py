@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.scratch import materialize
-from gaugebook.models import HashedWords, TextModelLoader
+from gaugebook.models import SIGNED_WORDS, TextModelLoader
 from gaugebook.operators.card_batches import not_yet_applied, refused_batches, winning_cards
 from gaugebook.operators.repair import repaired_cards
 from gaugebook.search.embedding import with_embedding
@@ -34,7 +34,7 @@ def apply_batches(updates: DataFrame, store_path: AnyPath) -> DataFrame:
 
 
 def reembed_store(
-    spark: SparkSession, store_path: AnyPath, new_store_path: AnyPath, load_model: TextModelLoader = HashedWords
+    spark: SparkSession, store_path: AnyPath, new_store_path: AnyPath, load_model: TextModelLoader = SIGNED_WORDS
 ) -> CardStore:
     """Copy a store with new vectors for all its cards. The old store serves questions in the meantime."""
     new_store = CardStore(spark, new_store_path)

@@ -7,10 +7,11 @@ from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.jobs import answering
 from gaugebook.jobs.ingest import build_cards, store_cards
 from gaugebook.jobs.store_updates import apply_batches
-from gaugebook.models import HashedWords, LanguageModelLoader, QuoteBestCard, TextModelLoader
+from gaugebook.models import SIGNED_WORDS, LanguageModelLoader, QuoteBestCard, TextModelLoader, with_outage
 from gaugebook.plans.inputs import Inputs
-from gaugebook.search.answers import with_grounding, with_prompts, with_replies, with_route
+from gaugebook.search.answers import asking, with_grounding, with_prompts, with_replies, with_route
 from gaugebook.search.retrieval import question_hits, unfiltered, with_card_columns, with_hit_counts
+from gaugebook.settings import AnswerSettings
 
 SAVED_SEARCH_HITS = 8
 
@@ -55,6 +56,21 @@ def indexed_answers(spark: SparkSession, data_dir: str, load_model: LanguageMode
     )
 
 
+def resumable_answers(spark: SparkSession, data_dir: str, load_model: LanguageModelLoader = QuoteBestCard) -> DataFrame:
+    """A drill of recovery: answer while the model fails a quarter of the prompts, update the store, and answer again.
+
+    The rows are the second run's generated answers, each marked as ``reused``, ``retried`` or ``new``.
+    """
+    inputs = Inputs(spark, data_dir)
+    questions, store = inputs.table("user_questions"), inputs.store_copy()
+    options = {"replies_path": scratch_folder(spark), "model_name": "drilled", "wording": AnswerSettings(retry_seconds=0)}
+    answering.answer_questions(questions, store.path, with_outage(load_model, digest_starts="0123"), **options)
+    apply_batches(inputs.table("card_updates"), store.path)
+    answers = answering.answer_questions(questions, store.path, load_model, **options)
+    generated = answers.where(F.col("route") == "generated")
+    return generated.select("question_id", "source_ids", "prompt_digest", "outcome", "answer")
+
+
 def generate_answers(spark: SparkSession, data_dir: str, load_model: LanguageModelLoader = QuoteBestCard) -> DataFrame:
     """The model's replies at temperature 0, each checked for figures that its context does not hold."""
     replies = _answers(Inputs(spark, data_dir), load_model).where(F.col("route") == "generated")
@@ -71,13 +87,13 @@ def saved_search_answers(
     searches = inputs.table("saved_searches")
     hits = question_hits(unfiltered(searches, "search_id", SAVED_SEARCH_HITS), inputs.cards, question_id="search_id")
     prompts = with_prompts(searches, with_card_columns(hits, inputs.cards, "card_text"), question_id="search_id")
-    return with_replies(prompts, load_model).select("search_id", "source_ids", "context", "answer")
+    return with_replies(prompts, asking(load_model)).select("search_id", "source_ids", "context", "answer")
 
 
 def ingest_then_answer(
     spark: SparkSession,
     data_dir: str,
-    load_text_model: TextModelLoader = HashedWords,
+    load_text_model: TextModelLoader = SIGNED_WORDS,
     load_language_model: LanguageModelLoader = QuoteBestCard,
 ) -> DataFrame:
     """From raw export lines to answers, through a fresh store and one text model for cards and questions."""
@@ -85,7 +101,8 @@ def ingest_then_answer(
     store_path = scratch_folder(spark)
     store_cards(build_cards(inputs.shared_samples, inputs.events), store_path, load_text_model)
     questions = answering.embed_questions(inputs.table("user_questions"), load_text_model)
-    return answering.answer_questions(questions, store_path, load_language_model).drop("context", "sources")
+    answers = answering.answer_questions(questions, store_path, load_language_model)
+    return answers.select("question_id", "question", "n_hits", "source_ids", "route", "answer")
 
 
 def _answers(inputs: Inputs, load_model: LanguageModelLoader) -> DataFrame:

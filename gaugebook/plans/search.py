@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.scratch import scratch_folder, scratch_scope
 from gaugebook.jobs.answering import embed_questions
 from gaugebook.jobs.model_trial import try_text_model
-from gaugebook.models import HashedWords, TextModelLoader
+from gaugebook.models import SIGNED_WORDS, TextModelLoader
 from gaugebook.operators.card_batches import refused_batches, winning_cards
 from gaugebook.operators.store_reports import retrieval_by_day
 from gaugebook.plans.inputs import Inputs
@@ -40,14 +40,14 @@ def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.result_pages(question_hits(inputs.questions, inputs.cards).drop("distance"), inputs.cards)
 
 
-def text_search(spark: SparkSession, data_dir: str, load_model: TextModelLoader = HashedWords) -> DataFrame:
+def text_search(spark: SparkSession, data_dir: str, load_model: TextModelLoader = SIGNED_WORDS) -> DataFrame:
     """Search by text alone: questions and cards are embedded with one model, ignoring their given vectors."""
     inputs = Inputs(spark, data_dir)
     questions = embed_questions(inputs.table("user_questions"), load_model)
     return question_hits(questions, with_embedding(inputs.cards, "card_text", load_model))
 
 
-def text_model_comparison(spark: SparkSession, data_dir: str, load_model: TextModelLoader = HashedWords) -> DataFrame:
+def text_model_comparison(spark: SparkSession, data_dir: str, load_model: TextModelLoader = SIGNED_WORDS) -> DataFrame:
     """For each question that names a service, metric or date, how well the stored vectors and a new model find it."""
     inputs = Inputs(spark, data_dir)
     return try_text_model(inputs.table("user_questions"), inputs.path("stored_cards"), load_model).per_question

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.jobs.change_log import ChangeLog
 from gaugebook.jobs.store_updates import REPAIR, apply_batches, reembed_store, repair_store
-from gaugebook.models import HashedWords, TextModelLoader
+from gaugebook.models import SIGNED_WORDS, TextModelLoader
 from gaugebook.operators import store_reports
 from gaugebook.operators.card_batches import batch_report
 from gaugebook.plans.inputs import Inputs
@@ -48,7 +48,7 @@ def store_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_log.read()
 
 
-def embed_cards(spark: SparkSession, data_dir: str, load_model: TextModelLoader = HashedWords) -> DataFrame:
+def embed_cards(spark: SparkSession, data_dir: str, load_model: TextModelLoader = SIGNED_WORDS) -> DataFrame:
     """A new store with every card embedded afresh, as is needed when the text model changes."""
     store = reembed_store(spark, Inputs(spark, data_dir).path("stored_cards"), scratch_folder(spark), load_model)
     return store.read().select("doc_id", F.size("embedding").alias("dims"), "embedding")

@@ -188,6 +188,8 @@ QUESTION_LOG = StructType(
     + _of(DoubleType(), "best_distance")
 )
 
+SAVED_REPLIES = StructType(_of(StringType(), "model", "prompt_digest", "answer", "error"))
+
 SAVED_SEARCHES = StructType(
     _of(LongType(), "search_id")
     + _of(StringType(), "question")

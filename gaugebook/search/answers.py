@@ -1,17 +1,24 @@
 """From hits to answers: contexts, prompts, and the decision whether a language model is asked."""
 
-import pyarrow as pa
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.cluster.scratch import materialize
-from gaugebook.cluster.sizing import all_tasks
+from gaugebook.cluster.scratch import materialize, materialize_observing
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.text import fill
-from gaugebook.models import LanguageModelLoader, once_per_worker
+from gaugebook.models import LanguageModelLoader
+from gaugebook.search.model_calls import ask_model
 from gaugebook.search.retrieval import is_searchable
 from gaugebook.settings import ANSWERS, AnswerSettings
 
+log = logging.getLogger(__name__)
+
+# From distinct rows of ``prompt_digest`` and ``prompt`` to their stored ``answer``, ``error`` and ``outcome``.
+Replier = Callable[[DataFrame], DataFrame]
+
 # The formats of a context and of the prompt around it.
 CARD_SEPARATOR = "\n\n---\n\n"
 PROMPT = "{instruction}\n\nContext:\n{context}\n\nQuestion: {question}\n\nAnswer:"
@@ -60,36 +67,38 @@ def with_route(questions: DataFrame, has_model: Column, settings: AnswerSettings
     return questions.withColumn("route", route).withColumn("notice", notice)
 
 
-def with_replies(prompts: DataFrame, load_model: LanguageModelLoader, settings: AnswerSettings = ANSWERS) -> DataFrame:
-    """Add ``answer``, the model's reply to ``prompt``. Null prompts never reach the model.
+def with_replies(prompts: DataFrame, replier: Replier) -> DataFrame:
+    """Add ``prompt_digest``, and the ``answer``, ``error`` and ``outcome`` that the replier gives for ``prompt``.
 
-    Each distinct prompt is asked once, at once, and the replies are saved, so later actions cost no further calls.
-    A call costs far more than its bytes suggest, so the prompts are spread evenly over all cores.
+    It gets each distinct prompt once, and no null. Later actions cost no further calls.
     """
-    temperature, load_model = settings.temperature, once_per_worker(prompts.sparkSession, load_model)
+    prompts = materialize(prompts.withColumn("prompt_digest", F.sha2("prompt", 256)))
+    replies = replier(prompts.select("prompt_digest", "prompt").dropna().distinct())
+    return salted_join(prompts, replies, ["prompt_digest"], "left")
 
-    @F.arrow_udf("string")
-    def reply(asked: pa.Array) -> pa.Array:
-        answers = list(load_model()(asked.to_pylist(), temperature))
-        if len(answers) != len(asked):
-            raise ValueError("a language model must return one answer for each prompt")
-        return pa.array(answers, pa.string())
 
-    prompts = materialize(prompts.withColumn("prompt_digest", F.sha2("prompt", 256)))
-    distinct = prompts.select("prompt_digest", "prompt").dropna().distinct().repartition(all_tasks(prompts))
-    replies = materialize(distinct.select("prompt_digest", reply("prompt").alias("answer")))
-    return salted_join(prompts, replies, ["prompt_digest"], "left").drop("prompt_digest")
+def asking(load_model: LanguageModelLoader, settings: AnswerSettings = ANSWERS) -> Replier:
+    """A replier that asks the model for every prompt, and warns of those that fail."""
 
+    def ask(prompts: DataFrame) -> DataFrame:
+        replies, errors = materialize_observing(
+            ask_model(prompts, load_model, settings), count=F.count("error"), example=F.min("error")
+        )
+        if errors["count"]:
+            log.warning("the model failed on %(count)d prompts, for example with %(example)s", errors)
+        return replies.withColumn("outcome", F.lit("new"))
 
-def with_answers(
-    questions: DataFrame, load_model: LanguageModelLoader | None, settings: AnswerSettings = ANSWERS
-) -> DataFrame:
-    """Route the output of ``with_prompts`` and add ``answer``: a reply, a notice, or null if none is wanted."""
-    routed = with_route(questions, F.lit(load_model is not None), settings)
-    if load_model is None:
-        return routed.withColumn("answer", F.col("notice"))
+    return ask
+
+
+def with_answers(questions: DataFrame, replier: Replier | None, settings: AnswerSettings = ANSWERS) -> DataFrame:
+    """Route the output of ``with_prompts`` and add ``answer``: a reply, a notice, or null if none is wanted or given."""
+    routed = with_route(questions, F.lit(replier is not None), settings)
+    if replier is None:
+        unasked = dict.fromkeys(["prompt_digest", "error", "outcome"], F.lit(None).cast("string"))
+        return routed.withColumns({"answer": F.col("notice"), **unasked})
     asked = routed.withColumn("prompt", F.when(F.col("route") == "generated", F.col("prompt")))
-    return with_replies(asked, load_model, settings).withColumn("answer", F.coalesce("answer", "notice"))
+    return with_replies(asked, replier).withColumn("answer", F.coalesce("answer", "notice"))
 
 
 def with_grounding(answers: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.scratch import materialize
 from gaugebook.jobs.ingest import cards_of_files, checked_rules, store_cards
-from gaugebook.models import HashedWords, TextModelLoader
-from gaugebook.schemas import FILE_LOG
+from gaugebook.models import SIGNED_WORDS, TextModelLoader
+from gaugebook.schemas import FILE_LOG, with_all_columns
 from gaugebook.settings import HOURLY, MetricSettings
 from gaugebook.sources.exports import CsvExports, empty_exports, watch_exports
 from gaugebook.sources.store import CardStore
@@ -31,7 +31,7 @@ class DropFolderIngest(StreamJob):
         *,
         rules: DataFrame | None = None,
         encoded_names: bool = False,
-        load_model: TextModelLoader = HashedWords,
+        load_model: TextModelLoader = SIGNED_WORDS,
         settings: MetricSettings = HOURLY,
     ):
         super().__init__(spark, folder)
@@ -49,13 +49,13 @@ class DropFolderIngest(StreamJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         empty = empty_exports(self.spark, self.inbox, self.encoded_names).join(self.log.read(), "path", "left_anti")
-        paths = [file.path for files in (rows, empty) for file in files.collect()]
-        if not paths:
-            return
-        exports = CsvExports(self.spark, paths, self.encoded_names)
-        cards, counts = cards_of_files(exports, self.rules, self.settings)
-        store_cards(self._not_overtaken(materialize(cards)), self.store.path, self.load_model)
-        self.log.append(exports.header_check().join(counts, "file_name", "left").fillna(0), batch_id)
+        entries = with_all_columns(empty.select("path", "file_name", F.lit("empty").alias("status")), FILE_LOG)
+        if paths := [file.path for file in rows.collect()]:
+            exports = CsvExports(self.spark, paths, self.encoded_names)
+            cards, counts = cards_of_files(exports, self.rules, self.settings)
+            store_cards(self._not_overtaken(materialize(cards)), self.store.path, self.load_model)
+            entries = entries.union(exports.header_check().join(counts, "file_name", "left").select(*FILE_LOG.names))
+        self.log.append(entries.fillna(0), batch_id)
 
     def report(self) -> DataFrame:
         """The log, with ``n_live``: how many of each file's cards are still in the store."""

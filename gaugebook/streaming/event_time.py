@@ -105,7 +105,8 @@ class EventTimeAlerts(ExportJob):
         name = f"{step.batch_id}-{step.newest_export}"
         if not (self._received / name).exists():
             draft = OwnFolder(self.spark, self._received, prefix="_draft-")
-            clean_samples(lines).withColumn("step", F.lit(name)).write.parquet(str(draft), mode="append")
+            valid = clean_samples(lines, self.settings).withColumn("step", F.lit(name))
+            valid.write.parquet(str(draft), mode="append")
             draft.move_to(self._received / name)
         samples = self._samples_of([name])
         watermarks = self.watermarks.upsert(self._watermarks_of(samples, name), ["step", "export_date"])

@@ -47,7 +47,7 @@ class _SampleJob(ExportJob):
 
     def _receive(self, lines: DataFrame, step: Step, period: Column) -> DataFrame:
         """Keep the new samples, and return them with the earlier ones of the same series and period."""
-        appended = self.samples.append(clean_samples(lines), step.id)
+        appended = self.samples.append(clean_samples(lines, self.settings), step.id)
         if appended.earlier is None:
             return appended.rows
         touched = with_known_size(appended.rows.select(*SERIES, period.alias("period")).distinct())
@@ -138,8 +138,8 @@ class WindowAlerts(_SampleJob):
         self.lateness_days = lateness_days
 
     def process_lines(self, lines: DataFrame, step: Step) -> None:
-        in_time = clean_samples(lines).where(F.datediff("export_date", "sample_day") <= self.lateness_days)
-        self.samples.append(in_time, step.id)
+        is_in_time = F.datediff("export_date", "sample_day") <= self.lateness_days
+        self.samples.append(clean_samples(lines, self.settings).where(is_in_time), step.id)
         self.close_days(before=step.newest_export - timedelta(days=self.lateness_days))
 
     def close_days(self, before: date | None = None) -> None:

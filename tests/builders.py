@@ -1,6 +1,8 @@
 """Small tables for the tests. All services, metrics, cards and questions here are made up."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugebook import schemas
-from gaugebook.models import HashedWords
 from gaugebook.sources.tables import TABLES, table_path
 
 DAY = date(2026, 3, 8)
@@ -102,9 +103,21 @@ def csv_text(rows) -> str:
     return "\n".join([HEADER, *(template.format(instant=row["sample_ts"].isoformat(), **row) for row in rows)]) + "\n"
 
 
+def default_vector(text: str | None) -> np.ndarray:
+    """The default text model, feature by feature."""
+    vector, occupied = np.zeros((2, 384))
+    for term in set(re.findall(r"[^\W_]+(?:[-_][^\W_]+)*", (text or "").lower())):
+        words = [(word, 1 if word[0] in "0123456789" else 4) for word in re.split("[-_]", term)]
+        for feature, weight in [*words, (term, 8)] if len(words) > 1 else words:
+            checksum = crc32(feature.encode())
+            vector[checksum % 384] += -weight if checksum >= 2**31 else weight
+            occupied[checksum % 384] = 1
+    vector = vector if vector.any() else occupied
+    return vector / (np.linalg.norm(vector) or 1)
+
+
 def with_default_vectors(rows: list[dict], text: str) -> list[dict]:
-    vectors = HashedWords()([row[text] for row in rows])
-    return [{**row, "embedding": vector / (np.linalg.norm(vector) or 1)} for row, vector in zip(rows, vectors)]
+    return [{**row, "embedding": default_vector(row[text])} for row in rows]
 
 
 def squared_distance(left, right) -> float:

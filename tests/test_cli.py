@@ -1,8 +1,9 @@
 import json
 
 from gaugebook.cli import main
-from gaugebook.schemas import USER_QUESTIONS
-from tests.builders import DAY, column, csv_text, question, rule, sample, table
+from gaugebook.schemas import CARD_UPDATES, USER_QUESTIONS, WINDOW_HISTORY
+from gaugebook.sources.history import WindowHistory
+from tests.builders import DAY, card, column, csv_text, question, rule, sample, saved_window, table
 
 
 def run(capsys, *arguments) -> str:
@@ -42,5 +43,21 @@ def test_watch_index_ask_delete_and_repair(spark, tmp_path, capsys):
     assert run(capsys, "repair", tmp_path / "new", tmp_path / "bad", *store) == "kept 1 cards and quarantined 0\n"
 
 
+def test_alerts_history_export_and_logged_changes(spark, tmp_path, capsys):
+    history, inbox = WindowHistory(spark, tmp_path / "history"), tmp_path / "inbox"
+    history.replace_dates(table(spark, WINDOW_HISTORY, [saved_window(-1, 9.0), saved_window(-1, 11.0)]))
+    inbox.mkdir()
+    loosely = csv_text([sample(0, 50), sample(1.5, 10), sample(99, 1)]).replace(":00+00:00", "+0000")
+    (inbox / f"{DAY}.csv").write_text(loosely)
+    options = ("--history", history.path, "--state", tmp_path / "state", "--delay-minutes", 30, "--loose-times")
+    assert run(capsys, "watch-alerts", inbox, *options) == "1 alerts and 1 dropped samples so far\n"
+    run(capsys, "export-history", tmp_path / "export", "--history", history.path)
+    assert column(spark.read.parquet(str(tmp_path / "export")), "avg") == [9, 11]
+
+    table(spark, CARD_UPDATES, [card("a", batch_id=1), card("a", batch_id=2)]).write.parquet(str(tmp_path / "batches"))
+    options = ("--store", tmp_path / "store", "--log", tmp_path / "log", "--batches", tmp_path / "batches")
+    assert run(capsys, "apply-changes", *options) == "1 inserted, 0 replaced, 0 deleted; 0 batches refused\n"
+
+
 def test_a_named_query_is_shown(spark, data_dir, capsys):
     assert "n_cards" in run(capsys, "query", "store_inventory", data_dir)

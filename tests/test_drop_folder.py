@@ -17,7 +17,7 @@ def test_every_file_is_logged_once_and_the_greatest_name_wins_whenever_it_came(s
     (inbox / "wrong.csv").write_text("timestamp,value\n2026-03-08,1\n")
     with stop_before_publishing("log"), pytest.raises(StreamingQueryException, match="Stopped"):
         job.catch_up(job.arrivals())
-    (inbox / "a.csv").write_text(csv_text([sample(0, 1), sample(24, 1)]))
+    (inbox / "a.csv").write_text(csv_text([sample(0, 1), sample(24, 1)]).rstrip() + ",surplus" * 21_000)
     (inbox / "header.csv").write_text(HEADER)
     job.catch_up(job.arrivals())
     (inbox / "z.csv").write_text("")

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 from zlib import crc32
 
 import numpy as np
@@ -14,6 +15,7 @@ from tests.builders import (
     brute_force_hits,
     card,
     column,
+    default_vector,
     hits_by_question,
     passes_filters,
     records,
@@ -21,6 +23,7 @@ from tests.builders import (
     table,
     with_default_vectors,
 )
+from tests.sessions import physical_plan
 
 
 def embedded(spark, texts, *model):
@@ -44,7 +47,21 @@ def test_the_model_is_replaceable_and_its_output_is_checked(spark):
         with_embedding(table(spark, CARDS, [card("a")]), "card_text", lambda: lambda texts: [[np.nan]]).collect()
 
 
-def test_the_default_model_weighs_compounds_words_and_figures():
+def test_the_default_model_runs_in_the_jvm_and_equals_plain_python(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("ab7 _-.É区\n²ß", k=draw.randrange(60))) for _ in range(300)]
+    by_place = {(crc32(b"w%d" % n) % 384, crc32(b"w%d" % n) >> 31): f"w{n}" for n in range(9000)}
+    texts += [f"{by_place[slot, 0]} {by_place[slot, 1]}" for slot in (0, 383)] + [" ".join(by_place.values()), "a-" * 10**5]
+    assert embedded(spark, texts).tolist() == np.float32(list(map(default_vector, texts))).tolist()
+    assert not re.search("Python|Arrow|Exchange", physical_plan(with_embedding(spark.range(9).selectExpr("string(id)"), "id")))
+
+
+def test_unrelated_texts_are_at_right_angles_on_average():
+    vectors = np.array([default_vector(" ".join(f"t{n}w{word}" for word in range(100))) for n in range(60)])
+    assert abs((vectors @ vectors.T)[np.triu_indices(60, 1)].mean()) < 0.01
+
+
+def test_the_unsigned_model_weighs_compounds_words_and_figures():
     expected = np.zeros(384)
     for feature, weight in {"p95_latency-p95": 2, "p95": 1, "latency": 2, "12": 0.25, "5ms": 0.25, "é": 1}.items():
         expected[crc32(feature.encode()) % 384] += weight

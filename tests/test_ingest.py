@@ -1,8 +1,12 @@
+from unittest.mock import Mock, patch
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from gaugebook.cluster.scratch import materialize_observing
 from gaugebook.jobs.history_import import import_windows
 from gaugebook.jobs.ingest import IngestReport, ingest_export, ingest_folder, key_report
 from gaugebook.models import HashedWords
@@ -36,10 +40,37 @@ def test_tasks_that_fail_and_run_again_write_each_card_once(spark, tmp_path):
         return HashedWords()
 
     (tmp_path / "day.csv").write_text(csv_text(NOON_SPIKE))
-    ingest_export(spark, tmp_path / "day.csv", tmp_path / "store", load_model=load_on_second_attempt)
+    report = ingest_export(spark, tmp_path / "day.csv", tmp_path / "store", load_model=load_on_second_attempt)
+    assert report == IngestReport(n_anomalies=1, n_summaries=1, n_events=1)
     assert column(CardStore(spark, tmp_path / "store").read(), "doc_type") == ["anomaly", "summary"]
 
 
+def test_counts_leave_out_the_attempts_that_failed_after_counting(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a failure made up for the test")
+
+    rows, seen = materialize_observing(spark.range(50_000).mapInArrow(fail_at_first, "id long"), n=F.count("*"))
+    assert seen == {"n": rows.count()} == {"n": 50_000}
+
+
+def test_the_report_costs_no_job_of_its_own(spark, tmp_path):
+    (tmp_path / "day.csv").write_text(csv_text(NOON_SPIKE))
+    context, refuse = spark.sparkContext, Mock(side_effect=AssertionError("an action was run for a count"))
+    context.setJobGroup(tmp_path.name, "one ingest")
+    with patch.multiple(type(spark.range(0)), count=refuse, isEmpty=refuse):
+        assert ingest_export(spark, tmp_path / "day.csv", tmp_path / "store") == IngestReport(1, 1, 1)
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) <= 26
+
+
+def test_a_folder_without_any_sample_reports_zeros(spark, tmp_path):
+    (tmp_path / "header.csv").write_text(HEADER)
+    assert ingest_folder(spark, tmp_path, tmp_path / "store")[0] == IngestReport()
+    (tmp_path / "none").mkdir()
+    assert ingest_folder(spark, tmp_path / "none", tmp_path / "store")[0] == IngestReport()
+
+
 def test_history_sets_the_baseline_and_receives_the_new_windows(spark, tmp_path):
     history = WindowHistory(spark, tmp_path / "history")
     saved = [saved_window(-1, 9.0), saved_window(-1, 11.0), saved_window(0, 1e6)]
