@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
-from gaugebook.cluster.sizing import Limit, computed_once, on_all_cores
+from gaugebook.cluster.sizing import Limit, computed_once
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.names import unused_name
 from gaugebook.llm.arrays import as_binary, as_lists, flat_bytes, offsets, owners, ranges, sums, text_slices
@@ -34,11 +34,14 @@ MAX_BROADCAST_PAIRS = Limit("spark.gaugebook.maxBroadcastPairs", 4_000_000)
 _LANE_TOKENS = 256
 # A task emits its counts once it holds this many.
 _PENDING_PAIRS = 1_000_000
-_PATH = ("moves", "a_ids", "b_ids")
+_PATH = ("moves", "a_tokens", "b_tokens")
 
 
 def with_alignment(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
-    """Add ``a_ids``, ``b_ids``, ``moves`` and ``n_groups`` for a space followed by the whole ``text``.
+    """Align a space followed by the whole ``text``, and add the counts ``n_a``, ``n_b``, ``n_groups`` and ``n_links``.
+
+    The alignment itself is added in a compact form that ``with_links`` spells out: the ``moves``, and the ids as
+    ``a_tokens`` and ``b_tokens``, little-endian in as few bytes as the vocabulary needs.
 
     A text that is null or empty, or that either tokenizer does not spell back byte for byte, has no tokens, moves
     or groups. Rows are aligned one by one, so repeated rows get equal results, and no documents give no rows. Other
@@ -54,12 +57,13 @@ def with_alignment(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
         a_ends, b_ends = map(_token_ends, vocabularies, (a_ids, b_ids))
         n_a, n_b = a_ids.value_lengths().to_numpy(), b_ids.value_lengths().to_numpy()
         moves, n_links = merge_in_lockstep(a_ends, b_ends, n_a)
-        return a_ids, b_ids, as_binary(moves, offsets(n_links)), n_a + n_b - n_links
+        tokens = map(_packed, vocabularies, (a_ids, b_ids))
+        return n_a, n_b, n_a + n_b - n_links, n_links, as_binary(moves, offsets(n_links)), *tokens
 
     text = F.make_valid_utf8(F.col("text").cast("string"))
     spaced = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
-    fields = "a_ids array<int>, b_ids array<int>, moves binary, n_groups long"
-    return with_fields(on_all_cores(docs), text_function(align, fields)(spaced))
+    fields = "n_a long, n_b long, n_groups long, n_links long, moves binary, a_tokens binary, b_tokens binary"
+    return with_fields(docs, text_function(align, fields, bulky=True)(spaced))
 
 
 def merge_in_lockstep(a_ends: np.ndarray, b_ends: np.ndarray, n_a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,16 +100,16 @@ def merge_in_lockstep(a_ends: np.ndarray, b_ends: np.ndarray, n_a: np.ndarray) -
 
 
 def with_links(aligned: DataFrame) -> DataFrame:
-    """Spell out the moves: for each link its places ``link_a`` and ``link_b`` and its ``link_group``, all from 0."""
+    """Add ``a_ids`` and ``b_ids``, and each link's places in them and group: ``link_a``, ``link_b``, ``link_group``."""
 
-    def spell_out(paths: pa.Array) -> list[pa.Array]:
-        moves, bounds = flat_bytes(paths)
-        n_links = np.diff(bounds)
-        passed = (offsets(moves & ending == ending) for ending in (A_ENDS, B_ENDS, CUT))
-        return [as_lists(count[:-1] - np.repeat(count[bounds[:-1]], n_links), n_links) for count in passed]
+    def spell_out(*path: pa.Array) -> list[pa.Array]:
+        moves, n_links, *ids = _unpacked(*path)
+        passed, bounds = [offsets(moves & ending == ending) for ending in (A_ENDS, B_ENDS, CUT)], offsets(n_links)
+        id_lists = (as_lists(own.astype(np.int64), np.diff(count[bounds])) for own, count in zip(ids, passed))
+        return [*id_lists, *(as_lists(count[:-1] - np.repeat(count[bounds[:-1]], n_links), n_links) for count in passed)]
 
-    fields = "link_a array<long>, link_b array<long>, link_group array<long>"
-    return with_fields(aligned, text_function(spell_out, fields)("moves"))
+    fields = ", ".join(f"{name} array<long>" for name in ("a_ids", "b_ids", "link_a", "link_b", "link_group"))
+    return with_fields(aligned, text_function(spell_out, fields)(*_PATH))
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -157,25 +161,27 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
         places = np.searchsorted(known, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
         return sums(is_best[places], n_links), sums(known_counts[places], n_links)
 
-    return with_fields(aligned, text_function(look_up, "n_best long, count_sum long")(*_PATH))
+    # As plain columns, these share one Python worker and one transfer of the ids with a later ``groups_digest``.
+    support = text_function(look_up, "n_best long, count_sum long")(*_PATH)
+    return aligned.withColumns({name: support[name] for name in ("n_best", "count_sum")})
 
 
 def groups_digest() -> Column:
     """SHA-256 of an aligned row's groups, written as ``a1,a2|b1;a3|b2,b3``; empty if it has none."""
 
-    def digest(paths: pa.Array, a_ids: pa.Array, b_ids: pa.Array) -> tuple[list[str]]:
-        moves = flat_bytes(paths)[0]
+    def digest(*path: pa.Array) -> tuple[list[str]]:
+        moves, n_links, a_ids, b_ids = _unpacked(*path)
         group_lengths = np.diff(np.flatnonzero(moves == CUT), prepend=-1)
         sides = np.column_stack([sums(moves & ending > 0, group_lengths) for ending in (A_ENDS, B_ENDS)])
         side_starts = offsets(sides.ravel())
         ids, marks = np.empty(side_starts[-1], np.int64), np.full(side_starts[-1], ord(","))
         for side, (own_ids, mark) in enumerate([(a_ids, "|"), (b_ids, ";")]):
-            ids[ranges(side_starts[side:-1:2], sides[:, side])] = own_ids.flatten().to_numpy()
+            ids[ranges(side_starts[side:-1:2], sides[:, side])] = own_ids
             marks[side_starts[side + 1 :: 2] - 1] = ord(mark)
         written, ends = flat_bytes(pa.array(ids).cast(pa.string()), terminator=b",")
         written = written.copy()
         written[ends[1:] - 1] = marks
-        bounds = ends[offsets(pc.add(a_ids.value_lengths(), b_ids.value_lengths()).to_numpy())]
+        bounds = ends[offsets(n_links + sums(moves == CUT, n_links))]
         spans = zip(bounds, bounds[1:])
         return ([hashlib.sha256(written[start : end - 1]).hexdigest() if end > start else "" for start, end in spans],)
 
@@ -186,11 +192,28 @@ def _token_ends(vocabulary: Vocabulary, ids: pa.ListArray) -> np.ndarray:
     return np.cumsum(pc.binary_length(vocabulary.spellings).take(ids.flatten()).to_numpy(), dtype=np.int64)
 
 
-def _linked_pairs(paths: pa.Array, a_ids: pa.Array, b_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two ids of every link as one number, and each document's number of links."""
+def _packed(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.BinaryArray:
+    id_type = np.min_scalar_type(len(vocabulary.spellings) - 1).newbyteorder("<")
+    bounds = offsets(ids.value_lengths().to_numpy()) * id_type.itemsize
+    return as_binary(ids.flatten().to_numpy().astype(id_type).view(np.uint8), bounds)
+
+
+def _unpacked(paths: pa.Array, a_tokens: pa.Array, b_tokens: pa.Array) -> tuple[np.ndarray, ...]:
+    """The moves of all documents, each document's number of them, and all A ids and all B ids."""
     moves, bounds = flat_bytes(paths)
+
+    def ids(tokens: pa.Array, ending: int) -> np.ndarray:
+        flat = flat_bytes(tokens)[0]
+        return flat.view(f"<u{len(flat) // np.count_nonzero(moves & ending)}") if len(flat) else flat
+
+    return moves, np.diff(bounds), ids(a_tokens, A_ENDS), ids(b_tokens, B_ENDS)
+
+
+def _linked_pairs(*path: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The two ids of every link as one number, and each document's number of links."""
+    moves, n_links, a_ids, b_ids = _unpacked(*path)
     at_a, at_b = (offsets(moves & ending > 0)[:-1] for ending in (A_ENDS, B_ENDS))
-    return a_ids.flatten().to_numpy().astype(np.int64)[at_a] << 32 | b_ids.flatten().to_numpy()[at_b], np.diff(bounds)
+    return a_ids[at_a].astype(np.int64) << 32 | b_ids[at_b], n_links
 
 
 def _with_joined_support(aligned: DataFrame, counts: DataFrame) -> DataFrame:

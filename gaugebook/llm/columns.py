@@ -1,6 +1,6 @@
 """Adding computed columns to documents, whatever other columns they carry."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,10 +28,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def text_function(kernel: Callable[..., Sequence], fields: str) -> Callable[..., Column]:
+def text_function(kernel: Callable[..., Sequence], fields: str, bulky: bool = False) -> Callable[..., Column]:
     """A struct-valued column function that runs ``kernel`` over slices of bounded size.
 
     The kernel takes Arrow arrays, the texts first, and returns one array for each of the ``fields``.
+
+    Args:
+        bulky: The kernel takes the texts alone and returns several times their size. Each slice's result then goes
+            back to Spark at once, rather than with the whole batch's.
     """
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
@@ -44,4 +48,7 @@ def text_function(kernel: Callable[..., Sequence], fields: str) -> Callable[...,
     def on_batch(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([on_slice(columns, rows) for rows in text_slices(columns[0])])
 
-    return F.arrow_udf(on_batch, schema)
+    def slice_by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (on_slice([texts], rows) for texts in batches for rows in text_slices(texts))
+
+    return F.arrow_udf(slice_by_slice if bulky else on_batch, schema)

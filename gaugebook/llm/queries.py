@@ -115,14 +115,7 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     b = PieceVocabulary(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return with_link_support(with_alignment(docs, a, b).drop("text")).select(
-        "doc_id",
-        F.size("a_ids").cast("long").alias("n_a"),
-        F.size("b_ids").cast("long").alias("n_b"),
-        "n_groups",
-        F.length("moves").cast("long").alias("n_links"),
-        "n_best",
-        "count_sum",
-        groups_digest().alias("groups_sha256"),
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups_digest().alias("groups_sha256")
     )
 
 
