@@ -46,6 +46,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], max_block_probabilit
     blocks those above ``max_block_probability``; a tie is allowed. If the rules give no examples of one of the
     verdicts, nothing can be learned and the probability is 0.5. Null and malformed URLs are judged as an empty
     address. Repeated URLs count once in the fit and all get their verdict. No pages give no rows.
+
+    Rules look at host and path; the model reads the whole URL. Columns with the name of a new one are replaced.
     """
     ruled = with_rules(pages, rules)
     model = fit_url_model(ruled.select("url", (F.col("verdict") == BLOCK).alias("is_rejected")))
@@ -79,7 +81,7 @@ def with_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 def fit_url_model(examples: DataFrame, max_order: int = 5) -> UrlModel:
     """Fit both character models and their calibration to all rows with a ``url`` and a non-null ``is_rejected``."""
     labelled = examples.where(F.col("is_rejected").isNotNull())
-    addresses = materialize(labelled.select(F.concat(_host(), _path()).alias("address"), "is_rejected").distinct())
+    addresses = materialize(labelled.select(_address().alias("address"), "is_rejected").distinct())
     calibrates = F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_FOLDS)) == 0
     accepted, rejected = (
         fit_markov_model(addresses.where(~calibrates & side).select("address"), max_order)
@@ -95,14 +97,23 @@ def fit_url_model(examples: DataFrame, max_order: int = 5) -> UrlModel:
 
 def with_block_probability(pages: DataFrame, model: UrlModel) -> DataFrame:
     """Add ``log_ratio``, which is higher for a ``url`` like the rejected ones, and ``block_probability``."""
-    scored = with_log_ratio(pages, F.concat(_host(), _path()), model.rejected, model.accepted)
+    scored = with_log_ratio(pages, _address(), model.rejected, model.accepted)
     log_odds = F.col("log_ratio") * model.slope + model.intercept
     return scored.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
 
 
+def _address() -> Column:
+    """The whole URL, query and fragment included, with A-Z lower-cased up to the end of its host."""
+    start = F.regexp_extract("url", "(?s)^.*?://[^/?#]*", 0)
+    return F.when(start != "", F.concat(_lowered(start), F.substr("url", F.length(start) + 1))).otherwise("")
+
+
 def _host() -> Column:
-    host = F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _lowered(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 1))
+
+
+def _lowered(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _path() -> Column:

@@ -109,6 +109,14 @@ def test_urls_without_a_rule_are_judged_by_their_likeness(spark):
     assert len({(row["verdict"], row["block_probability"]) for row in found[-3:]}) == 1
 
 
+def test_urls_that_differ_only_in_query_or_fragment_are_told_apart(spark):
+    endings = {"?lang=en": False, "#contents": False, "?casino=jackpot": True, "#pills": True}
+    seen = [(f"http://a.test/{n}{ending}", is_rejected) for n in range(150) for ending, is_rejected in endings.items()]
+    model = fit_url_model(rows_of(spark, "url string, is_rejected boolean", seen))
+    judged = with_block_probability(pages(spark, [f"HTTP://A.test/777{ending}" for ending in endings]), model)
+    assert column(judged, "block_probability", "page_id") == pytest.approx([0, 0, 1, 1], abs=0.1)
+
+
 def test_probabilities_match_the_rates_among_unseen_urls(spark):
     draw = random.Random(0)
 
