@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gaugebook.llm import byte_network
 from gaugebook.llm.byte_network import WINDOW_BYTES, cut_windows
 from gaugebook.llm.columns import text_function, with_fields
+from gaugebook.llm.foreign_text import foreign_texts
 from gaugebook.llm.training import Weights, bounded_sample
 
 UNDETERMINED = "und"
@@ -26,7 +27,13 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    labelled: DataFrame, max_documents: int = 4000, windows_per_document: int = 12, steps: int = 800, seed: int = 0
+    labelled: DataFrame,
+    max_documents: int = 4000,
+    windows_per_document: int = 12,
+    max_languages: int = 200,
+    can_reject: bool = False,
+    steps: int = 800,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``.
 
@@ -36,9 +43,14 @@ def fit_language_model(
     Args:
         max_documents: The bound of the sample, which all languages share equally.
         windows_per_document: The most windows that are learned from one text, spread evenly over it.
+        max_languages: If there are more labels, those with most distinct texts are learned, with a warning.
+        can_reject: Also learn ``und``, from random text in other scripts and in encodings such as base64. Without it,
+            any text with a letter is put in a learned language. So is, even with it, an unknown language
+            in a known script.
     """
     examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).toDF("lang", "text")
-    drawn = bounded_sample(examples.dropna(subset="lang"), max_documents, seed, per="lang")
+    usable = examples.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    drawn = bounded_sample(usable, max_documents, seed, per="lang", max_values=max_languages)
     n_bytes = F.octet_length("text").cast("long")
     n_windows = F.least(F.ceil(n_bytes / WINDOW_BYTES), F.lit(windows_per_document))
 
@@ -47,10 +59,12 @@ def fit_language_model(
         return F.col("text").cast("binary").substr(start, F.lit(WINDOW_BYTES))
 
     spread = F.explode(F.transform(F.sequence(F.lit(0), n_windows - 1), window)).alias("window")
-    sample = drawn.where(_has_letter(F.col("text"))).select("lang", spread).toArrow()
+    sample = drawn.select("lang", spread).toArrow()
     if not len(sample):
         return LanguageModel([], {})
     sample = sample.sort_by([("lang", "ascending"), ("window", "ascending")])
+    if can_reject:
+        sample = pa.concat_tables([sample, _foreign_windows(sample, seed)])
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     windows, row = cut_windows(sample["window"].combine_chunks())
     whole = np.diff(row, prepend=-1) > 0
@@ -63,7 +77,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is that language's mean probability over all windows of the text, each weighted by its letters, so
     it is low for unclear and for mixed texts. A tie goes to the first language by code point. A null text, a
     text without a letter, and any text under a model without languages get ``und`` and 0. Rows are judged one
-    by one, so repeated rows get equal results, and no documents give no rows.
+    by one, so repeated rows get equal results, and no documents give no rows. Columns with these two names are
+    replaced.
     """
     return with_fields(docs, _prediction(model))
 
@@ -72,11 +87,20 @@ def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The unchanged rows that ``with_language`` puts in one of ``languages``, by default any that it learned."""
-    wanted = list(model.languages if languages is None else languages)
+    wanted = list(set(model.languages) - {UNDETERMINED} if languages is None else languages)
     judged = with_language(docs.select("text", F.struct("*").alias("row")), model)
     return judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")
 
 
+def _foreign_windows(sample: pa.Table, seed: int) -> pa.Table:
+    """As many windows as a language has on average."""
+    by_language = sample.group_by("lang").aggregate([("window", "list")])["window_list"].to_pylist()
+    known = (b" ".join(windows).decode(errors="ignore") for windows in by_language)
+    texts = foreign_texts(known, len(sample) // len(by_language), WINDOW_BYTES, seed)
+    windows = [text.encode()[:WINDOW_BYTES] for text in texts]
+    return pa.table([[UNDETERMINED] * len(windows), windows], schema=sample.schema)
+
+
 def _has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 

@@ -1,5 +1,6 @@
 """What the small classifiers share: a held-out split, a bounded sample and an optimiser."""
 
+import warnings
 from collections.abc import Callable
 
 import numpy as np
@@ -17,23 +18,30 @@ def is_held_out(doc_id: Column) -> Column:
     return (F.crc32(doc_id.cast("string")) % 4).eqNullSafe(2)
 
 
-def bounded_sample(rows: DataFrame, max_rows: int, seed: int, per: str | None = None) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, max_rows: int, seed: int, per: str | None = None, max_values: int | None = None
+) -> DataFrame:
     """At most ``max_rows`` distinct rows, chosen by a hash of their values and so alike in any partitioning.
 
-    The rows are counted first, and all but a few more than needed are filtered out where they lie.
+    The distinct rows are counted first, and all but a few more than needed are filtered out where they lie.
 
     Args:
         per: A column without nulls whose values share the sample equally, however rare they are.
+        max_values: If that column has more values than this, or than ``max_rows``, those with most distinct rows
+            share the sample, with a warning.
     """
-    stratum = F.col(per) if per else F.lit("all")
-    sizes = rows.groupBy(stratum).count().limit(max_rows + 1).collect()
-    if len(sizes) > max_rows:
-        raise ValueError(f"a sample of {max_rows} rows cannot hold every value of {per}")
+    stratum, row_hash = F.col(per) if per else F.lit("all"), F.xxhash64(F.lit(seed), *rows.columns)
+    max_values = min(max_values or max_rows, max_rows)
+    counts = rows.groupBy(stratum.alias("value")).agg(F.approx_count_distinct(row_hash).alias("size"))
+    sizes = counts.orderBy(F.desc("size"), "value").take(max_values + 1)
+    if len(sizes) > max_values:
+        warnings.warn(f"only the {max_values} commonest values of {per} are learned", stacklevel=2)
+        sizes.pop()
     if not sizes:
         return rows
     quota = max_rows // len(sizes)
     shares = F.create_map(*(F.lit(entry) for value, size in sizes for entry in (value, (_SURPLUS * quota + 8) / size)))
-    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_DRAWS)) / _DRAWS
+    draw = F.pmod(row_hash, F.lit(_DRAWS)) / _DRAWS
     drawn = rows.where(draw < shares[stratum]).distinct()
     rank = F.row_number().over(Window.partitionBy(stratum).orderBy(draw))
     return drawn.withColumn("sample_rank", rank).where(F.col("sample_rank") <= quota).drop("sample_rank")

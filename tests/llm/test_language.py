@@ -1,3 +1,4 @@
+import base64
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ from gaugebook.llm.language import fit_language_model, keep_languages, with_lang
 from gaugebook.llm.training import bounded_sample
 from tests.builders import column, records, stored
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,41 @@ def test_filtering_keeps_rows_as_they_are(spark, model):
     assert column(keep_languages(docs, model, ["bb"]), "doc_id") == [2]
 
 
+def test_scores_equal_a_convolution_loop_by_loop(spark, model):
+    embedding, filters, filter_bias, output, output_bias = model.weights.values()
+
+    def score(text: str) -> float:
+        data, votes = text.encode().lower(), 0
+        for start in range(0, len(data), 60):
+            window = data[start : start + 64].ljust(64, b"\0")
+            responses = [embedding[list(window[at : at + 5])].ravel() @ filters for at in range(60)]
+            odds = np.exp(np.maximum(np.max(responses, axis=0) + filter_bias, 0) @ output + output_bias, dtype=float)
+            votes += odds / odds.sum() * sum(chr(byte).islower() or byte > 127 for byte in window)
+        return votes.max() / votes.sum()
+
+    texts = [*ODD_TEXTS[4:], f"{prose(30, 5)} {prose(20, 5, 'bb')} {prose(9, 5, 'cc')}"]
+    found = column(with_language(documents(spark, enumerate(texts)), model), "score", "doc_id")
+    assert found == pytest.approx(list(map(score, texts)), abs=1e-4)
+
+
+def test_a_language_survives_a_flood_of_copies_empty_texts_and_stray_labels(spark):
+    rows = documents(spark, [(n, prose(60, n, language), language) for language in SYLLABLES for n in range(40)])
+    flood = spark.range(600_000).selectExpr("id", "if(id % 2 = 0, 'kalo', '')", "if(id % 2 = 0, 'aa', 'bb')", "null")
+    strays = spark.range(6000).selectExpr("id", "concat('stray ', id)", "concat('label ', id)", "null")
+    with pytest.warns(UserWarning, match="200 commonest values of lang"):
+        learned = fit_language_model(rows.union(flood).union(strays), steps=150)
+    assert with_language(rows, learned).where("lang_pred != lang").isEmpty()
+
+
+def test_other_scripts_and_encoded_data_can_be_rejected(spark):
+    known = [(seed, prose(60, seed, language), language) for language in ("aa", "bb") for seed in range(60)]
+    foreign = ["今天的天气很好，我们一起去公园散步吧。", "Сегодня хорошая погода, пойдём гулять.", "الطقس جميل اليوم فلنذهب إلى الحديقة"]
+    foreign += [base64.b64encode(zlib.compress(prose(90, 0).encode())).decode()]
+    given = documents(spark, enumerate([prose(4, 98), prose(300, 99, "bb"), f"{prose(50, 97)} {foreign[0]}", *foreign]))
+    kept = keep_languages(given, fit_language_model(documents(spark, known), can_reject=True, steps=300))
+    assert column(kept, "doc_id") == [0, 1, 2]
+
+
 def test_a_tie_goes_to_the_first_language(spark, model):
     blank = model._replace(weights={name: 0 * values for name, values in model.weights.items()})
     [found] = records(with_language(documents(spark, [(1, prose(9, 1, "cc"))]), blank))
