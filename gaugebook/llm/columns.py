@@ -12,11 +12,6 @@ from gaugebook.functions.names import unused_name
 from gaugebook.llm.arrays import text_slices
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, replacing any of the same name.
 

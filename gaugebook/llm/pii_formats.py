@@ -6,15 +6,18 @@ back as a valid value of the same kind, length and layout.
 
 import re
 import string
+import unicodedata
 from abc import ABC, abstractmethod
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugebook.llm.columns import let
+from gaugebook.functions.evaluation import let
 
 
 class Reading(NamedTuple):
@@ -39,22 +42,53 @@ class Format(ABC):
         """The value with other symbols in place of its own."""
 
 
-def _standing_alone(number: str) -> str:
-    """A number that is no part of a longer word or number, though a time of day may follow it."""
-    return rf"(?=[\d(+])(?<!\w)(?<!\d[.-])(?:{number})(?=T\d|(?!\w|[.-]\d))"
+def _standing_alone(number: str, neighbour: str = "(?!)") -> str:
+    """A number that is no part of a longer word or number, though a time of day may follow it.
+
+    Args:
+        neighbour: What a hyphen may join to it all the same, on either side.
+    """
+    before, after = rf"(?:(?<!\d[.-])|(?<={neighbour}-))", rf"(?=T\d|-{neighbour}|(?!\w|[.-]\d))"
+    return rf"(?=[\d(+])(?<!\w){before}(?:{number}){after}"
+
+
+def _lower_case_letters(first: str, last: str) -> str:
+    """Those that have one capital of their own."""
+    letters = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(letter for letter in letters if letter != letter.upper() and letter.upper().lower() == letter)
+
+
+def _caseless_runs() -> list[tuple[int, int]]:
+    """The first code point and the length of each run of letters without case, as in Arabic, Hebrew or Chinese.
+
+    A frozen version of Unicode keeps the pseudonyms the same under any Python.
+    """
+    runs = groupby(range(0x590, 0xD800), lambda code: unicodedata.ucd_3_2_0.category(chr(code)) == "Lo")
+    return [(run[0], len(run)) for run in (list(codes) for is_letter, codes in runs if is_letter) if len(run) >= 4]
 
 
 class EmailAddress(Format):
-    """Digits and Latin letters before the @ change within their alphabet. Case and all else stay."""
+    """Digits and letters before the @ change within their alphabet or script. Case and all else stay."""
 
     kind = "email"
-    pattern = r"(?<![\w\p{L}.%+-])[\w\p{L}.%+-]{1,64}+@[\w\p{L}-]{1,63}(?:\.[\w\p{L}-]{1,63}){0,15}\.\p{L}{2,63}"
-    alphabets = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+    mailbox = r"[\w\p{L}\p{M}.%+-]"
+    pattern = rf"(?<!{mailbox}){mailbox}{{1,64}}+@" + r"[\w\p{L}-]{1,63}(?:\.[\w\p{L}-]{1,63}){0,15}\.\p{L}{2,63}"
+    # Digits; plain, accented, extended and Vietnamese Latin; Greek; Cyrillic; and Armenian.
+    alphabets = (string.digits, *(_lower_case_letters(*ends) for ends in ("az", "àþ", "āž", "ạỹ", "άώ", "аџ", "աֆ")))
+    runs = _caseless_runs()
 
     def read(self, value: Column) -> Reading:
-        letters = F.transform(self._mailbox(value), self._folded)
-        symbols = F.transform(letters, lambda letter: F.instr(self._alphabet(letter), letter) - 1)
-        radices = F.transform(letters, lambda letter: F.length(self._alphabet(letter)))
+        def place(letter: Column) -> Column:
+            def in_alphabet(alphabet: Column) -> Column:
+                return F.when(alphabet.isNotNull(), F.array(F.instr(alphabet, letter) - 1, F.length(alphabet)))
+
+            def in_run(run: Column) -> Column:
+                return F.when(run.isNotNull(), F.array(F.ascii(letter) - run[0], run[1]))
+
+            return F.coalesce(let(self._alphabet(letter), in_alphabet), let(self._run(letter), in_run), F.lit([0, 1]))
+
+        places = F.transform(F.transform(self._mailbox(value), self._folded), place)
+        symbols, radices = (F.transform(places, lambda pair: pair[part]) for part in range(2))
         return Reading(F.lit(True), F.lower(F.substring_index(value, "@", -1)), symbols, radices)
 
     def write(self, value: Column, symbols: Column) -> Column:
@@ -63,7 +97,8 @@ class EmailAddress(Format):
                 new = F.substring(self._alphabet(folded), symbol.cast("int") + 1, 1)
                 return F.when(old == folded, new).otherwise(F.upper(new))
 
-            return let(self._folded(old), in_case)
+            in_run = F.decode(F.unhex(F.lpad(F.hex(self._run(old)[0] + symbol), 4, "0")), "UTF-16BE")
+            return F.coalesce(let(self._folded(old), in_case), in_run, old)
 
         mailbox = F.array_join(F.zip_with(self._mailbox(value), symbols, replaced), "")
         return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
@@ -75,53 +110,116 @@ class EmailAddress(Format):
         return F.translate(character, "".join(self.alphabets).upper(), "".join(self.alphabets))
 
     def _alphabet(self, letter: Column) -> Column:
-        return F.coalesce(F.get(F.filter(F.lit(list(self.alphabets)), lambda each: each.contains(letter)), 0), letter)
+        return F.get(F.filter(F.lit(list(self.alphabets)), lambda each: each.contains(letter)), 0)
+
+    def _run(self, letter: Column) -> Column:
+        runs = F.expr(f"array({', '.join(f'array{run}' for run in self.runs)})")
+        return F.get(F.filter(runs, lambda run: (F.ascii(letter) - run[0]).between(0, run[1] - 1)), 0)
 
 
 class PhoneNumber(Format):
     """North American numbers, which are linked with or without their +1, and others that start with a plus.
 
-    The 1, or else the first two digits, stay.
+    The 1, or else the first two digits, stay. An international number ends with the first group of digits that makes
+    it long enough, so a figure that follows it changes neither itself nor the number's pseudonym.
     """
 
     kind = "phone"
-    pattern = _standing_alone(
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}"
-    )
+    north_american = r"\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-]|[2-9]\d\d [2-9]\d\d "
+    digit = r"(?:[ ()-]{0,2}\d)"
+    # Numbers have 11 digits or more with their country code, but for Denmark, Norway, Singapore and some small ones.
+    international = rf"(?:45|47|65){digit}{{8}}|[1-9]{digit}{{10,14}}?|[1-9]{digit}{{7,9}}"
+    pattern = _standing_alone(rf"(?:\+?1[ .-]?)?(?:{north_american})\d{{4}}|\+(?:{international})")
 
     def read(self, value: Column) -> Reading:
-        country, symbols = self._country(value), _digits(value)
-        own = F.slice(symbols, F.length(country) + 1, F.size(symbols))
-        return Reading(F.lit(True), F.lpad(country, 2, "1"), own, _decimal(own))
+        ranges = self._ranges(value)
+        symbols = F.zip_with(self._own(value), ranges["least"], lambda digit, least: digit - least)
+        return Reading(F.lit(True), F.lpad(self._country(value), 2, "1"), symbols, ranges["radix"])
 
     def write(self, value: Column, symbols: Column) -> Column:
-        return _in_layout(value, F.concat(self._country(value), _joined(symbols)))
+        own = F.zip_with(symbols, self._ranges(value)["least"], lambda symbol, least: symbol + least)
+        return _in_layout(value, F.concat(self._country(value), _joined(own)))
 
     def _country(self, value: Column) -> Column:
         return F.regexp_extract(F.regexp_replace(value, r"[^\d+]", ""), r"^\+?(1(?=\d{10}$)|(?<=\+)\d\d)", 1)
 
+    def _own(self, value: Column) -> Column:
+        return F.slice(_digits(value), F.length(self._country(value)) + 1, F.length(value))
+
+    def _ranges(self, value: Column) -> Column:
+        """An area code or exchange that starts with 2 to 9, as a real one does, keeps doing so."""
+
+        def with_origin(is_north_american: Column) -> Column:
+            def range_of(digit: Column, place: Column) -> Column:
+                is_lead = is_north_american & place.isin(0, 3)
+                radix = F.when(~is_lead, 10).when(digit >= 2, 8).otherwise(2)
+                return F.struct(F.when(radix == 8, 2).otherwise(0).alias("least"), radix.alias("radix"))
+
+            return F.transform(self._own(value), range_of)
+
+        return let(F.length(self._country(value)) < 2, with_origin)
+
 
 class PaymentCard(Format):
-    """Numbers of 13 to 19 digits that pass the Luhn check. Two digits, which tell the network, stay."""
+    """Numbers of 13 to 19 digits that pass the Luhn check. Two digits, which tell the network, stay.
+
+    In a longer row of groups of four digits, the first four groups that make a card are taken. Each four digits from
+    the end keep their share of the Luhn sum, so a pseudonym is valid and is found in the same place again.
+    """
 
     kind = "card"
-    pattern = _standing_alone(r"(?=2[2-7]|[3-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})")
+    network = "2[2-7]|[3-6]"
+    layouts = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?: \d{4}){0,3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+    pattern = _standing_alone(f"(?={network})(?:{layouts})", neighbour=r"\d\d/\d\d")
 
     def read(self, value: Column) -> Reading:
-        digits = _digits(value)
-        account = F.slice(digits, 3, F.size(digits) - 3)
-        return Reading(self._luhn_sum(digits) % 10 == 0, F.substring(value, 1, 2), account, _decimal(account))
+        card = self._card(value)["text"]
+        free = let(F.reverse(_digits(card)), lambda digits: F.filter(digits, lambda _, at: self._is_free(digits, at)))
+        sums = let(F.reverse(_digits(card)), lambda digits: _joined(self._group_sums(digits)))
+        return Reading(card.isNotNull(), F.concat(F.substring(card, 1, 2), sums), free, _decimal(free))
 
     def write(self, value: Column, symbols: Column) -> Column:
-        body = F.concat(F.slice(_digits(value), 1, 2), symbols)
-        check_digit = F.pmod(-self._luhn_sum(F.concat(body, F.lit([0]))), F.lit(10))
-        return _in_layout(value, _joined(F.concat(body, F.array(check_digit))))
+        def rewritten(old: Column) -> Column:
+            def moved(digit: Column, at: Column) -> Column:
+                return F.when(self._is_free(old, at), F.get(symbols, at - 1 - F.shiftright(at, 2))).otherwise(digit)
+
+            def balanced(new: Column) -> Column:
+                def mended(digit: Column, at: Column) -> Column:
+                    before, after = (F.get(self._group_sums(digits), F.shiftright(at, 2)) for digits in (old, new))
+                    return F.when(at % 4 == 0, F.pmod(digit + before - after, F.lit(10))).otherwise(digit)
+
+                return F.transform(new, mended)
 
-    def _luhn_sum(self, digits: Column) -> Column:
+            return _joined(F.reverse(let(F.transform(old, moved), balanced)))
+
+        def in_place(card: Column) -> Column:
+            digits = let(F.reverse(_digits(card["text"])), rewritten)
+            return F.overlay(value, _in_layout(card["text"], digits), card["at"])
+
+        return let(self._card(value), in_place)
+
+    def _card(self, value: Column) -> Column:
+        """The first valid ``text`` within the value and where it is ``at``; null if there is none."""
+
+        def candidate(at: Column) -> Column:
+            return F.struct(at.alias("at"), F.substr(value, at, F.lit(19)).alias("text"))
+
+        def is_card(found: Column) -> Column:
+            sums = let(F.reverse(_digits(found["text"])), self._group_sums)
+            return found["text"].rlike(f"^(?:{self.network})") & (_total(sums) % 10 == 0)
+
+        starts = F.sequence(F.lit(1), F.greatest(F.length(value) - 18, F.lit(1)), F.lit(5))
+        return F.get(F.filter(F.transform(starts, candidate), is_card), 0)
+
+    def _is_free(self, backwards: Column, at: Column) -> Column:
+        return (at % 4 > 0) & (at < F.size(backwards) - 2)
+
+    def _group_sums(self, backwards: Column) -> Column:
         def term(digit: Column, place: Column) -> Column:
             return F.when(place % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
-        return F.aggregate(F.transform(F.reverse(digits), term), F.lit(0).cast("long"), lambda total, x: total + x)
+        starts = F.sequence(F.lit(1), F.size(backwards), F.lit(4))
+        return F.transform(starts, lambda start: _total(F.transform(F.slice(backwards, start, 4), term)) % 10)
 
 
 class BankAccount(Format):
@@ -225,7 +323,8 @@ class CalendarDate(Format):
 
     @property
     def pattern(self) -> str:
-        return _standing_alone(re.sub("[yMd]", r"\\d", re.escape(self.layout)))
+        day = re.sub("[yMd]", r"\\d", re.escape(self.layout))
+        return _standing_alone(day, neighbour=day)
 
     def read(self, value: Column) -> Reading:
         fields = (F.substring(value, self.layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
@@ -240,6 +339,30 @@ class CalendarDate(Format):
         return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", replacement)
 
 
+class DayFirstDate(Format):
+    """Days of the years 1900 to 2099 as ``dd/MM/yyyy``, where they cannot be read with the month first.
+
+    Their pseudonyms are such days too, or they could not be undone. So these are linked only within this layout.
+    """
+
+    kind = "date"
+    pattern = CalendarDate("dd/MM/yyyy").pattern
+    days = " ".join(f"{day}/{month:02}" for month in range(1, 13) for day in range(13, monthrange(1999, month)[1] + 1))
+    leap_day = "29/02"
+
+    def read(self, value: Column) -> Reading:
+        days, years = F.split(F.lit(self.days), " "), F.substring(value, 7, 4).cast("long") - 1900
+        place, is_leap_day = F.array_position(days, F.substring(value, 1, 5)) - 1, value.startswith(self.leap_day)
+        is_valid = years.between(0, 199) & F.when(is_leap_day, (years > 0) & (years % 4 == 0)).otherwise(place >= 0)
+        symbols = F.when(is_leap_day, F.array(F.floor(years / 4) - 1)).otherwise(F.array(years, place))
+        return Reading(is_valid, F.lit(""), symbols, F.when(is_leap_day, F.lit([49])).otherwise(F.lit([200, 221])))
+
+    def write(self, value: Column, symbols: Column) -> Column:
+        in_leap_year = F.concat_ws("/", F.lit(self.leap_day), 1904 + 4 * symbols[0])
+        day = F.get(F.split(F.lit(self.days), " "), F.get(symbols, 1).cast("int"))
+        return F.when(value.startswith(self.leap_day), in_leap_year).otherwise(F.concat_ws("/", day, 1900 + symbols[0]))
+
+
 # Where two formats match at the same place, the earlier one is taken.
 FORMATS = (
     EmailAddress(),
@@ -251,6 +374,7 @@ FORMATS = (
     CalendarDate("yyyy-MM-dd"),
     CalendarDate("dd.MM.yyyy"),
     CalendarDate("MM/dd/yyyy"),
+    DayFirstDate(),
 )
 
 
@@ -262,6 +386,10 @@ def _decimal(symbols: Column) -> Column:
     return F.array_repeat(F.lit(10), F.size(symbols))
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
 def _joined(numbers: Column, separator: str = "") -> Column:
     return F.array_join(numbers.cast("array<string>"), separator)
 

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.llm.columns import let, with_fields
+from gaugebook.functions.evaluation import let
+from gaugebook.llm.columns import with_fields
 from gaugebook.llm.feistel import permute
 from gaugebook.llm.pii_formats import FORMATS, Format
 
@@ -31,11 +32,11 @@ def session_secret(spark: SparkSession) -> str:
 
 
 def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Replace the personal data in ``text``, and add ``pii_kinds``, the kind of each replaced value in order.
+    """Replace the personal data in ``text``, and add ``pii_kinds``, the kind of each changed value in order.
 
     A text keeps its length, and all of it but those values. Of overlapping candidates the leftmost is taken, and
     a tie goes to the earlier format. A null text stays null and has no kinds. Rows are handled one by one, so
-    repeated rows get equal results, and no documents give no rows.
+    repeated rows get equal results, and no documents give no rows. A column ``pii_kinds`` of the input is replaced.
 
     The key is a literal of the query plan. To keep it out of printed plans and event logs, set
     ``spark.sql.redaction.string.regex`` to ``pseudonym-key-[0-9a-f]+``.
@@ -60,12 +61,15 @@ def _replaced(text: Column, secret: str, formats: Sequence[Format], backwards: b
     pattern = "|".join(f"(?:{form.pattern})" for form in formats)
 
     def stand_in(value: Column) -> Column:
+        def outcome(result: Column, kind: Column) -> Column:
+            return F.struct(result.alias("value"), F.when(result != value, kind).alias("kind"))
+
         def written(reading: Column) -> Column:
             radices = reading["radices"]
             own_key = F.concat_ws("|", key, reading["kind"], reading["tweak"], radices.cast("array<string>"))
             symbols = permute(reading["symbols"], radices, own_key, backwards)
             new = F.when(reading.isNotNull(), let(symbols, lambda moved: _write(formats, reading, value, moved)))
-            return F.struct(new.otherwise(value).alias("value"), reading["kind"].alias("kind"))
+            return let(new.otherwise(value), lambda result: outcome(result, reading["kind"]))
 
         return let(_read(formats, value), written)
 
