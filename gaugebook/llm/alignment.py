@@ -106,7 +106,8 @@ def with_links(aligned: DataFrame) -> DataFrame:
         moves, n_links, *ids = _unpacked(*path)
         passed, bounds = [offsets(moves & ending == ending) for ending in (A_ENDS, B_ENDS, CUT)], offsets(n_links)
         id_lists = (as_lists(own.astype(np.int64), np.diff(count[bounds])) for own, count in zip(ids, passed))
-        return [*id_lists, *(as_lists(count[:-1] - np.repeat(count[bounds[:-1]], n_links), n_links) for count in passed)]
+        places = (count[:-1] - np.repeat(count[bounds[:-1]], n_links) for count in passed)
+        return [*id_lists, *(as_lists(own, n_links) for own in places)]
 
     fields = ", ".join(f"{name} array<long>" for name in ("a_ids", "b_ids", "link_a", "link_b", "link_group"))
     return with_fields(aligned, text_function(spell_out, fields)(*_PATH))

@@ -38,7 +38,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, ngram_words: int =
 
     Rows are judged one by one, so repeated rows and null ids stay as they are. A null or empty text has no
     words, as a document or as an item. An item with a null id hits words but is not listed. An empty
-    benchmark hits nothing, and no documents give no rows.
+    benchmark hits nothing, and no documents give no rows. Columns with the name of a new one are replaced.
 
     Args:
         benchmark: ``item_id`` and ``text``.

@@ -59,7 +59,8 @@ def with_repeats(
 
     ``repeats`` depends only on the data and the seed. A null source is a source like any other. A null or blank
     text has no words and is not taken. Repeated rows all count, and rows of a source that are equal in id and
-    text tie: they are taken together or not at all. No documents give no rows.
+    text tie: they are taken together or not at all. No documents give no rows. Columns with the name of a new one
+    are replaced.
 
     Args:
         weights: ``source`` and ``weight``. A source's positive weights add up; without one it is not taken.

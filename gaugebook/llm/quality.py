@@ -88,7 +88,8 @@ def with_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
     Lines end at line feeds and weigh by their characters other than white space. A null or blank text has
     nothing good in it and scores 0; null counts as one empty line. Without a model, every line gets 0.5. Rows
-    are judged one by one, so repeated rows get equal results, and no documents give no rows.
+    are judged one by one, so repeated rows get equal results, and no documents give no rows. Columns with these
+    two names are replaced.
     """
 
     def judge(texts: pa.Array) -> tuple:

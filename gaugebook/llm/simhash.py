@@ -60,7 +60,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
     least ``doc_id`` that links lead to. Texts without words are linked like any other. Repeated rows are all
     returned. A row with a null id takes its group's id, which is null only if all the group's ids are.
-    No documents give no rows.
+    Other columns are dropped, and no documents give no rows.
     """
     rows = materialize(_fingerprinted(docs, shingle_words))
     rooted = _with_roots(rows, max_distance)

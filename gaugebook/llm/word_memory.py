@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gaugebook.llm.arrays import as_binary, offsets, ranges, scramble
+from gaugebook.llm.arrays import as_binary, ranges, scramble
 
 # A key is a word's bytes, padded with zeros, and its length. Longer words are encoded whenever they occur.
 _KEY_BYTES = 24
