@@ -21,10 +21,11 @@ from gaugebook.llm.tables import read_corpus_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least half in one of the labelled languages, whatever their own label.
 
-    Null and empty texts and others without a letter go, and so does everything if no document has a label. A row
-    with a null label is judged but not learned from. Repeated rows stay or go together, and exactly half is enough.
+    Texts in other scripts and encoded data go, as do null and empty texts and others without a letter, and everything
+    if no document has a label. A row with a null label is judged but not learned from. Repeated rows stay or go
+    together, and exactly half is enough.
     """
-    return keep_languages(docs, fit_language_model(docs), min_score=0.5)
+    return keep_languages(docs, fit_language_model(docs, can_reject=True), min_score=0.5)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
