@@ -21,6 +21,7 @@ PLANTED = [
     (105, *CLEAN[0][1:]),
     CLEAN[1],
     (106, f"{prose(40, 502)} {QUESTION.upper()}", "aa", "source 1"),
+    (107, prose(80, 504, "cc"), None, "source 1"),
     (None, f"{prose(40, 503)} {CARD}", None, None),
 ]
 
