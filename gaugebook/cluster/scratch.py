@@ -14,6 +14,8 @@ from gaugebook.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MIN_ROW_GROUP_BYTES, _MAX_ROW_GROUP_BYTES = 8 * 2**20, 128 * 2**20
+
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -61,7 +63,9 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/rows"
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    # A row group is read whole, so one that is larger than a split would overload its task and leave the next idle.
+    row_group_bytes = min(max(spark._jconf.filesMaxPartitionBytes(), _MIN_ROW_GROUP_BYTES), _MAX_ROW_GROUP_BYTES)
+    rows.write.options(**PARQUET_OPTIONS).option("parquet.block.size", row_group_bytes).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
