@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from functools import cache
 from itertools import accumulate
+from operator import itemgetter
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -104,13 +105,13 @@ def test_the_query_equals_brute_force_on_odd_texts(spark, tmp_path, settings):
 @pytest.mark.parametrize("settings", [{}, JOINED], ids=["broadcast", "joined"])
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, vocabularies, settings):
     rows = [(None, "one two"), (None, "one two"), (1, "two three"), (1, None)]
-    docs = with_clashes(documents(spark, rows), "moves", "n_best", "pair", "n", "n_links", "row_number")
+    docs = with_clashes(documents(spark, rows), "moves", "n_best", "pair", "n", "n_links", "is_best", "row_number")
     with configured(spark, settings):
         found = records(with_link_support(with_alignment(docs, *vocabularies)), "text")
         assert with_link_support(with_alignment(documents(spark, []), *vocabularies)).isEmpty()
-    expected = brute_force([text for _, text in rows])
-    assert [(row["n_best"], row["count_sum"]) for row in found] == [(r["n_best"], r["count_sum"]) for r in expected]
-    assert {row[name] for row in found for name in ("pair", "n", "n_links", "row_number", "a.b `c`")} == {"mine"}
+    counts = itemgetter("n_links", "n_best", "count_sum")
+    assert list(map(counts, found)) == list(map(counts, brute_force([text for _, text in rows])))
+    assert {row[name] for row in found for name in ("pair", "n", "is_best", "row_number", "a.b `c`")} == {"mine"}
 
 
 def test_partners_that_tie_are_all_best(spark, vocabularies):
