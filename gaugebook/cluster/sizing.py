@@ -26,6 +26,8 @@ MAX_GROUP_ROWS = Limit("spark.gaugebook.maxGroupRows", 2_000_000)
 MAX_PROBE_BYTES = Limit("spark.gaugebook.maxProbeBytes", 32 * MEGABYTE)
 # Vectors per block in a shuffled search. A task holds two blocks at a time.
 BLOCK_ROWS = Limit("spark.gaugebook.blockRows", 8192)
+# If more questions than this search the same cards exactly, it pays to cluster the cards first and skip blocks.
+MAX_UNPRUNED_PROBES = Limit("spark.gaugebook.maxUnprunedProbes", 131_072)
 # Export files that a streaming job takes on at once. A larger backlog is worked off in several steps.
 MAX_STEP_BYTES = Limit("spark.gaugebook.maxStepBytes", 256 * 1024 * MEGABYTE)
 # The paths that are handed to one scan. More files than this are read in several steps.

@@ -85,7 +85,8 @@ def _pool_days(rows: DataFrame) -> DataFrame:
 
 def entry_report(windows: DataFrame) -> DataFrame:
     """Per ``entry_name`` of an export, its rows, series, empty windows, span of time and range of finite values."""
-    low, average, high = (F.when(is_finite(F.col(name)), F.col(name)) for name in ("min_value", "avg_value", "max_value"))
+    figures = map(F.col, ("min_value", "avg_value", "max_value"))
+    low, average, high = (F.when(is_finite(figure), figure) for figure in figures)
     return windows.groupBy("entry_name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(F.struct(*SERIES)).alias("n_series"),

@@ -62,8 +62,8 @@ def resumable_answers(spark: SparkSession, data_dir: str, load_model: LanguageMo
     The rows are the second run's generated answers, each marked as ``reused``, ``retried`` or ``new``.
     """
     inputs = Inputs(spark, data_dir)
-    questions, store = inputs.table("user_questions"), inputs.store_copy()
-    options = {"replies_path": scratch_folder(spark), "model_name": "drilled", "wording": AnswerSettings(retry_seconds=0)}
+    questions, store, no_pauses = inputs.table("user_questions"), inputs.store_copy(), AnswerSettings(retry_seconds=0)
+    options = {"replies_path": scratch_folder(spark), "model_name": "drilled", "wording": no_pauses}
     answering.answer_questions(questions, store.path, with_outage(load_model, digest_starts="0123"), **options)
     apply_batches(inputs.table("card_updates"), store.path)
     answers = answering.answer_questions(questions, store.path, load_model, **options)

@@ -127,7 +127,7 @@ def hashed_ann_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growing_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's cell in an index that grew with the store from its oldest cards on, and the questions that find it."""
+    """Each card's cell in an index that grew with the store from its oldest cards on, and who retrieves it."""
     inputs, path = Inputs(spark, data_dir), scratch_folder(spark)
     CardStore(spark, path).create_index()
     with scratch_scope():

@@ -42,7 +42,7 @@ STORE_DELETE = """
 SELECT doc_id, doc_type, service, doc_date, card_text FROM stored_cards ANTI JOIN card_deletions USING (doc_id)
 """
 
-_DIFFERING = ", ".join(f"CASE WHEN card.{name} IS DISTINCT FROM earlier.{name} THEN '{name}' END" for name in CARDS.names)
+_DIFFERING = ", ".join(f"if(card.{name} IS DISTINCT FROM earlier.{name}, '{name}', NULL)" for name in CARDS.names)
 STORE_CHANGE_LOG = f"""
 WITH versions AS (
     SELECT doc_id, stage, batch_id, CASE WHEN stage < 2 THEN struct_pack({", ".join(CARDS.names)}) END AS card

@@ -92,7 +92,7 @@ def asking(load_model: LanguageModelLoader, settings: AnswerSettings = ANSWERS)
 
 
 def with_answers(questions: DataFrame, replier: Replier | None, settings: AnswerSettings = ANSWERS) -> DataFrame:
-    """Route the output of ``with_prompts`` and add ``answer``: a reply, a notice, or null if none is wanted or given."""
+    """Route the output of ``with_prompts`` and add ``answer``: a reply, a notice, or null if there is neither."""
     routed = with_route(questions, F.lit(replier is not None), settings)
     if replier is None:
         unasked = dict.fromkeys(["prompt_digest", "error", "outcome"], F.lit(None).cast("string"))

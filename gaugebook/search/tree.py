@@ -71,20 +71,29 @@ def build_tree(targets: DataFrame, settings: SearchSettings = SEARCH, size: int
 def grow(tree: CellTree, arrivals: DataFrame, departures: DataFrame, settings: SearchSettings = SEARCH) -> TreeChange:
     """What changes if the ``departures``, with ``doc_id`` and ``ball_id``, leave a tree and the ``arrivals`` enter."""
     arrivals = arrivals.withColumn("digest", digest(F.col("embedding")))
-    staying = tree.entries.join(departures.select("doc_id"), "doc_id", "left_anti")
-    losses = departures.groupBy("ball_id").agg(F.count("*").alias("n_lost"))
-    n_left = F.greatest(F.col("size") - F.zeroifnull("n_lost"), F.lit(0))
-    cells = tree.cells.join(losses, "ball_id", "left").withColumn("n_left", n_left)
-    n_vectors, most_left = cells.agg(F.sum("n_left"), F.max("n_left")).fillna(0).first()
-    size = cell_size(n_vectors + arrivals.agg(F.approx_count_distinct("digest")).first()[0], settings)
+    tallied = _with_losses(tree.cells, departures).unionByName(arrivals.select("digest"), allowMissingColumns=True)
+    tallies = F.approx_count_distinct("digest"), F.sum("n_lost"), F.sum("n_left"), F.min("n_left"), F.max("n_left")
+    n_new, n_lost, n_left, fewest_left, most_left = tallied.agg(*tallies).fillna(0).first()
+    size = cell_size(n_left + n_new, settings)
     fewest, most = size_range(size)
+    nothing = CellTree(*(rows.limit(0) for rows in tree))
+    if not n_new and not n_lost:
+        return TreeChange(nothing, nothing)
+
+    # Spark drops the joins with a table that it knows to be empty.
+    departures = departures.where(F.lit(n_lost > 0))
+    staying = tree.entries.join(departures.select("doc_id"), "doc_id", "left_anti")
     if most_left < fewest:
         return TreeChange(tree, build_tree(staying.unionByName(arrivals, allowMissingColumns=True), settings))
 
-    survivors, dissolved = cells.where(F.col("n_left") >= fewest), cells.where(F.col("n_left") < fewest)
-    movers = materialize(having(staying, dissolved.select("ball_id")).unionByName(arrivals, allowMissingColumns=True))
-    homes = _homes(movers, tree._replace(cells=survivors), settings)
-    placed = materialize(salted_join(movers.drop("ball_id", "offset"), homes, ["digest"]))
+    cells, is_too_small = computed_once(_with_losses(tree.cells, departures)), F.col("n_left") < fewest
+    survivors, dissolved = cells.where(~is_too_small), cells.where(is_too_small & F.lit(fewest_left < fewest))
+    movers = placed = nothing.entries
+    if n_new or fewest_left < fewest:
+        orphans = having(staying, dissolved.select("ball_id"))
+        movers = materialize(orphans.unionByName(arrivals, allowMissingColumns=True))
+        homes = _homes(movers, tree._replace(cells=survivors), settings)
+        placed = materialize(salted_join(movers.drop("ball_id", "offset"), homes, ["digest"]))
 
     is_due = F.col("n_lost").isNotNull() | (F.col("size") > most)
     members = having(staying, survivors.where(is_due).select("ball_id").union(placed.select("ball_id")))
@@ -93,8 +102,8 @@ def grow(tree: CellTree, arrivals: DataFrame, departures: DataFrame, settings: S
     recounted = materialize(counts.join(tree.cells.drop("size", "radius"), "ball_id"))
 
     gone = departures.select("ball_id", "doc_id").union(movers.select("ball_id", "doc_id").dropna())
-    no_regions = tree.regions.limit(0)
-    change = TreeChange(CellTree(gone, dissolved.select("ball_id"), no_regions), CellTree(placed, recounted, no_regions))
+    dropped = CellTree(gone, dissolved.select("ball_id"), nothing.regions)
+    change = TreeChange(dropped, CellTree(placed, recounted, nothing.regions))
     if (largest := recounted.agg(F.max("size")).first()[0] or 0) > most:
         change = _with_splits(change, members, size, largest, settings)
     return _with_regions(tree, change, settings)
@@ -144,6 +153,13 @@ def nearest_cells(probes: DataFrame, cells: DataFrame, regions_near: Callable[[C
     return nearest(routed, targets).selectExpr("probe_id", "bigint(doc_id) AS ball_id", "distance")
 
 
+def _with_losses(cells: DataFrame, departures: DataFrame) -> DataFrame:
+    """Add ``n_lost`` and ``n_left``. The latter is too low where a copy of a lost vector stays, which does no harm."""
+    losses = departures.groupBy("ball_id").agg(F.count("*").alias("n_lost"))
+    n_left = F.greatest(F.col("size") - F.zeroifnull("n_lost"), F.lit(0))
+    return cells.join(losses, "ball_id", "left").withColumn("n_left", n_left)
+
+
 def _homes(movers: DataFrame, tree: CellTree, settings: SearchSettings) -> DataFrame:
     """For each digest, the cell that already holds that vector, or else the nearest one."""
     vectors = movers.selectExpr("digest AS probe_id", "embedding", "1 AS k").dropDuplicates(["probe_id"])
@@ -154,7 +170,9 @@ def _homes(movers: DataFrame, tree: CellTree, settings: SearchSettings) -> DataF
     return options.groupBy("digest").agg(*(F.min_by(name, "choice").alias(name) for name in ("ball_id", "offset")))
 
 
-def _with_splits(change: TreeChange, members: DataFrame, size: int, largest: int, settings: SearchSettings) -> TreeChange:
+def _with_splits(
+    change: TreeChange, members: DataFrame, size: int, largest: int, settings: SearchSettings
+) -> TreeChange:
     """Replace each overfull cell by its parts, which stay in its region."""
     dropped, added = change
     is_overfull = F.col("size") > size_range(size)[1]
@@ -199,7 +217,7 @@ def _region_size(n_cells: int, settings: SearchSettings) -> int:
 
 
 def _in_regions(cells: DataFrame, most: int, about: int, settings: SearchSettings) -> tuple[DataFrame, DataFrame]:
-    """The cells, of which there are ``about`` so many and at ``most`` so many, with a ``region_id``, and the regions."""
+    """The cells with a ``region_id``, and the regions. ``most`` bounds the cells' number; ``about`` estimates it."""
     points = cells.withColumns({"pool": F.lit(0), "digest": F.col("ball_id").cast("string").cast("binary")})
     members, regions = divide(points, _region_size(about, settings), settings.fit_rows, most)
     placed = points.join(members.selectExpr("digest", "ball_id AS region_id"), "digest").drop("pool", "digest")

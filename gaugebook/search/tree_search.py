@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import materialize
-from gaugebook.cluster.sizing import BLOCK_ROWS, MAX_PROBE_BYTES, computed_once, estimated_bytes, fits_one_task
+from gaugebook.cluster.sizing import (
+    BLOCK_ROWS,
+    MAX_PROBE_BYTES,
+    MAX_UNPRUNED_PROBES,
+    computed_once,
+    estimated_bytes,
+    fits_one_task,
+)
 from gaugebook.cluster.skew import having, split_hot_groups
 from gaugebook.search.blocks import cogroup_blocks
 from gaugebook.search.conditions import Condition
@@ -86,7 +93,7 @@ def exact_nearest(probes: DataFrame, targets: DataFrame, conditions: Sequence[Co
     """``nearest``, for conditions that imply the groups. Where many probes meet many targets, it prunes."""
     if estimated_bytes(probes) <= MAX_PROBE_BYTES.of(probes) or fits_one_task(targets):
         return nearest(probes, targets, conditions)
-    few, many = split_hot_groups(probes, ["groups"], BLOCK_ROWS)
+    few, many = split_hot_groups(probes, ["groups"], MAX_UNPRUNED_PROBES)
     hits = nearest(few, targets, conditions)
     return hits if many is None else hits.union(pruned_nearest(many, targets, conditions, BLOCK_ROWS.of(probes)).hits)
 

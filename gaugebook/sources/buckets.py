@@ -64,7 +64,8 @@ class BucketedTable(VersionedTable):
         count = F.lit(most)
         for fewer in set(layout.values()) - {most}:
             count = F.when(group.isin([name for name in layout if layout[name] == fewer]), fewer).otherwise(count)
-        return F.concat_ws(".", group, F.when(count > 1, F.concat_ws("of", F.pmod(F.xxhash64(self._key), count), count)))
+        number = F.pmod(F.xxhash64(self._key), count)
+        return F.concat_ws(".", group, F.when(count > 1, F.concat_ws("of", number, count)))
 
     def _spread(self, groups: set[str], max_bytes: int) -> None:
         folders, sizes = self._current().folders, defaultdict(int)

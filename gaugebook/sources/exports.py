@@ -89,8 +89,8 @@ class CsvExports:
         lines = self._with_layouts(self._lines).where("line != layout.header_line")
         # Spark's parser is slow on records with fewer fields than it expects, so narrower files are padded.
         padded = F.concat("line", F.repeat(F.lit(","), self._overview.width - F.col("layout.width")))
-        records = _with_fields(lines.withColumn("line", padded), self._overview.width, self._parser_options("widest_line"))
-        records = records.select("file", "layout", "fields")
+        width, options = self._overview.width, self._parser_options(self._overview.widest_line)
+        records = _with_fields(lines.withColumn("line", padded), width, options).select("file", "layout", "fields")
         if self._multi_line_records is not None:
             records = records.union(self._with_layouts(self._multi_line_records).select(*records.columns))
         positions = {name: F.get("layout.positions", index) for index, name in enumerate(EXPORT_COLUMNS.values())}
@@ -134,13 +134,13 @@ class CsvExports:
         """The earliest export date that the paths of the files name, if they name any."""
         return self._overview.first_export_date
 
-    def _parser_options(self, widest: str) -> dict[str, str]:
-        return {**CSV_DIALECT, "maxColumns": str(_USUAL_MAX_FIELDS + self._overview[widest] + self._overview.width)}
+    def _parser_options(self, n_commas: int) -> dict[str, str]:
+        return {**CSV_DIALECT, "maxColumns": str(_USUAL_MAX_FIELDS + n_commas + self._overview.width)}
 
     def _whole_records(self, files: DataFrame, width: int) -> DataFrame:
         """A scan must be told by name which files to open, so many are read in turns."""
-        reader = self._spark.read.options(**self._options, **self._parser_options("widest_record"), multiLine=True)
-        scan = reader.csv(self._paths, _by_position(width))
+        reader = self._spark.read.options(**self._options, **self._parser_options(self._overview.widest_record))
+        scan = reader.csv(self._paths, _by_position(width), multiLine=True)
         n_turns = self._overview.n_multi_line // MAX_LISTED_FILES.of(files) + 1
 
         def read(turn: int) -> DataFrame:

@@ -49,7 +49,8 @@ class SavedReplies:
         The ``outcome`` is ``reused``, ``retried`` after an earlier failure, or ``new``. Replies are saved in rounds of
         about ``prompts_per_save``, so a job that is stopped loses only those of its last round.
         """
-        earlier = self.read().groupBy("prompt_digest").agg(F.max("answer").alias("answer"), F.count("*").alias("n_runs"))
+        answer, n_runs = F.max("answer").alias("answer"), F.count("*").alias("n_runs")
+        earlier = self.read().groupBy("prompt_digest").agg(answer, n_runs)
         outcome = F.when(F.col("answer").isNotNull(), "reused").when(F.col("n_runs") > 0, "retried").otherwise("new")
         looked_up = prompts.join(earlier, "prompt_digest", "left").withColumn("outcome", outcome)
         # In order of their digests, the prompts of a round are found without reading the others.
@@ -63,9 +64,11 @@ class SavedReplies:
             due = unanswered.where((F.col("prompt_digest") >= start) & (F.col("prompt_digest") < end))
             replies = ask_model(due, self._load_model, self._settings)
             self._table.append(replies.withColumn("model", F.lit(self._model)), uuid.uuid4().hex)
-        log.info("asked %s for %d prompts", self._model, n_asked)
+        saved, _ = self._table.changes_since(version)
+        if n_failed := saved.where(F.col("error").isNotNull()).count():
+            log.warning("%s failed on %d of %d prompts; run again to retry them", self._model, n_failed, n_asked)
 
-        fresh = self._table.changes_since(version)[0].join(unanswered.select("prompt_digest", "outcome"), "prompt_digest")
+        fresh = saved.join(unanswered.select("prompt_digest", "outcome"), "prompt_digest")
         reused = looked_up.where(F.col("answer").isNotNull())
         return reused.unionByName(fresh, allowMissingColumns=True).select("prompt_digest", "answer", "error", "outcome")
 

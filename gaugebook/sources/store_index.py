@@ -1,7 +1,5 @@
 """The index inside a card store: a saved ``CellTree`` that follows the store's changes."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +61,7 @@ class StoreIndex:
         """As ``VersionedTable.erase``, for the entries of deleted cards."""
         return self.nodes.erase(ids.withColumn("level", F.lit("entries")))
 
-    def search(self, questions: DataFrame, among: DataFrame | None = None, question_id: str = "question_id") -> DataFrame:
+    def search(self, questions: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """Approximately each question's ``top_k`` nearest cards among those that pass its filters, if any.
 
         Args:
@@ -72,7 +70,7 @@ class StoreIndex:
         tree = self.current_tree()
         if among is not None:
             tree = tree._replace(entries=tree.entries.join(among.select("doc_id"), "doc_id", "left_semi"))
-        return tree_hits(questions, tree, self.settings, question_id)
+        return tree_hits(questions, tree, self.settings)
 
     def _is_current(self) -> bool:
         return (self.nodes.last_batch() or 0) == self._cards.version()
@@ -91,5 +89,8 @@ class StoreIndex:
 
 
 def _as_nodes(tree: CellTree) -> DataFrame:
-    levels = (with_all_columns(rows.withColumn("level", F.lit(level)), INDEX_NODES) for level, rows in zip(_COLUMNS, tree))
-    return reduce(lambda nodes, rows: nodes.unionByName(rows), levels).select(INDEX_NODES.names).fillna({"doc_id": ""})
+    entries, cells, regions = (
+        with_all_columns(rows.withColumn("level", F.lit(level)), INDEX_NODES).select(INDEX_NODES.names)
+        for level, rows in tree._asdict().items()
+    )
+    return entries.union(cells).union(regions).fillna({"doc_id": ""})

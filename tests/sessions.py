@@ -5,7 +5,7 @@ from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame
 
-from gaugebook.cluster.sizing import BLOCK_ROWS, MAX_GROUP_ROWS, MAX_PROBE_BYTES
+from gaugebook.cluster.sizing import BLOCK_ROWS, MAX_GROUP_ROWS, MAX_PROBE_BYTES, MAX_UNPRUNED_PROBES
 
 
 def as_if_large(group_rows: int, block_rows: int = 16) -> dict[str, str]:
@@ -16,6 +16,7 @@ def as_if_large(group_rows: int, block_rows: int = 16) -> dict[str, str]:
         MAX_GROUP_ROWS.setting: str(group_rows),
         MAX_PROBE_BYTES.setting: "0",
         BLOCK_ROWS.setting: str(block_rows),
+        MAX_UNPRUNED_PROBES.setting: str(2 * block_rows),
     }
 
 

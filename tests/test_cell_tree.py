@@ -6,7 +6,6 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -89,7 +88,8 @@ def test_an_index_begun_small_stays_even_and_accurate_as_topics_come_and_go(spar
     assert np.mean([after[doc_id] == cell for doc_id, cell in before.items()]) > 0.7
 
     store.delete(store.read().where("doc_id < 'c0450' OR doc_id >= 'c0900'"))
-    live, asked = cards[450:900], [question(n, vector + 0.1, top_k=10) for n, vector in enumerate([*early, *late][::15])]
+    live = cards[450:900]
+    asked = [question(n, vector + 0.1, top_k=10) for n, vector in enumerate([*early, *late][::15])]
     assert_sound(store.index.saved_tree(), live)
     assert recall(store.index.search(table(spark, USER_QUESTIONS, asked)), asked, live) >= 0.9
     exact = CardStore(spark, tmp_path, replace(SMALL, reach=1)).index.search(table(spark, USER_QUESTIONS, asked))
@@ -101,7 +101,8 @@ def test_the_pruned_join_equals_brute_force_with_ties_and_skips_most_blocks(spar
     cards = [card(f"c{n}", vector) for n, vector in enumerate(on_a_grid)]
     asked = [question(n, vector, top_k=7) for n, vector in enumerate(on_a_grid[::3])]
     found = pruned_nearest(as_probes(spark, asked), table(spark, CARDS, cards).withColumn("group", F.lit("")), (), 20)
-    assert hits_by_question(found.hits, "probe_id") == {one["question_id"]: brute_force_hits(one, cards) for one in asked}
+    expected = {one["question_id"]: brute_force_hits(one, cards) for one in asked}
+    assert hits_by_question(found.hits, "probe_id") == expected
     (n_measured,) = found.work.agg(F.sum("n_measured")).first()
     assert n_measured < 0.3 * len(asked) * len(np.unique(on_a_grid, axis=0))
 

@@ -51,9 +51,11 @@ def test_the_default_model_runs_in_the_jvm_and_equals_plain_python(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices("ab7 _-.É区\n²ß", k=draw.randrange(60))) for _ in range(300)]
     by_place = {(crc32(b"w%d" % n) % 384, crc32(b"w%d" % n) >> 31): f"w{n}" for n in range(9000)}
-    texts += [f"{by_place[slot, 0]} {by_place[slot, 1]}" for slot in (0, 383)] + [" ".join(by_place.values()), "a-" * 10**5]
+    texts += [f"{by_place[slot, 0]} {by_place[slot, 1]}" for slot in (0, 383)]
+    texts += [" ".join(by_place.values()), "a-" * 10**5]
     assert embedded(spark, texts).tolist() == np.float32(list(map(default_vector, texts))).tolist()
-    assert not re.search("Python|Arrow|Exchange", physical_plan(with_embedding(spark.range(9).selectExpr("string(id)"), "id")))
+    plan = physical_plan(with_embedding(spark.range(9).selectExpr("string(id)"), "id"))
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_unrelated_texts_are_at_right_angles_on_average():

@@ -35,7 +35,8 @@ REPORT = [
 
 def new_job(spark, tmp_path) -> EventTimeAlerts:
     no_baseline = baseline_stats(table(spark, WINDOW_HISTORY, []))
-    return EventTimeAlerts(spark, tmp_path / "job", no_baseline, rules=table(spark, SLO_RULES, [rule(100, field="avg")]))
+    rules = table(spark, SLO_RULES, [rule(100, field="avg")])
+    return EventTimeAlerts(spark, tmp_path / "job", no_baseline, rules=rules)
 
 
 def deliver(spark, tmp_path, exports: dict[int, list[dict]]):

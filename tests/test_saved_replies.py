@@ -50,7 +50,8 @@ def ask(spark, tmp_path_factory):
 
     def answered(count: int, load_model, wording=QUICK, **options):
         questions = table(spark, USER_QUESTIONS, [question(n, question=f"q{n % count}") for n in range(2 * count)])
-        return answer_questions(questions, store.path, load_model, wording=wording, **options).where(f"question_id < {count}")
+        found = answer_questions(questions, store.path, load_model, wording=wording, **options)
+        return found.where(f"question_id < {count}")
 
     return answered
 
@@ -120,4 +121,5 @@ def test_the_drill_on_the_stored_questions(spark, data_dir):
         digest = hashlib.sha256(row["answer"].encode()).hexdigest()
         outcome = "new" if row["answer"] not in asked_before else "retried" if digest < "4" else "reused"
         expected.append((row["question_id"], row["source_ids"], digest, outcome, *QuoteBestCard()([row["answer"]], 0)))
-    assert [tuple(row.values()) for row in records(answers.resumable_answers(spark, data_dir), "question_id")] == expected
+    found = records(answers.resumable_answers(spark, data_dir), "question_id")
+    assert [tuple(row.values()) for row in found] == expected

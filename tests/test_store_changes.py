@@ -123,7 +123,8 @@ def test_each_real_change_is_logged_once_across_stops_and_reruns(spark, change_l
         assert change_log.batches().count() == n_batches_seen
     assert change_log.apply(*writes).changes.isEmpty()
     assert logged(change_log.read()) == LOG and column(change_log.batches().where("NOT accepted"), "batch_id") == [3]
-    assert column(change_log.store.read(), "card_text") == ["newer", *(f"text of {n}" for n in ("bystander", "edited", "same"))]
+    as_before = [f"text of {doc_id}" for doc_id in ("bystander", "edited", "same")]
+    assert column(change_log.store.read(), "card_text") == ["newer", *as_before]
     again = change_log.apply(table(spark, CARD_UPDATES, [card("brief", batch_id=6)]))
     assert logged(again.changes) == [("brief", 3, 6, "inserted", [], None, "text of brief")]
 
