@@ -2,7 +2,7 @@
 
 Vectors come in pools, which are divided apart from each other. A pool that fits a task is bisected there. A larger one
 is first cut into up to a few hundred pools, by planes that are fitted to a sample of it and applied to its blocks. So
-a thousand million vectors take three such rounds, and no vector or centre passes through the driver.
+a thousand million vectors take three such rounds, and no vector or centre is collected.
 
 Everything goes by the vectors' digests, so equal input gives equal balls however it is stored.
 """

@@ -161,9 +161,10 @@ def _with_losses(cells: DataFrame, departures: DataFrame) -> DataFrame:
 
 
 def _homes(movers: DataFrame, tree: CellTree, settings: SearchSettings) -> DataFrame:
-    """For each digest, the cell that already holds that vector, or else the nearest one."""
+    """For each digest, the cell that already holds that vector, or else the nearest of the tree's remaining cells."""
     vectors = movers.selectExpr("digest AS probe_id", "embedding", "1 AS k").dropDuplicates(["probe_id"])
-    routed = nearest_cells(vectors, tree.cells, region_finder(tree.regions, settings))
+    inhabited = tree.regions.join(tree.cells.selectExpr("region_id AS ball_id"), "ball_id", "left_semi")
+    routed = nearest_cells(vectors, tree.cells, region_finder(inhabited, settings))
     twins = having(tree.entries, movers.select("digest")).select("digest", "ball_id", "offset").distinct()
     known = twins.join(tree.cells, "ball_id", "left_semi").selectExpr("digest", "0 AS choice", "ball_id", "offset")
     options = known.union(routed.selectExpr("probe_id", "1", "ball_id", "sqrt(distance)"))

@@ -87,8 +87,9 @@ def test_an_index_begun_small_stays_even_and_accurate_as_topics_come_and_go(spar
     after = assert_sound(store.index.saved_tree(), cards)
     assert np.mean([after[doc_id] == cell for doc_id, cell in before.items()]) > 0.7
 
-    store.delete(store.read().where("doc_id < 'c0450' OR doc_id >= 'c0900'"))
-    live = cards[450:900]
+    # Whole regions are left with single cards, which must find a cell far away.
+    store.delete(store.read().where("doc_id < 'c0450' AND int(substr(doc_id, 2)) % 15 > 0 OR doc_id >= 'c0900'"))
+    live = cards[:450:15] + cards[450:900]
     asked = [question(n, vector + 0.1, top_k=10) for n, vector in enumerate([*early, *late][::15])]
     assert_sound(store.index.saved_tree(), live)
     assert recall(store.index.search(table(spark, USER_QUESTIONS, asked)), asked, live) >= 0.9
@@ -96,6 +97,16 @@ def test_an_index_begun_small_stays_even_and_accurate_as_topics_come_and_go(spar
     assert hits_by_question(exact) == {one["question_id"]: brute_force_hits(one, live) for one in asked}
 
 
+def test_an_index_survives_losing_all_its_cards(spark, tmp_path):
+    store, asked = CardStore(spark, tmp_path), table(spark, USER_QUESTIONS, [question(1)])
+    store.create_index()
+    store.write(table(spark, CARDS, [card("first")]))
+    store.delete(store.read())
+    assert store.index.nodes.read().isEmpty()
+    store.write(table(spark, CARDS, [card("second")]))
+    assert hits_by_question(store.index.search(asked)) == {1: [(0, "second")]}
+
+
 def test_the_pruned_join_equals_brute_force_with_ties_and_skips_most_blocks(spark):
     on_a_grid = np.round(clustered(900, seed=3, dims=4) * 3)
     cards = [card(f"c{n}", vector) for n, vector in enumerate(on_a_grid)]
