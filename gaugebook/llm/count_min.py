@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugebook.llm.arrays import flat_bytes, offsets, ranges, scramble
+from gaugebook.llm.arrays import as_binary, flat_bytes, offsets, ranges, scramble
 
 # An entry is twice a counter's column, plus 1 if the block alone fills that counter.
 PIECES = "block long, shard long, entries binary"
@@ -95,7 +95,7 @@ def _pack_entries(entries: np.ndarray, lengths: np.ndarray) -> pa.Array:
     packed = np.empty(by_entry.size, np.uint8)
     for byte, places in enumerate(_byte_places(lengths)):
         packed[places] = by_entry[:, byte]
-    return _as_binaries(packed, offsets(lengths) * _ENTRY.itemsize)
+    return as_binary(packed, offsets(lengths) * _ENTRY.itemsize)
 
 
 def _unpack_entries(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,14 +108,9 @@ def _pack_flags(flags: np.ndarray, lengths: np.ndarray) -> pa.Array:
     bounds = offsets((lengths + 7) // 8)
     padded = np.zeros(8 * bounds[-1], bool)
     padded[ranges(8 * bounds[:-1], lengths)] = flags
-    return _as_binaries(np.packbits(padded), bounds)
+    return as_binary(np.packbits(padded), bounds)
 
 
 def _unpack_flags(answers: pa.Array, lengths: np.ndarray) -> np.ndarray:
     packed, bounds = flat_bytes(answers)
     return np.unpackbits(packed).view(bool)[ranges(8 * bounds[:-1], lengths)]
-
-
-def _as_binaries(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(flat)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -17,7 +17,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,12 +27,13 @@ from gaugebook.llm.arrays import text_slices
 from gaugebook.llm.count_min import PIECES, ShardedCountMin
 from gaugebook.llm.words import SPANS, VERBATIM, WindowHashes, Words
 
-# Text per block. A task needs about twelve times as much memory; larger blocks send fewer, longer pieces.
-BLOCK_BYTES = Limit("spark.gaugebook.textBlockBytes", 8 * MEGABYTE)
+# Text per block, or 0 for ``default_block_bytes``. A task needs about twelve times as much memory.
+BLOCK_BYTES = Limit("spark.gaugebook.textBlockBytes", 0)
 
 _CANDIDATES = "high long, low long, block long, window long"
 _RESULTS = f"text string, n_words long, n_removed long, removed_spans {SPANS}"
 _BLOCKS_PER_CORE = 4
+_BLOCKS_PER_TASK = 2
 # What a row takes in a block besides its text.
 _ROW_BYTES = 16
 
@@ -59,7 +60,10 @@ def remove_repeated_substrings(
         raise ValueError("window_words, sketch_depth and counters_per_byte must be positive")
     docs, n_blocks, n_bytes = deal_into_blocks(docs)
     sketch = ShardedCountMin(sketch_depth, n_blocks, math.ceil(n_bytes * counters_per_byte / n_blocks))
-    blocks = docs.groupBy("block")
+    n_tasks = n_blocks // _BLOCKS_PER_TASK
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartition(n_tasks, "block").groupBy("block")
 
     def sketch_windows(rows: pa.Table) -> pa.Table:
         block = _Block(rows, window_words)
@@ -75,8 +79,9 @@ def remove_repeated_substrings(
         is_repeated[replies["window"].drop_null().to_numpy()] = False
         return block.without(is_repeated)
 
-    answers = sketch.merge(blocks.applyInArrow(sketch_windows, PIECES))
-    candidates = blocks.cogroup(answers.groupBy("block")).applyInArrow(list_candidates, _CANDIDATES)
+    blocks = by_block(docs)
+    answers = sketch.merge(blocks.applyInArrow(sketch_windows, PIECES).repartition(n_tasks, "shard"))
+    candidates = blocks.cogroup(by_block(answers)).applyInArrow(list_candidates, _CANDIDATES)
     lone = (
         candidates.groupBy("high", "low")
         .agg(F.count("*").alias("n_occurrences"), F.min("block").alias("block"), F.min("window").alias("window"))
@@ -85,7 +90,12 @@ def remove_repeated_substrings(
     )
     replies = answers.unionByName(lone, allowMissingColumns=True)
     schema = StructType([docs.schema[0], *StructType.fromDDL(_RESULTS)]).toNullable()
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(cut_repeats, schema)
+    return blocks.cogroup(by_block(replies)).applyInArrow(cut_repeats, schema)
+
+
+def default_block_bytes(n_bytes: int) -> int:
+    """Each block sends a piece to each shard. Blocks grow with the square root of the text, so pieces stay long."""
+    return max(12 * math.isqrt(n_bytes), 8 * MEGABYTE)
 
 
 def deal_into_blocks(docs: DataFrame) -> tuple[DataFrame, int, int]:
@@ -100,8 +110,9 @@ def deal_into_blocks(docs: DataFrame) -> tuple[DataFrame, int, int]:
     alike = docs.groupBy(row_hash).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
     n_bytes, most_repeated = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).fillna(1).first()
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES.of(docs)), _BLOCKS_PER_CORE * n_cores)
-    if most_repeated <= BLOCK_BYTES.of(docs):
+    block_bytes = BLOCK_BYTES.of(docs) or default_block_bytes(n_bytes)
+    n_blocks = max(math.ceil(n_bytes / block_bytes), _BLOCKS_PER_CORE * n_cores)
+    if most_repeated <= block_bytes:
         return docs.withColumn("block", F.pmod(row_hash, F.lit(n_blocks))), n_blocks, n_bytes
     by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
     return materialize(docs.withColumn("block", by_position)), n_blocks, n_bytes

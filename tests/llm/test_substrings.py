@@ -7,7 +7,7 @@ import pytest
 
 from gaugebook.llm import queries, queries_sql
 from gaugebook.llm.count_min import ShardedCountMin
-from gaugebook.llm.substrings import BLOCK_BYTES, deal_into_blocks, remove_repeated_substrings
+from gaugebook.llm.substrings import BLOCK_BYTES, deal_into_blocks, default_block_bytes, remove_repeated_substrings
 from tests.builders import records
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_definition, documents, prose, with_clashes
@@ -63,6 +63,12 @@ def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_the_blocks(spar
     assert outcomes == list(brute_force(text for _, text in rows))
 
 
+@pytest.mark.parametrize("n_bytes", [10**9, 10**12, 10**14])
+def test_the_pieces_of_the_sketch_grow_no_faster_than_the_text(n_bytes):
+    n_blocks = n_bytes / default_block_bytes(n_bytes)
+    assert n_blocks**2 < n_bytes / 100 and default_block_bytes(n_bytes) <= 128 * 2**20
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
