@@ -1,3 +1,5 @@
+import math
+import string
 from itertools import pairwise, product
 
 import numpy as np
@@ -18,6 +20,40 @@ def labels(spark, rows):
     return rows_of(spark, "doc_id long, quality int", rows)
 
 
+def line_features(text: str):
+    """The features of each line, one character and one word at a time."""
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,;:'\"()-"]
+    words, start = text.encode().lower().split(), 0
+    phrases = [words[at : at + 3] for at in range(len(words) - 2)]
+    for line in text.split("\n"):
+        characters = [character if character.isascii() else "a" for character in line + "\n"]
+        shares = [sum(character in kind for character in characters) / len(characters) for kind in kinds]
+        own = range(start, start := start + len(line.encode().split()))
+        flags = [
+            [len(words[at]) <= 3 for at in own],
+            [words[at][-1] in b".?!" for at in own],
+            [at > 0 and words[at] == words[at - 1] for at in own],
+            [words[at : at + 3] in phrases[:at] for at in own],
+        ]
+        shape = [math.log(len(characters)), not own, math.log1p(size_of(line) / max(len(own), 1)), any(flags[1][-1:])]
+        yield [*shape, *shares, 1 - sum(shares), *(sum(flag) / (len(own) + 1) for flag in flags)]
+
+
+def size_of(line: str) -> int:
+    return sum(character not in string.whitespace for character in line)
+
+
+def brute_force_score(text: str, model) -> float:
+    """The expected good share of a text's length, summed over all labellings of its lines."""
+    lines = np.pad((np.array(list(line_features(text))) - model.mean) / model.spread, [(1, 1), (0, 0)])
+    in_context = np.array([[*lines[at], *lines[at - 1], *lines[at + 1], 1] for at in range(1, len(lines) - 1)])
+    paths = np.array(list(product((0, 1), repeat=len(in_context))))
+    steps = [sum(model.weights["transition"][step] for step in pairwise(path)) for path in paths]
+    log_odds = paths @ in_context @ model.weights["emission"] + steps
+    odds, sizes = np.exp(log_odds - log_odds.max()), list(map(size_of, text.split("\n")))
+    return odds @ paths @ sizes / odds.sum() / max(sum(sizes), 1)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = [(n, (junk, prose)[n % 2](80, n)) for n in range(80)] + [(80, None), (81, "unlabelled"), (None, "no id")]
@@ -41,6 +77,17 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert found[0] == pytest.approx(expected) and found[1] == pytest.approx(transitions)
 
 
+def test_scores_equal_a_loop_over_the_lines_and_all_their_labellings(spark, model):
+    random = np.random.default_rng(1)
+    lines = ["", " \t", "la la la la la?", "Ka lo mi. KA LO MI!", "12,5 (é区域) $", prose(12, 1), junk(9, 2), "x\r"]
+    texts = ["\n".join(random.choice(lines, random.integers(1, 8))) for _ in range(60)]
+    # Small random weights leave every line in doubt, so that each feature shows in the score.
+    weights = {name: random.normal(0, 0.05, trained.shape) for name, trained in model.weights.items()}
+    for judge in (model, model._replace(weights=weights)):
+        found = column(with_quality(documents(spark, enumerate(texts)), judge), "score", "doc_id")
+        assert found == pytest.approx([brute_force_score(text, judge) for text in texts], abs=1e-4)
+
+
 def test_a_score_is_the_share_of_the_length_in_good_lines(spark, model):
     good, bad = prose(120_000, 100), junk(24_000, 101)
     texts = [prose(60, 102), junk(60, 103), f"{good}\n{bad}"]
