@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from gaugebook.llm.arrays import as_binary, flat_bytes, offsets, ranges, scramble
 
 # An entry is twice a counter's column, plus 1 if the block alone fills that counter.
-PIECES = "block long, shard long, entries binary"
-ANSWERS = "block long, shard long, n_counters long, is_full binary"
+PIECES = "block int, shard int, entries binary"
+ANSWERS = "block int, shard int, n_counters long, is_full binary"
 
 _ENTRY = np.dtype("<u4")
 _MAX_SHARD_WIDTH = 2**31
@@ -45,7 +45,8 @@ class ShardedCountMin:
             shards, columns = np.divmod(counters, self.shard_width)
             starts = np.flatnonzero(np.diff(shards, prepend=-1))
             entries = _pack_entries(2 * columns + (counts > 1), np.diff(starts, append=len(shards)))
-            pieces.append(pa.table({"block": np.full(len(starts), block), "shard": shards[starts], "entries": entries}))
+            address = {"block": np.full(len(starts), block, np.int32), "shard": shards[starts].astype(np.int32)}
+            pieces.append(pa.table({**address, "entries": entries}))
         return pa.concat_tables(pieces)
 
     def merge(self, pieces: DataFrame) -> DataFrame:

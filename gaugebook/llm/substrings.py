@@ -30,10 +30,9 @@ from gaugebook.llm.words import SPANS, VERBATIM, WindowHashes, Words
 # Text per block, or 0 for ``default_block_bytes``. A task needs about twelve times as much memory.
 BLOCK_BYTES = Limit("spark.gaugebook.textBlockBytes", 0)
 
-_CANDIDATES = "high long, low long, block long, window long"
+_CANDIDATES = "high long, low long, block int, window long"
 _RESULTS = f"text string, n_words long, n_removed long, removed_spans {SPANS}"
 _BLOCKS_PER_CORE = 4
-_BLOCKS_PER_TASK = 2
 # What a row takes in a block besides its text.
 _ROW_BYTES = 16
 
@@ -60,10 +59,10 @@ def remove_repeated_substrings(
         raise ValueError("window_words, sketch_depth and counters_per_byte must be positive")
     docs, n_blocks, n_bytes = deal_into_blocks(docs)
     sketch = ShardedCountMin(sketch_depth, n_blocks, math.ceil(n_bytes * counters_per_byte / n_blocks))
-    n_tasks = n_blocks // _BLOCKS_PER_TASK
 
     def by_block(rows: DataFrame) -> GroupedData:
-        return rows.repartition(n_tasks, "block").groupBy("block")
+        """One block to a task. A hash of their numbers would give some tasks several times the mean."""
+        return rows.repartitionById(n_blocks, "block").groupBy("block")
 
     def sketch_windows(rows: pa.Table) -> pa.Table:
         block = _Block(rows, window_words)
@@ -80,7 +79,7 @@ def remove_repeated_substrings(
         return block.without(is_repeated)
 
     blocks = by_block(docs)
-    answers = sketch.merge(blocks.applyInArrow(sketch_windows, PIECES).repartition(n_tasks, "shard"))
+    answers = sketch.merge(blocks.applyInArrow(sketch_windows, PIECES).repartitionById(n_blocks, "shard"))
     candidates = blocks.cogroup(by_block(answers)).applyInArrow(list_candidates, _CANDIDATES)
     lone = (
         candidates.groupBy("high", "low")
@@ -113,8 +112,8 @@ def deal_into_blocks(docs: DataFrame) -> tuple[DataFrame, int, int]:
     block_bytes = BLOCK_BYTES.of(docs) or default_block_bytes(n_bytes)
     n_blocks = max(math.ceil(n_bytes / block_bytes), _BLOCKS_PER_CORE * n_cores)
     if most_repeated <= block_bytes:
-        return docs.withColumn("block", F.pmod(row_hash, F.lit(n_blocks))), n_blocks, n_bytes
-    by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+        return docs.withColumn("block", F.pmod(row_hash, F.lit(n_blocks)).cast("int")), n_blocks, n_bytes
+    by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)).cast("int")
     return materialize(docs.withColumn("block", by_position)), n_blocks, n_bytes
 
 
@@ -137,7 +136,7 @@ class _Block:
         for words, positions in self._flagged(flags):
             digests += b"".join([sha256(phrase).digest() for phrase in words.phrases(positions, self._length)])
         high, low, *_ = np.frombuffer(digests, "<i8").reshape(-1, 4).T
-        block = np.full(len(high), self.number)
+        block = np.full(len(high), self.number, np.int32)
         return pa.table({"high": high, "low": low, "block": block, "window": np.flatnonzero(flags)})
 
     def without(self, flags: np.ndarray) -> pa.Table:

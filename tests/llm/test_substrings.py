@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from gaugebook.llm.substrings import BLOCK_BYTES, deal_into_blocks, default_bloc
 from tests.builders import records
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_definition, documents, prose, with_clashes
-from tests.sessions import configured
+from tests.sessions import configured, physical_plan
 
 PASSAGE = prose(40, 0)
 TEXTS = [
@@ -69,6 +70,11 @@ def test_the_pieces_of_the_sketch_grow_no_faster_than_the_text(n_bytes):
     assert n_blocks**2 < n_bytes / 100 and default_block_bytes(n_bytes) <= 128 * 2**20
 
 
+def test_blocks_and_shards_reach_their_tasks_by_number_and_not_by_hash(spark):
+    plan = physical_plan(remove_repeated_substrings(documents(spark, enumerate(TEXTS[:3]))))
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"high"}
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
