@@ -3,7 +3,7 @@
 Two fingerprints agree in each of their samples with a probability equal to the generalised Jaccard similarity
 of the texts: the sum over all terms of the lesser weight, divided by the sum of the greater. Only DataFrame
 operations are used. Terms are counted within their row and reduced to the samples in the task that read them,
-so at most one short row per document is shuffled.
+so only a few short rows per document are shuffled.
 """
 
 import random
@@ -17,6 +17,11 @@ from gaugebook.functions.evaluation import let
 # Hexadecimal digits kept of each sample. Different samples agree by chance once in 65,536 times.
 SAMPLE_DIGITS = 4
 
+# Samples are drawn in bands that share one piece of generated code. Wider code is slower to plan and to run.
+_BAND_SAMPLES = 16
+# A text's winning value exceeds this many times its mean with a probability of 4e-18, below the precision of a double.
+_HOPELESS_MULTIPLE = 40.0
+
 
 def damped_count(count: Column) -> Column:
     """The usual sublinear term weight, under which a language's commonest words do not decide a likeness."""
@@ -44,17 +49,17 @@ def weighted_fingerprints(
         raise ValueError("n_samples must be positive")
     names = [f"key_{number}" for number in range(len(keys))]
     counted = docs.select(*keys, F.xxhash64("text"), _term_counts(F.col("text"))).toDF(*names, "text_hash", "terms")
-    terms = counted.select(*names, "text_hash", F.inline_outer("terms"))
-    weighted = terms.withColumn("weight", weight(F.col("count")).cast("double"))
-    salts = random.Random(seed)
-    minima = [F.min(_exponential_draw(salts)) for _ in range(n_samples)]
-    samples = weighted.groupBy(*names, "text_hash").agg(F.array(*minima).alias("samples"))
-
-    def digits(sample: Column) -> Column:
-        short_hash = F.when(sample.isNotNull(), F.pmod(F.xxhash64(sample), F.lit(16**SAMPLE_DIGITS))).otherwise(0)
-        return F.lpad(F.hex(short_hash), SAMPLE_DIGITS, "0")
-
-    return samples.select(*names, F.lower(F.array_join(F.transform("samples", digits), ""))).toDF(*keys, "fingerprint")
+    salts, text = random.Random(seed), [*names, "text_hash"]
+    minima = [F.min(_exponential_draw(salts)) for _ in range(min(n_samples, _BAND_SAMPLES))]
+    band_salts = [salts.getrandbits(63) for _ in range(0, n_samples, _BAND_SAMPLES)]
+    bands = (
+        _salted_terms(counted, band_salts, weight)
+        .groupBy(*text, "band")
+        .agg(F.array_join(F.transform(F.array(*minima), _digits), "").alias("digits"))
+    )
+    fingerprint = F.array_join(F.sort_array(F.collect_list(F.struct("band", "digits")))["digits"], "")
+    whole = bands.groupBy(*text).agg(F.lower(F.substring(fingerprint, 1, n_samples * SAMPLE_DIGITS)))
+    return whole.drop("text_hash").toDF(*keys, "fingerprint")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -83,13 +88,40 @@ def _term_counts(text: Column) -> Column:
     return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
 
 
+def _salted_terms(counted: DataFrame, band_salts: list[int], weight: Callable[[Column], Column]) -> DataFrame:
+    """A row for each ``band`` and ``term``, with its ``weight`` and the value from which a draw is ``hopeless``.
+
+    A text without terms gets one row in each band, all of whose draws are hopeless. No column is null, which spares
+    the generated code a test before every operation.
+    """
+    total = F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + weight(term["count"]).cast("double"))
+    hopeless = F.coalesce(F.try_divide(F.lit(_HOPELESS_MULTIPLE), total), F.lit(-1.0))
+    salted = {
+        "term": F.coalesce(F.col("term").bitwiseXOR(F.col("salt")), F.lit(0)),
+        "weight": F.coalesce(weight(F.col("count")).cast("double"), F.lit(1.0)),
+    }
+    return (
+        counted.withColumn("hopeless", hopeless)
+        .select("*", F.posexplode(F.lit(band_salts)).alias("band", "salt"))
+        .select("*", F.inline_outer("terms"))
+        .withColumns(salted)
+    )
+
+
+def _digits(sample: Column) -> Column:
+    short_hash = F.when(sample.isNotNull(), F.pmod(F.xxhash64(sample), F.lit(16**SAMPLE_DIGITS))).otherwise(0)
+    return F.lpad(F.hex(short_hash), SAMPLE_DIGITS, "0")
+
+
 def _exponential_draw(salts: random.Random) -> Column:
     """One sample's value for a ``term``: exponential with the term's ``weight`` as its rate. The least one wins.
 
     Ioffe draws r and c from Gamma(2, 1) and a uniform b, takes the step t = floor(ln(weight) / r + b), and gives
     c * exp(-r * (t + 1 - b)). With uniform u and v, r = -ln(u * v) and b = -ln(u) / r have just that law, and the
-    value becomes c * v * (u * v)^t. The step is 0 whenever weight * v < 1, which spares most terms all but one
-    logarithm. The value depends on the term and its step alone, so it identifies the pair.
+    value becomes c * v * (u * v)^t. The value depends on the term and its step alone, so it identifies the pair.
+
+    Logarithms are most of the cost. The step is 0 whenever u <= weight < 1 / v, which leaves only one. And as -ln(z) is
+    at least 1 - z, a lower bound needs none. Where even that is ``hopeless``, as for most draws, the value is null.
 
     It is SQL text because building so many columns call by call takes seconds.
     """
@@ -102,4 +134,6 @@ def _exponential_draw(salts: random.Random) -> Column:
     (u, v), (x, y) = uniform_pair(), uniform_pair()
     r, c = f"(-ln({u} * {v}))", f"(-ln({x} * {y}))"
     step = f"floor(ln(weight / {u}) / {r})"
-    return F.expr(f"{c} * {v} * if(weight * {v} < 1, 1D, pow({u} * {v}, {step}))")
+    value = f"{c} * {v} * if(weight * {v} < 1 AND weight >= {u}, 1D, pow({u} * {v}, {step}))"
+    at_least = f"(1 - {x} * {y}) * {v} * if(weight * {v} < 1, 1D, {u} / weight)"
+    return F.expr(f"if({at_least} > hopeless, NULL, {value})")

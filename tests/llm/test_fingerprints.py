@@ -1,10 +1,12 @@
 import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from gaugebook.llm.fingerprints import damped_count, likeness, weighted_fingerprints
 from tests.builders import column, records
@@ -13,11 +15,51 @@ from tests.sessions import physical_plan
 
 # Counts of the terms of two texts. The first pair has the same terms, so only their weights can tell it apart.
 COUNTS = [([1, 20, 3], [20, 1, 3]), ([1] * 10 + [0] * 5, [0] * 5 + [1] * 10), ([8, 8], [2, 2]), ([4, 0], [0, 4])]
+# Term weights as a column and in plain Python. The last ones lie on both sides of 1.
+WEIGHTS = [
+    (damped_count, lambda n: n and 1 + math.log(n)),
+    (lambda count: count, float),
+    (lambda count: count / 10, lambda n: n / 10),
+]
 
 
-@pytest.mark.parametrize(
-    ("weight", "expected_weight"), [(damped_count, lambda n: n and 1 + math.log(n)), (lambda count: count, float)]
-)
+def textbook_samples(text, weight, n_bands):
+    """Ioffe's sampler as published, on the library's random numbers: each sample's winning term and step."""
+    salts = random.Random(0)
+    sample_salts = [(salts.getrandbits(63), salts.getrandbits(63)) for _ in range(16)]
+    band_salts = [salts.getrandbits(63) for _ in range(n_bands)]
+    counts = Counter(text.lower().encode().split())
+
+    def uniforms(term, salt):
+        bits = xxh64_intdigest((xxh64_intdigest(term, 42) ^ salt).to_bytes(8, "little"), 42)
+        return [(half + 0.5) / 2**32 for half in divmod(bits, 2**32)]
+
+    def draw(term, first_salt, second_salt):
+        (u, v), (x, y) = uniforms(term, first_salt), uniforms(term, second_salt)
+        r, c = -math.log(u) - math.log(v), -math.log(x) - math.log(y)
+        beta = -math.log(u) / r
+        step = math.floor(math.log(weight(counts[term])) / r + beta)
+        return c / (math.exp(r * (step - beta)) * math.exp(r)), term, step
+
+    pairs = [(band ^ first, band ^ second) for band in band_salts for first, second in sample_salts]
+    return [min(draw(term, *pair) for term in counts)[1:] for pair in pairs]
+
+
+@pytest.mark.parametrize(("weight", "expected_weight"), WEIGHTS)
+def test_samples_agree_exactly_where_those_of_the_textbook_sampler_do(spark, weight, expected_weight):
+    texts = [prose(n_words, seed) for seed in range(2) for n_words in (1, 2, 9, 60, 80, 700, 900, 1500, 2500)]
+    texts += ["ka " * n + "lo" for n in (1, 2, 3, 10, 50)]
+    found = weighted_fingerprints(documents(spark, enumerate(texts)), n_samples=40, weight=weight)
+    samples = [re.findall("....", fingerprint) for fingerprint in column(found, "fingerprint", "doc_id")]
+    expected = [textbook_samples(text, expected_weight, n_bands=3)[:40] for text in texts]
+
+    def first_alike(by_text):
+        return [[sample.index(value) for value in sample] for sample in zip(*by_text)]
+
+    assert first_alike(samples) == first_alike(expected)
+
+
+@pytest.mark.parametrize(("weight", "expected_weight"), WEIGHTS)
 def test_samples_agree_at_the_rate_of_the_generalised_jaccard_similarity(spark, weight, expected_weight):
     sides = [(trial, side) for pair in COUNTS for trial in range(600) for side in pair]
     texts = [" ".join(f"t{trial}-{term} " * n for term, n in enumerate(side)) for trial, side in sides]
