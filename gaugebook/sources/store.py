@@ -6,10 +6,10 @@ from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.scratch import materialize, scratch_scope
 from gaugebook.cluster.skew import having
 from gaugebook.operators.cards import day_in_id
-from gaugebook.schemas import CARD_STORE, with_all_columns
+from gaugebook.schemas import CARD_STORE, empty_table, with_all_columns
 from gaugebook.settings import SEARCH, SearchSettings
 from gaugebook.sources.buckets import BucketedTable
-from gaugebook.sources.store_index import StoreIndex
+from gaugebook.sources.store_index import StoreChange, StoreIndex
 from gaugebook.sources.versioned import Observer
 
 
@@ -49,9 +49,10 @@ class CardStore:
 
         The ids must be distinct; ``jobs.store_updates`` checks that for cards from outside.
         """
+        since = self.table.version()
         written = self.table.upsert(with_all_columns(cards, CARD_STORE), ["doc_id"], observe=observe)
         if index := self.index:
-            index.catch_up()
+            index.catch_up(StoreChange(since, written, written.select("doc_id")))
         return written
 
     @scratch_scope()
@@ -64,13 +65,13 @@ class CardStore:
         Args:
             and_write: Other cards to ``write`` in the same step, so that no bucket is rewritten twice.
         """
-        ids = materialize(ids.select("doc_id").dropna().distinct())
+        ids, since = materialize(ids.select("doc_id").dropna().distinct()), self.table.version()
         if and_write is None:
-            left_over = self.table.delete(ids)
+            written, left_over = empty_table(ids.sparkSession, CARD_STORE), self.table.delete(ids)
         else:
-            self.table.upsert(with_all_columns(and_write, CARD_STORE), ["doc_id"], dropped=ids)
+            written = self.table.upsert(with_all_columns(and_write, CARD_STORE), ["doc_id"], dropped=ids)
             left_over = self.table.erase(ids)
         if index := self.index:
-            index.catch_up()
+            index.catch_up(StoreChange(since, written, ids.union(written.select("doc_id"))))
             left_over += index.erase(ids)
         return left_over

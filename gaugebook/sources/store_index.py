@@ -1,10 +1,13 @@
 """The index inside a card store: a saved ``CellTree`` that follows the store's changes."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.scratch import materialize, scratch_scope
+from gaugebook.cluster.skew import having
 from gaugebook.functions.vectors import digest
 from gaugebook.schemas import INDEX_NODES, QUESTION_FILTERS, with_all_columns
 from gaugebook.search.retrieval import tree_hits
@@ -21,13 +24,21 @@ _COLUMNS = {
 _KEY = ["level", "ball_id", "doc_id"]
 
 
+class StoreChange(NamedTuple):
+    """All that happened to a store ``since`` a version: the cards ``written``, and the ``ids`` written or deleted."""
+
+    since: int
+    written: DataFrame
+    ids: DataFrame
+
+
 class StoreIndex:
     """Each card's vector and filter columns, filed by cell, with the cells and regions above them.
 
     All three levels are one table, so they change together, and it notes the version of the store that it reflects.
-    Catching up compares only the store's buckets that have changed since, and moves only the cards that differ in a
-    vector or a filter. If a job stops between changing the store and its index, a search makes up for that on its own,
-    and the next write saves it.
+    A write names its cards, whose entries are looked up by id, and only those that differ in a vector or a filter move.
+    If a job stops between changing the store and its index, the store's changed buckets are compared whole instead: a
+    search does so on its own, and the next write saves the result.
     """
 
     def __init__(self, cards: BucketedTable, path: AnyPath, settings: SearchSettings = SEARCH):
@@ -51,10 +62,14 @@ class StoreIndex:
         return CellTree(*(nodes.where(F.col("level") == level).select(columns) for level, columns in _COLUMNS.items()))
 
     @scratch_scope()
-    def catch_up(self) -> None:
-        """Enter what has changed in the store, and at first all of it."""
+    def catch_up(self, latest: StoreChange | None = None) -> None:
+        """Enter what has changed in the store, and at first all of it.
+
+        Args:
+            latest: The write just made. If the index lacks nothing else, no other card is read.
+        """
         if not self._is_current():
-            dropped, added = map(_as_nodes, self._pending_change())
+            dropped, added = map(_as_nodes, self._pending_change(latest))
             self.nodes.upsert(added, _KEY, dropped=materialize(dropped.select(_KEY)), batch_id=self._cards.version())
 
     def erase(self, ids: DataFrame) -> list[str]:
@@ -75,13 +90,16 @@ class StoreIndex:
     def _is_current(self) -> bool:
         return (self.nodes.last_batch() or 0) == self._cards.version()
 
-    def _pending_change(self) -> TreeChange:
-        tree = self.saved_tree()
-        written, rewritten = self._cards.changes_since(self.nodes.last_batch() or 0)
+    def _pending_change(self, latest: StoreChange | None = None) -> TreeChange:
+        tree, version = self.saved_tree(), self.nodes.last_batch() or 0
+        written, rewritten = self._cards.changes_since(version)
         if not self.nodes.partitions():
             return TreeChange(tree, build_tree(written.select(_INDEXED), self.settings))
+        affected = tree.entries.where(self._cards.is_in(rewritten))
+        if latest is not None and latest.since == version:
+            written, affected = latest.written, having(affected, latest.ids)
         filters = F.array(*QUESTION_FILTERS).alias("filters")
-        before = tree.entries.where(self._cards.is_in(rewritten)).select("doc_id", "digest", filters, "ball_id")
+        before = affected.select("doc_id", "digest", filters, "ball_id")
         after = written.select(*_INDEXED, digest(F.col("embedding")).alias("digest"), filters)
         is_new, is_gone = F.col("ball_id").isNull(), F.col("embedding").isNull()
         differing = materialize(before.join(after, ["doc_id", "digest", "filters"], "full").where(is_new | is_gone))

@@ -3,14 +3,16 @@
 import math
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from gaugebook.cluster.sizing import MAX_BUCKET_BYTES
+from gaugebook.cluster.sizing import MAX_BUCKET_BYTES, MAX_GROUP_ROWS
 from gaugebook.jobs.change_log import ChangeLog
 from gaugebook.schemas import CARD_DELETIONS, CARD_UPDATES, CARDS
+from gaugebook.sources import store_index
 from gaugebook.sources.store import CardStore
 from tests.builders import card, column, records, table
 from tests.neighbours import clustered
@@ -63,6 +65,27 @@ def test_changing_one_card_rewrites_one_bucket_of_the_store_and_of_its_index(spa
     assert (doc_id,) not in on_disk.fetchall()
 
 
+def test_the_index_looks_up_a_written_card_by_id_and_reads_none_of_its_neighbours(spark, bucketed):
+    bucketed.create_index()
+    edited = BUSY_DAY[5] | {"card_text": "new"}
+    spy = patch.object(store_index, "materialize", wraps=store_index.materialize)
+    with configured(spark, {MAX_GROUP_ROWS.setting: "100"}), spy as saved:
+        written = bucketed.write(table(spark, CARDS, [edited]))
+    [comparison] = saved.call_args_list[0].args
+    assert {file for file in comparison.inputFiles() if "/_index/" not in file} == set(written.inputFiles())
+    assert re.search(r"PushedFilters.*doc_id,s5\|", physical_plan(comparison))
+
+
+def test_a_write_also_enters_the_one_before_it_that_the_index_missed(spark, tmp_path):
+    store = CardStore(spark, tmp_path / "store")
+    store.write(table(spark, CARDS, BUSY_DAY[:40]))
+    store.create_index()
+    with stop_before_publishing("nodes"), pytest.raises(Stopped):
+        store.delete(ids(spark, BUSY_DAY[0]["doc_id"]))
+    store.delete(ids(spark, BUSY_DAY[1]["doc_id"]))
+    assert column(store.index.saved_tree().entries, "doc_id") == sorted(one["doc_id"] for one in BUSY_DAY[2:40])
+
+
 def test_a_card_is_fetched_from_its_bucket_through_a_bloom_filter(spark, bucketed):
     with configured(spark, as_if_large(group_rows=1)):
         found = bucketed.get(ids(spark, BUSY_DAY[5]["doc_id"], None))
