@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.scratch import materialize
 from gaugebook.jobs.ingest import cards_of_files, checked_rules, store_cards
 from gaugebook.models import SIGNED_WORDS, TextModelLoader
-from gaugebook.schemas import FILE_LOG, with_all_columns
+from gaugebook.schemas import FILE_LOG, empty_table, with_all_columns
 from gaugebook.settings import HOURLY, MetricSettings
 from gaugebook.sources.exports import CsvExports, empty_exports, watch_exports
 from gaugebook.sources.store import CardStore
@@ -42,26 +43,39 @@ class DropFolderIngest(StreamJob):
         self.encoded_names = encoded_names
         self.load_model = load_model
         self.settings = settings
+        self._is_catching_up = self._has_all_empty_files = False
 
     def arrivals(self, max_files: int = 10_000) -> DataFrame:
         """The stream to run the job on, in micro-batches of at most so many files."""
         return watch_exports(self.spark, self.inbox, self.encoded_names, max_files)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Empty files are found by listing the inbox. A backlog is fixed when its run starts, so once is enough."""
+        self._is_catching_up, self._has_all_empty_files = not every, False
+        return super().start(stream, every)
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        empty = empty_exports(self.spark, self.inbox, self.encoded_names).join(self.log.read(), "path", "left_anti")
-        entries = with_all_columns(empty.select("path", "file_name", F.lit("empty").alias("status")), FILE_LOG)
+        if self.log.last_batch() == batch_id:
+            return
+        entries = empty_table(self.spark, FILE_LOG) if self._has_all_empty_files else self._new_empty_files()
         if paths := [file.path for file in rows.collect()]:
             exports = CsvExports(self.spark, paths, self.encoded_names)
             cards, counts = cards_of_files(exports, self.rules, self.settings)
             store_cards(self._not_overtaken(materialize(cards)), self.store.path, self.load_model)
             entries = entries.union(exports.header_check().join(counts, "file_name", "left").select(*FILE_LOG.names))
         self.log.append(entries.fillna(0), batch_id)
+        self._has_all_empty_files = self._is_catching_up
 
     def report(self) -> DataFrame:
         """The log, with ``n_live``: how many of each file's cards are still in the store."""
         live = self.store.read().groupBy(F.col("written_by").alias("file_name")).agg(F.count("*").alias("n_live"))
         return self.log.read().join(live, "file_name", "left").fillna({"n_live": 0})
 
+    def _new_empty_files(self) -> DataFrame:
+        logged = self.log.read().where(F.col("status") == "empty")
+        empty = empty_exports(self.spark, self.inbox, self.encoded_names).join(logged, "path", "left_anti")
+        return with_all_columns(empty.select("path", "file_name", F.lit("empty").alias("status")), FILE_LOG)
+
     def _not_overtaken(self, cards: DataFrame) -> DataFrame:
         stored = self.store.table.read_beside(cards).select("doc_id", "written_by").toDF("stored_id", "stored_by")
         overtaken = (F.col("doc_id") == F.col("stored_id")) & (F.col("written_by") < F.col("stored_by"))

@@ -1,11 +1,14 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugebook.plans import cards_sql, exports, streams
+from gaugebook.streaming import drop_folder
 from gaugebook.streaming.drop_folder import DropFolderIngest
 from tests.builders import HEADER, column, csv_text, records, sample
 from tests.comparison import assert_same_rows, run_sql
-from tests.stops import stop_before_publishing
+from tests.stops import Stopped, stop_before_publishing
 
 
 def test_every_file_is_logged_once_and_the_greatest_name_wins_whenever_it_came(spark, tmp_path):
@@ -34,6 +37,27 @@ def test_every_file_is_logged_once_and_the_greatest_name_wins_whenever_it_came(s
     assert column(job.store.read(), "mean_value", "doc_date") == [2, 1]
 
 
+def test_a_backlog_is_searched_for_empty_files_once_even_if_it_begins_with_a_repeat(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = DropFolderIngest(spark, tmp_path / "job", inbox, tmp_path / "store")
+    append = job.log.append
+
+    def log_and_stop(*arguments):
+        append(*arguments)
+        raise Stopped
+
+    (inbox / "a.csv").write_text("")
+    with patch.object(job.log, "append", log_and_stop), pytest.raises(StreamingQueryException, match="Stopped"):
+        job.catch_up(job.arrivals())
+    for name in "bcd":
+        (inbox / f"{name}.csv").write_text("")
+    with patch.object(drop_folder, "empty_exports", wraps=drop_folder.empty_exports) as listing:
+        job.catch_up(job.arrivals(max_files=1))
+    assert (listing.call_count, job.log.last_batch()) == (1, 3)
+    assert column(job.log.read(), "file_name") == ["a.csv", "b.csv", "c.csv", "d.csv"]
+
+
 def test_the_stored_files_give_what_each_would_give_on_its_own(spark, data_dir):
     found = streams.stream_drop_folder_ingest(spark, data_dir)
     checked = ["file_name", "status", "n_records"]
