@@ -11,7 +11,7 @@ from gaugebook.operators.percentiles import aggregate_with_percentiles
 from gaugebook.operators.windows import window_stats
 from tests.builders import column, day, records, sample, samples
 from tests.comparison import assert_same_rows
-from tests.sessions import as_if_large, configured
+from tests.sessions import as_if_large, configured, physical_plan
 
 
 @pytest.fixture
@@ -79,6 +79,16 @@ def test_percentiles_of_a_hot_group_equal_numpy(skewed, tiny_tasks):
     assert [found[name] for name in quantiles] == pytest.approx(expected)
 
 
+def test_a_large_table_gets_sparks_percentiles_without_shuffling_a_buffer_per_group(spark):
+    columns = "greatest(id % 7, 3) AS series", "id % 101 AS hour", "sin(id) AS full", "if(id % 9 = 0, id, NULL) AS rare"
+    rows, group = materialize(spark.range(600).selectExpr(*columns)), ["series", "hour"]
+    wanted = [F.count("*").alias("n")], {"full": {"p0": 0.0, "p50": 0.5, "p95": 0.95}, "rare": {"third": 1 / 3}}
+    expected = records(aggregate_with_percentiles(rows, group, *wanted), *group)
+    with configured(spark, as_if_large(group_rows=100)):
+        found = aggregate_with_percentiles(rows, group, *wanted)
+        assert "partial_percentile" not in physical_plan(found) and records(found, *group) == expected
+
+
 def daily_changes(rows):
     return rollups.with_daily_changes(rollups.daily_rollups(rows))
 
