@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugebook.schemas import CARDS
+from gaugebook.schemas import CARDS, USER_QUESTIONS
 from gaugebook.search import neighbours
+from gaugebook.search.retrieval import tree_hits
+from gaugebook.search.tree import build_tree
 from gaugebook.search.tree_search import pruned_nearest
 from tests.builders import brute_force_hits, card, column, hits_by_question, question, table
 from tests.neighbours import as_probes
@@ -32,3 +34,14 @@ def test_probes_are_not_copied_to_each_cell_that_they_open(spark, most_shuffled_
         expected = {one["question_id"]: brute_force_hits(one, cards) for one in asked}
         assert hits_by_question(found.hits, "probe_id") == expected
         assert most_shuffled_probes() <= 6 * len(asked) < sum(column(found.work, "n_blocks")) / 5
+
+
+def test_many_filtered_questions_get_the_hits_that_few_would(spark, most_shuffled_probes):
+    cards = [card(f"c{n}", vector, service="ab"[n % 2], region=f"r{n % 50}") for n, vector in enumerate(VECTORS)]
+    filters = [{}, {"service": "a"}, {"region": "r7"}, {"service": "unknown"}]
+    asked = [question(n, vector + 0.3, top_k=3, **filters[n % 4]) for n, vector in enumerate(VECTORS[:80])]
+    questions, tree = table(spark, USER_QUESTIONS, asked), build_tree(table(spark, CARDS, cards))
+    expected = hits_by_question(tree_hits(questions, tree))
+    with configured(spark, as_if_large(group_rows=10_000, block_rows=30)):
+        assert hits_by_question(tree_hits(questions, tree)) == expected
+        assert most_shuffled_probes() <= 5 * len(asked)
