@@ -1,7 +1,10 @@
 """The join by hyperplane hashing against brute force."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gaugebook.plans import search
 from gaugebook.schemas import CARDS
@@ -29,6 +32,21 @@ def test_few_pairs_are_measured_and_crowded_buckets_change_no_hit(spark):
         assert hits_by_question(in_blocks.hits, "probe_id") == hits_by_question(found.hits, "probe_id")
 
 
+def test_the_measured_pairs_are_never_saved(spark):
+    crowd = np.ones(24) + np.random.default_rng(0).normal(scale=1e-4, size=(100, 24))
+    cards = [card(f"c{n}", vector) for n, vector in enumerate([*crowd, *clustered(200, seed=0)])]
+    asked, n_saved, write = questions_for(crowd[:50]), [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        n_saved.append(spark.read.parquet(path).count())
+
+    with patch.object(DataFrameWriter, "parquet", write_and_count):
+        found = hashed_nearest(as_probes(spark, asked), table(spark, CARDS, cards), 10)
+    assert recall(found.hits, asked, cards) >= 0.95
+    assert max(n_saved) <= len(cards) and sum(column(found.work, "n_measured")) >= len(asked) * len(crowd)
+
+
 def test_vectors_without_clusters_make_probes_visit_more_buckets(spark):
     random = np.random.default_rng(1)
     cards = [card(f"c{n}", vector) for n, vector in enumerate(random.normal(size=(2000, 32)))]
