@@ -4,10 +4,14 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from gaugebook.schemas import CARDS, USER_QUESTIONS
 from gaugebook.search import neighbours
+from gaugebook.search.matrices import Screen
 from gaugebook.search.retrieval import tree_hits
 from gaugebook.search.tree import build_tree
 from gaugebook.search.tree_search import pruned_nearest
@@ -45,3 +49,12 @@ def test_many_filtered_questions_get_the_hits_that_few_would(spark, most_shuffle
     with configured(spark, as_if_large(group_rows=10_000, block_rows=30)):
         assert hits_by_question(tree_hits(questions, tree)) == expected
         assert most_shuffled_probes() <= 5 * len(asked)
+
+
+@given(arrays(float, (7, 3), elements=st.sampled_from([0, 1e-30, 0.1, -0.3, 1, 1 + 1e-9, 1e8, -1e19, 1e30, 1e60])))
+@settings(deadline=None, database=None)
+def test_single_precision_rules_out_far_rows_and_no_near_one(vectors):
+    left, right, rows = vectors[:4], vectors[4:], np.arange(4)
+    least = np.square(left[:, None] - right).sum(axis=2).min(axis=1)
+    assert Screen(left).near_rows(rows, right, least).tolist() == [0, 1, 2, 3]
+    assert Screen(VECTORS).near_rows(rows, VECTORS[2:9], np.ones(4)).tolist() == [2, 3]
