@@ -10,7 +10,8 @@ from tests.comparison import assert_same_rows
 
 
 def test_replayed_exports_take_a_few_bytes_a_line_in_files_of_bounded_length(spark):
-    lines = table(spark, METRIC_SAMPLES, [line(metric_value=str(n)) for n in range(3000)]).coalesce(1)
+    rows = [line(metric_value=str(n), labels="pod=1", source_csv="export.csv") for n in range(3000)]
+    lines = table(spark, METRIC_SAMPLES, rows).coalesce(1)
     with patch.object(replay, "_LINES_PER_FILE", 1000):
         folder = replay.write_exports(lines)
     exports = CsvExports(spark, folder)
