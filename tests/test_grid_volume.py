@@ -26,3 +26,9 @@ def test_long_gaps_are_filled_without_ordering_the_windows_again(grid_and_steps)
     assert [window["left_in_day"] for window in grid] == [min(23 - hour % 24, 9002 - hour) for hour in range(9003)]
     assert [hour for hour, window in enumerate(grid) if window["trend"] != "flat"] == [1, 9002]
     assert sum("own_slot" in columns for columns in steps["Window"]) == 1
+
+
+def test_windows_stay_where_their_samples_were_shuffled(grid_and_steps):
+    shuffles = grid_and_steps[1]["Exchange"]
+    assert sum("metric_value" in columns for columns in shuffles) == 1
+    assert not any("avg_value" in columns for columns in shuffles)
