@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.scratch import materialize
 from gaugebook.cluster.sizing import with_known_size
-from gaugebook.cluster.skew import salted_join
+from gaugebook.cluster.skew import holding, salted_join
 from gaugebook.functions.times import utc_day
 from gaugebook.jobs.ingest import checked_rules
 from gaugebook.operators.rollups import daily_rollups, daily_summaries, rows_looked_back
@@ -50,8 +50,8 @@ class _SampleJob(ExportJob):
         appended = self.samples.append(clean_samples(lines, self.settings), step.id)
         if appended.earlier is None:
             return appended.rows
-        touched = with_known_size(appended.rows.select(*SERIES, period.alias("period")).distinct())
-        revised = salted_join(appended.earlier.withColumn("period", period), touched, touched.columns, "left_semi")
+        touched = with_known_size(appended.continuing.select(*SERIES, period.alias("period")).distinct())
+        revised = holding(appended.earlier.withColumn("period", period), touched)
         return appended.rows.unionByName(materialize(revised.drop("period")))
 
 
