@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import AnyPath, OwnFolder, literal_path
 from gaugebook.cluster.scratch import materialize, scratch_scope
-from gaugebook.cluster.skew import salted_join
+from gaugebook.cluster.skew import holding
 from gaugebook.functions.times import utc_day
 from gaugebook.jobs.ingest import checked_rules
 from gaugebook.operators.percentiles import MEDIAN_AND_P95, aggregate_with_percentiles
@@ -168,7 +168,7 @@ class EventTimeAlerts(ExportJob):
         exports = recent.select("step", "export_date", *in_seconds).collect()
         samples = self._counted(self._samples_of(sorted({export.step for export in exports})))
         values = samples.select(*SERIES, window_start(self.settings), "metric_value")
-        own_values = salted_join(values, suspects.select(*_WINDOW), _WINDOW, "left_semi")
+        own_values = holding(values, suspects.select(*_WINDOW))
         n_values = F.count("*").alias("n_values")
         percentiles = aggregate_with_percentiles(own_values, _WINDOW, [n_values], {"metric_value": MEDIAN_AND_P95})
         flagged = _with_percentile_flags(suspects.join(percentiles, _WINDOW), self.settings)
