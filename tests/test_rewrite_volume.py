@@ -7,7 +7,7 @@ from gaugebook.schemas import CARDS
 from gaugebook.sources.store import CardStore
 from tests.builders import card, column, table
 from tests.sessions import as_if_large, configured, physical_plan
-from tests.volume import written_tables
+from tests.volume import inputs_of, written_tables
 
 
 def test_kept_cards_are_told_by_broadcast_hashes(spark, tmp_path):
@@ -24,3 +24,19 @@ def test_null_keys_match_nothing_and_repeated_rows_stay(spark):
     keys = rows.where("id IN (0, 1, 5)").select("key")
     with configured(spark, as_if_large(group_rows=100)):
         assert column(lacking(rows, keys), "id") == [0, 2, 3, 4, 6, 7, 8, 10, 11]
+
+
+def test_kept_cards_are_written_by_the_tasks_that_read_them(spark, tmp_path):
+    store = CardStore(spark, tmp_path)
+    store.write(table(spark, CARDS, [card(name, service="old") for name in "abc"]))
+    with written_tables() as written:
+        store.write(table(spark, CARDS, [card("b", service="new")]))
+    assert "embedding" in written[-1].columns and inputs_of("Exchange", written[-1]) == []
+    assert column(store.read(), "service", "doc_id") == ["old", "new", "old"]
+
+
+def test_a_rewrite_merges_many_small_files(spark, tmp_path):
+    store = CardStore(spark, tmp_path)
+    for name in "abcdea":
+        store.write(table(spark, CARDS, [card(name)]))
+    assert len(store.read().inputFiles()) == 2 and column(store.read(), "doc_id") == list("abcde")
