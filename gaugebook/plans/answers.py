@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import scratch_folder
 from gaugebook.jobs import answering
-from gaugebook.jobs.ingest import build_cards, store_cards
+from gaugebook.jobs.ingest import store_cards
 from gaugebook.jobs.store_updates import apply_batches
 from gaugebook.models import SIGNED_WORDS, LanguageModelLoader, QuoteBestCard, TextModelLoader, with_outage
 from gaugebook.plans.inputs import Inputs
@@ -99,7 +99,7 @@ def ingest_then_answer(
     """From raw export lines to answers, through a fresh store and one text model for cards and questions."""
     inputs = Inputs(spark, data_dir)
     store_path = scratch_folder(spark)
-    store_cards(build_cards(inputs.shared_samples, inputs.events), store_path, load_text_model)
+    store_cards(inputs.batch_cards, store_path, load_text_model)
     questions = answering.embed_questions(inputs.table("user_questions"), load_text_model)
     answers = answering.answer_questions(questions, store_path, load_language_model)
     return answers.select("question_id", "question", "n_hits", "source_ids", "route", "answer")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.cluster.scratch import scratch_folder, scratch_scope
 from gaugebook.jobs.history_export import export_history
-from gaugebook.jobs.ingest import build_cards, ingest_export, ingest_folder, key_report, window_grid
+from gaugebook.jobs.ingest import ingest_export, ingest_folder, key_report, window_grid
 from gaugebook.operators import cards
 from gaugebook.operators.baselines import baseline_stats
 from gaugebook.operators.rollups import daily_rollups, daily_summaries
@@ -29,8 +29,7 @@ def summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of card in one table, with the typed metadata that searches filter on."""
-    inputs = Inputs(spark, data_dir)
-    return build_cards(inputs.shared_samples, inputs.events).drop("card_text")
+    return Inputs(spark, data_dir).batch_cards.drop("card_text")
 
 
 def card_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
