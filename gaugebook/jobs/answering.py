@@ -7,7 +7,7 @@ from gaugebook.cluster.files import AnyPath
 from gaugebook.cluster.scratch import materialize
 from gaugebook.functions.text import is_blank
 from gaugebook.models import SIGNED_WORDS, LanguageModelLoader, TextModelLoader
-from gaugebook.schemas import USER_QUESTIONS, with_all_columns
+from gaugebook.schemas import USER_QUESTIONS, VECTOR, with_all_columns
 from gaugebook.search.answers import asking, ranked_hits, with_answers, with_prompts
 from gaugebook.search.embedding import with_embedding
 from gaugebook.search.retrieval import is_searchable, question_hits, result_pages, with_card_columns
@@ -62,7 +62,9 @@ def answer_questions(
         raise ValueError(f"the store {store_path} has no index; create one first")
     hits = materialize(hits)
     hit_days = store.table.read_beside(hits)
-    prompts = with_prompts(questions, with_card_columns(hits, hit_days, "card_text"), wording).drop("hits")
+    # A vector outweighs its prompt, and routing only needs to know that there was one.
+    searched = questions.withColumn("embedding", F.array().cast(VECTOR))
+    prompts = with_prompts(searched, with_card_columns(hits, hit_days, "card_text"), wording).drop("hits")
     answers = with_answers(prompts, replier, wording)
     # Spark drops this join, and the reading of the metadata, for a caller who leaves the sources out.
     with_pages = answers.join(ranked_hits(result_pages(hits, hit_days)), "question_id", "left")

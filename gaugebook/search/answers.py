@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.cluster.scratch import materialize, materialize_observing
+from gaugebook.cluster.scratch import COMPACT, materialize, materialize_observing
 from gaugebook.cluster.skew import salted_join
 from gaugebook.functions.text import fill
 from gaugebook.models import LanguageModelLoader
@@ -72,7 +72,7 @@ def with_replies(prompts: DataFrame, replier: Replier) -> DataFrame:
 
     It gets each distinct prompt once, and no null. Later actions cost no further calls.
     """
-    prompts = materialize(prompts.withColumn("prompt_digest", F.sha2("prompt", 256)))
+    prompts = materialize(prompts.withColumn("prompt_digest", F.sha2("prompt", 256)), options=COMPACT)
     replies = replier(prompts.select("prompt_digest", "prompt").dropna().distinct())
     return salted_join(prompts, replies, ["prompt_digest"], "left")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.cluster.files import AnyPath
-from gaugebook.cluster.scratch import materialize
+from gaugebook.cluster.scratch import COMPACT, materialize
 from gaugebook.models import LanguageModelLoader
 from gaugebook.schemas import SAVED_REPLIES
 from gaugebook.search.model_calls import ask_model
@@ -54,7 +54,7 @@ class SavedReplies:
         outcome = F.when(F.col("answer").isNotNull(), "reused").when(F.col("n_runs") > 0, "retried").otherwise("new")
         looked_up = prompts.join(earlier, "prompt_digest", "left").withColumn("outcome", outcome)
         # In order of their digests, the prompts of a round are found without reading the others.
-        looked_up = materialize(looked_up.sortWithinPartitions("prompt_digest"))
+        looked_up = materialize(looked_up.sortWithinPartitions("prompt_digest"), options=COMPACT)
         unanswered = looked_up.where(F.col("answer").isNull())
 
         version, n_asked = self._table.version(), unanswered.count()
